@@ -34,4 +34,5 @@ def evaluate_once(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     which would parse the same JSON once per mention. It cannot do that to a generator's output.
     """
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(record(**columns))))
+    computed = rows.withColumns({name: as_column(value) for name, value in columns.items()})
+    return computed.select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -28,7 +28,7 @@ def parse_object(text: Column, fields: str) -> Column:
     """
     return using(
         F.from_json(text, f"{fields}, {_MALFORMED} string", _STRICT),
-        lambda parsed: F.when(parsed[_MALFORMED].isNull(), parsed),
+        lambda parsed: F.when(parsed[_MALFORMED].isNull(), parsed.dropFields(_MALFORMED)),
     )
 
 

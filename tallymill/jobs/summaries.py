@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallymill.analytics import sketches
 from tallymill.functions.times import Period
 from tallymill.sources.folder_table import FolderTable
-from tallymill.sources.layouts import AUDIT_LOG, Layout, month_label
+from tallymill.sources.layouts import AUDIT_LOG, Layout
 
 RESOURCE_SKETCHES = Layout(
-    "resource_sketches", sketches.RESOURCE_SKETCHES, ["tenant_id", "day"], lambda: month_label("day")
+    "resource_sketches", sketches.RESOURCE_SKETCHES, ["tenant_id", "day"], time="day"
 )
 
 

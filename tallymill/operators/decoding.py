@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import json_values as js
-from tallymill.functions.amounts import is_summable
+from tallymill.functions.amounts import is_finite, is_summable
 from tallymill.functions.columns import evaluate_once, record, using
 from tallymill.functions.times import instant, parse_rfc3339, shift, utc
 
@@ -23,8 +23,14 @@ TEXT_FIELDS = {
 REQUIRED_FIELDS = ["event_id", "tenant_id", "event_type"]
 USAGE_COLUMNS = ["tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
 
-_SCALARS = ", ".join(f"{key} variant" for key in [*TEXT_FIELDS.values(), "quantity", "timestamp"])
-_TAGS = "map<string,variant>"
+_TEXT_KEYS = [*TEXT_FIELDS.values(), "timestamp"]
+
+# What nearly all clients send: strings, a numeric quantity and a flat metadata object of strings.
+_STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
+_PAIR = f"{_STRING}:{_STRING}"
+_USUAL_SHAPE = (
+    rf'\A\{{(?:(?:{_PAIR}|\s*+"quantity":[-+.\deE\s]++|\s*+"metadata":\s*+\{{(?:{_PAIR},?)*+\}}),?)*+\}}'
+)
 
 
 def decode_events(rows: DataFrame, text: str) -> DataFrame:
@@ -34,72 +40,90 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
     right type. Otherwise every added column but `decoded` is null. Empty texts become null, a
     missing quantity is 0, and a missing timestamp stays null.
     """
-    parsed = F.col("_parsed")
-    typed = rows.withColumn("_parsed", _parse(F.col(text))).withColumns(
-        {
-            "_quantity": js.as_number(parsed["quantity"]),
-            "_time_text": js.as_text(parsed["timestamp"]),
-        }
-    )
-    typed = typed.withColumn("_time", parse_rfc3339(F.col("_time_text")))
-
-    mistyped_tag = F.exists(F.map_values(parsed["metadata"]), lambda v: ~js.is_text_or_absent(v))
+    event = F.col("_event")
+    parsed = evaluate_once(rows, _event=_parse(F.col(text)))
+    timed = parsed.withColumn("_time", parse_rfc3339(event["timestamp"]))
+    quantity = F.coalesce(event["quantity"], F.lit(0.0))
     sound = (
-        (parsed.isNotNull() | js.starts_with_null(F.col(text)))
-        & (F.col("_quantity").isNotNull() | js.is_absent(parsed["quantity"]))
-        & (F.col("_time").isNotNull() | js.is_absent(parsed["timestamp"]))
-        & ~F.coalesce(mistyped_tag, F.lit(False))
+        (event.isNotNull() | js.starts_with_null(F.col(text)))
+        & is_finite(quantity)
+        & (F.isnotnull("_time") | event["timestamp"].isNull())
     )
-    for key in TEXT_FIELDS.values():
-        sound &= js.is_text_or_absent(parsed[key])
-
-    fields = {
-        name: F.nullif(parsed[key].cast("string"), F.lit("")) for name, key in TEXT_FIELDS.items()
-    }
-    fields["quantity"] = F.coalesce("_quantity", F.lit(0.0))
-    fields["occurred_at"] = F.nullif("_time", instant(UNSET_TIME))
-    fields["metadata"] = _tags(parsed["metadata"])
+
+    fields = {name: _unless(event[key], F.lit("")) for name, key in TEXT_FIELDS.items()}
+    fields["quantity"] = quantity
+    fields["occurred_at"] = _unless(F.col("_time"), instant(UNSET_TIME))
+    fields["metadata"] = _tags(event["metadata"])
     return evaluate_once(
-        typed.withColumn("decoded", sound),
+        timed.withColumn("decoded", sound),
         decoded="decoded",
         **{name: F.when(F.col("decoded"), value) for name, value in fields.items()},
-    ).drop("_parsed", "_quantity", "_time_text", "_time")
+    ).drop("_event", "_time")
+
+
+def _unless(value: Column, unset: Column) -> Column:
+    return F.when(value != unset, value)
 
 
 def _parse(text: Column) -> Column:
-    """The event object with variant fields, or null.
+    """The event's JSON fields as a struct; null unless the text is an object of the right types.
+
+    In a text of the usual shape nothing can be taken for a string that is not one, so it is read
+    directly, at twice the speed of checking each value.
+    """
+    texts = ", ".join(f"{key} string" for key in _TEXT_KEYS)
+    direct = js.parse_object(text, f"{texts}, quantity double, metadata map<string,string>")
+    return F.when(text.rlike(_USUAL_SHAPE), direct).otherwise(using(_parse_untyped(text), _typed))
+
+
+def _parse_untyped(text: Column) -> Column:
+    """The event's fields as variants, with metadata as a map of them.
 
     Reading metadata as a map allows repeated tag names, but trips over a mistyped `metadata`
     that a later one overrides. Texts that fail are therefore read again with it as a variant.
     """
+    scalars = ", ".join(f"{key} variant" for key in [*_TEXT_KEYS, "quantity"])
 
     def with_tags(event: Column) -> Column:
-        tags = event["metadata"].try_cast(_TAGS)
-        usable = tags.isNotNull() | js.is_absent(event["metadata"])
-        return F.when(usable, event.withField("metadata", tags))
+        tags = event["metadata"].try_cast("map<string,variant>")
+        is_object = tags.isNotNull() | js.is_absent(event["metadata"])
+        return F.when(is_object, event.withField("metadata", tags))
 
     return F.coalesce(
-        js.parse_object(text, f"{_SCALARS}, metadata {_TAGS}"),
-        using(js.parse_object(text, f"{_SCALARS}, metadata variant"), with_tags),
+        js.parse_object(text, f"{scalars}, metadata map<string,variant>"),
+        using(js.parse_object(text, f"{scalars}, metadata variant"), with_tags),
     )
 
 
-def _tags(metadata: Column) -> Column:
-    """Tags as strings, sorted by name. Null reads as '', and a repeated name's last value wins."""
-    numbered = F.transform(
-        F.map_entries(metadata),
-        lambda tag, place: record(
-            name=tag["key"], place=place, text=F.coalesce(tag["value"].cast("string"), F.lit(""))
-        ),
+def _typed(event: Column) -> Column:
+    quantity = js.as_number(event["quantity"])
+    tag_values = F.coalesce(F.map_values(event["metadata"]), F.array())
+    texts = F.concat(F.array(*[event[key] for key in _TEXT_KEYS]), tag_values)
+    sound = (
+        event.isNotNull()
+        & F.forall(texts, js.is_text_or_absent)
+        & (quantity.isNotNull() | js.is_absent(event["quantity"]))
     )
-    last_of_each_name = using(
-        F.sort_array(numbered),
-        lambda tags: F.filter(
-            tags, lambda tag, i: ~tag["name"].eqNullSafe(F.get(tags, i + 1)["name"])
-        ),
+    fields = {key: event[key].cast("string") for key in _TEXT_KEYS}
+    metadata = event["metadata"].cast("map<string,string>")
+    return F.when(sound, record(**fields, quantity=quantity, metadata=metadata))
+
+
+def _tags(metadata: Column) -> Column:
+    """The tags, never null. A null value reads as '', and a repeated name's last value wins."""
+    names, values = F.map_keys(metadata), F.map_values(metadata)
+    distinct = F.array_distinct(names)
+
+    def last_value(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(names), name).cast("int")
+        return F.coalesce(F.element_at(values, -from_end), F.lit(""))
+
+    is_plain = F.least(F.size(distinct), F.size(F.array_compact(values))) == F.size(metadata)
+    return (
+        F.when(metadata.isNull(), F.create_map().cast("map<string,string>"))
+        .when(is_plain, metadata)
+        .otherwise(F.map_from_arrays(distinct, F.transform(distinct, last_value)))
     )
-    entries = F.transform(last_of_each_name, lambda tag: record(key=tag["name"], value=tag["text"]))
-    return F.coalesce(F.map_from_entries(entries), F.create_map().cast("map<string,string>"))
 
 
 def encode_event() -> Column:

@@ -10,12 +10,15 @@ from tallymill.functions.times import Period
 from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.lateness import with_clock
 from tallymill.operators.pricing import price_days, rate_cards
+from tallymill.operators.skew import on_all_cores
 from tallymill.operators.windows import lies_within
 from tallymill.sources.feeds import Feed, replay
 from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import read_table, table_path
 
+_JSON_TABLES = {"submissions", "event_log"}
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -28,7 +31,8 @@ class DataFolder:
         return table_path(self.location, table)
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.location, table)
+        rows = read_table(self.spark, self.location, table)
+        return on_all_cores(rows) if table in _JSON_TABLES else rows
 
     def replay(self, table: str, order: Sequence[str]) -> AbstractContextManager[Feed]:
         return replay(self.spark, self.location, table, order)

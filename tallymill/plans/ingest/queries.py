@@ -30,7 +30,8 @@ _PUBLISHED = ["seq", "record_key", "event_id", "event_type", "quantity", "occurr
 def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request body as a typed event with defaults, or flagged as not decodable."""
     events = decode_submissions(DataFolder(spark, data_dir).read("submissions"))
-    return events.select("seq", "decoded", *USAGE_COLUMNS, F.array_size(F.map_keys("metadata")).alias("tag_count"))
+    tag_count = F.array_size(F.map_keys("metadata")).alias("tag_count")
+    return events.select("seq", "decoded", *USAGE_COLUMNS, tag_count)
 
 
 def validate_events(
@@ -74,7 +75,8 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = DataFolder(spark, data_dir).path("submissions")
     ingest_backlog(spark, submissions, f"{work}/log", f"{work}/rejected")
     events = decode_events(open_log(f"{work}/log").read(spark), "record_value")
-    pairs = F.transform(F.map_entries("metadata"), lambda t: F.concat_ws("=", t["key"], t["value"]))
+    entries = F.sort_array(F.map_entries("metadata"))
+    pairs = F.transform(entries, lambda tag: F.concat_ws("=", tag["key"], tag["value"]))
     tags = F.when(F.size("metadata") > 0, F.array_join(pairs, ","))
     return events.select(*_PUBLISHED, "resource_id", tags.alias("tags"))
 

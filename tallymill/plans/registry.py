@@ -39,16 +39,18 @@ def sql_files() -> dict[str, str]:
 def sql_statement(name: str) -> str:
     """One self-contained DuckDB statement: the named file after those on its `Uses` line.
 
-    It reads the data folder's tables as views of the same names, in a UTC session.
+    `x AS y` on that line includes the file x under the name y. The statement reads the data
+    folder's tables as views of the same names, in a UTC session.
     """
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = sql_files()[step]
+    def add(entry: str) -> None:
+        file, _, alias = entry.partition(" AS ")
+        text = sql_files()[file]
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
-        steps.setdefault(step, text)
+        steps.setdefault(alias or file, text)
 
     add(name)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())

@@ -18,6 +18,10 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint DataFrames in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, every stream would compile all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -41,7 +41,7 @@ class Database:
 
 
 class DatabaseTable:
-    """The table that the layout names. Executors move the rows; one statement merges them."""
+    """The table that the layout names. Executors move the rows; one transaction merges them."""
 
     def __init__(self, spark: SparkSession, database: Database, layout: Layout) -> None:
         self.spark = spark
@@ -90,32 +90,28 @@ class DatabaseTable:
         try:
             writer = rows.select(*self.columns).write.format("jdbc")
             writer.options(**self._options(staging)).mode("append").save()
-            self._execute(self.merge_statement(staging))
+            self._execute(*self.merge_statements(staging))
         finally:
             with suppress(Py4JJavaError):
                 self._execute(f"DROP TABLE {staging}")
 
-    def merge_statement(self, staging: str) -> str:
+    def merge_statements(self, staging: str) -> list[str]:
         """The SQL that applies a staging table to this one."""
-        key, table = self.layout.key, self.layout.name
-        changed = [name for name in self.columns if name not in key]
-        names = _quoted(self.columns)
+        key, table, names = self.layout.key, self.layout.name, _quoted(self.columns)
+        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
         if self.database.is_postgres:
+            changed = [name for name in self.columns if name not in key]
             updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in changed)
-            return (
-                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} "
-                f"ON CONFLICT ({_quoted(key)}) DO UPDATE SET {updates}"
-            )
-        same = [f't."{name}" = s."{name}"' for name in key]
-        # Standard SQL ignores trailing spaces when it compares texts; our keys do not.
-        texts = [name for name in key if self._is_a(name, StringType)]
-        same += [f'LENGTH(t."{name}") = LENGTH(s."{name}")' for name in texts]
-        updates = ", ".join(f'"{name}" = s."{name}"' for name in changed)
-        return (
-            f"MERGE INTO {table} t USING {staging} s ON {' AND '.join(same)} "
-            f"WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({_quoted(self.columns, 's.')})"
-        )
+            return [f"{insert} ON CONFLICT ({_quoted(key)}) DO UPDATE SET {updates}"]
+        exact_key = [*key, *self._length_columns().values()]
+        same = " AND ".join(f's."{name}" = {table}."{name}"' for name in exact_key)
+        return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})", insert]
+
+    def _length_columns(self) -> dict[str, str]:
+        """Standard SQL ignores trailing spaces in comparisons, so lengths join the key's texts."""
+        if self.database.is_postgres:
+            return {}
+        return {name: f"{name}_length" for name in self.layout.key if self._is_a(name, StringType)}
 
     def _create_statement(self, table: str) -> str:
         types = _POSTGRES_TYPES if self.database.is_postgres else _STANDARD_TYPES
@@ -124,11 +120,9 @@ class DatabaseTable:
             f'"{f.name}" {types[f.dataType.simpleString()]}' + (" NOT NULL" * (f.name in key))
             for f in self._schema
         ]
-        if not self.database.is_postgres:
-            for name in [name for name in key if self._is_a(name, StringType)]:
-                length = f'INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("{name}"))'
-                columns.append(f'"{name}_length" {length}')
-                key.append(f"{name}_length")
+        for text, length in self._length_columns().items():
+            columns.append(f'"{length}" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("{text}"))')
+            key.append(length)
         return f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({_quoted(key)}))"
 
     def _time_bounds(self, column: str, near: Period | None) -> tuple[str | None, str | None]:
@@ -164,9 +158,17 @@ class DatabaseTable:
         finally:
             connection.close()
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
 
 
 def _quoted(names: list[str], prefix: str = "") -> str:

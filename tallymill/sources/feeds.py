@@ -11,7 +11,7 @@ from tallymill.scratch import new_folder
 from tallymill.sources.files import Files
 from tallymill.sources.tables import read_table, table_path
 
-_SMALLEST_FILE = 256 * 2**10
+_SMALLEST_FILE = 128 * 2**10
 _LARGEST_FILE = 128 * 2**20
 
 

@@ -1,6 +1,7 @@
 """Folder operations on whatever file system a location names."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -40,6 +41,12 @@ class Files:
         visible = [e for e in found if not e.location.rsplit("/", 1)[-1].startswith(("_", "."))]
         return sorted(visible, key=lambda entry: entry.location)
 
+    def matching(self, location: str, pattern: str) -> list[str]:
+        """The locations under a folder that match a glob pattern."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+        found = self._fs.globStatus(self._path(f"{literal}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
+
     def make_folder(self, location: str) -> None:
         self._fs.mkdirs(self._path(location))
 

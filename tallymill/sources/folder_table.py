@@ -7,7 +7,7 @@ that was interrupted. A table takes one writer at a time.
 
 import random
 import uuid
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallymill.functions.times import Period
 from tallymill.scratch import materialize
 from tallymill.sources.files import Files
-from tallymill.sources.layouts import SLICE, Layout
+from tallymill.sources.layouts import Layout
+from tallymill.sources.time_slices import SLICE, enclosing_folders, may_overlap, slice_label
 
 _PENDING = "_pending.json"
 _FINISHED = "_finished.json"
@@ -29,6 +30,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def _assignment(column: str) -> Column:
+    return F.concat(F.lit(f"{column}="), column)
+
+
 class FolderTable:
     """A table in a folder. Reading also works on a plain file or an unpartitioned export."""
 
@@ -39,7 +44,7 @@ class FolderTable:
         self._files = Files(spark, location)
         self._schema = StructType.fromDDL(layout.schema)
         self.columns = self._schema.fieldNames()
-        if layout.time_slice:
+        if layout.time:
             self._schema.add(StructField(SLICE, StringType()))
 
     def exists(self) -> bool:
@@ -55,8 +60,8 @@ class FolderTable:
         for staged, change in self._interrupted_changes():
             intact = rows.where(~self._folder().isin(change["filled"] + change["emptied"]))
             rows = intact.unionByName(self._read_staged(staged))
-        if near is not None and self.layout.time_slice:
-            rows = rows.where(_may_overlap(near))
+        if near is not None and self.layout.time:
+            rows = rows.where(may_overlap(near))
         return rows.select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
@@ -74,29 +79,28 @@ class FolderTable:
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace stored ones. `rows` has unique keys and is read twice."""
-        if not self._prepare():
-            return self.append(rows)
-        rows = self._sliced(rows)
-        touched = self._folders_of(rows)
-        stored = [folder for folder in touched if self._files.exists(self._path(folder))]
+        """Insert new keys and replace stored ones. `rows` has unique keys and is read twice.
+
+        A slice that has grown large is divided on the way, so that a stream of upserts rewrites
+        the current hour or day and not the whole month.
+        """
+        stored = self._prepare() and self._existing(self._folders_of(self._sliced(rows)))
         if not stored:
             return self.append(rows)
         kept = self._read_folders(stored).join(rows, list(self.layout.key), "left_anti")
-        self._commit(self._stage(kept.unionByName(rows)), filled=touched, emptied=[])
+        limit = self.layout.max_slice_bytes
+        large = [folder for folder in stored if self._files.size(self._path(folder)) > limit]
+        self._rewrite(stored, kept, rows, dividing=large)
 
     def replace(self, rows: DataFrame, where: Column, near: Period | None = None) -> None:
         """Swap the stored rows that meet `where` for `rows`. `near` is as in `read`."""
         outdated = self._prepare() and self._folders_of(self._sliced(self.read(near).where(where)))
         if not outdated:
             return self.append(rows)
-        rows = materialize(self._sliced(rows))
-        touched = sorted({*outdated, *self._folders_of(rows)})
-        stored = [folder for folder in touched if self._files.exists(self._path(folder))]
+        rows = materialize(rows.select(*self.columns))
+        stored = self._existing(sorted({*outdated, *self._folders_of(self._sliced(rows))}))
         kept = self._read_folders(stored).where(~F.coalesce(where, F.lit(False)))
-        staged = self._stage(kept.unionByName(rows))
-        filled = self._folders_of(self._read_staged(staged))
-        self._commit(staged, filled, emptied=sorted(set(touched) - set(filled)))
+        self._rewrite(stored, kept, rows)
 
     def _prepare(self) -> bool:
         """Finish an interrupted change, and tell whether anything is stored."""
@@ -111,12 +115,16 @@ class FolderTable:
             )
         return bool(entries)
 
-    def _stage(self, rows: DataFrame) -> str:
+    def _rewrite(
+        self, folders: list[str], kept: DataFrame, new: DataFrame, dividing: Sequence[str] = ()
+    ) -> None:
+        """Replace the content of `folders` by the rows `kept` from them and the `new` ones."""
+        rows = kept.select(*self.columns).union(new.select(*self.columns))
         staged = f"{self.location}/_staged/{uuid.uuid4().hex}"
-        self._arranged(rows).write.parquet(staged)
-        return staged
-
-    def _commit(self, staged: str, filled: list[str], emptied: list[str]) -> None:
+        writer = self._arranged(self._sliced(rows, dividing)).write
+        writer.partitionBy(*self.layout.partition_columns).parquet(staged)
+        filled = self._folders_under(staged)
+        emptied = sorted(set(folders) - set(filled))
         self._files.write_json(f"{staged}/{_PENDING}", {"filled": filled, "emptied": emptied})
         self._publish(staged, emptied)
         # The marker goes first, so that a half-removed copy is never published again.
@@ -139,9 +147,14 @@ class FolderTable:
             and not self._files.exists(f"{entry.location}/{_FINISHED}")
         ]
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        label = [self.layout.time_slice().alias(SLICE)] if self.layout.time_slice else []
-        return rows.select(*self.columns, *label)
+    def _sliced(self, rows: DataFrame, dividing: Sequence[str] = ()) -> DataFrame:
+        """The table's columns, with the label of the slice that each row belongs to."""
+        if not self.layout.time:
+            return rows.select(*self.columns)
+        divided = set(dividing).union(*map(enclosing_folders, self._folders_under(self.location)))
+        prefix = F.concat_ws("/", *map(_assignment, self.layout.split_by), F.lit(f"{SLICE}="))
+        label = slice_label(self.layout.time, self.layout.first_slice, prefix, divided)
+        return rows.select(*self.columns, label.alias(SLICE))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few files per folder, a large folder split over many tasks, each file in key order."""
@@ -154,14 +167,21 @@ class FolderTable:
     def _folder(self) -> Column:
         if not self.layout.partition_columns:
             raise ValueError(f"The table {self.layout.name} is append-only.")
-        parts = [F.concat(F.lit(f"{name}="), name) for name in self.layout.partition_columns]
-        return F.concat_ws("/", *parts)
+        return F.concat_ws("/", *map(_assignment, self.layout.partition_columns))
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into. The calendar bounds their number."""
         folders = rows.select(*self.layout.partition_columns).distinct().select(self._folder())
         return sorted(folder for (folder,) in folders.collect())
 
+    def _folders_under(self, root: str) -> list[str]:
+        names = self.layout.partition_columns
+        found = self._files.matching(root, "/".join(f"{name}=*" for name in names))
+        return ["/".join(location.split("/")[-len(names) :]) for location in found]
+
+    def _existing(self, folders: list[str]) -> list[str]:
+        return [folder for folder in folders if self._files.exists(self._path(folder))]
+
     def _path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
@@ -178,11 +198,3 @@ class FolderTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.partitionBy(*self.layout.partition_columns)
         return writer.format(self.layout.format).options(**self.layout.options)
-
-
-def _may_overlap(period: Period) -> Column:
-    """Slice labels are prefixes of ISO times, so they compare as text. Plain files have none."""
-    label = F.col(SLICE)
-    first = F.lit(period.start.isoformat())
-    last = F.lit((period.end - timedelta(microseconds=1)).isoformat())
-    return label.isNull() | label.between(F.left(first, F.length(label)), last)

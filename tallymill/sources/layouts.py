@@ -1,72 +1,47 @@
 """The schema, key and folder structure of every table that the jobs write."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallymill import schemas
 from tallymill.functions.json_values import TIME_OPTIONS
-from tallymill.functions.times import utc_date, utc_hour
-from tallymill.operators.windows import BY_HOUR, BY_MINUTE
-
-SLICE = "time_slice"
+from tallymill.sources.time_slices import SLICE
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    Folders are split by the `split_by` columns, then by the label that `time_slice` computes.
-    Both must follow from columns that never change for a key.
+    Folders go by the `split_by` columns, then by a slice of the column `time`; none of these may
+    change for a key. Slices begin as long as `first_slice`. One that an upsert finds larger than
+    `max_slice_bytes` is cut into days or hours.
     """
 
     name: str
     schema: str
-    key: Sequence[str]
-    time_slice: Callable[[], Column] | None = None
+    key: Sequence[str] = ()
     split_by: Sequence[str] = ()
+    time: str | None = None
+    first_slice: str = "month"
+    max_slice_bytes: int = 2**30
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def partition_columns(self) -> list[str]:
-        return [*self.split_by, SLICE] if self.time_slice else list(self.split_by)
-
-
-def day_label(time: str) -> Column:
-    return utc_date(time).cast("string")
-
-
-def month_label(time: str) -> Column:
-    return F.left(day_label(time), F.length(day_label(time)) - 3)
-
-
-def hour_label(time: str) -> Column:
-    return F.concat(day_label(time), F.lit("T"), F.lpad(utc_hour(time).cast("string"), 2, "0"))
-
-
-def _window_slice() -> Column:
-    """The next larger calendar unit, so an upsert rewrites at most 60 windows of any series."""
-    duration = F.col("window_duration")
-    return (
-        F.when(duration == BY_MINUTE, hour_label("window_start"))
-        .when(duration == BY_HOUR, day_label("window_start"))
-        .otherwise(month_label("window_start"))
-    )
+        return [*self.split_by, SLICE] if self.time else list(self.split_by)
 
 
 AGGREGATES = Layout(
     "usage_aggregates",
     schemas.USAGE_AGGREGATES,
     schemas.WINDOW_KEY,
-    _window_slice,
     split_by=["window_duration"],
+    time="window_start",
 )
 
 AUDIT_LOG = Layout(
-    "usage_events", schemas.USAGE_EVENTS, schemas.EVENT_KEY, lambda: day_label("occurred_at")
+    "usage_events", schemas.USAGE_EVENTS, schemas.EVENT_KEY, time="occurred_at", first_slice="day"
 )
 
 TENANTS = Layout("tenants", schemas.TENANTS, ["id"])
@@ -81,14 +56,14 @@ INVOICES = Layout(
     "invoices",
     f"{schemas.INVOICES}, run_id string",
     ["tenant_id", "id"],
-    lambda: month_label("period_start"),
+    time="period_start",
 )
 
 INVOICE_DOCUMENTS = Layout(
     "invoice_documents",
     schemas.INVOICE_DOCUMENTS,
     ["tenant_id", "period_start"],
-    lambda: month_label("period_start"),
+    time="period_start",
     format="json",
     options={**TIME_OPTIONS, "ignoreNullFields": "false", "mode": "FAILFAST"},
 )
@@ -98,7 +73,7 @@ PRICING_FAILURES = Layout(
     "tenant_id string, event_type string, window_start timestamp, effective_at timestamp, "
     "quantity double, reason string",
     [*schemas.PLAN_KEY, "window_start"],
-    lambda: month_label("window_start"),
+    time="window_start",
 )
 
 LEDGER = Layout(
@@ -106,11 +81,11 @@ LEDGER = Layout(
     "invoice_id bigint, line_no int, tenant_id string, month_start timestamp, "
     "description string, quantity double, unit_price_cents bigint, total_cents bigint",
     ["invoice_id", "line_no"],
-    lambda: month_label("month_start"),
+    time="month_start",
 )
 
 MISSHAPEN_INVOICES = Layout(
-    "misshapen_invoices", schemas.INVOICES, ["id"], lambda: month_label("period_start")
+    "misshapen_invoices", schemas.INVOICES, ["id"], time="period_start"
 )
 
 VALID_EVENTS = Layout(
@@ -118,7 +93,7 @@ VALID_EVENTS = Layout(
     "seq bigint, ingested_at timestamp, tenant_id string, event_id string, event_type string, "
     "quantity double, resource_id string, occurred_at timestamp, metadata map<string,string>",
     ["seq"],
-    lambda: day_label("ingested_at"),
+    time="ingested_at", first_slice="day",
 )
 
 INVALID_SUBMISSIONS = Layout(

@@ -31,7 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    return FolderTable(spark, table_path(data_dir, name), Layout(name, schemas.TABLES[name], [])).read()
+    return FolderTable(spark, table_path(data_dir, name), Layout(name, schemas.TABLES[name])).read()
 
 
 @dataclass(frozen=True)

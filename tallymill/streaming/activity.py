@@ -14,7 +14,7 @@ from tallymill.schemas import USAGE_EVENTS
 from tallymill.sources.feeds import Feed, as_feed
 from tallymill.sources.files import Files
 from tallymill.sources.folder_table import FolderTable
-from tallymill.sources.layouts import Layout, day_label, month_label
+from tallymill.sources.layouts import Layout
 from tallymill.streaming.micro_batches import (
     Step,
     progress_folder,
@@ -28,14 +28,14 @@ RATE_SPIKES = Layout(
     "tenant_id string, window_start timestamp, window_end timestamp, event_count bigint, "
     "delayed_events bigint",
     ["tenant_id", "window_start"],
-    lambda: day_label("window_start"),
+    time="window_start",
 )
 
 SILENCES = Layout(
     "silences",
     "tenant_id string, silent_since timestamp, resumed_at timestamp",
     ["tenant_id", "silent_since"],
-    lambda: month_label("silent_since"),
+    time="silent_since",
 )
 
 SESSIONS = (

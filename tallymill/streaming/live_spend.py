@@ -14,7 +14,7 @@ from tallymill.schemas import WINDOW_KEY, WINDOW_UPDATES
 from tallymill.scratch import materialize
 from tallymill.sources.feeds import Feed, as_feed
 from tallymill.sources.folder_table import FolderTable
-from tallymill.sources.layouts import Layout, day_label, month_label
+from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import BillingTables
 from tallymill.streaming.micro_batches import start_updates
 
@@ -22,7 +22,7 @@ SPEND = Layout(
     "spend",
     "tenant_id string, period_start timestamp, line_count bigint, total_cents bigint",
     ["tenant_id", "period_start"],
-    lambda: month_label("period_start"),
+    time="period_start",
 )
 
 _CORRECTIONS = Layout(
@@ -30,7 +30,7 @@ _CORRECTIONS = Layout(
     "tenant_id string, event_type string, window_duration string, window_start timestamp, "
     "total_quantity double",
     WINDOW_KEY,
-    lambda: day_label("window_start"),
+    time="window_start",
 )
 
 

@@ -1,0 +1,27 @@
+"""Each named query against the `.sql` file beside it, which states the result another way."""
+
+import pytest
+
+from tallymill.plans.registry import named_queries, sql_files
+from tests.support import assert_same, stated_result
+
+STATED = [name for name in named_queries() if name in sql_files()]
+
+# DuckDB fits these lines in floating point; every other double has to match to the last bit.
+TOLERANCES = {"usage_trends": 1e-8}
+
+
+def check(spark, data_dir, name):
+    expected = stated_result(data_dir, name)
+    assert expected.num_rows > 0
+    assert_same(named_queries()[name](spark, data_dir), expected, TOLERANCES.get(name, 0.0))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(spark, data_root, name):
+    check(spark, str(data_root / "sf0.01"), name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(strained_spark, awkward_dir, name):
+    check(strained_spark, awkward_dir, name)
