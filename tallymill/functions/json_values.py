@@ -1,15 +1,20 @@
 """Strict JSON on top of Spark's own parser.
 
-Asked for a string, `from_json` also accepts numbers and objects. Reading each field as a
-variant instead keeps the JSON type that was written, so it can be checked before it is used.
+Asked for a string, `from_json` also accepts a number or an object and returns its JSON text, so
+"5" and 5 come out alike. `parse_marked` first puts a mark inside every JSON string. The `as_`
+functions can then tell what type was written, and return null for any other.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallymill.functions.amounts import is_finite
 from tallymill.functions.columns import using
 
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+_MARK = "~"
 _MALFORMED = "_malformed"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,17 +26,33 @@ _STRICT = {
 TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: Column, fields: StructType) -> Column:
     """The text's first JSON value as a struct; null unless it is an object that fits `fields`.
 
     Unknown keys and text after the object are ignored, and a repeated key's last value counts.
     """
     return using(
-        F.from_json(text, f"{fields}, {_MALFORMED} string", _STRICT),
+        F.from_json(text, StructType([*fields, StructField(_MALFORMED, StringType())]), _STRICT),
         lambda parsed: F.when(parsed[_MALFORMED].isNull(), parsed.dropFields(_MALFORMED)),
     )
 
 
+def parse_marked(text: Column, fields: StructType) -> Column:
+    """Like `parse_object`, for fields whose leaves are strings that take a value of any type."""
+    marked = F.regexp_replace(text, f'"({STRING_CONTENT}"?)', f'"{_MARK}$1')
+    return parse_object(marked, _with_marked_names(fields)).cast(fields)
+
+
+def _with_marked_names(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(_MARK + f.name, _with_marked_names(f.dataType)) for f in kind])
+    return ArrayType(_with_marked_names(kind.elementType)) if isinstance(kind, ArrayType) else kind
+
+
+def string_fields(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def starts_with_null(text: Column) -> Column:
     """Whether the text's first JSON value is `null`."""
     return F.coalesce(text.rlike(r"\A[ \t\r\n]*null"), F.lit(False))
@@ -49,31 +70,26 @@ def is_one_value(text: Column) -> Column:
     return F.coalesce(rest == F.array(digest), F.lit(False))
 
 
-def _kind(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-
-
-def is_absent(value: Column) -> Column:
-    """Whether a variant field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
+def as_text(value: Column) -> Column:
+    """The value of a JSON string, or the name of a member."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
-def is_text_or_absent(value: Column) -> Column:
-    return _kind(value).isin("STRING", "VOID")
 
-
-def as_text(value: Column) -> Column:
-    """The value of a JSON string; null for anything else."""
-    return F.when(_kind(value) == "STRING", value.cast("string"))
+def is_text_or_null(value: Column) -> Column:
+    return value.isNull() | value.startswith(_MARK)
 
 
 def as_integer(value: Column) -> Column:
-    """The value of a 64-bit integer literal; null for anything else, such as 4.0 or "4"."""
-    return F.when(_kind(value) == "BIGINT", value.try_cast("bigint"))
+    """The value of a 64-bit integer literal, which 4.0 and "4" are not."""
+    return value.try_cast("bigint")
 
 
 def as_number(value: Column) -> Column:
-    """The value of a JSON number in double range; null for anything else."""
-    is_numeric = F.substring_index(_kind(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    """The value of a JSON number in double range."""
     number = value.try_cast("double")
-    return F.when(is_numeric & is_finite(number), number)
+    return F.when(is_finite(number), number)
+
+
+def as_members(value: Column) -> Column:
+    """The members of a JSON object as a map, still marked and with any repeated names."""
+    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))

@@ -22,39 +22,44 @@ def segment_tenants(
     Segments are numbered by their busiest hour. `distance` is how far a tenant is from the mean
     of its segment.
     """
-    hour = utc_hour("occurred_at")
-    counts = materialize(
-        events.select("tenant_id", hour.alias("hour"))
+    shares = [F.count_if(F.col("hour") == hour) / F.count("*") for hour in _HOURS]
+    profiles = materialize(
+        events.select("tenant_id", utc_hour("occurred_at").alias("hour"))
         .groupBy("tenant_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.array(*[F.count_if(F.col("hour") == h) for h in _HOURS]).alias("by_hour"),
-        )
+        .agg(F.count("*").alias("event_count"), F.array(*shares).alias("profile"))
         .where(F.col("event_count") >= min_events)
     )
-    tenant_count = counts.count()
-    if not tenant_count:
-        return counts.drop("by_hour").withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
+    clustered = _with_cluster(profiles, segments, restarts)
+
+    mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
+    means = clustered.groupBy("cluster").agg(mean).collect()
+    centres = {cluster: [round(share, 12) for share in centre] for cluster, centre in means}
+    clusters = sorted(centres, key=lambda c: (centres[c].index(max(centres[c])), centres[c]))
+    segment = F.array_position(F.lit(clusters).cast("array<int>"), F.col("cluster")).cast("int")
+    in_order = F.lit([centres[cluster] for cluster in clusters]).cast("array<array<double>>")
+    squares = F.zip_with(
+        "profile", F.element_at(in_order, segment), lambda own, centre: F.pow(own - centre, 2)
+    )
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return clustered.select(
+        "tenant_id", "event_count", segment.alias("segment"), distance.alias("distance")
+    )
+
+
+def _with_cluster(profiles: DataFrame, segments: int, restarts: int) -> DataFrame:
+    few = [profile for (profile,) in profiles.select("profile").distinct().take(segments + 1)]
+    if len(few) <= segments:
+        listed = F.lit(few).cast("array<array<double>>")
+        return profiles.withColumn("cluster", F.array_position(listed, F.col("profile")))
 
     # Seeded starts depend on how rows are laid out, so the layout follows from the data alone.
-    profile = F.transform("by_hour", lambda events: events / F.col("event_count"))
-    profiles = materialize(
-        counts.repartition(math.ceil(tenant_count / _TENANTS_PER_TASK), "tenant_id")
+    points = materialize(
+        profiles.repartition(math.ceil(profiles.count() / _TENANTS_PER_TASK), "tenant_id")
         .sortWithinPartitions("tenant_id")
-        .withColumn("profile", profile)
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    fits = [KMeans(k=segments, seed=seed, maxIter=50).fit(profiles) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
-    assigned = best.transform(profiles)
-
-    means = assigned.groupBy("prediction").agg(F.array(*[F.avg(F.col("profile")[h]) for h in _HOURS]))
-    centres = {cluster: [round(share, 12) for share in mean] for cluster, mean in means.collect()}
-    clusters = sorted(centres, key=lambda c: (centres[c].index(max(centres[c])), centres[c]))
-    segment = F.array_position(F.lit(clusters), F.col("prediction")).cast("int")
-    centre = F.element_at(F.lit([centres[cluster] for cluster in clusters]), F.col("segment"))
-    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.withColumn("segment", segment).select(
-        "tenant_id", "event_count", "segment", distance.alias("distance")
-    )
+    fits = [
+        KMeans(k=segments, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
+        for seed in range(restarts)
+    ]
+    return min(fits, key=lambda fit: round(fit.summary.trainingCost, 9)).transform(points)

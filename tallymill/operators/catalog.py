@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallymill.functions import json_values as js
 from tallymill.functions.columns import evaluate_once, record
@@ -10,9 +11,8 @@ from tallymill.functions.times import DAY, ceil_time
 from tallymill.operators.skew import first_per_key
 from tallymill.schemas import PLAN_KEY, SERIES_KEY
 
-_CONFIG = (
-    "type variant, unit_price_cents variant, seat_price_cents variant, "
-    "tiers array<struct<up_to:variant,unit_price_cents:variant>>"
+_CONFIG = js.string_fields("type", "unit_price_cents", "seat_price_cents").add(
+    "tiers", ArrayType(js.string_fields("up_to", "unit_price_cents"))
 )
 
 
@@ -27,18 +27,18 @@ def parse_plans(plans: DataFrame) -> DataFrame:
     sound_tiers = F.forall(
         config["tiers"],
         lambda tier: _is_price(tier["unit_price_cents"])
-        & (js.is_absent(tier["up_to"]) | js.as_number(tier["up_to"]).isNotNull()),
+        & (tier["up_to"].isNull() | js.as_number(tier["up_to"]).isNotNull()),
     )
     sound = (
         (config.isNotNull() | js.starts_with_null(F.col("config")))
-        & js.is_text_or_absent(config["type"])
+        & js.is_text_or_null(config["type"])
         & _is_price(config["unit_price_cents"])
         & _is_price(config["seat_price_cents"])
         & F.coalesce(sound_tiers, F.lit(True))
     )
     named_type = js.as_text(config["type"])
     judged = (
-        plans.withColumn("_config", js.parse_object(F.col("config"), _CONFIG))
+        plans.withColumn("_config", js.parse_marked(F.col("config"), _CONFIG))
         .withColumn("_sound", sound)
         .withColumn("plan_type", F.when(F.col("_sound") & named_type.isin(PLAN_TYPES), named_type))
     )
@@ -62,7 +62,7 @@ def parse_plans(plans: DataFrame) -> DataFrame:
 
 
 def _is_price(value: Column) -> Column:
-    return js.is_absent(value) | js.as_integer(value).isNotNull()
+    return value.isNull() | js.as_integer(value).isNotNull()
 
 
 def _price(value: Column) -> Column:

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from tallymill.functions import json_values as js
 from tallymill.functions.amounts import is_finite, is_summable
@@ -24,9 +25,10 @@ REQUIRED_FIELDS = ["event_id", "tenant_id", "event_type"]
 USAGE_COLUMNS = ["tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
 
 _TEXT_KEYS = [*TEXT_FIELDS.values(), "timestamp"]
+_TAGS = MapType(StringType(), StringType())
 
 # What nearly all clients send: strings, a numeric quantity and a flat metadata object of strings.
-_STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
+_STRING = rf'\s*+"{js.STRING_CONTENT}"\s*+'
 _PAIR = f"{_STRING}:{_STRING}"
 _USUAL_SHAPE = (
     rf'\A\{{(?:(?:{_PAIR}|\s*+"quantity":[-+.\deE\s]++|\s*+"metadata":\s*+\{{(?:{_PAIR},?)*+\}}),?)*+\}}'
@@ -69,61 +71,51 @@ def _parse(text: Column) -> Column:
     """The event's JSON fields as a struct; null unless the text is an object of the right types.
 
     In a text of the usual shape nothing can be taken for a string that is not one, so it is read
-    directly, at twice the speed of checking each value.
+    directly, which is faster than checking each value.
     """
-    texts = ", ".join(f"{key} string" for key in _TEXT_KEYS)
-    direct = js.parse_object(text, f"{texts}, quantity double, metadata map<string,string>")
-    return F.when(text.rlike(_USUAL_SHAPE), direct).otherwise(using(_parse_untyped(text), _typed))
+    typed = js.string_fields(*_TEXT_KEYS).add("quantity", "double").add("metadata", _TAGS)
+    untyped = js.parse_marked(text, js.string_fields(*typed.fieldNames()))
+    direct = js.parse_object(text, typed)
+    return F.when(text.rlike(_USUAL_SHAPE), direct).otherwise(using(untyped, _checked))
 
 
-def _parse_untyped(text: Column) -> Column:
-    """The event's fields as variants, with metadata as a map of them.
-
-    Reading metadata as a map allows repeated tag names, but trips over a mistyped `metadata`
-    that a later one overrides. Texts that fail are therefore read again with it as a variant.
-    """
-    scalars = ", ".join(f"{key} variant" for key in [*_TEXT_KEYS, "quantity"])
-
-    def with_tags(event: Column) -> Column:
-        tags = event["metadata"].try_cast("map<string,variant>")
-        is_object = tags.isNotNull() | js.is_absent(event["metadata"])
-        return F.when(is_object, event.withField("metadata", tags))
-
-    return F.coalesce(
-        js.parse_object(text, f"{scalars}, metadata map<string,variant>"),
-        using(js.parse_object(text, f"{scalars}, metadata variant"), with_tags),
-    )
+def _checked(event: Column) -> Column:
+    quantity = js.as_number(event["quantity"])
+    fields = {key: js.as_text(event[key]) for key in _TEXT_KEYS}
+
+    def with_tags(tags: Column) -> Column:
+        tag_values = F.coalesce(F.map_values(tags), F.array())
+        texts = F.concat(F.array(*[event[key] for key in _TEXT_KEYS]), tag_values)
+        sound = (
+            event.isNotNull()
+            & F.forall(texts, js.is_text_or_null)
+            & (quantity.isNotNull() | event["quantity"].isNull())
+            & (tags.isNotNull() | event["metadata"].isNull())
+        )
+        names, values = [F.transform(part(tags), js.as_text) for part in (F.map_keys, F.map_values)]
+        metadata = F.map_from_arrays(names, values)
+        return F.when(sound, record(**fields, quantity=quantity, metadata=metadata))
+
+    return using(using(js.as_members(event["metadata"]), _last_of_each_name), with_tags)
+
+
+def _last_of_each_name(members: Column) -> Column:
+    """Spark's JSON parser leaves a repeated name in a map as often as it was written."""
+    names, values = F.map_keys(members), F.map_values(members)
+    distinct = F.array_distinct(names)
 
+    def last_value(name: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
 
-def _typed(event: Column) -> Column:
-    quantity = js.as_number(event["quantity"])
-    tag_values = F.coalesce(F.map_values(event["metadata"]), F.array())
-    texts = F.concat(F.array(*[event[key] for key in _TEXT_KEYS]), tag_values)
-    sound = (
-        event.isNotNull()
-        & F.forall(texts, js.is_text_or_absent)
-        & (quantity.isNotNull() | js.is_absent(event["quantity"]))
+    return F.when(F.size(distinct) == F.size(members), members).otherwise(
+        F.map_from_arrays(distinct, F.transform(distinct, last_value))
     )
-    fields = {key: event[key].cast("string") for key in _TEXT_KEYS}
-    metadata = event["metadata"].cast("map<string,string>")
-    return F.when(sound, record(**fields, quantity=quantity, metadata=metadata))
 
 
 def _tags(metadata: Column) -> Column:
-    """The tags, never null. A null value reads as '', and a repeated name's last value wins."""
-    names, values = F.map_keys(metadata), F.map_values(metadata)
-    distinct = F.array_distinct(names)
-
-    def last_value(name: Column) -> Column:
-        from_end = F.array_position(F.reverse(names), name).cast("int")
-        return F.coalesce(F.element_at(values, -from_end), F.lit(""))
-
-    is_plain = F.least(F.size(distinct), F.size(F.array_compact(values))) == F.size(metadata)
-    return (
-        F.when(metadata.isNull(), F.create_map().cast("map<string,string>"))
-        .when(is_plain, metadata)
-        .otherwise(F.map_from_arrays(distinct, F.transform(distinct, last_value)))
-    )
+    """The tags, never null. A null value reads as ''."""
+    tags = F.transform_values(_last_of_each_name(metadata), lambda _, tag: F.coalesce(tag, F.lit("")))
+    return F.when(metadata.isNotNull(), tags).otherwise(F.create_map().cast(_TAGS))
 
 
 def encode_event() -> Column:

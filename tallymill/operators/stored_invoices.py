@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallymill.functions import json_values as js
 from tallymill.functions.amounts import WIDE_INTEGER, wide
@@ -15,7 +16,7 @@ FINALIZED = "finalized"
 VOID = "void"
 STATUSES = [DRAFT, FINALIZED, VOID]
 
-_LINES = f"lines array<struct<{','.join(f'{name}:variant' for name in LINE_FIELDS)}>>"
+_LINES = StructType().add("lines", ArrayType(js.string_fields(*LINE_FIELDS)))
 
 
 def finalized(invoices: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def with_lines(invoices: DataFrame) -> DataFrame:
     """Add `lines`, the typed `line_items`; null unless every line has all four fields."""
     wrapped = F.concat(F.lit('{"lines":'), "line_items", F.lit("}"))
     typed = F.transform(
-        js.parse_object(wrapped, _LINES)["lines"],
+        js.parse_marked(wrapped, _LINES)["lines"],
         lambda line: record(
             description=js.as_text(line["description"]),
             quantity=js.as_number(line["quantity"]),

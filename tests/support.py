@@ -72,6 +72,10 @@ def run_sql(data_dir, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir, statement: str) -> list[tuple]:
+    return _sorted_rows(run_sql(data_dir, statement))
+
+
 def stated_result(data_dir, name: str) -> pa.Table:
     """What the `.sql` file of that name gives for a data folder."""
     return run_sql(data_dir, sql_statement(name))
