@@ -14,16 +14,16 @@ from tallymill.functions.amounts import (
 )
 from tallymill.functions.columns import evaluate_once, record, whole_quotient
 from tallymill.functions.prices import plan_cents
-from tallymill.functions.times import Period, utc_date
+from tallymill.functions.times import Period, midnight, utc_date
 from tallymill.operators import ordered
-from tallymill.operators.pricing import attach_effective_plan, charges
+from tallymill.operators.pricing import attach_effective_plan, attach_seats, charges
 from tallymill.operators.skew import as_lookup
 from tallymill.operators.windows import meterable
 from tallymill.schemas import SERIES_KEY
 from tallymill.scratch import materialize
 
 
-def rate_events(events: DataFrame, cards: DataFrame) -> DataFrame:
+def rate_events(events: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
     """The cents that each event added to its day's charge, under the plan in force that day.
 
     A day's charges add up to the price of its total. Days on which any running total fails to
@@ -32,28 +32,34 @@ def rate_events(events: DataFrame, cards: DataFrame) -> DataFrame:
     """
     day = [*SERIES_KEY, "usage_date"]
     dated = meterable(events).select(
-        "id", *SERIES_KEY, utc_date("occurred_at").alias("usage_date"), "occurred_at", "quantity"
+        "id",
+        *SERIES_KEY,
+        utc_date("occurred_at").alias("usage_date"),
+        "occurred_at",
+        exact("quantity").alias("quantity"),
     )
     running = ordered.scan(
         dated,
         day,
         ["occurred_at", "id"],
-        so_far=ordered.running_sum(exact("quantity")),
+        so_far=ordered.running_sum("quantity"),
         place=ordered.position(),
-    ).select(
+    )
+    before = F.when(F.col("place") > 1, F.col("so_far") - F.col("quantity"))
+    totals = running.select(
         "id",
         *day,
-        "occurred_at",
         F.col("so_far").cast("double").alias("running_quantity"),
-        F.when(F.col("place") > 1, F.col("so_far") - exact("quantity")).cast("double").alias("before"),
+        before.cast("double").alias("quantity_before"),
     )
+    planned = attach_effective_plan(attach_seats(totals, tenants), plans, midnight("usage_date"))
     priced = materialize(
-        attach_effective_plan(running, cards, "occurred_at").select(
+        planned.where(F.isnull("error")).select(
             "id",
             *day,
             "running_quantity",
             plan_cents("running_quantity").alias("running_cents"),
-            F.coalesce(plan_cents("before"), F.lit(0)).alias("cents_before"),
+            F.coalesce(plan_cents("quantity_before"), F.lit(0)).alias("cents_before"),
         )
     )
     failed_days = priced.where(F.isnull("running_cents")).select(*day).distinct()
@@ -92,11 +98,18 @@ def allocate_to_resources(priced: DataFrame, events: DataFrame, period: Period)
     shares = evaluate_once(
         weights.join(series, SERIES_KEY),
         share=_scaled(amount, F.col("weight"), F.col("total_weight")),
-    ).select(*SERIES_KEY, "resource_id", "weight", "charge", "share.*")
+    ).select(
+        *SERIES_KEY,
+        "resource_id",
+        "weight",
+        "charge",
+        "share.quotient",
+        (F.col("total_weight") - F.col("share.remainder")).alias("short_of_a_cent"),
+    )
     ranked = ordered.scan(
-        shares,
+        materialize(shares),
         SERIES_KEY,
-        [F.desc("remainder"), "resource_id"],
+        ["short_of_a_cent", "resource_id"],
         place=ordered.position(),
         handed_out=ordered.group_sum("quotient"),
     )

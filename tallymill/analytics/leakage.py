@@ -10,7 +10,7 @@ from tallymill.functions.prices import plan_cents
 from tallymill.functions.times import DAY, Period, ceil_time, instant, month_start, shift, utc_date
 from tallymill.operators.catalog import parse_plans
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
-from tallymill.operators.pricing import charges
+from tallymill.operators.pricing import attach_seats, charges
 from tallymill.operators.stored_invoices import DRAFT, FINALIZED, finalized
 from tallymill.operators.windows import BY_DAY, daily, window_end
 from tallymill.schemas import SERIES_KEY
@@ -46,7 +46,10 @@ def unbilled_usage(aggregates: DataFrame, tenants: DataFrame, plans: DataFrame)
 
 
 def late_usage_loss(
-    clocked: DataFrame, cards: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY
+    clocked: DataFrame,
+    tenants: DataFrame,
+    plans: DataFrame,
+    policy: LatenessPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """What each day would have been billed in addition, had its too-late events been counted."""
     lost, quantity = policy.has_expired(window_end("occurred_at", BY_DAY)), F.col("quantity")
@@ -64,7 +67,7 @@ def late_usage_loss(
     billed = F.when(F.col("counted_events") > 0, plan_cents("counted_quantity"))
     loss = difference(sum_cents(plan_cents("full_quantity")), sum_cents(billed))
     return (
-        days.join(cards, SERIES_KEY, "left")
+        days.join(attach_seats(parse_plans(plans), tenants), SERIES_KEY, "left")
         .groupBy(*SERIES_KEY, "usage_date", "lost_events", "counted_events", "lost_quantity")
         .agg(loss.alias("lost_cents"))
     )

@@ -10,16 +10,24 @@ from tallymill.functions.columns import evaluate_once, whole_quotient
 from tallymill.functions.prices import PER_REQUEST, plan_cents, whole_units
 from tallymill.functions.times import Period, instant, month_start
 from tallymill.operators import ordered
-from tallymill.operators.pricing import attach_effective_plan, charges, price_days, with_price
+from tallymill.operators.pricing import (
+    attach_effective_plan,
+    attach_seats,
+    charges,
+    price_days,
+    with_price,
+)
 from tallymill.operators.skew import first_per_key
 from tallymill.operators.windows import daily
 from tallymill.schemas import SERIES_KEY
+from tallymill.scratch import materialize
 
 
 def price_change_impact(
     aggregates: DataFrame,
-    stored_cards: DataFrame,
-    offered_cards: DataFrame,
+    tenants: DataFrame,
+    stored_plans: DataFrame,
+    offered_plans: DataFrame,
     usage_period: Period,
     change_at: datetime,
 ) -> DataFrame:
@@ -28,17 +36,17 @@ def price_change_impact(
     Only series whose plan would change get a row. A day without a price adds 0.
     """
     is_new = F.col("is_new")
-    cards = stored_cards.withColumn("is_new", F.lit(False)).unionByName(
-        offered_cards.withColumn("is_new", F.lit(True))
+    plans = stored_plans.withColumn("is_new", F.lit(False)).unionByName(
+        offered_plans.withColumn("is_new", F.lit(True))
     )
     latest = first_per_key(
-        cards.where(F.col("effective_at") <= instant(change_at)),
+        plans.where(F.col("effective_at") <= instant(change_at)),
         [*SERIES_KEY, "is_new"],
         [F.desc("effective_at")],
     )
     cents = F.col("total_cents")
     compared = (
-        price_days(daily(aggregates, usage_period), latest)
+        price_days(daily(aggregates, usage_period), tenants, latest)
         .groupBy(*SERIES_KEY)
         .agg(
             F.max_by(is_new, "effective_at").alias("changes"),
@@ -54,7 +62,7 @@ def price_change_impact(
     )
 
 
-def daily_versus_monthly(aggregates: DataFrame, cards: DataFrame) -> DataFrame:
+def daily_versus_monthly(aggregates: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
     """Each month priced day by day, and priced once, under the plan in force at its start."""
     days = (
         daily(aggregates)
@@ -66,7 +74,7 @@ def daily_versus_monthly(aggregates: DataFrame, cards: DataFrame) -> DataFrame:
         )
     )
     months = (
-        with_price(attach_effective_plan(days, cards, "month_start"))
+        with_price(attach_effective_plan(attach_seats(days, tenants), plans, "month_start"))
         .groupBy(*SERIES_KEY, "month_start", "plan_type", "price_cents", "seats")
         .agg(
             F.any_value("tiers").alias("tiers"),
@@ -115,7 +123,7 @@ def free_allowances(priced: DataFrame, budget_percent: int = 10) -> DataFrame:
     """
     if not 0 <= budget_percent < 100:
         raise ValueError("The budget must be at least 0 and less than 100 percent of revenue.")
-    levels = (
+    levels = materialize(
         charges(priced)
         .where((F.col("plan_type") == PER_REQUEST) & F.expr("quantity >= 1 AND total_cents > 0"))
         .groupBy("event_type", whole_units("quantity").alias("units"))

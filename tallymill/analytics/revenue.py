@@ -9,6 +9,7 @@ from tallymill.functions.times import DAY, Period, first_of_month, instant, mont
 from tallymill.operators import ordered
 from tallymill.operators.pricing import charges
 from tallymill.operators.stored_invoices import finalized
+from tallymill.scratch import materialize
 
 
 def daily_spend(priced: DataFrame, days: Period) -> DataFrame:
@@ -120,9 +121,9 @@ def revenue_movements(invoices: DataFrame, months: Period) -> DataFrame:
 def revenue_concentration(invoices: DataFrame) -> DataFrame:
     """All paying tenants of each month by rank, with their own and cumulative share of revenue."""
     ranked = ordered.scan(
-        paying_tenants(invoices),
+        materialize(paying_tenants(invoices)),
         ["month_start"],
-        [F.desc("revenue_cents"), "tenant_id"],
+        [-F.col("revenue_cents"), "tenant_id"],
         revenue_rank=ordered.position(),
         so_far=ordered.running_sum(wide("revenue_cents")),
         total=ordered.group_sum(wide("revenue_cents")),

@@ -1,13 +1,12 @@
 """Estimates from mergeable summaries of bounded size."""
 
 import math
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analytics.usage import with_resource
+from tallymill.functions.columns import all_of
 from tallymill.functions.times import DAY, Period, micros_between, midnight, month_start, utc_date
 from tallymill.operators.windows import daily
 from tallymill.schemas import EVENT_KEY
@@ -123,7 +122,8 @@ def heavy_resources(events: DataFrame, share: float = 0.001, merge_tasks: int =
             F.expr(f"approx_top_k_accumulate(resource, {tracked})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Without a group, an empty partition would yield an empty sketch, which Spark cannot merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("events").alias("total_events"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
@@ -174,9 +174,7 @@ def screen_ids(events: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add `maybe_seen`, which is true for every id that went into the `id_filter`."""
     any_block = blocks.select("block_count").first()
     block_count = any_block["block_count"] if any_block else 1
-    all_set = reduce(
-        and_, [F.col(name).bitwiseAND(_bit(number)) != 0 for number, name in enumerate(_WORDS)]
-    )
+    all_set = all_of(*[F.col(name).bitwiseAND(_bit(n)) != 0 for n, name in enumerate(_WORDS)])
     return (
         events.withColumn("id_hash", _id_hash())
         .withColumn("block", F.pmod("id_hash", F.lit(block_count)))

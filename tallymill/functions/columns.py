@@ -1,6 +1,8 @@
 """Small helpers for writing column expressions."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
 
 
+def all_of(*conditions: Column) -> Column:
+    return reduce(and_, conditions)
+
+
 def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Integer division, toward zero."""
     return F.call_function("div", as_column(dividend), as_column(divisor))

@@ -1,20 +1,22 @@
 """Strict JSON on top of Spark's own parser.
 
-Asked for a string, `from_json` also accepts a number or an object and returns its JSON text, so
-"5" and 5 come out alike. `parse_marked` first puts a mark inside every JSON string. The `as_`
-functions can then tell what type was written, and return null for any other.
+`from_json` is strict about numbers, objects and arrays. But where it expects a string it takes
+any value and returns its JSON text, so "5" and 5 come out alike. `parse_strict` closes that gap.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from tallymill.functions.amounts import is_finite
-from tallymill.functions.columns import using
+from tallymill.functions.columns import all_of, using
 
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# How timestamps are written to JSON: RFC 3339 in UTC, with microseconds.
+TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MALFORMED = "_malformed"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,35 +24,89 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
-# How timestamps are written to JSON: RFC 3339 in UTC, with microseconds.
-TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
-def parse_object(text: Column, fields: StructType) -> Column:
+def parse_strict(text: Column, fields: StructType) -> Column:
     """The text's first JSON value as a struct; null unless it is an object that fits `fields`.
 
-    Unknown keys and text after the object are ignored, and a repeated key's last value counts.
+    Any field may be missing or null. Unknown keys and text after the object are ignored, and a
+    repeated key's last value counts. Fields can be strings, numbers, arrays of objects and, at
+    the top level, maps of strings.
+
+    Most texts are parsed once. Only those in doubt are parsed again to check every type.
     """
-    return using(
-        F.from_json(text, StructType([*fields, StructField(_MALFORMED, StringType())]), _STRICT),
-        lambda parsed: F.when(parsed[_MALFORMED].isNull(), parsed.dropFields(_MALFORMED)),
-    )
 
+    def if_it_fits(parsed: Column) -> Column:
+        beyond_doubt = parsed[_MALFORMED].isNull() & _strings_are_quoted(text, parsed, fields)
+        marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+        return F.when(beyond_doubt | _has_type(marked, fields), parsed)
 
-def parse_marked(text: Column, fields: StructType) -> Column:
-    """Like `parse_object`, for fields whose leaves are strings that take a value of any type."""
-    marked = F.regexp_replace(text, f'"({STRING_CONTENT}"?)', f'"{_MARK}$1')
-    return parse_object(marked, _with_marked_names(fields)).cast(fields)
+    return using(_parse(text, fields), if_it_fits)
 
 
-def _with_marked_names(kind: DataType) -> DataType:
-    if isinstance(kind, StructType):
-        return StructType([StructField(_MARK + f.name, _with_marked_names(f.dataType)) for f in kind])
-    return ArrayType(_with_marked_names(kind.elementType)) if isinstance(kind, ArrayType) else kind
+def _parse(text: Column, fields: StructType) -> Column:
+    return F.from_json(text, StructType([*fields, StructField(_MALFORMED, StringType())]), _STRICT)
+
+
+def _strings_are_quoted(text: Column, parsed: Column, fields: StructType) -> Column:
+    """A quick test that errs only towards false: a string or null follows every key.
+
+    The keys of fields of other types are excepted, unless they also turn up inside a map.
+    """
+    others = sorted(set(_keys_of_other_types(fields)))
+    excepted = "".join(rf'(?<![^\\]"{key}":)' for key in others)
+    maps = [parsed[field.name] for field in fields if isinstance(field.dataType, MapType)]
+    return all_of(
+        ~text.rlike(rf':(?! ?["n])(?<=["\s]:){excepted}'),
+        *[found.isNull() | ~F.arrays_overlap(F.map_keys(found), F.lit(others)) for found in maps],
+    )
 
 
-def string_fields(*names: str) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _keys_of_other_types(fields: StructType) -> Iterator[str]:
+    for field in fields:
+        if not isinstance(field.dataType, StringType):
+            yield field.name
+        if isinstance(field.dataType, ArrayType):
+            yield from _keys_of_other_types(field.dataType.elementType)
+
+
+def _has_type(value: Column, kind: DataType) -> Column:
+    """Whether a JSON value is null or of that type. Each string in it starts with `_MARK`."""
+    if isinstance(kind, StructType):
+        marked_keys = StructType([StructField(_MARK + field.name, StringType()) for field in kind])
+        fits = using(
+            _parse(value, marked_keys),
+            lambda members: all_of(
+                members[_MALFORMED].isNull(),
+                *[_has_type(members[_MARK + field.name], field.dataType) for field in kind],
+            ),
+        )
+    elif isinstance(kind, ArrayType):
+        items = F.from_json(value, "array<string>")
+        fits = value.startswith("[") & F.forall(items, lambda v: _has_type(v, kind.elementType))
+    elif isinstance(kind, MapType):
+        items = F.map_values(last_of_each_key(F.from_json(value, "map<string,string>")))
+        fits = value.startswith("{") & F.forall(items, lambda v: _has_type(v, kind.valueType))
+    elif isinstance(kind, StringType):
+        fits = value.startswith(_MARK)
+    else:
+        fits = value.try_cast(kind.simpleString()).isNotNull()
+    return value.isNull() | fits
+
+
+def last_of_each_key(parsed_map: Column) -> Column:
+    """A map without repeated keys, which Spark's JSON parser keeps as often as they are written."""
+
+    def deduplicated(members: Column) -> Column:
+        keys, values = F.map_keys(members), F.map_values(members)
+        distinct = F.array_distinct(keys)
+
+        def last_value(key: Column) -> Column:
+            return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+
+        rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
+        return F.when(F.size(distinct) < F.size(members), rebuilt).otherwise(members)
+
+    return using(parsed_map, deduplicated)
 
 
 def starts_with_null(text: Column) -> Column:
@@ -68,28 +124,3 @@ def is_one_value(text: Column) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
     rest = F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2)
     return F.coalesce(rest == F.array(digest), F.lit(False))
-
-
-def as_text(value: Column) -> Column:
-    """The value of a JSON string, or the name of a member."""
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
-
-
-def is_text_or_null(value: Column) -> Column:
-    return value.isNull() | value.startswith(_MARK)
-
-
-def as_integer(value: Column) -> Column:
-    """The value of a 64-bit integer literal, which 4.0 and "4" are not."""
-    return value.try_cast("bigint")
-
-
-def as_number(value: Column) -> Column:
-    """The value of a JSON number in double range."""
-    number = value.try_cast("double")
-    return F.when(is_finite(number), number)
-
-
-def as_members(value: Column) -> Column:
-    """The members of a JSON object as a map, still marked and with any repeated names."""
-    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))

@@ -34,7 +34,7 @@ def seat_cents(seats: ColumnOrName, seat_price: ColumnOrName) -> Column:
 
 def _taken(remaining: Column, tier: Column) -> Column:
     """What a tier takes: `up_to` is its width, not a cumulative ceiling, and null is unlimited."""
-    return F.when(remaining > 0, F.least(remaining, tier["up_to"])).otherwise(0.0)
+    return F.least(remaining, tier["up_to"])
 
 
 def tiered_cents(quantity: ColumnOrName, tiers: ColumnOrName) -> Column:
@@ -42,10 +42,11 @@ def tiered_cents(quantity: ColumnOrName, tiers: ColumnOrName) -> Column:
 
     def apply_tier(state: Column, tier: Column) -> Column:
         taken = _taken(state["remaining"], tier)
-        return record(
+        charged = record(
             remaining=state["remaining"] - taken,
             cents=F.try_add(state["cents"], per_request_cents(taken, tier["price_cents"])),
         )
+        return F.when(state["remaining"] > 0, charged).otherwise(state)
 
     start = record(remaining=quantity, cents=F.lit(0).cast("bigint"))
     return F.aggregate(tiers, start, apply_tier, lambda state: state["cents"])
@@ -59,22 +60,20 @@ def tier_shares(quantity: ColumnOrName, tiers: ColumnOrName) -> Column:
 
     def with_share(state: Column, number: Column, taken: Column, price: Column) -> Column:
         share = record(tier_no=number, tier_quantity=taken, price_cents=price.cast("bigint"))
-        extended = F.array_append(state["shares"], share)
-        return F.when(state["remaining"] > 0, extended).otherwise(state["shares"])
+        shares = F.array_append(state["shares"], share)
+        extended = record(remaining=state["remaining"] - taken, shares=shares)
+        return F.when(state["remaining"] > 0, extended).otherwise(state)
 
     def apply_tier(state: Column, tier: Column) -> Column:
-        taken = _taken(state["remaining"], tier)
-        return record(
-            remaining=state["remaining"] - taken,
-            shares=with_share(state, F.size(state["shares"]) + 1, taken, tier["price_cents"]),
-        )
+        number = F.size(state["shares"]) + 1
+        return with_share(state, number, _taken(state["remaining"], tier), tier["price_cents"])
 
     none = F.array().cast("array<struct<tier_no:int,tier_quantity:double,price_cents:bigint>>")
     return F.aggregate(
         tiers,
         record(remaining=quantity, shares=none),
         apply_tier,
-        lambda state: with_share(state, F.lit(0), state["remaining"], F.lit(0)),
+        lambda state: with_share(state, F.lit(0), state["remaining"], F.lit(0))["shares"],
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import Period, first_of_month, instant, month_start
 from tallymill.operators import ordered
 from tallymill.operators.invoicing import build_invoices, invoice_lines, monthly_invoices
-from tallymill.operators.pricing import failures, price_days, rate_cards
+from tallymill.operators.pricing import failures, price_days
 from tallymill.operators.stored_invoices import (
     FINALIZED,
     as_stored,
@@ -40,8 +40,9 @@ def _price_once(
     aggregates: DataFrame, tenants: DataFrame, plans: DataFrame, effective_only: bool
 ) -> DataFrame:
     """Lines and failures come from one reading of the tables, so together they are complete."""
-    priced = price_days(aggregates, rate_cards(plans, tenants), effective_only)
-    return materialize(priced.select(*PLAN_KEY, "window_start", "quantity", "total_cents", "reason"))
+    priced = price_days(aggregates, tenants, plans, effective_only)
+    needed = [*PLAN_KEY, "window_start", "quantity", "total_cents", "reason"]
+    return materialize(priced.select(*needed))
 
 
 def _ids(tenants: DataFrame) -> DataFrame:

@@ -2,17 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallymill.functions import json_values as js
+from tallymill.functions.amounts import is_finite
 from tallymill.functions.columns import evaluate_once, record
 from tallymill.functions.prices import PER_REQUEST, PLAN_TYPES, SEAT_BASED, TIERED
 from tallymill.functions.times import DAY, ceil_time
 from tallymill.operators.skew import first_per_key
 from tallymill.schemas import PLAN_KEY, SERIES_KEY
 
-_CONFIG = js.string_fields("type", "unit_price_cents", "seat_price_cents").add(
-    "tiers", ArrayType(js.string_fields("up_to", "unit_price_cents"))
+_TIER = StructType().add("up_to", "double").add("unit_price_cents", "long")
+_CONFIG = (
+    StructType()
+    .add("type", "string")
+    .add("unit_price_cents", "long")
+    .add("seat_price_cents", "long")
+    .add("tiers", ArrayType(_TIER))
 )
 
 
@@ -23,32 +29,18 @@ def parse_plans(plans: DataFrame) -> DataFrame:
     not use, and 'unknown_type' if the plan names no pricing model. The other three columns are
     then null. A missing price is 0. Parse plans before joining them, so each is read only once.
     """
-    config = F.col("_config")
-    sound_tiers = F.forall(
-        config["tiers"],
-        lambda tier: _is_price(tier["unit_price_cents"])
-        & (tier["up_to"].isNull() | js.as_number(tier["up_to"]).isNotNull()),
-    )
-    sound = (
-        (config.isNotNull() | js.starts_with_null(F.col("config")))
-        & js.is_text_or_null(config["type"])
-        & _is_price(config["unit_price_cents"])
-        & _is_price(config["seat_price_cents"])
-        & F.coalesce(sound_tiers, F.lit(True))
-    )
-    named_type = js.as_text(config["type"])
+    config, plan_type = F.col("_config"), F.col("plan_type")
+    widths_fit = F.forall(config["tiers"], lambda tier: is_finite(tier["up_to"]))
+    is_typed = config.isNotNull() | js.starts_with_null(F.col("config"))
+    is_usable = F.col("_sound") & config["type"].isin(PLAN_TYPES)
     judged = (
-        plans.withColumn("_config", js.parse_marked(F.col("config"), _CONFIG))
-        .withColumn("_sound", sound)
-        .withColumn("plan_type", F.when(F.col("_sound") & named_type.isin(PLAN_TYPES), named_type))
+        plans.withColumn("_config", js.parse_strict(F.col("config"), _CONFIG))
+        .withColumn("_sound", is_typed & F.coalesce(widths_fit, F.lit(True)))
+        .withColumn("plan_type", F.when(is_usable, config["type"]))
     )
-
-    plan_type = F.col("plan_type")
     tiers = F.transform(
         config["tiers"],
-        lambda tier: record(
-            up_to=js.as_number(tier["up_to"]), price_cents=_price(tier["unit_price_cents"])
-        ),
+        lambda tier: record(up_to=tier["up_to"], price_cents=_price(tier["unit_price_cents"])),
     )
     return evaluate_once(
         judged,
@@ -61,12 +53,8 @@ def parse_plans(plans: DataFrame) -> DataFrame:
     ).drop("config", "_config", "_sound")
 
 
-def _is_price(value: Column) -> Column:
-    return value.isNull() | js.as_integer(value).isNotNull()
-
-
-def _price(value: Column) -> Column:
-    return F.coalesce(js.as_integer(value), F.lit(0))
+def _price(cents: Column) -> Column:
+    return F.coalesce(cents, F.lit(0))
 
 
 def price_list(catalog: DataFrame) -> DataFrame:
@@ -81,14 +69,14 @@ def price_list(catalog: DataFrame) -> DataFrame:
     )
 
 
-def plan_terms(catalog: DataFrame) -> DataFrame:
+def plan_terms(plans: DataFrame) -> DataFrame:
     """The versions that are in force at some midnight, with `term_start` and `term_end`.
 
     A day belongs to the latest version that was effective when it began, so a version that
     starts during a day applies from the next one. The last term has a null end. At most one
     version per day remains, however often a plan was edited.
     """
-    dated = catalog.withColumn("term_start", ceil_time("effective_at", DAY))
+    dated = plans.withColumn("term_start", ceil_time("effective_at", DAY))
     winners = first_per_key(dated, [*SERIES_KEY, "term_start"], [F.desc("effective_at")])
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("term_start")
     return winners.withColumn("term_end", F.lead("term_start").over(in_order))

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from tallymill.functions import json_values as js
 from tallymill.functions.amounts import is_finite, is_summable
-from tallymill.functions.columns import evaluate_once, record, using
+from tallymill.functions.columns import evaluate_once, record
 from tallymill.functions.times import instant, parse_rfc3339, shift, utc
 
 # Clients that leave a time field unset send this instant; it counts as no timestamp.
@@ -24,14 +24,13 @@ TEXT_FIELDS = {
 REQUIRED_FIELDS = ["event_id", "tenant_id", "event_type"]
 USAGE_COLUMNS = ["tenant_id", "event_id", "event_type", "quantity", "resource_id", "occurred_at"]
 
-_TEXT_KEYS = [*TEXT_FIELDS.values(), "timestamp"]
 _TAGS = MapType(StringType(), StringType())
-
-# What nearly all clients send: strings, a numeric quantity and a flat metadata object of strings.
-_STRING = rf'\s*+"{js.STRING_CONTENT}"\s*+'
-_PAIR = f"{_STRING}:{_STRING}"
-_USUAL_SHAPE = (
-    rf'\A\{{(?:(?:{_PAIR}|\s*+"quantity":[-+.\deE\s]++|\s*+"metadata":\s*+\{{(?:{_PAIR},?)*+\}}),?)*+\}}'
+_EVENT = StructType(
+    [
+        *[StructField(key, StringType()) for key in [*TEXT_FIELDS.values(), "timestamp"]],
+        StructField("quantity", DoubleType()),
+        StructField("metadata", _TAGS),
+    ]
 )
 
 
@@ -43,7 +42,7 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
     missing quantity is 0, and a missing timestamp stays null.
     """
     event = F.col("_event")
-    parsed = evaluate_once(rows, _event=_parse(F.col(text)))
+    parsed = rows.withColumn("_event", js.parse_strict(F.col(text), _EVENT))
     timed = parsed.withColumn("_time", parse_rfc3339(event["timestamp"]))
     quantity = F.coalesce(event["quantity"], F.lit(0.0))
     sound = (
@@ -67,54 +66,9 @@ def _unless(value: Column, unset: Column) -> Column:
     return F.when(value != unset, value)
 
 
-def _parse(text: Column) -> Column:
-    """The event's JSON fields as a struct; null unless the text is an object of the right types.
-
-    In a text of the usual shape nothing can be taken for a string that is not one, so it is read
-    directly, which is faster than checking each value.
-    """
-    typed = js.string_fields(*_TEXT_KEYS).add("quantity", "double").add("metadata", _TAGS)
-    untyped = js.parse_marked(text, js.string_fields(*typed.fieldNames()))
-    direct = js.parse_object(text, typed)
-    return F.when(text.rlike(_USUAL_SHAPE), direct).otherwise(using(untyped, _checked))
-
-
-def _checked(event: Column) -> Column:
-    quantity = js.as_number(event["quantity"])
-    fields = {key: js.as_text(event[key]) for key in _TEXT_KEYS}
-
-    def with_tags(tags: Column) -> Column:
-        tag_values = F.coalesce(F.map_values(tags), F.array())
-        texts = F.concat(F.array(*[event[key] for key in _TEXT_KEYS]), tag_values)
-        sound = (
-            event.isNotNull()
-            & F.forall(texts, js.is_text_or_null)
-            & (quantity.isNotNull() | event["quantity"].isNull())
-            & (tags.isNotNull() | event["metadata"].isNull())
-        )
-        names, values = [F.transform(part(tags), js.as_text) for part in (F.map_keys, F.map_values)]
-        metadata = F.map_from_arrays(names, values)
-        return F.when(sound, record(**fields, quantity=quantity, metadata=metadata))
-
-    return using(using(js.as_members(event["metadata"]), _last_of_each_name), with_tags)
-
-
-def _last_of_each_name(members: Column) -> Column:
-    """Spark's JSON parser leaves a repeated name in a map as often as it was written."""
-    names, values = F.map_keys(members), F.map_values(members)
-    distinct = F.array_distinct(names)
-
-    def last_value(name: Column) -> Column:
-        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-
-    return F.when(F.size(distinct) == F.size(members), members).otherwise(
-        F.map_from_arrays(distinct, F.transform(distinct, last_value))
-    )
-
-
 def _tags(metadata: Column) -> Column:
     """The tags, never null. A null value reads as ''."""
-    tags = F.transform_values(_last_of_each_name(metadata), lambda _, tag: F.coalesce(tag, F.lit("")))
+    tags = F.transform_values(js.last_of_each_key(metadata), lambda _, v: F.coalesce(v, F.lit("")))
     return F.when(metadata.isNotNull(), tags).otherwise(F.create_map().cast(_TAGS))
 
 

@@ -20,6 +20,7 @@ from tallymill.functions.times import shift
 from tallymill.operators import ordered
 from tallymill.operators.windows import ALL_DURATIONS, in_windows, meterable
 from tallymill.schemas import SERIES_KEY, WINDOW_KEY
+from tallymill.scratch import materialize
 
 AUDIT_ARRIVAL = ("ingested_at", "id")
 LOG_ARRIVAL = ("logged_at", "seq")
@@ -92,7 +93,7 @@ def window_emissions(
     late_arrival = [
         F.when(policy.has_fired("window_end"), F.col(name)).alias(name) for name in arrival
     ]
-    steps = (
+    steps = materialize(
         counted_events(clocked, policy, durations)
         .groupBy(*WINDOW_KEY, *late_arrival)
         .agg(

@@ -1,8 +1,8 @@
 """Running totals over groups that are too large for one task.
 
 A plain window puts each group into a single partition. Metering's clock runs over all events at
-once, and one tenant may own a third of a table, so here the rows are cut into ranges of equal
-size instead. Each range is scanned on its own and corrected by what the other ranges hold.
+once, and one tenant may own a third of a table, so here the rows are cut into blocks of equal
+size instead. Each block is scanned on its own and corrected by what the other blocks hold.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, all_of, as_column
+from tallymill.functions.json_values import TIME_OPTIONS
 from tallymill.scratch import materialize
 
 _BLOCK = "_block"
+_SMALLEST_BLOCK = 20_000
+_SAMPLED_PER_BLOCK = 100
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,46 +66,80 @@ def group_size() -> Measure:
 def scan(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
 ) -> DataFrame:
-    """Add one column per measure, computed over each group in the given order.
+    """Add one column per measure, computed over each group in ascending `order`.
 
     The group columns must not be null, and `order` must have no ties within a group. An empty
-    `group` scans the whole table. Range bounds come from a sample, so the blocks are
-    checkpointed: their summaries and their rows then agree even if an executor is lost.
+    `group` scans the whole table. The rows are shuffled once, but their keys are read a few
+    times before that, so `materialize` rows that are costly to compute.
     """
-    values = rows.select(*[measure.value.alias(name) for name, measure in measures.items()])
-    types = dict(values.dtypes)
-    blocks = materialize(
-        rows.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id())
+    key = F.struct(*group, *[as_column(part).alias(f"_{n}") for n, part in enumerate(order)])
+    cuts, block_count = _even_cuts(rows.select(key.alias("key")))
+    blocks = rows.withColumn(_BLOCK, _cuts_passed(key, cuts, block_count))
+
+    types = dict(rows.select(*[m.value.alias(name) for name, m in measures.items()]).dtypes)
+    in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
+    scanned = blocks.repartitionById(block_count, _BLOCK).withColumns(
+        {
+            name: m.aggregate(m.value).over(in_block.rowsBetween(*m.rows)).cast(types[name])
+            for name, m in measures.items()
+        }
     )
-    in_block = Window.partitionBy(_BLOCK, *group).orderBy(*order)
-    own = {
-        name: m.aggregate(m.value).over(in_block.rowsBetween(*m.rows)).cast(types[name])
+    if block_count == 1:
+        return scanned.drop(_BLOCK)
+
+    # Only a block's first and last group can be cut, so this has two rows per block at most.
+    carried = F.broadcast(_carried(blocks.where(_is_cut(group, cuts)), group, measures))
+    merged = {
+        name: m.merge(F.col(f"_carried_{name}").cast(types[name]), F.col(name)).cast(types[name])
         for name, m in measures.items()
     }
-    block_count = blocks.rdd.getNumPartitions()
-    if block_count <= 1:
-        return blocks.withColumns(own).drop(_BLOCK)
-
-    merged = [
-        m.merge(F.col(f"_carried_{name}").cast(types[name]), own[name])
-        .cast(types[name])
-        .alias(name)
-        for name, m in measures.items()
-    ]
-    # At most two rows per block, whatever the size of the data: see _carried.
-    carried = F.broadcast(_carried(blocks, group, measures))
-    return (
-        blocks.repartitionById(block_count, _BLOCK)
-        .join(carried, [*group, _BLOCK], "left")
-        .select(*rows.columns, *merged)
-    )
+    joined = scanned.join(carried, [*group, _BLOCK], "left")
+    return joined.withColumns(merged).select(*rows.columns, *measures)
 
 
-def _carried(blocks: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """What a group brings into a block from other blocks.
+def _even_cuts(keys: DataFrame) -> tuple[Column, int]:
+    """The sorted keys at which blocks begin, and the number of blocks.
 
-    Only a block's first and last group can reach beyond it, and only those are returned.
+    The cuts are the quantiles of a sample. They come back as a literal, so a row falls into the
+    same block in every pass, and again when a lost executor's work is redone.
     """
+    settings, count = keys.sparkSession.conf, keys.count()
+    may_coalesce = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    most = count // _SMALLEST_BLOCK if may_coalesce else count
+    block_count = max(1, min(most, int(settings.get("spark.sql.shuffle.partitions"))))
+    text = "[]"
+    if block_count > 1:
+        drawn = keys.sample(min(1.0, _SAMPLED_PER_BLOCK * block_count / count), seed=0)
+        in_order = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        quantiles = F.transform(
+            F.sequence(F.lit(1), F.lit(block_count - 1)),
+            lambda block: F.get("keys", (block / block_count * F.size("keys")).cast("int")),
+        )
+        text = in_order.select(F.to_json(quantiles, TIME_OPTIONS)).first()[0]
+    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), TIME_OPTIONS)
+    return F.sort_array(cuts), block_count
+
+
+def _cuts_passed(key: Column, cuts: Column, block_count: int) -> Column:
+    """How many cuts are at or before the key, by binary search."""
+
+    def leap(passed: Column, length: Column) -> Column:
+        return F.when(key >= F.get(cuts, passed + length - 1), passed + length).otherwise(passed)
+
+    lengths = [2**power for power in reversed(range(block_count.bit_length()))]
+    return F.coalesce(F.aggregate(F.lit(lengths), F.lit(0), leap), F.lit(0))
+
+
+def _is_cut(group: Sequence[str], cuts: Column) -> Column:
+    """Whether one of the cuts around the row's block falls inside the row's group."""
+    if not group:
+        return F.lit(True)
+    around = F.array(F.get(cuts, F.col(_BLOCK) - 1), F.get(cuts, _BLOCK))
+    return F.exists(around, lambda cut: all_of(*[cut[name] == F.col(name) for name in group]))
+
+
+def _carried(blocks: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """What each group brings into each of its blocks from the other ones."""
     summaries = blocks.groupBy(*group, _BLOCK).agg(
         *[m.aggregate(m.value).alias(name) for name, m in measures.items()]
     )
@@ -110,10 +148,10 @@ def _carried(blocks: DataFrame, group: Sequence[str], measures: dict[str, Measur
         m.aggregate(name).over(across.rowsBetween(*m.blocks)).alias(f"_carried_{name}")
         for name, m in measures.items()
     ]
-    spread = F.count("*").over(across.rowsBetween(*_WHOLE)).alias("_spread")
-    return summaries.select(*group, _BLOCK, spread, *carried).where("_spread > 1").drop("_spread")
+    return summaries.select(*group, _BLOCK, *carried)
 
 
 def number_after(rows: DataFrame, last_id: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `id`, counting on from `last_id` without gaps."""
-    return scan(rows, [], order, id=position()).withColumn("id", F.col("id") + last_id)
+    numbered = scan(materialize(rows), [], order, id=position())
+    return numbered.withColumn("id", F.col("id") + last_id)

@@ -1,7 +1,8 @@
 """Joining usage with tenants and plans, and pricing it.
 
-Tenants and plans grow with the business, so no join here forces a broadcast. Spark measures the
-small side and falls back to a shuffle join, which it splits where a key is hot.
+Tenants and plans grow with the business, so no join here forces a broadcast. Each is joined by
+itself, which lets Spark see its size: a small one is broadcast, so that usage is never shuffled,
+and a large one gets a shuffle join, which Spark splits where a key is hot.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,33 +21,25 @@ def attach_seats(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     return rows.join(tenants.select(F.col("id").alias("tenant_id"), "seats"), "tenant_id")
 
 
-def rate_cards(plans: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Parsed plan versions with their tenant's seats: all that pricing needs besides usage.
-
-    Putting the two small tables together first leaves the usage table with a single join.
-    """
-    return attach_seats(parse_plans(plans), tenants)
-
-
-def attach_plans(usage: DataFrame, cards: DataFrame) -> DataFrame:
-    """One row per usage row and plan version. Usage without a plan drops out.
+def attach_plans(usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """One row per usage row and parsed plan version. Usage without a plan drops out.
 
     This is how invoices are billed, and it ignores `effective_at`: a plan with three versions
     charges the same usage three times, future versions included. `attach_effective_plan` is the
     alternative.
     """
-    return usage.join(cards, SERIES_KEY)
+    return usage.join(parse_plans(plans), SERIES_KEY)
 
 
 def attach_effective_plan(
-    usage: DataFrame, cards: DataFrame, time: ColumnOrName = "window_start"
+    usage: DataFrame, plans: DataFrame, time: ColumnOrName = "window_start"
 ) -> DataFrame:
     """Each usage row with the one version that was in force when the day of `time` began.
 
     Usage from before its first version drops out. An older version never stands in for a
     faulty one.
     """
-    joined = usage.join(as_lookup(plan_terms(cards)), SERIES_KEY)
+    joined = usage.join(parse_plans(as_lookup(plan_terms(plans))), SERIES_KEY)
     return joined.where(is_in_term(time)).drop("term_start", "term_end")
 
 
@@ -63,7 +56,9 @@ def with_price(joined: DataFrame) -> DataFrame:
     return priced.withColumn("reason", reason).drop("error")
 
 
-def price_days(aggregates: DataFrame, cards: DataFrame, effective_only: bool = False) -> DataFrame:
+def price_days(
+    aggregates: DataFrame, tenants: DataFrame, plans: DataFrame, effective_only: bool = False
+) -> DataFrame:
     """Price each day's total under every plan version, or only under the one in force.
 
     Each day is priced by itself: tiers start again, and seats are charged for every day and
@@ -71,7 +66,7 @@ def price_days(aggregates: DataFrame, cards: DataFrame, effective_only: bool = F
     """
     days = daily(aggregates).withColumnRenamed("total_quantity", "quantity")
     attach = attach_effective_plan if effective_only else attach_plans
-    return with_price(attach(days, cards))
+    return with_price(attach(attach_seats(days, tenants), plans))
 
 
 def charges(priced: DataFrame) -> DataFrame:

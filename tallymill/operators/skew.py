@@ -18,15 +18,6 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that is too small to keep the cores busy with costly per-row work.
-
-    A larger scan is returned as it is, so this never shuffles more than a few megabytes per core.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallymill.functions import json_values as js
-from tallymill.functions.amounts import WIDE_INTEGER, wide
-from tallymill.functions.columns import evaluate_once, record, using
+from tallymill.functions.amounts import WIDE_INTEGER, is_finite, wide
+from tallymill.functions.columns import all_of, evaluate_once, using
 from tallymill.functions.times import Period, month_start
-from tallymill.operators.invoicing import LINE_FIELDS
 from tallymill.operators.skew import as_lookup, first_per_key
 
 DRAFT = "draft"
@@ -16,7 +15,13 @@ FINALIZED = "finalized"
 VOID = "void"
 STATUSES = [DRAFT, FINALIZED, VOID]
 
-_LINES = StructType().add("lines", ArrayType(js.string_fields(*LINE_FIELDS)))
+_LINE = (
+    StructType()
+    .add("description", "string")
+    .add("quantity", "double")
+    .add("unit_price_cents", "long")
+    .add("total_cents", "long")
+)
 
 
 def finalized(invoices: DataFrame) -> DataFrame:
@@ -74,18 +79,11 @@ def find_invoices(
 def with_lines(invoices: DataFrame) -> DataFrame:
     """Add `lines`, the typed `line_items`; null unless every line has all four fields."""
     wrapped = F.concat(F.lit('{"lines":'), "line_items", F.lit("}"))
-    typed = F.transform(
-        js.parse_marked(wrapped, _LINES)["lines"],
-        lambda line: record(
-            description=js.as_text(line["description"]),
-            quantity=js.as_number(line["quantity"]),
-            unit_price_cents=js.as_integer(line["unit_price_cents"]),
-            total_cents=js.as_integer(line["total_cents"]),
-        ),
-    )
+    typed = js.parse_strict(wrapped, StructType().add("lines", ArrayType(_LINE)))["lines"]
 
     def is_complete(line: Column) -> Column:
-        return F.least(*[line[name].isNotNull() for name in LINE_FIELDS])
+        present = [line[name].isNotNull() for name in _LINE.fieldNames()]
+        return all_of(*present, is_finite(line["quantity"]))
 
     return evaluate_once(
         invoices, lines=using(typed, lambda lines: F.when(F.forall(lines, is_complete), lines))

@@ -54,16 +54,19 @@ def usage_totals(events: DataFrame, durations: Sequence[str] = ALL_DURATIONS) ->
     Events are shuffled once, as totals of the smallest window; larger windows are rolled up
     from those. A window without events has no row.
     """
-    smallest = min(WINDOW_SIZES[duration] for duration in durations)
+    smallest, *larger = sorted(set(durations), key=WINDOW_SIZES.get)
+    slice_start = floor_time("occurred_at", WINDOW_SIZES[smallest]).alias("slice_start")
     slices = (
         meterable(events)
-        .groupBy(*SERIES_KEY, floor_time("occurred_at", smallest).alias("slice_start"))
+        .groupBy(*SERIES_KEY, slice_start)
         .agg(F.sum(exact("quantity")).alias("total"), F.count("*").alias("event_count"))
     )
-    totals = in_windows(slices, "slice_start", durations)
-    if len(durations) > 1:
-        totals = totals.groupBy(*WINDOW_KEY, "window_end").agg(
-            F.sum("total").alias("total"), F.sum("event_count").alias("event_count")
+    totals = in_windows(slices, "slice_start", [smallest]).drop("slice_start")
+    if larger:
+        totals = totals.unionByName(
+            in_windows(slices, "slice_start", larger)
+            .groupBy(*WINDOW_KEY, "window_end")
+            .agg(F.sum("total").alias("total"), F.sum("event_count").alias("event_count"))
         )
     total_quantity = F.col("total").cast("double").alias("total_quantity")
     return totals.select(*WINDOW_KEY, "window_end", total_quantity, "event_count")

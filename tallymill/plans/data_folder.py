@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.times import Period
 from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.lateness import with_clock
-from tallymill.operators.pricing import price_days, rate_cards
-from tallymill.operators.skew import on_all_cores
+from tallymill.operators.pricing import price_days
 from tallymill.operators.windows import lies_within
 from tallymill.sources.feeds import Feed, replay
+from tallymill.sources.files import on_all_cores
 from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import read_table, table_path
 
-_JSON_TABLES = {"submissions", "event_log"}
+_JSON_TABLES = {"submissions", "event_log", "pricing_plans", "plan_imports"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class DataFolder:
 
     def read(self, table: str) -> DataFrame:
         rows = read_table(self.spark, self.location, table)
-        return on_all_cores(rows) if table in _JSON_TABLES else rows
+        return on_all_cores(rows, self.path(table)) if table in _JSON_TABLES else rows
 
     def replay(self, table: str, order: Sequence[str]) -> AbstractContextManager[Feed]:
         return replay(self.spark, self.location, table, order)
@@ -52,12 +52,12 @@ class DataFolder:
         """The audit log's events, each with metering's clock at its arrival."""
         return with_clock(self.read("usage_events"))
 
-    def rate_cards(self) -> DataFrame:
-        return rate_cards(self.read("pricing_plans"), self.read("tenants"))
+    def tenants_and_plans(self) -> tuple[DataFrame, DataFrame]:
+        return self.read("tenants"), self.read("pricing_plans")
 
     def priced(self, within: Period | None = None, effective_only: bool = False) -> DataFrame:
         """Stored days with their price or the reason why they have none."""
         aggregates = self.read("usage_aggregates")
         if within is not None:
             aggregates = aggregates.where(lies_within(within))
-        return price_days(aggregates, self.rate_cards(), effective_only)
+        return price_days(aggregates, *self.tenants_and_plans(), effective_only)

@@ -1,6 +1,6 @@
 """Named queries on window totals."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +57,13 @@ def run_metering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the stored totals; `written` marks the rows that metering set."""
     data, work = DataFolder(spark, data_dir), new_folder(spark, "metering")
     table = data.copy(layouts.AGGREGATES, work)
+    started = datetime.now(UTC)
     with data.replay("event_log", lateness.LOG_ARRIVAL) as feed:
         start_metering(
             spark, feed, table.location, f"{work}/late", f"{work}/rejected", f"{work}/checkpoint"
         ).awaitTermination()
-    # Metering stamps what it writes, so a row is untouched if it still has its old stamp.
-    version = [*WINDOW_KEY, "updated_at"]
-    untouched = data.read("usage_aggregates").select(*version, F.lit(False).alias("written"))
-    return table.read().join(untouched, version, "left").fillna({"written": True}).drop("updated_at")
+    this_run = Period(started, datetime.now(UTC))
+    return table.read().withColumn("written", this_run.contains("updated_at")).drop("updated_at")
 
 
 def upsert_aggregates(spark: SparkSession, data_dir: str, now: datetime = _UPSERT_TIME) -> DataFrame:

@@ -69,7 +69,7 @@ def attach_effective_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audited event with the cents that it added to its day's charge."""
     data = DataFolder(spark, data_dir)
-    return itemization.rate_events(data.read("usage_events"), data.rate_cards())
+    return itemization.rate_events(data.read("usage_events"), *data.tenants_and_plans())
 
 
 def _judged_imports(data: DataFolder) -> tuple[DataFrame, DataFrame]:
@@ -129,18 +129,15 @@ def price_change_impact(
     _, offered = _judged_imports(data)
     admitted = usable(offered).select(*PLAN_KEY, "config")
     return pricing_studies.price_change_impact(
-        data.read("usage_aggregates"),
-        data.rate_cards(),
-        pricing.rate_cards(admitted, data.read("tenants")),
-        usage_period,
-        change_at,
+        data.read("usage_aggregates"), *data.tenants_and_plans(), admitted, usage_period, change_at
     )
 
 
 def monthly_pricing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing day by day, as invoices do, beside pricing each month's total once."""
     data = DataFolder(spark, data_dir)
-    return pricing_studies.daily_versus_monthly(data.read("usage_aggregates"), data.rate_cards())
+    aggregates = data.read("usage_aggregates")
+    return pricing_studies.daily_versus_monthly(aggregates, *data.tenants_and_plans())
 
 
 def plan_version_overbilling(spark: SparkSession, data_dir: str) -> DataFrame:

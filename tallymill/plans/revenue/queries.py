@@ -45,13 +45,13 @@ def allocate_cost_to_resources(
 def unbilled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered usage that reaches no invoice, for want of a tenant, a plan or a price."""
     data = DataFolder(spark, data_dir)
-    return leakage.unbilled_usage(*map(data.read, ["usage_aggregates", "tenants", "pricing_plans"]))
+    return leakage.unbilled_usage(data.read("usage_aggregates"), *data.tenants_and_plans())
 
 
 def late_usage_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of the usage that arrived after its day had expired."""
     data = DataFolder(spark, data_dir)
-    return leakage.late_usage_loss(data.clocked_events(), data.rate_cards())
+    return leakage.late_usage_loss(data.clocked_events(), *data.tenants_and_plans())
 
 
 def uninvoiced_days(

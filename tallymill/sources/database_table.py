@@ -1,5 +1,6 @@
 """Billing tables in a SQL database, over JDBC."""
 
+import math
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -10,8 +11,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructType, TimestampType
 
+from tallymill.functions.amounts import is_finite
 from tallymill.functions.times import Period
 from tallymill.sources.layouts import Layout
 
@@ -41,7 +43,11 @@ class Database:
 
 
 class DatabaseTable:
-    """The table that the layout names. Executors move the rows; one transaction merges them."""
+    """The table that the layout names. Executors move the rows; one transaction merges them.
+
+    Standard SQL has no NaN or infinities. Outside PostgreSQL they are stored as null, and all
+    read back as NaN, which billing refuses just the same.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, layout: Layout) -> None:
         self.spark = spark
@@ -49,6 +55,7 @@ class DatabaseTable:
         self.layout = layout
         self._schema = StructType.fromDDL(layout.schema)
         self.columns = self._schema.fieldNames()
+        self._doubles = [name for name in self.columns if self._is_a(name, DoubleType)]
 
     def exists(self) -> bool:
         with self._connection() as connection:
@@ -70,11 +77,13 @@ class DatabaseTable:
             first, last = self._time_bounds(times[0], near)
             if first is not None:
                 reader = reader.options(partitionColumn=times[0], lowerBound=first, upperBound=last)
-        rows = reader.load().select(*self.columns)
+        rows = reader.load().select(*self.columns).fillna(math.nan, self._doubles)
         return rows.where(near.contains(times[0])) if near and times else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones, in one transaction. Safe to repeat."""
+        if not self.database.is_postgres:
+            rows = rows.withColumns({c: F.when(is_finite(c), F.col(c)) for c in self._doubles})
         for attempt in range(self.database.retries + 1):
             try:
                 return self._upsert_once(rows)

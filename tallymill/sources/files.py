@@ -8,6 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark gives a task no less of a file than this, though decoding a much smaller part takes long.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = 96 * 2**10
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -95,3 +99,14 @@ def write_once(rows: DataFrame, location: str) -> bool:
     rows.write.parquet(draft)
     files.rename(draft, location)
     return True
+
+
+def on_all_cores(scan: DataFrame, location: str) -> DataFrame:
+    """Deal out the rows of JSON that were read from a location too small for Spark to split.
+
+    A larger scan is returned as it is, so this never shuffles more than a few megabytes per core.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = Files(scan.sparkSession, location).size(location)
+    tasks = min(cores, size // _WORTH_A_TASK)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else scan

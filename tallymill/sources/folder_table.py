@@ -158,7 +158,12 @@ class FolderTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few files per folder, a large folder split over many tasks, each file in key order."""
-        return self._sorted(rows.hint("rebalance", *self.layout.partition_columns))
+        if not self.layout.partition_columns:
+            return self._sorted(rows.hint("rebalance"))
+        share = F.pmod(F.hash(*self.layout.key), F.lit(self.layout.writers_per_folder))
+        dealt = rows.withColumn("_share", share)
+        balanced = dealt.hint("rebalance", *self.layout.partition_columns, "_share")
+        return self._sorted(balanced.drop("_share"))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         order = dict.fromkeys([*self.layout.partition_columns, *self.layout.key])

@@ -23,7 +23,7 @@ class Layout:
     split_by: Sequence[str] = ()
     time: str | None = None
     first_slice: str = "month"
-    max_slice_bytes: int = 2**30
+    max_slice_bytes: int = 64 * 2**20
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -31,6 +31,11 @@ class Layout:
     def partition_columns(self) -> list[str]:
         return [*self.split_by, SLICE] if self.time else list(self.split_by)
 
+    @property
+    def writers_per_folder(self) -> int:
+        """A write touches few months, so several tasks share each; days are many as it is."""
+        return 8 if self.first_slice == "month" else 1
+
 
 AGGREGATES = Layout(
     "usage_aggregates",

@@ -12,11 +12,11 @@ from tallymill.functions.times import MINUTE, floor_time, micros, micros_between
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.schemas import USAGE_EVENTS
 from tallymill.sources.feeds import Feed, as_feed
-from tallymill.sources.files import Files
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.layouts import Layout
 from tallymill.streaming.micro_batches import (
     Step,
+    has_committed,
     progress_folder,
     start_steps,
     start_updates,
@@ -132,12 +132,9 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def read_sessions(spark: SparkSession, sessions: str, checkpoint: str | None = None) -> DataFrame:
     """The closed sessions. Given the stopped job's checkpoint, also those that are still open."""
     closed = spark.read.schema(SESSIONS).parquet(sessions)
-    if checkpoint is None:
+    if checkpoint is None or not has_committed(spark, checkpoint):
         return closed
-    progress = progress_folder(checkpoint)
-    if not Files(spark, progress).entries(f"{progress}/commits"):
-        return closed
-    state = spark.read.format("statestore").load(progress).select("value.*")
+    state = spark.read.format("statestore").load(progress_folder(checkpoint)).select("value.*")
     return closed.union(state.select("tenant_id", "resource_id", "min", "max", "count"))
 
 

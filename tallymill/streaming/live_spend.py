@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.functions.amounts import sum_cents
 from tallymill.functions.times import Period, instant
-from tallymill.operators.invoicing import invoice_totals
-from tallymill.operators.pricing import charges, price_days, rate_cards
-from tallymill.operators.windows import daily, has_series_key
+from tallymill.operators.pricing import price_days
+from tallymill.operators.windows import daily, has_series_key, latest_updates
 from tallymill.schemas import WINDOW_KEY, WINDOW_UPDATES
 from tallymill.scratch import materialize
 from tallymill.sources.feeds import Feed, as_feed
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import BillingTables
-from tallymill.streaming.micro_batches import start_updates
+from tallymill.streaming.micro_batches import Step, has_committed, start_steps
 
 SPEND = Layout(
     "spend",
@@ -25,13 +25,7 @@ SPEND = Layout(
     time="period_start",
 )
 
-_CORRECTIONS = Layout(
-    "corrections",
-    "tenant_id string, event_type string, window_duration string, window_start timestamp, "
-    "total_quantity double",
-    WINDOW_KEY,
-    time="window_start",
-)
+_DAY = [*WINDOW_KEY, "total_quantity"]
 
 
 def start_live_spend(
@@ -49,33 +43,31 @@ def start_live_spend(
     Updates may come in any order: a day counts once, with the total that was emitted last.
     """
     target = FolderTable(spark, spend, SPEND)
-    corrections = FolderTable(spark, f"{checkpoint}/corrections", _CORRECTIONS)
-    corrections.create()
 
-    def reprice(touched: DataFrame | None) -> None:
-        aggregates, tenants, plans = tables.read(spark, period)
-        stored = daily(aggregates, period).select(*corrections.columns)
-        corrected = corrections.read()
-        days = stored.join(corrected, WINDOW_KEY, "left_anti").union(corrected)
-        if touched is not None:
-            tenants = tenants.join(touched, F.col("id") == F.col("tenant_id"), "left_semi")
-        totals = invoice_totals(charges(price_days(days, rate_cards(plans, tenants))))
-        # A correction can take away a tenant's last line, so tenants without lines get a row too.
-        rows = tenants.select(F.col("id").alias("tenant_id")).join(totals, "tenant_id", "left")
-        target.upsert(materialize(rows.fillna(0).withColumn("period_start", instant(period.start))))
+    def store(priced: DataFrame) -> None:
+        totals = priced.groupBy("tenant_id").agg(
+            F.count("total_cents").alias("line_count"),
+            sum_cents("total_cents").alias("total_cents"),
+        )
+        target.upsert(materialize(totals.withColumn("period_start", instant(period.start))))
 
-    def apply(changed: DataFrame) -> None:
-        corrections.upsert(changed)
-        reprice(changed.select("tenant_id").distinct())
+    def process(batch: DataFrame, step: Step) -> None:
+        latest = step.carry(latest_updates(batch.unionByName(step.carried(WINDOW_UPDATES))))
+        aggregates, tenants, plans = tables.read(spark, period)
+        touched = materialize(batch.select("tenant_id").distinct())
+        stored, corrected = [
+            days.select(*_DAY).join(touched, "tenant_id", "left_semi")
+            for days in (daily(aggregates, period), latest)
+        ]
+        current = stored.join(corrected, WINDOW_KEY, "left_anti").union(corrected)
+        # A correction can take away a tenant's last line, so each touched tenant gets a row.
+        store(price_days(current, tenants, plans).unionByName(touched, allowMissingColumns=True))
 
-    reprice(None)
-    latest = (
-        daily(as_feed(updates).stream(spark, WINDOW_UPDATES), period)
-        .where(has_series_key())
-        .groupBy(*WINDOW_KEY)
-        .agg(F.max_by("total_quantity", F.struct("emitted_at", "seq")).alias("total_quantity"))
-    )
-    return start_updates(latest, apply, checkpoint, interval)
+    if not has_committed(spark, checkpoint):
+        aggregates, tenants, plans = tables.read(spark, period)
+        store(price_days(daily(aggregates, period), tenants, plans))
+    days = daily(as_feed(updates).stream(spark, WINDOW_UPDATES), period).where(has_series_key())
+    return start_steps(days, process, checkpoint, interval)
 
 
 def read_spend(spark: SparkSession, spend: str) -> DataFrame:

@@ -16,8 +16,8 @@ from tallymill.functions.amounts import exact_sum
 from tallymill.functions.times import shift
 from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
-from tallymill.operators.windows import ALL_DURATIONS, meterable
-from tallymill.schemas import SERIES_KEY, USAGE_EVENTS, WINDOW_TOTALS
+from tallymill.operators.windows import ALL_DURATIONS, in_windows, meterable
+from tallymill.schemas import USAGE_EVENTS, WINDOW_KEY, WINDOW_TOTALS
 from tallymill.sources import layouts
 from tallymill.sources.event_log import LogLocation, open_log
 from tallymill.sources.feeds import Feed, as_feed
@@ -30,20 +30,14 @@ def watermarked_totals(
 ) -> DataFrame:
     """Streaming window totals whose state is dropped once event time is `delay` past their end."""
     marked = meterable(events).withWatermark("occurred_at", f"{delay.total_seconds()} seconds")
-    sizes = [
-        marked.groupBy(*SERIES_KEY, F.window("occurred_at", duration))
+    # The column's metadata makes the watermark apply to `window_end`. All sizes then share one
+    # scan, one shuffle and one state store, where `F.window` would need one of each per size.
+    windows = in_windows(marked, durations=durations).drop("occurred_at")
+    return (
+        windows.withMetadata("window_end", marked.schema["occurred_at"].metadata)
+        .groupBy(*WINDOW_KEY, "window_end")
         .agg(exact_sum("quantity").alias("total_quantity"), F.count("*").alias("event_count"))
-        .select(
-            *SERIES_KEY,
-            F.lit(duration).alias("window_duration"),
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "total_quantity",
-            "event_count",
-        )
-        for duration in durations
-    ]
-    return reduce(DataFrame.union, sizes)
+    )
 
 
 def start_live_usage(

@@ -13,7 +13,7 @@ from tallymill.operators import ordered
 from tallymill.operators.catalog import parse_plans, plan_terms
 from tallymill.operators.lateness import AUDIT_ARRIVAL, DEFAULT_POLICY, LatenessPolicy
 from tallymill.operators.pricing import is_in_term
-from tallymill.operators.skew import as_lookup, first_per_key
+from tallymill.operators.skew import first_per_key
 from tallymill.operators.windows import meterable
 from tallymill.schemas import SERIES_KEY, USAGE_EVENTS
 from tallymill.scratch import materialize
@@ -115,7 +115,7 @@ def _days_at_risk(days: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _first_passes(events: DataFrame, days: DataFrame) -> DataFrame:
     running = ordered.scan(
-        events.join(as_lookup(days), _DAY_KEY),
+        materialize(events.join(days, _DAY_KEY)),
         _DAY_KEY,
         AUDIT_ARRIVAL,
         so_far=ordered.running_sum("quantity"),

@@ -50,6 +50,8 @@ def test_reasons(spark):
         body(_malformed="a field of that name"),
         f" \n\t{body()} trailing text",
         with_members('"event_id": 7, "event_id": "again"'),
+        with_members('"quantity": "5", "quantity": 5'),
+        with_members('"metadata": "none", "metadata": {}'),
         with_members('"metadata": 5, "metadata": {"k": "v"}'),
         with_members('"other": {"k": 1, "k": 2}'),
         with_members('"metadata": {"k": true, "k": null}'),
@@ -63,6 +65,8 @@ def test_reasons(spark):
     invalid += [body(event_id=1), body(type=True), body(resource_id={}), body(timestamp=1706500000)]
     invalid += [body(metadata=value) for value in [{"k": 69}, {"quantity": 1}, ["k"], "{}", ""]]
     invalid += [with_members(m) for m in ['"quantity": 1e999', '"typ\\u0065": 5', '"a": "\t"']]
+    invalid += [body(metadata={key: 1}) for key in ['a"quantity', "metadata", "a:"]]
+    invalid += [with_members(m) for m in ['"type" :5', '"type"\n:\n5', '"type":  true']]
 
     expected = dict.fromkeys(valid) | dict.fromkeys(incomplete, "missing_field")
     expected |= dict.fromkeys(invalid, "invalid_body")

@@ -32,8 +32,8 @@ def price(spark, cases):
     plans = [("t", name, json.dumps(config), MONDAY) for name, config, _ in named]
     days = [("t", name, "1 day", MONDAY, MONDAY + DAY, quantity, 1) for name, _, quantity in named]
     tenants = frame(spark, TENANTS, [("t", "name", 3, MONDAY)])
-    cards = pricing.rate_cards(frame(spark, PRICING_PLANS, plans), tenants)
-    return pricing.price_days(frame(spark, WINDOW_TOTALS, days), cards)
+    usage = frame(spark, WINDOW_TOTALS, days)
+    return pricing.price_days(usage, tenants, frame(spark, PRICING_PLANS, plans))
 
 
 def test_totals_and_unit_prices(spark):
