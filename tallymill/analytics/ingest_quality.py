@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import QUANTITY_TOTAL, exact
 from tallymill.functions.times import utc_date
+from tallymill.operators.decoding import decode_events, default_event_fields
 from tallymill.operators.windows import meterable
 from tallymill.schemas import EVENT_KEY
 
@@ -25,6 +26,28 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("accepted_share", F.col("accepted") / F.col("submitted"))
 
 
+def defaulted_fields(submissions: DataFrame) -> DataFrame:
+    """The decodable submissions that lack a quantity or a time, with the values that stand in."""
+    flags = {"quantity_defaulted": F.isnull("quantity"), "time_defaulted": F.isnull("occurred_at")}
+    flagged = decode_events(submissions, "body").withColumns(flags)
+    incomplete = flagged.where("decoded AND (quantity_defaulted OR time_defaulted)")
+    defaulted = default_event_fields(incomplete, "ingested_at")
+    return defaulted.select("seq", *EVENT_KEY, "quantity", "occurred_at", *flags)
+
+
+def retries_per_event(outcomes: DataFrame) -> DataFrame:
+    """One row per accepted event, with how often and until when it was sent again."""
+    return (
+        outcomes.where(F.isnotnull("accepted_seq"))
+        .groupBy(F.col("accepted_seq").alias("seq"), *EVENT_KEY)
+        .agg(
+            F.min("ingested_at").alias("accepted_at"),
+            (F.count("*") - 1).alias("retries"),
+            F.max("ingested_at").alias("last_sent_at"),
+        )
+    )
+
+
 def retry_conflicts(outcomes: DataFrame) -> DataFrame:
     """Suppressed retries whose payload differs from the accepted event's: usage that is lost."""
     payload = F.struct("event_type", "quantity", "resource_id")

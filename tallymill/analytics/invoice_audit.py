@@ -12,7 +12,7 @@ _PAGE = 32
 
 
 def invoice_problems(invoices: DataFrame, tenants: DataFrame) -> DataFrame:
-    """One row per invoice and thing that is wrong with its lines, total, period, status or tenant."""
+    """One row per invoice and fault in its lines, total, period, status or tenant."""
     summed = evaluate_once(
         with_lines(invoices), is_sound=F.isnotnull("lines"), lines_cents=lines_cents()
     )

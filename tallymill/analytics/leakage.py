@@ -36,7 +36,8 @@ def unbilled_usage(aggregates: DataFrame, tenants: DataFrame, plans: DataFrame)
     )
     return (
         days.where("lines = 0")
-        .groupBy(*SERIES_KEY, month_start("window_start").alias("month_start"), reason.alias("reason"))
+        .withColumns({"month_start": month_start("window_start"), "reason": reason})
+        .groupBy(*SERIES_KEY, "month_start", "reason")
         .agg(
             F.count("*").alias("usage_days"),
             F.sum("event_count").alias("event_count"),
@@ -112,17 +113,21 @@ def uninvoiced_days(priced: DataFrame, invoices: DataFrame, until: datetime) ->
     )
 
 
-def true_up(priced: DataFrame, invoices: DataFrame, tenants: DataFrame, months: Period) -> DataFrame:
+def true_up(
+    priced: DataFrame, invoices: DataFrame, tenants: DataFrame, months: Period
+) -> DataFrame:
     """Per tenant and month, the charge or credit that settles finalized against priced usage."""
     due = (
         charges(priced)
         .where(months.contains("window_start"))
-        .select("tenant_id", F.col("window_start").alias("at"), F.col("total_cents").alias("due"))
+        .withColumnsRenamed({"window_start": "at", "total_cents": "due"})
+        .select("tenant_id", "at", "due")
     )
     billed = (
         finalized(invoices)
         .where(months.contains("period_start"))
-        .select("tenant_id", F.col("period_start").alias("at"), F.col("total_cents").alias("billed"))
+        .withColumnsRenamed({"period_start": "at", "total_cents": "billed"})
+        .select("tenant_id", "at", "billed")
     )
     adjustment = F.col("adjustment_cents")
     return (

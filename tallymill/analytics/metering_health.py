@@ -28,6 +28,24 @@ from tallymill.schemas import SERIES_KEY, WINDOW_KEY
 LATENESS_CHOICES = (0, 60, 300, 1800, 3600, 21600, 86400)
 
 
+def freshness(aggregates: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
+    """One row per billing table. A look at it before invoicing shows an empty or stale one."""
+
+    def summary(name: str, rows: DataFrame, tenant: str, time: str) -> DataFrame:
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(tenant).alias("tenant_count"),
+            F.max(time).alias("newest_at"),
+        )
+
+    return (
+        summary("usage_aggregates", aggregates, "tenant_id", "updated_at")
+        .union(summary("tenants", tenants, "id", "created_at"))
+        .union(summary("pricing_plans", plans, "tenant_id", "effective_at"))
+    )
+
+
 def backlog(logged_events: DataFrame, positions: DataFrame) -> DataFrame:
     """The days of usage that still have unread events, whose invoices should wait."""
     unread = F.col("is_unread")
@@ -57,7 +75,8 @@ def lateness_tuning(
     losses = []
     for name, (duration, seconds) in cases.items():
         tried = replace(policy, lateness=timedelta(seconds=seconds))
-        losses.append(F.count_if(tried.has_expired(window_end("occurred_at", duration))).alias(name))
+        is_lost = tried.has_expired(window_end("occurred_at", duration))
+        losses.append(F.count_if(is_lost).alias(name))
     per_tenant = clocked.groupBy("tenant_id").agg(F.count("*").alias("events"), *losses)
     results = [
         record(

@@ -79,7 +79,7 @@ def paying_tenants(invoices: DataFrame) -> DataFrame:
 
 
 def revenue_movements(invoices: DataFrame, months: Period) -> DataFrame:
-    """Each month's change in revenue, split by new, returning, growing, shrinking and lost tenants."""
+    """Each month's change in revenue, by new, returning, growing, shrinking and lost tenants."""
 
     def revenue_in(start: Column) -> Column:
         return F.max(F.when(F.col("month_start") == start, F.col("revenue_cents")).otherwise(0))

@@ -73,7 +73,7 @@ def delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Percentiles of arrival delay per event type, each within 1/`accuracy` of its true rank."""
     levels = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
     delay = F.col("delay")
-    delays = events.select("event_type", micros_between("occurred_at", "ingested_at").alias("delay"))
+    delays = events.withColumn("delay", micros_between("occurred_at", "ingested_at"))
     estimates = F.percentile_approx(delay, list(levels.values()), accuracy)
     summary = materialize(
         delays.groupBy("event_type").agg(
@@ -88,7 +88,7 @@ def delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     inexact_from = 2**53
     if summary.where(F.greatest(*map(F.abs, levels)) >= inexact_from).isEmpty():
         return summary
-    huge = delays.where(F.abs(delay) >= inexact_from)
+    huge = delays.where(F.abs(delay) >= inexact_from).select("event_type", delay)
     traced = [
         F.coalesce(
             F.min(F.when(delay.cast("double") == F.col(name).cast("double"), delay)), F.min(name)

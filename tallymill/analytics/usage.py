@@ -72,7 +72,8 @@ def top_resources(events: DataFrame, count: int = 5) -> DataFrame:
         .agg(exact_sum("quantity").alias("total_quantity"), F.count("*").alias("event_count"))
     )
     key = [*SERIES_KEY, "month_start"]
-    ranked = top_per_key(totals, key, [F.desc("total_quantity"), "resource_id"], count, "usage_rank")
+    heaviest_first = [F.desc("total_quantity"), "resource_id"]
+    ranked = top_per_key(totals, key, heaviest_first, count, "usage_rank")
     return ranked.select(*key, "usage_rank", "resource_id", "total_quantity", "event_count")
 
 
@@ -96,7 +97,7 @@ def hourly_peaks(aggregates: DataFrame, period: Period) -> DataFrame:
     first_zero_hour = F.array_min(
         F.array_except(F.sequence(first_hour, first_hour + hours - 1), "negative_hours")
     )
-    peak_hour = F.when(ascending[hours - 1] == 0, first_zero_hour).otherwise(F.col("best_stored_hour"))
+    peak_hour = F.coalesce(F.when(ascending[hours - 1] == 0, first_zero_hour), "best_stored_hour")
     return series.withColumn("ascending", F.sort_array(F.concat("stored", idle))).select(
         *SERIES_KEY,
         F.size("stored").cast("bigint").alias("active_hours"),
@@ -151,12 +152,13 @@ def cohort_retention(tenants: DataFrame, aggregates: DataFrame, months: Period)
         return F.year(utc_date(time)) * 12 + F.month(utc_date(time))
 
     age = month_number("month_start") - month_number("cohort_start")
+    is_active = F.array_contains("active_months", F.col("month_start"))
     cohorts = (
         tenant_months.where("month_start >= cohort_start")
         .groupBy("cohort_start", "month_start", age.alias("age_months"))
         .agg(
             F.count("*").alias("cohort_size"),
-            F.count_if(F.array_contains("active_months", F.col("month_start"))).alias("active_tenants"),
+            F.count_if(is_active).alias("active_tenants"),
         )
     )
     return cohorts.withColumn("active_share", F.col("active_tenants") / F.col("cohort_size"))

@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, and its options are that function's arguments."""
+"""The command line. Each command is a job function, whose arguments are the options."""
 
 import argparse
 import inspect
@@ -45,12 +45,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "ingest-backlog": ingest.ingest_backlog,
     "deliver-log": log_reader.start_log_reader,
     "append-audit-log": ingest.append_to_audit_log,
+    "publish-audit-log": ingest.publish_audit_log,
     "upsert-totals": aggregates.upsert_window_updates,
     "backfill": aggregates.backfill,
     "import-accounts": imports.import_accounts,
     "close-period": invoices.close_period,
     "finalize": invoices.finalize_period,
     "export-ledger": invoices.export_ledger,
+    "export-documents": invoices.export_documents,
     "sketch-resources": summaries.store_resource_sketches,
     "sketch-ids": summaries.store_id_filter,
     "live-usage": live_usage.start_live_usage,
@@ -123,7 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser

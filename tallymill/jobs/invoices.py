@@ -1,6 +1,6 @@
 """Writing invoices, closing a period, and handing the result to accounting."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tallymill.operators.invoicing import build_invoices, invoice_lines, monthly
 from tallymill.operators.pricing import failures, price_days
 from tallymill.operators.stored_invoices import (
     FINALIZED,
+    as_documents,
     as_stored,
     finalized,
     ledger_lines,
@@ -22,6 +23,7 @@ from tallymill.operators.windows import lies_within
 from tallymill.schemas import PLAN_KEY
 from tallymill.scratch import materialize
 from tallymill.sources import layouts
+from tallymill.sources.files import on_all_cores
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
 
@@ -150,7 +152,27 @@ def export_ledger(
     The run replaces each month that `months` touches, by default each that has any invoice. An
     invoice with a misshapen line goes to `quarantine` whole.
     """
-    source = FolderTable(spark, invoices, layouts.INVOICES)
+    _export(invoices, FolderTable(spark, ledger, layouts.LEDGER), ledger_lines, quarantine, months)
+
+
+def export_documents(
+    spark: SparkSession, invoices: str, output: str, quarantine: str, months: Period | None = None
+) -> None:
+    """Write finalized invoices as nested JSON documents, one folder per month.
+
+    Months are replaced, and misshapen invoices set aside, as in the ledger export.
+    """
+    _export(invoices, documents_table(spark, output), as_documents, quarantine, months)
+
+
+def _export(
+    invoices: str,
+    target: FolderTable,
+    convert: Callable[[DataFrame], DataFrame],
+    quarantine: str,
+    months: Period | None,
+) -> None:
+    source = FolderTable(target.spark, invoices, layouts.INVOICES)
     if months is None:
         stored = source.read()
         found = stored.select(F.unix_micros(month_start("period_start"))).distinct().collect()
@@ -161,10 +183,8 @@ def export_ledger(
         stored = source.read(months).where(months.contains("period_start"))
         starts = [instant(start) for start in covered]
 
-    parsed = materialize(with_lines(finalized(stored)))
-    FolderTable(spark, ledger, layouts.LEDGER).replace(
-        ledger_lines(parsed), F.col("month_start").isin(starts), months
-    )
-    FolderTable(spark, quarantine, layouts.MISSHAPEN_INVOICES).replace(
+    parsed = materialize(with_lines(on_all_cores(finalized(stored), invoices)))
+    target.replace(convert(parsed), month_start(target.layout.time).isin(starts), months)
+    FolderTable(target.spark, quarantine, layouts.MISSHAPEN_INVOICES).replace(
         parsed.where(F.isnull("lines")), month_start("period_start").isin(starts), months
     )

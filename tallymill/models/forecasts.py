@@ -44,7 +44,8 @@ def _age(day: Column, cutoff: datetime) -> Column:
 
 def _history(age: Column, value: Column) -> Column:
     """Aggregate: the active days, newest first. There is at most one per day of `_HISTORY`."""
-    return F.sort_array(F.collect_list(record(age=age, value=value.cast("double")))).alias("history")
+    day = record(age=age, value=value.cast("double"))
+    return F.sort_array(F.collect_list(day)).alias("history")
 
 
 def _with_run_rate(series: DataFrame) -> DataFrame:
@@ -143,6 +144,7 @@ def _outlook(spend: DataFrame, known: Period, month_end: datetime) -> DataFrame:
     """What was spent in the `known` part of a month, and is `expected` for the rest of it."""
     day, cents = F.col("window_start"), F.col("cents")
     seen = Period(min(known.end - _HISTORY, first_of_month(known.start, -1)), known.end)
+    rest = Period(known.end, month_end)
     entry = record(age=_age(utc_date(day), known.end), value=cents.cast("double"))
     tenants = (
         spend.groupBy("tenant_id")
@@ -150,7 +152,7 @@ def _outlook(spend: DataFrame, known: Period, month_end: datetime) -> DataFrame:
             F.sort_array(F.collect_list(F.when(seen.contains(day), entry))).alias("history"),
             F.max(F.when(seen.contains(day), day)).alias("last_seen"),
             sum_cents(F.when(known.contains(day), cents)).alias("spent_cents"),
-            sum_cents(F.when(Period(known.end, month_end).contains(day), cents)).alias("later_cents"),
+            sum_cents(F.when(rest.contains(day), cents)).alias("later_cents"),
         )
         .where(F.col("last_seen") >= instant(first_of_month(known.start, -1)))
     )

@@ -50,5 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node has one link, to a root that has none."""
     roles = links.select("node", F.lit(1).alias("outgoing")).union(links.select("root", F.lit(0)))
-    unsettled = roles.groupBy("node").agg(F.max("outgoing").alias("outgoing"), F.count("*").alias("n"))
+    unsettled = roles.groupBy("node").agg(
+        F.max("outgoing").alias("outgoing"), F.count("*").alias("n")
+    )
     return unsettled.where("outgoing = 1 AND n > 1").isEmpty()

@@ -38,21 +38,20 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
     """Add `decoded`, the usage columns and `metadata`, read from the JSON in column `text`.
 
     A text decodes if its first JSON value is null, or an object whose known fields all have the
-    right type. Otherwise every added column but `decoded` is null. Empty texts become null, a
-    missing quantity is 0, and a missing timestamp stays null.
+    right type. Otherwise every added column but `decoded` is null. Fields that are missing, and
+    empty texts, are null too.
     """
     event = F.col("_event")
     parsed = rows.withColumn("_event", js.parse_strict(F.col(text), _EVENT))
     timed = parsed.withColumn("_time", parse_rfc3339(event["timestamp"]))
-    quantity = F.coalesce(event["quantity"], F.lit(0.0))
     sound = (
         (event.isNotNull() | js.starts_with_null(F.col(text)))
-        & is_finite(quantity)
+        & (is_finite(event["quantity"]) | event["quantity"].isNull())
         & (F.isnotnull("_time") | event["timestamp"].isNull())
     )
 
     fields = {name: _unless(event[key], F.lit("")) for name, key in TEXT_FIELDS.items()}
-    fields["quantity"] = quantity
+    fields["quantity"] = event["quantity"]
     fields["occurred_at"] = _unless(F.col("_time"), instant(UNSET_TIME))
     fields["metadata"] = _tags(event["metadata"])
     return evaluate_once(
@@ -68,8 +67,28 @@ def _unless(value: Column, unset: Column) -> Column:
 
 def _tags(metadata: Column) -> Column:
     """The tags, never null. A null value reads as ''."""
-    tags = F.transform_values(js.last_of_each_key(metadata), lambda _, v: F.coalesce(v, F.lit("")))
-    return F.when(metadata.isNotNull(), tags).otherwise(F.create_map().cast(_TAGS))
+    tags = js.last_of_each_key(metadata)
+    filled = F.transform_values(tags, lambda _, value: F.coalesce(value, F.lit("")))
+    return (
+        F.when(metadata.isNull(), no_tags())
+        .when(F.exists(F.map_values(metadata), lambda value: value.isNull()), filled)
+        .otherwise(tags)
+    )
+
+
+def no_tags() -> Column:
+    return F.create_map().cast(_TAGS)
+
+
+def default_event_fields(events: DataFrame, arrival: str | None = None) -> DataFrame:
+    """Give decoded events without a quantity 0, and those without a time the column `arrival`."""
+    defaults = {"quantity": F.lit(0.0)}
+    if arrival:
+        defaults["occurred_at"] = F.col(arrival)
+    decoded = F.col("decoded")
+    return events.withColumns(
+        {name: F.coalesce(name, F.when(decoded, value)) for name, value in defaults.items()}
+    )
 
 
 def encode_event() -> Column:
@@ -92,7 +111,9 @@ def _rejection() -> Column:
     return F.when(~F.col("decoded"), "invalid_body").when(incomplete, "missing_field")
 
 
-def decode_submissions(submissions: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:
+def decode_submissions(
+    submissions: DataFrame, max_clock_lead: timedelta | None = None
+) -> DataFrame:
     """Decode request bodies, default their time to their arrival, and add `reason`.
 
     `reason` is null for a valid event, else 'invalid_body', 'missing_field' or
@@ -101,9 +122,7 @@ def decode_submissions(submissions: DataFrame, max_clock_lead: timedelta | None
     One far-future event makes all later traffic late. `max_clock_lead` guards against that by
     rejecting events dated more than that long after their arrival.
     """
-    events = decode_events(submissions, "body").withColumn(
-        "occurred_at", F.when(F.col("decoded"), F.coalesce("occurred_at", "ingested_at"))
-    )
+    events = default_event_fields(decode_events(submissions, "body"), "ingested_at")
     return _judged(events, _rejection().when(_is_ahead(max_clock_lead), "future_timestamp"), "body")
 
 
@@ -136,7 +155,8 @@ def decode_log(records: DataFrame, for_metering: bool = False) -> DataFrame:
     reason = _rejection().when(F.isnull("occurred_at"), "missing_timestamp")
     if for_metering:
         reason = reason.when(~is_summable("quantity"), "absurd_quantity")
-    return _judged(decode_events(records.where("committed"), "record_value"), reason, "record_value")
+    events = default_event_fields(decode_events(records.where("committed"), "record_value"))
+    return _judged(events, reason, "record_value")
 
 
 def usable(decoded: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from tallymill.functions.amounts import WIDE_INTEGER, narrow, sum_cents, wide
 from tallymill.functions.columns import record, whole_quotient
 from tallymill.functions.prices import whole_units
 from tallymill.functions.times import Period, instant, midnight, month_start, utc_date
+from tallymill.operators import ordered
 from tallymill.operators.pricing import charges
 from tallymill.operators.skew import as_lookup
+from tallymill.scratch import materialize
 
 LINE_FIELDS = ["description", "quantity", "unit_price_cents", "total_cents"]
 LINE_ORDER = ["window_start", "description", "effective_at"]
@@ -34,6 +36,21 @@ def invoice_lines(priced: DataFrame) -> DataFrame:
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `line_no` on its tenant's invoice, and the `running_cents` up to it.
+
+    This is the invoice in flat form. Unlike a nested one, it need not fit into a single row.
+    """
+    numbered = ordered.scan(
+        materialize(lines),
+        ["tenant_id"],
+        LINE_ORDER,
+        line_no=ordered.position(),
+        running_cents=ordered.running_sum(wide("total_cents")),
+    )
+    return numbered.withColumn("running_cents", narrow("running_cents"))
+
+
 def _totals() -> list[Column]:
     return [F.count("*").alias("line_count"), sum_cents("total_cents").alias("total_cents")]
 

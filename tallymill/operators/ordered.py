@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallymill.functions.columns import ColumnOrName, all_of, as_column
+from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.json_values import TIME_OPTIONS
 from tallymill.scratch import materialize
 
+_KEY = "_key"
 _BLOCK = "_block"
 _SMALLEST_BLOCK = 20_000
 _SAMPLED_PER_BLOCK = 100
@@ -73,12 +74,14 @@ def scan(
     times before that, so `materialize` rows that are costly to compute.
     """
     key = F.struct(*group, *[as_column(part).alias(f"_{n}") for n, part in enumerate(order)])
-    cuts, block_count = _even_cuts(rows.select(key.alias("key")))
-    blocks = rows.withColumn(_BLOCK, _cuts_passed(key, cuts, block_count))
+    keyed = rows.withColumn(_KEY, key)
+    cuts, cut_groups = _even_cuts(keyed.select(_KEY), group)
+    block_count = len(cut_groups) + 1
+    blocks = _with_block(keyed, cuts, block_count).repartitionById(block_count, _BLOCK)
 
     types = dict(rows.select(*[m.value.alias(name) for name, m in measures.items()]).dtypes)
     in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
-    scanned = blocks.repartitionById(block_count, _BLOCK).withColumns(
+    scanned = blocks.withColumns(
         {
             name: m.aggregate(m.value).over(in_block.rowsBetween(*m.rows)).cast(types[name])
             for name, m in measures.items()
@@ -87,8 +90,9 @@ def scan(
     if block_count == 1:
         return scanned.drop(_BLOCK)
 
+    cut_rows = keyed.where(_group_hash(key, group).isin(cut_groups))
     # Only a block's first and last group can be cut, so this has two rows per block at most.
-    carried = F.broadcast(_carried(blocks.where(_is_cut(group, cuts)), group, measures))
+    carried = F.broadcast(_carried(_with_block(cut_rows, cuts, block_count), group, measures))
     merged = {
         name: m.merge(F.col(f"_carried_{name}").cast(types[name]), F.col(name)).cast(types[name])
         for name, m in measures.items()
@@ -97,45 +101,48 @@ def scan(
     return joined.withColumns(merged).select(*rows.columns, *measures)
 
 
-def _even_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """The sorted keys at which blocks begin, and the number of blocks.
+def _even_cuts(keys: DataFrame, group: Sequence[str]) -> tuple[Column, list[int]]:
+    """The sorted keys at which a new block begins, and the hash of the group that each one cuts.
 
     The cuts are the quantiles of a sample. They come back as a literal, so a row falls into the
     same block in every pass, and again when a lost executor's work is redone.
     """
+
+    def from_text(text: Column) -> Column:
+        return F.sort_array(F.from_json(text, ArrayType(keys.schema[_KEY].dataType), TIME_OPTIONS))
+
     settings, count = keys.sparkSession.conf, keys.count()
     may_coalesce = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
     most = count // _SMALLEST_BLOCK if may_coalesce else count
-    block_count = max(1, min(most, int(settings.get("spark.sql.shuffle.partitions"))))
-    text = "[]"
-    if block_count > 1:
-        drawn = keys.sample(min(1.0, _SAMPLED_PER_BLOCK * block_count / count), seed=0)
-        in_order = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        quantiles = F.transform(
-            F.sequence(F.lit(1), F.lit(block_count - 1)),
-            lambda block: F.get("keys", (block / block_count * F.size("keys")).cast("int")),
-        )
-        text = in_order.select(F.to_json(quantiles, TIME_OPTIONS)).first()[0]
-    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), TIME_OPTIONS)
-    return F.sort_array(cuts), block_count
-
-
-def _cuts_passed(key: Column, cuts: Column, block_count: int) -> Column:
-    """How many cuts are at or before the key, by binary search."""
-
-    def leap(passed: Column, length: Column) -> Column:
-        return F.when(key >= F.get(cuts, passed + length - 1), passed + length).otherwise(passed)
-
-    lengths = [2**power for power in reversed(range(block_count.bit_length()))]
-    return F.coalesce(F.aggregate(F.lit(lengths), F.lit(0), leap), F.lit(0))
-
-
-def _is_cut(group: Sequence[str], cuts: Column) -> Column:
-    """Whether one of the cuts around the row's block falls inside the row's group."""
-    if not group:
-        return F.lit(True)
-    around = F.array(F.get(cuts, F.col(_BLOCK) - 1), F.get(cuts, _BLOCK))
-    return F.exists(around, lambda cut: all_of(*[cut[name] == F.col(name) for name in group]))
+    blocks = min(most, int(settings.get("spark.sql.shuffle.partitions")))
+    if blocks <= 1:
+        return from_text(F.lit("[]")), []
+
+    drawn = keys.sample(min(1.0, _SAMPLED_PER_BLOCK * blocks / count), seed=0)
+    in_order = drawn.agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
+    quantiles = F.transform(
+        F.sequence(F.lit(1), F.lit(blocks - 1)),
+        lambda block: F.get("keys", (block / blocks * F.size("keys")).cast("int")),
+    )
+    as_text = in_order.select(F.to_json(quantiles, TIME_OPTIONS).alias("text"))
+    hashes = F.transform(from_text(F.col("text")), lambda cut: _group_hash(cut, group))
+    text, cut_groups = as_text.select("text", hashes).first()
+    return from_text(F.lit(text)), cut_groups
+
+
+def _group_hash(key: Column, group: Sequence[str]) -> Column:
+    return F.hash(F.lit(0), *[key[name] for name in group])
+
+
+def _with_block(keyed: DataFrame, cuts: Column, block_count: int) -> DataFrame:
+    """Replace the key by the number of cuts at or before it, found by binary search."""
+    block = F.col(_BLOCK)
+    rows = keyed.withColumn(_BLOCK, F.lit(0))
+    for power in reversed(range(block_count.bit_length())):
+        further = block + 2**power
+        is_reached = F.col(_KEY) >= F.get(cuts, further - 1)
+        rows = rows.withColumn(_BLOCK, F.when(is_reached, further).otherwise(block))
+    return rows.drop(_KEY)
 
 
 def _carried(blocks: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

@@ -97,6 +97,18 @@ def lines_cents() -> Column:
     return total.try_cast("bigint")
 
 
+def as_documents(invoices_with_lines: DataFrame) -> DataFrame:
+    """The reverse of `as_stored`, for the invoices whose lines are sound."""
+    return invoices_with_lines.where(F.isnotnull("lines")).select(
+        "tenant_id",
+        "period_start",
+        "period_end",
+        F.when(F.size("lines") > 0, F.col("lines")).alias("line_items"),
+        "total_cents",
+        F.col("created_at").alias("generated_at"),
+    )
+
+
 def ledger_lines(invoices_with_lines: DataFrame) -> DataFrame:
     """One row per line, numbered from 1 within its invoice."""
     return invoices_with_lines.select("*", F.posexplode("lines").alias("place", "line")).select(

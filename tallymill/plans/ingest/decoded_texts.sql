@@ -46,6 +46,7 @@ WITH texts AS (
         nullif(max(text) FILTER (key = 'event_id'), '') AS event_id,
         nullif(max(text) FILTER (key = 'type'), '') AS event_type,
         coalesce(try_cast(max(text) FILTER (key = 'quantity') AS DOUBLE), 0) AS quantity,
+        max(text) FILTER (key = 'quantity') IS NULL AS quantity_defaulted,
         nullif(max(text) FILTER (key = 'resource_id'), '') AS resource_id,
         nullif(try_cast(max(text) FILTER (key = 'timestamp') AS TIMESTAMPTZ),
             TIMESTAMPTZ '0001-01-01 00:00:00+00') AS occurred_at

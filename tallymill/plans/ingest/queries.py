@@ -9,6 +9,7 @@ from tallymill.analytics import ingest_quality
 from tallymill.jobs.ingest import (
     append_to_audit_log,
     ingest_backlog,
+    publish_audit_log,
     read_logged_usage,
     validate_submissions,
 )
@@ -34,6 +35,11 @@ def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("seq", "decoded", *USAGE_COLUMNS, tag_count)
 
 
+def default_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submissions that are billed with a quantity of 0 or their arrival time by default."""
+    return ingest_quality.defaulted_fields(DataFolder(spark, data_dir).read("submissions"))
+
+
 def validate_events(
     spark: SparkSession, data_dir: str, max_clock_lead: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
@@ -59,6 +65,11 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(spark, data_dir).select("seq", "outcome", "status", "accepted_seq")
 
 
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that are left after retry suppression, each with the retries it absorbed."""
+    return ingest_quality.retries_per_event(_outcomes(spark, data_dir))
+
+
 def ingest_quality_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily outcome counts per tenant, which show who sends bad bodies or retries too much."""
     return ingest_quality.daily_outcomes(_outcomes(spark, data_dir))
@@ -91,6 +102,14 @@ def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_events(open_log(f"{work}/log").read(spark), "record_value").select(*_PUBLISHED)
 
 
+def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole audit log as JSON records keyed by tenant, and read them back."""
+    log = new_folder(spark, "published")
+    publish_audit_log(spark, DataFolder(spark, data_dir).path("usage_events"), log)
+    events = decode_events(open_log(log).read(spark), "record_value").where("decoded")
+    return events.select(*_PUBLISHED, "resource_id", "logged_at")
+
+
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the log from its saved positions, delivering each committed record once."""
     data, work = DataFolder(spark, data_dir), new_folder(spark, "log-reader")

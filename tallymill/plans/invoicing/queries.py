@@ -26,6 +26,11 @@ def invoice_lines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return invoicing.invoice_lines(DataFolder(spark, data_dir).priced(Period.month_to_date(as_of)))
 
 
+def order_invoice_lines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """This month's lines, numbered in the order of their invoice and with its running total."""
+    return invoicing.number_lines(invoice_lines(spark, data_dir, as_of))
+
+
 def invoice_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What each tenant owes so far this month."""
     return invoicing.invoice_totals(invoice_lines(spark, data_dir, as_of))
@@ -110,6 +115,14 @@ def find_invoices(
     return stored_invoices.find_invoices(data.read("invoices"), tenant_ids, starting_in, status)
 
 
+def export_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each finalized invoice as the JSON document that its tenant gets, and read it back."""
+    work = new_folder(spark, "documents")
+    invoices = DataFolder(spark, data_dir).path("invoices")
+    jobs.export_documents(spark, invoices, work, f"{work}/misshapen")
+    return jobs.documents_table(spark, work).read()
+
+
 def export_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines of finalized invoices to a ledger by month, and read it back."""
     work = new_folder(spark, "ledger")

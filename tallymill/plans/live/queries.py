@@ -52,7 +52,8 @@ def stream_live_spend(
     output, checkpoint = _output_and_checkpoint(spark, "live-spend")
     tables = BillingTables.at(data_dir)
     with DataFolder(spark, data_dir).replay("window_updates", ["seq"]) as feed:
-        live_spend.start_live_spend(spark, feed, tables, month, output, checkpoint).awaitTermination()
+        stream = live_spend.start_live_spend(spark, feed, tables, month, output, checkpoint)
+        stream.awaitTermination()
     return live_spend.read_spend(spark, output).drop("period_start")
 
 

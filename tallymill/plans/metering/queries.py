@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.analytics import metering_health
 from tallymill.functions.times import Period, utc
@@ -13,7 +12,7 @@ from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.log_records import unread_records
 from tallymill.operators.windows import BY_DAY, BY_HOUR, BY_MINUTE, merge_totals, usage_totals
 from tallymill.plans.data_folder import DataFolder
-from tallymill.schemas import SERIES_KEY, WINDOW_KEY
+from tallymill.schemas import SERIES_KEY
 from tallymill.scratch import new_folder
 from tallymill.sources import layouts
 from tallymill.streaming.metering import start_metering
@@ -66,7 +65,9 @@ def run_metering(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumn("written", this_run.contains("updated_at")).drop("updated_at")
 
 
-def upsert_aggregates(spark: SparkSession, data_dir: str, now: datetime = _UPSERT_TIME) -> DataFrame:
+def upsert_aggregates(
+    spark: SparkSession, data_dir: str, now: datetime = _UPSERT_TIME
+) -> DataFrame:
     """The stored totals after each window's last emitted total has replaced or joined them."""
     data, work = DataFolder(spark, data_dir), new_folder(spark, "upsert")
     table = data.copy(layouts.AGGREGATES, work)

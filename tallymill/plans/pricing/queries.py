@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.analytics import itemization, pricing_studies
+from tallymill.analytics import itemization, metering_health, pricing_studies
 from tallymill.functions.prices import PER_REQUEST, SEAT_BASED
 from tallymill.functions.times import Period, utc
 from tallymill.jobs.imports import import_accounts
@@ -13,11 +13,13 @@ from tallymill.operators import pricing
 from tallymill.operators.catalog import parse_plans, price_list
 from tallymill.operators.decoding import set_aside, usable
 from tallymill.operators.imports import check_imports
+from tallymill.operators.windows import daily
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.dates import LAST_MONTH
 from tallymill.schemas import PLAN_KEY, SERIES_KEY
 from tallymill.scratch import new_folder
 from tallymill.sources import layouts
+from tallymill.sources.tables import BillingTables
 
 _PRICE_CHANGE = utc(2024, 2)
 _PRICED_DAY = [*SERIES_KEY, "window_start", "effective_at"]
@@ -28,6 +30,25 @@ def load_plan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_list(parse_plans(DataFolder(spark, data_dir).read("pricing_plans")))
 
 
+def read_billing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and newest change of the three tables that invoices are made from."""
+    return metering_health.freshness(*BillingTables.at(data_dir).read(spark))
+
+
+def attach_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days of known tenants, each with its tenant's current seats."""
+    data = DataFolder(spark, data_dir)
+    seated = pricing.attach_seats(daily(data.read("usage_aggregates")), data.read("tenants"))
+    return seated.select(*SERIES_KEY, "window_start", "total_quantity", "seats")
+
+
+def attach_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored day with every plan version that it is billed under, usable or not."""
+    data = DataFolder(spark, data_dir)
+    planned = pricing.attach_plans(daily(data.read("usage_aggregates")), data.read("pricing_plans"))
+    return planned.select(*_PRICED_DAY, "total_quantity", "plan_type", "error")
+
+
 def price_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every stored day under each version of its plan."""
     priced = pricing.charges(DataFolder(spark, data_dir).priced())
@@ -35,7 +56,8 @@ def price_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _priced_under(spark: SparkSession, data_dir: str, plan_type: str) -> DataFrame:
-    return pricing.charges(DataFolder(spark, data_dir).priced()).where(F.col("plan_type") == plan_type)
+    charged = pricing.charges(DataFolder(spark, data_dir).priced())
+    return charged.where(F.col("plan_type") == plan_type)
 
 
 def price_per_request(spark: SparkSession, data_dir: str) -> DataFrame:

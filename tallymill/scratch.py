@@ -1,5 +1,7 @@
 """Working space that all executors can reach and that outlives any one of them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -21,12 +23,19 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="tallymill-")
+        root = _own_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _own_temporary_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix="tallymill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location under the shared folder."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -8,14 +8,9 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that Spark reads only when it starts.
+AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike INT96, this encoding has Parquet statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint DataFrames in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache of 100 holds.
@@ -26,14 +21,32 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that give way to the cluster's own and to `spark-submit --conf`.
+UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike INT96, this encoding has Parquet statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Open windows and sessions grow with the tenants, so they are kept on disk, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     name: str = "tallymill",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session with `DEFAULTS`, overridden by `settings`."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    """Start or reuse a session. `settings` override all of the above."""
+    conf = SparkConf().setAppName(name).setAll(list({**AT_START, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    for key, value in UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

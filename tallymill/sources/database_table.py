@@ -114,7 +114,8 @@ class DatabaseTable:
             return [f"{insert} ON CONFLICT ({_quoted(key)}) DO UPDATE SET {updates}"]
         exact_key = [*key, *self._length_columns().values()]
         same = " AND ".join(f's."{name}" = {table}."{name}"' for name in exact_key)
-        return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})", insert]
+        delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+        return [delete, insert]
 
     def _length_columns(self) -> dict[str, str]:
         """Standard SQL ignores trailing spaces in comparisons, so lengths join the key's texts."""
@@ -180,5 +181,5 @@ class DatabaseTable:
             connection.commit()
 
 
-def _quoted(names: list[str], prefix: str = "") -> str:
-    return ", ".join(f'{prefix}"{name}"' for name in names)
+def _quoted(names: list[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

@@ -52,7 +52,8 @@ def replay(
     folder = new_folder(spark, f"replay-{name}")
     files = Files(spark, folder)
     try:
-        read_table(spark, data_dir, name).repartitionByRange(file_count, *order).write.parquet(folder)
+        rows = read_table(spark, data_dir, name)
+        rows.repartitionByRange(file_count, *order).write.parquet(folder)
         _date_in_range_order(files, folder)
         yield Feed(folder, per_batch)
     finally:

@@ -58,6 +58,7 @@ class Files:
         self._fs.setTimes(self._path(location), modified_ms, -1)
 
     def rename(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
 

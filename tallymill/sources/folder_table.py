@@ -17,11 +17,21 @@ from tallymill.functions.times import Period
 from tallymill.scratch import materialize
 from tallymill.sources.files import Files
 from tallymill.sources.layouts import Layout
-from tallymill.sources.time_slices import SLICE, enclosing_folders, may_overlap, slice_label
+from tallymill.sources.time_slices import (
+    SLICE,
+    enclosing_folders,
+    is_month,
+    may_overlap,
+    slice_label,
+    slice_length,
+)
 
 _PENDING = "_pending.json"
 _FINISHED = "_finished.json"
 
+# A write touches few months, so several tasks share each. Spark adds more for any large folder.
+_WRITERS_PER_MONTH = 8
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -57,9 +67,9 @@ class FolderTable:
     def read(self, near: Period | None = None) -> DataFrame:
         """The rows. `near` skips the folders of other times, but is no exact filter."""
         rows = self._reader().load(self.location)
-        for staged, change in self._interrupted_changes():
-            intact = rows.where(~self._folder().isin(change["filled"] + change["emptied"]))
-            rows = intact.unionByName(self._read_staged(staged))
+        for staged, emptied in self._interrupted_changes():
+            intact = rows.where(~self._folder().isin(self._folders_under(staged) + emptied))
+            rows = intact.unionByName(self._reader().load(staged))
         if near is not None and self.layout.time:
             rows = rows.where(may_overlap(near))
         return rows.select(*self.columns)
@@ -79,18 +89,12 @@ class FolderTable:
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace stored ones. `rows` has unique keys and is read twice.
-
-        A slice that has grown large is divided on the way, so that a stream of upserts rewrites
-        the current hour or day and not the whole month.
-        """
+        """Insert new keys and replace stored ones. `rows` has unique keys and is read thrice."""
         stored = self._prepare() and self._existing(self._folders_of(self._sliced(rows)))
         if not stored:
             return self.append(rows)
         kept = self._read_folders(stored).join(rows, list(self.layout.key), "left_anti")
-        limit = self.layout.max_slice_bytes
-        large = [folder for folder in stored if self._files.size(self._path(folder)) > limit]
-        self._rewrite(stored, kept, rows, dividing=large)
+        self._rewrite(stored, kept, rows)
 
     def replace(self, rows: DataFrame, where: Column, near: Period | None = None) -> None:
         """Swap the stored rows that meet `where` for `rows`. `near` is as in `read`."""
@@ -104,8 +108,8 @@ class FolderTable:
 
     def _prepare(self) -> bool:
         """Finish an interrupted change, and tell whether anything is stored."""
-        for staged, change in self._interrupted_changes():
-            self._publish(staged, change["emptied"])
+        for staged, emptied in self._interrupted_changes():
+            self._publish(staged, emptied)
             self._files.write_json(f"{staged}/{_FINISHED}", True)
         entries = self._files.entries(self.location)
         if self.layout.partition_columns and any(entry.is_file for entry in entries):
@@ -115,31 +119,43 @@ class FolderTable:
             )
         return bool(entries)
 
-    def _rewrite(
-        self, folders: list[str], kept: DataFrame, new: DataFrame, dividing: Sequence[str] = ()
-    ) -> None:
-        """Replace the content of `folders` by the rows `kept` from them and the `new` ones."""
+    def _rewrite(self, folders: list[str], kept: DataFrame, new: DataFrame) -> None:
+        """Replace the content of `folders` by the rows `kept` from them and the `new` ones.
+
+        A slice that has grown large is divided on the way, so that a stream of changes rewrites
+        the current day or hour and not the whole month.
+        """
         rows = kept.select(*self.columns).union(new.select(*self.columns))
+        sliced = self._sliced(rows, dividing=[f for f in folders if self._is_outgrown(f)])
         staged = f"{self.location}/_staged/{uuid.uuid4().hex}"
-        writer = self._arranged(self._sliced(rows, dividing)).write
-        writer.partitionBy(*self.layout.partition_columns).parquet(staged)
-        filled = self._folders_under(staged)
-        emptied = sorted(set(folders) - set(filled))
-        self._files.write_json(f"{staged}/{_PENDING}", {"filled": filled, "emptied": emptied})
+        self._writer(self._arranged(sliced)).save(staged)
+        emptied = sorted(set(folders) - set(self._folders_under(staged)))
+        self._files.write_json(f"{staged}/{_PENDING}", emptied)
         self._publish(staged, emptied)
         # The marker goes first, so that a half-removed copy is never published again.
         self._files.discard(f"{staged}/{_PENDING}")
         self._files.discard(staged)
 
+    def _is_outgrown(self, folder: str) -> bool:
+        limit = self.layout.time and self.layout.max_slice_bytes.get(slice_length(folder))
+        return bool(limit) and self._files.size(self._path(folder)) > limit
+
     def _publish(self, staged: str, emptied: list[str]) -> None:
-        rows = self._read_staged(staged)
-        writer = self._writer(self._sorted(rows)).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.location)
+        """Move new folders into place, and have Spark overwrite those that were there before."""
+        filled = self._folders_under(staged)
+        replaced = self._existing(filled)
+        for folder in set(filled) - set(replaced):
+            self._files.rename(f"{staged}/{folder}", self._path(folder))
+        rows = self._reader().load(staged)
+        if replaced:
+            writer = self._writer(self._sorted(rows)).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").save(self.location)
         nothing = rows.drop(*self.layout.partition_columns).limit(0)
         for folder in emptied:
             nothing.write.format(self.layout.format).mode("overwrite").save(self._path(folder))
 
-    def _interrupted_changes(self) -> list[tuple[str, dict[str, list[str]]]]:
+    def _interrupted_changes(self) -> list[tuple[str, list[str]]]:
+        """Where each unfinished change is staged, and the folders that it leaves empty."""
         return [
             (entry.location, self._files.read_json(f"{entry.location}/{_PENDING}"))
             for entry in self._files.entries(f"{self.location}/_staged")
@@ -158,10 +174,10 @@ class FolderTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few files per folder, a large folder split over many tasks, each file in key order."""
-        if not self.layout.partition_columns:
-            return self._sorted(rows.hint("rebalance"))
-        share = F.pmod(F.hash(*self.layout.key), F.lit(self.layout.writers_per_folder))
-        dealt = rows.withColumn("_share", share)
+        if not self.layout.time:
+            return self._sorted(rows.hint("rebalance", *self.layout.partition_columns))
+        share = F.pmod(F.hash(*self.layout.key), F.lit(_WRITERS_PER_MONTH))
+        dealt = rows.withColumn("_share", F.when(is_month(), share))
         balanced = dealt.hint("rebalance", *self.layout.partition_columns, "_share")
         return self._sorted(balanced.drop("_share"))
 
@@ -197,9 +213,6 @@ class FolderTable:
     def _read_folders(self, folders: list[str]) -> DataFrame:
         return self._reader().option("basePath", self.location).load(list(map(self._path, folders)))
 
-    def _read_staged(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(staged)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.partitionBy(*self.layout.partition_columns)
         return writer.format(self.layout.format).options(**self.layout.options)

@@ -13,8 +13,8 @@ class Layout:
     """How a table is stored.
 
     Folders go by the `split_by` columns, then by a slice of the column `time`; none of these may
-    change for a key. Slices begin as long as `first_slice`. One that an upsert finds larger than
-    `max_slice_bytes` is cut into days or hours.
+    change for a key. Slices begin as long as `first_slice`. When a change finds a month or day
+    larger than its entry in `max_slice_bytes`, it cuts the slice into days or hours.
     """
 
     name: str
@@ -23,7 +23,7 @@ class Layout:
     split_by: Sequence[str] = ()
     time: str | None = None
     first_slice: str = "month"
-    max_slice_bytes: int = 64 * 2**20
+    max_slice_bytes: Mapping[str, int] = field(default_factory=dict)
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -31,11 +31,9 @@ class Layout:
     def partition_columns(self) -> list[str]:
         return [*self.split_by, SLICE] if self.time else list(self.split_by)
 
-    @property
-    def writers_per_folder(self) -> int:
-        """A write touches few months, so several tasks share each; days are many as it is."""
-        return 8 if self.first_slice == "month" else 1
 
+# For tables that streams upsert into. Days are few, so a month is divided early; hours are many.
+OFTEN_CHANGED = {"month": 2**20, "day": 256 * 2**20}
 
 AGGREGATES = Layout(
     "usage_aggregates",
@@ -43,6 +41,7 @@ AGGREGATES = Layout(
     schemas.WINDOW_KEY,
     split_by=["window_duration"],
     time="window_start",
+    max_slice_bytes=OFTEN_CHANGED,
 )
 
 AUDIT_LOG = Layout(
@@ -89,20 +88,21 @@ LEDGER = Layout(
     time="month_start",
 )
 
-MISSHAPEN_INVOICES = Layout(
-    "misshapen_invoices", schemas.INVOICES, ["id"], time="period_start"
-)
+MISSHAPEN_INVOICES = Layout("misshapen_invoices", schemas.INVOICES, ["id"], time="period_start")
 
 VALID_EVENTS = Layout(
     "valid_events",
     "seq bigint, ingested_at timestamp, tenant_id string, event_id string, event_type string, "
     "quantity double, resource_id string, occurred_at timestamp, metadata map<string,string>",
     ["seq"],
-    time="ingested_at", first_slice="day",
+    time="ingested_at",
+    first_slice="day",
 )
 
 INVALID_SUBMISSIONS = Layout(
-    "invalid_submissions", f"{schemas.SUBMISSIONS}, tenant_id string, reasons array<string>", ["seq"]
+    "invalid_submissions",
+    f"{schemas.SUBMISSIONS}, tenant_id string, reasons array<string>",
+    ["seq"],
 )
 
 

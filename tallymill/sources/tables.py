@@ -8,6 +8,7 @@ from tallymill import schemas
 from tallymill.functions.times import Period
 from tallymill.sources import layouts
 from tallymill.sources.database_table import Database, DatabaseTable
+from tallymill.sources.files import on_all_cores
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.layouts import Layout
 
@@ -15,7 +16,9 @@ from tallymill.sources.layouts import Layout
 Location = str | Database
 
 
-def open_table(spark: SparkSession, location: Location, layout: Layout) -> FolderTable | DatabaseTable:
+def open_table(
+    spark: SparkSession, location: Location, layout: Layout
+) -> FolderTable | DatabaseTable:
     """The table at a location. Both kinds offer `exists`, `create`, `read` and `upsert`."""
     if isinstance(location, Database):
         return DatabaseTable(spark, location, layout)
@@ -24,6 +27,13 @@ def open_table(spark: SparkSession, location: Location, layout: Layout) -> Folde
     return FolderTable(spark, location, layout)
 
 
+def read_plans(spark: SparkSession, location: Location) -> DataFrame:
+    """The plan table, ready to have its configs parsed in parallel."""
+    table = open_table(spark, location, layouts.PLANS)
+    plans = table.read()
+    return on_all_cores(plans, table.location) if isinstance(table, FolderTable) else plans
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -57,5 +67,5 @@ class BillingTables:
         return (
             open_table(spark, self.aggregates, layouts.AGGREGATES).read(near),
             open_table(spark, self.tenants, layouts.TENANTS).read(),
-            open_table(spark, self.plans, layouts.PLANS).read(),
+            read_plans(spark, self.plans),
         )

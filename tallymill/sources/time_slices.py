@@ -12,6 +12,7 @@ SLICE = "time_slice"
 
 # Each label is that of the next longer slice plus three characters.
 _STEP = 3
+_LENGTHS = ["month", "day", "hour"]
 
 
 def slice_label(time: str, first_slice: str, prefix: Column, divided: Collection[str]) -> Column:
@@ -31,13 +32,22 @@ def slice_label(time: str, first_slice: str, prefix: Column, divided: Collection
     return label
 
 
-def enclosing_folders(folder: str) -> list[str]:
-    """The folders of the longer slices around this one, which its existence shows to be divided."""
+def slice_length(folder: str) -> str:
+    """Whether the folder holds a 'month', a 'day' or an 'hour'."""
     label = folder.rsplit("=", 1)[-1]
-    depth = label[1:].count("-") + label.count("T") - 1
+    return _LENGTHS[label[1:].count("-") + label.count("T") - 1]
+
+
+def enclosing_folders(folder: str) -> list[str]:
+    """The folders of the longer slices around this one. Its existence shows them to be divided."""
+    depth = _LENGTHS.index(slice_length(folder))
     return [folder[: -_STEP * steps] for steps in range(1, depth + 1)]
 
 
+def is_month() -> Column:
+    return F.length(SLICE) == len("2024-01")
+
+
 def may_overlap(period: Period) -> Column:
     """Labels are prefixes of ISO times, so they compare as text. Plain files have no label."""
     label = F.col(SLICE)

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import MINUTE, floor_time, micros, micros_between
+from tallymill.functions.times import MINUTE, floor_time, interval_text, micros, micros_between
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.schemas import USAGE_EVENTS
 from tallymill.sources.feeds import Feed, as_feed
 from tallymill.sources.folder_table import FolderTable
-from tallymill.sources.layouts import Layout
+from tallymill.sources.layouts import OFTEN_CHANGED, Layout
 from tallymill.streaming.micro_batches import (
     Step,
     has_committed,
@@ -29,6 +29,7 @@ RATE_SPIKES = Layout(
     "delayed_events bigint",
     ["tenant_id", "window_start"],
     time="window_start",
+    max_slice_bytes=OFTEN_CHANGED,
 )
 
 SILENCES = Layout(
@@ -36,6 +37,7 @@ SILENCES = Layout(
     "tenant_id string, silent_since timestamp, resumed_at timestamp",
     ["tenant_id", "silent_since"],
     time="silent_since",
+    max_slice_bytes=OFTEN_CHANGED,
 )
 
 SESSIONS = (
@@ -46,10 +48,6 @@ SESSIONS = (
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def _duration(span: timedelta) -> str:
-    return f"{span.total_seconds()} seconds"
-
-
 def start_rate_spikes(
     spark: SparkSession,
     events: Feed | str,
@@ -73,8 +71,8 @@ def start_rate_spikes(
     windows = (
         as_feed(events)
         .stream(spark, USAGE_EVENTS)
-        .withWatermark("ingested_at", _duration(policy.disorder))
-        .groupBy("tenant_id", F.window("ingested_at", _duration(length), _duration(slide)))
+        .withWatermark("ingested_at", interval_text(policy.disorder))
+        .groupBy("tenant_id", F.window("ingested_at", interval_text(length), interval_text(slide)))
         .agg(F.count("*").alias("event_count"), F.count_if(delayed).alias("delayed_events"))
         .where(F.col("event_count") >= min_events)
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -104,8 +102,8 @@ def start_resource_sessions(
         .where(F.abs(micros_between("occurred_at", "ingested_at")) <= micros(tolerance))
     )
     closed = (
-        counted.withWatermark("occurred_at", _duration(2 * tolerance + timedelta(seconds=1)))
-        .groupBy("tenant_id", "resource_id", F.session_window("occurred_at", _duration(gap)))
+        counted.withWatermark("occurred_at", interval_text(2 * tolerance + timedelta(seconds=1)))
+        .groupBy("tenant_id", "resource_id", F.session_window("occurred_at", interval_text(gap)))
         .agg(
             F.min("occurred_at").alias("first_at"),
             F.max("occurred_at").alias("last_at"),
@@ -179,7 +177,8 @@ def _pauses(last_heard: DataFrame, arrivals: DataFrame, after: timedelta) -> Dat
     No silence fits inside a stretch of length `after`, so a stretch's first and last arrival
     stand for all of it, however many events a tenant sends.
     """
-    stretches = arrivals.groupBy("tenant_id", floor_time("ingested_at", after).alias("stretch")).agg(
+    stretch = floor_time("ingested_at", after).alias("stretch")
+    stretches = arrivals.groupBy("tenant_id", stretch).agg(
         F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")
     )
     heard = stretches.drop("stretch").union(

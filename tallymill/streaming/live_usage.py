@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.amounts import exact_sum
-from tallymill.functions.times import shift
+from tallymill.functions.times import interval_text, shift
 from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.operators.windows import ALL_DURATIONS, in_windows, meterable
@@ -29,7 +29,7 @@ def watermarked_totals(
     events: DataFrame, delay: timedelta, durations: Sequence[str] = ALL_DURATIONS
 ) -> DataFrame:
     """Streaming window totals whose state is dropped once event time is `delay` past their end."""
-    marked = meterable(events).withWatermark("occurred_at", f"{delay.total_seconds()} seconds")
+    marked = meterable(events).withWatermark("occurred_at", interval_text(delay))
     # The column's metadata makes the watermark apply to `window_end`. All sizes then share one
     # scan, one shuffle and one state store, where `F.window` would need one of each per size.
     windows = in_windows(marked, durations=durations).drop("occurred_at")
@@ -53,7 +53,8 @@ def start_live_usage(
     """Upsert a window's full total whenever a typed event changes it, until it expires."""
     target = open_table(spark, aggregates, layouts.AGGREGATES)
     target.create()
-    totals = watermarked_totals(as_feed(events).stream(spark, USAGE_EVENTS), policy.grace, durations)
+    arrivals = as_feed(events).stream(spark, USAGE_EVENTS)
+    totals = watermarked_totals(arrivals, policy.grace, durations)
 
     def store(changed: DataFrame) -> None:
         target.upsert(changed.withColumn("updated_at", F.now()))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.log_records import advance_positions, unread_records
 from tallymill.schemas import LOG_POSITIONS
-from tallymill.sources.event_log import LogLocation, open_log
+from tallymill.sources.event_log import LogLocation, stream_once
 from tallymill.sources.files import write_once
 from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
@@ -48,5 +48,5 @@ def start_log_reader(
         advanced = step.carry(advance_positions(start.union(step.carried(LOG_POSITIONS)), batch))
         positions.upsert(advanced.withColumn("version", F.lit("latest")))
 
-    records = open_log(log).stream(spark)
+    records = stream_once(spark, log)
     return start_steps(records, process, checkpoint, interval, outputs=[delivered, reached])

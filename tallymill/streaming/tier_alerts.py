@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.amounts import QUANTITY_TOTAL, exact, is_summable
-from tallymill.functions.columns import record
+from tallymill.functions.columns import evaluate_once, record
 from tallymill.functions.times import DAY, floor_time, shift, utc_date
 from tallymill.operators import ordered
 from tallymill.operators.catalog import parse_plans, plan_terms
@@ -55,8 +55,8 @@ def start_tier_alerts(
         earliest = batch.agg(F.min("ingested_at")).scalar()
         still_open = step.carried(_OPEN_DAYS).where(~policy.has_expired(day_end, earliest))
         days = materialize(_add_to_days(still_open, batch))
-        catalog = parse_plans(open_table(spark, plans, layouts.PLANS).read())
-        raised = step.append(_first_passes(batch, _days_at_risk(days, catalog)), alerts)
+        at_risk = _days_at_risk(days, open_table(spark, plans, layouts.PLANS).read())
+        raised = step.append(_first_passes(batch, at_risk), alerts)
         highest = raised.groupBy(*_DAY_KEY).agg(F.max("tier_no").alias("highest"))
         step.carry(
             days.join(highest, _DAY_KEY, "left").select(
@@ -103,9 +103,10 @@ def _thresholds(tiers: str) -> Column:
     return F.aggregate(tiers, start, extend, lambda state: state["sums"])
 
 
-def _days_at_risk(days: DataFrame, catalog: DataFrame) -> DataFrame:
+def _days_at_risk(days: DataFrame, plans: DataFrame) -> DataFrame:
     """The days that may have passed their next threshold. Only their events need sorting."""
-    terms = plan_terms(catalog).withColumn("thresholds", _thresholds("tiers"))
+    tiered = parse_plans(plan_terms(plans)).where(F.size("tiers") > 0)
+    terms = evaluate_once(tiered, thresholds=_thresholds("tiers"))
     return (
         days.join(terms, SERIES_KEY)
         .where(is_in_term("day") & (F.col("ceiling") > F.get("thresholds", "alerted")))

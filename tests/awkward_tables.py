@@ -62,10 +62,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         usage_events=_usage_events(rng),
         usage_aggregates=_aggregates(rng),
         window_updates=_updates(rng),
-        tenants=[
-            (name, "name", rng.choice([0, 2, 3]), utc(2023, rng.randint(7, 12)) - rng.randint(0, 1) * TICK)
-            for name in KNOWN
-        ],
+        tenants=[(name, "name", rng.choice([0, 2, 3]), _sign_up(rng)) for name in KNOWN],
         pricing_plans=_plans(rng),
         invoices=_invoices(rng),
         invoice_requests=_requests(rng),
@@ -79,6 +76,10 @@ def _ids(rng, size):
     return rng.sample(range(-size, 5 * size), size)
 
 
+def _sign_up(rng):
+    return utc(2023, rng.randint(7, 12)) - rng.randint(0, 1) * TICK
+
+
 def _quantity(rng):
     return rng.choice(ABSURD if rng.random() < 0.04 else SMALL)
 
@@ -119,17 +120,22 @@ def _submissions(rng):
     return [(seq, arrival, _body(rng, arrival)) for seq, arrival in arrivals]
 
 
+def _record(rng, arrival):
+    return rng.random() < 0.9, rng.choice([None, "k"]), _body(rng, arrival)
+
+
 def _event_log(rng):
     days = [utc(2024, 1, 20) + n * DAY for n in range(3)]
     arrivals = [(seq, _arrival(rng, days)) for seq in _ids(rng, 400)]
     return [
-        (seq, rng.randrange(4), 2 * n, arrival, rng.random() < 0.9, rng.choice([None, "k"]), _body(rng, arrival))
+        (seq, rng.randrange(4), 2 * n, arrival, *_record(rng, arrival))
         for n, (seq, arrival) in enumerate(arrivals)
     ]
 
 
 def _usage_events(rng):
-    days = [utc(2023, 12, day) for day in (1, 3, 4)] + [utc(2024, 1, day) for day in (1, 15, 18, 20)]
+    days = [utc(2023, 12, day) for day in (1, 3, 4)]
+    days += [utc(2024, 1, day) for day in (1, 15, 18, 20)]
     rows = []
     for n, number in enumerate(_ids(rng, 900)):
         arrival, tenant = _arrival(rng, days), rng.choice(SENDERS)
@@ -160,7 +166,8 @@ def _aggregates(rng):
 def _updates(rng):
     rows = []
     for seq in _ids(rng, 300):
-        tenant, event_type, *window = _window(rng, rng.choice([utc(2023, 12, 30), utc(2024, 1, 30)]), 4)
+        first_day = rng.choice([utc(2023, 12, 30), utc(2024, 1, 30)])
+        tenant, event_type, *window = _window(rng, first_day, 4)
         series = rng.choice([(tenant, event_type)] * 20 + [(None, event_type), (tenant, None)])
         emitted_at = utc(2024, 1, 20, rng.randrange(3))
         rows.append((seq, *series, *window, _quantity(rng), rng.randint(1, 9), emitted_at))
@@ -168,7 +175,8 @@ def _updates(rng):
 
 
 def _effective_at(rng):
-    day = rng.choice([utc(2023, 10, 20), utc(2023, 12), utc(2024, 1, 15), utc(2024, 2), utc(2030, 1)])
+    days = [utc(2023, 10, 20), utc(2023, 12), utc(2024, 1, 15), utc(2024, 2), utc(2030, 1)]
+    day = rng.choice(days)
     return day + rng.choice([0 * TICK, TICK, -TICK, -HOUR])
 
 
@@ -187,7 +195,8 @@ def _invoices(rng):
     line = {"description": "api", "quantity": 1.5, "unit_price_cents": 50, "total_cents": 50}
     huge, credit = {**line, "total_cents": 2**63 - 1}, {**line, "total_cents": 1 - 2**63}
     shapes = [[], [line], [line, line], [huge, huge], [huge, huge, credit, credit], None, line]
-    shapes += [[line, None], [{**line, "total_cents": 50.0}], [{**line, "description": 5}], [[line]]]
+    shapes += [[line, None], [{**line, "total_cents": 50.0}]]
+    shapes += [[{**line, "description": 5}], [[line]]]
     rows = []
     for number in _ids(rng, 260):
         start = utc(2023, rng.choice([8, 9, 10, 11, 12, 12]))

@@ -16,6 +16,8 @@ from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
 from tests.support import assert_same, at, rows_of, stated_result, write_tables
 
+DECEMBER = Period.month(2023, 12)
+
 
 @pytest.fixture
 def data(spark, awkward_dir):
@@ -28,15 +30,17 @@ def work(tmp_path):
 
 
 def test_a_backlog_in_two_parts_and_again_whole_is_logged_once(spark, data, work):
-    data.read("submissions").where("ingested_at < '2024-02-01T00:01:00Z'").write.parquet(f"{work}/early")
+    early = data.read("submissions").where("ingested_at < '2024-02-01T00:01:00Z'")
+    early.write.parquet(f"{work}/early")
     for backlog in [f"{work}/early", data.path("submissions"), data.path("submissions")]:
         ingest.ingest_backlog(spark, backlog, f"{work}/log", f"{work}/rejected")
 
-    outcomes = sorted(stated_result(data.location, "ingest_outcomes").to_pylist(), key=lambda o: o["seq"])
+    outcomes = stated_result(data.location, "ingest_outcomes").sort_by("seq").to_pylist()
     logged = rows_of(open_log(f"{work}/log").read(spark), "seq")
     assert logged == [(o["seq"],) for o in outcomes if o["outcome"] == "accepted"]
     rejected = spark.read.parquet(f"{work}/rejected")
-    assert rows_of(rejected, "seq", "reason") == [(o["seq"], o["outcome"]) for o in outcomes if o["status"] == 400]
+    refused = [(o["seq"], o["outcome"]) for o in outcomes if o["status"] == 400]
+    assert rows_of(rejected, "seq", "reason") == refused
     assert set(rows_of(rejected.drop("reason"))) <= set(rows_of(data.read("submissions")))
 
 
@@ -54,11 +58,20 @@ def test_the_audit_log_takes_an_event_once(spark, data, work):
         for _ in range(2)
     ]
     is_new = F.col("id") > last_id
-    assert_same(table.read().where(is_new).drop("id"), stated_result(data.location, "append_usage_log"))
+    appended = table.read().where(is_new).drop("id")
+    assert_same(appended, stated_result(data.location, "append_usage_log"))
     assert_same(table.read().where(~is_new), data.read("usage_events").toArrow())
     assert table.read().select("id").distinct().count() == table.read().count()
     set_aside = spark.read.parquet(f"{work}/bad").count()
-    assert set_aside + data.logged_events().count() == data.read("event_log").where("committed").count()
+    committed = data.read("event_log").where("committed").count()
+    assert set_aside + data.logged_events().count() == committed
+
+
+def test_a_period_of_the_audit_log_is_published_once(spark, data, work):
+    for _ in range(2):
+        ingest.publish_audit_log(spark, data.path("usage_events"), work, DECEMBER)
+    expected = data.read("usage_events").where(DECEMBER.contains("occurred_at"))
+    assert rows_of(open_log(work).read(spark), "seq") == rows_of(expected, "id")
 
 
 def test_upserting_twice_equals_upserting_once(spark, data, work):
@@ -69,13 +82,16 @@ def test_upserting_twice_equals_upserting_once(spark, data, work):
         )
     assert_same(table.read(), stated_result(data.location, "upsert_aggregates"))
     keyless = data.read("window_updates").where("tenant_id IS NULL OR event_type IS NULL")
-    assert rows_of(spark.read.parquet(f"{work}/bad"), "seq") == rows_of(keyless.select("seq").distinct())
+    set_aside = spark.read.parquet(f"{work}/bad")
+    assert rows_of(set_aside, "seq") == rows_of(keyless.select("seq").distinct())
 
 
 def test_backfilling_twice_equals_backfilling_once(spark, data, work):
     table, days = data.copy(layouts.AGGREGATES, work), Period(utc(2024, 1, 15), utc(2024, 1, 20))
     for _ in range(2):
-        aggregates.backfill(spark, data.path("usage_events"), table.location, days, now=utc(2024, 1, 22, 12))
+        aggregates.backfill(
+            spark, data.path("usage_events"), table.location, days, now=utc(2024, 1, 22, 12)
+        )
     assert_same(table.read(), stated_result(data.location, "backfill_aggregates"))
 
 
@@ -84,10 +100,14 @@ def test_an_import_run_again_neither_adds_nor_refuses_more(spark, data, work):
     offered = data.path("tenant_imports"), data.path("plan_imports")
     for _ in range(2):
         imports.import_accounts(spark, *offered, tenants.location, plans.location, f"{work}/bad")
-    assert tenants.read().count() == stated_result(data.location, "import_tenants_and_plans").num_rows
-    assert_same(plans.read(), stated_result(data.location, "plans_after_import").drop("is_imported"))
+    expected_tenants = stated_result(data.location, "import_tenants_and_plans")
+    assert tenants.read().count() == expected_tenants.num_rows
+    expected_plans = stated_result(data.location, "plans_after_import")
+    assert_same(plans.read(), expected_plans.drop("is_imported"))
     refused = [
-        spark.read.parquet(f"{work}/bad/{kind}s").select(F.lit(f"{kind}_imports").alias("table_name"), "seq", "reason")
+        spark.read.parquet(f"{work}/bad/{kind}s").select(
+            F.lit(f"{kind}_imports").alias("table_name"), "seq", "reason"
+        )
         for kind in ("tenant", "plan")
     ]
     assert_same(refused[0].union(refused[1]), stated_result(data.location, "check_billing_tables"))
@@ -97,14 +117,15 @@ def test_closing_a_month_again_stores_no_second_draft(spark, data, work):
     table, tables = data.copy(layouts.INVOICES, work), BillingTables.at(data.location)
     for day in (22, 23):
         invoices.close_period(
-            spark, tables, table.location, f"{work}/failures", Period.month(2023, 12), now=utc(2024, 1, day)
+            spark, tables, table.location, f"{work}/failures", DECEMBER, now=utc(2024, 1, day)
         )
     expected = stated_result(data.location, "store_invoices").drop("line_count")
     drafts = table.read().where("run_id IS NOT NULL")
     assert_same(drafts.select(*expected.column_names), expected)
     assert rows_of(with_lines(drafts), lines_cents()) == rows_of(drafts, "total_cents")
-    assert_same(table.read().where("run_id IS NULL").drop("run_id"), data.read("invoices").toArrow())
-    unpriced = data.priced(Period.month(2023, 12)).where("reason IS NOT NULL")
+    older = table.read().where("run_id IS NULL").drop("run_id")
+    assert_same(older, data.read("invoices").toArrow())
+    unpriced = data.priced(DECEMBER).where("reason IS NOT NULL")
     assert spark.read.parquet(f"{work}/failures").count() == unpriced.count() > 0
 
 
@@ -130,7 +151,8 @@ def test_a_ledger_export_replaces_only_its_months(spark, tmp_path):
 
     assert export([invoice(n, n, "finalized") for n in (1, 2, 3)]) == [1, 2, 3]
     assert export([invoice(2, 2, "void"), invoice(4, 3, "finalized")]) == [1, 4]
-    assert export([invoice(5, 1, "finalized"), invoice(6, 3, "finalized")], Period.month(2023, 1)) == [4, 5]
+    two_months = [invoice(5, 1, "finalized"), invoice(6, 3, "finalized")]
+    assert export(two_months, Period.month(2023, 1)) == [4, 5]
 
 
 @pytest.fixture
@@ -154,7 +176,8 @@ def test_invoices_replace_those_of_the_same_month_and_tenants(spark, two_version
     def totals(as_of, **options):
         invoices.write_invoices(spark, two_versions, work, as_of=at(as_of), **options)
         documents = invoices.documents_table(spark, work).read()
-        return [f"{m.month} {t} {cents}" for m, t, cents in rows_of(documents, "period_start", "tenant_id", "total_cents")]
+        rows = rows_of(documents, "period_start", "tenant_id", "total_cents")
+        return [f"{start.month} {tenant} {cents}" for start, tenant, cents in rows]
 
     assert totals("2024-01-20T00:00") == ["1 idle 0", "1 t 100"]
     assert totals("2024-01-20T12:00", effective_only=True) == ["1 idle 0", "1 t 50"]

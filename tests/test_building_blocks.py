@@ -89,7 +89,8 @@ def test_a_scan_over_many_blocks_equals_one_pass(strained_spark, group):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100, 300), 200)
-    edges = [*pairwise(chain), *[(50, leaf) for leaf in range(10, 50)], (1, 2), (2, 3), (3, 1), (7, 7)]
+    star = [(50, leaf) for leaf in range(10, 50)]
+    edges = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (7, 7)]
     expected = [(n, 1) for n in (2, 3)] + [(n, 10) for n in range(11, 51)]
     expected += [(n, 100) for n in range(101, 300)]
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))) == expected

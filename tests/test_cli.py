@@ -33,8 +33,9 @@ def test_options_become_typed_arguments():
 
 
 def test_invoice_command(spark, awkward_dir, tmp_path):
-    main(["invoice", "--tables", awkward_dir, "--output", str(tmp_path), "--as-of", "2024-01-20T12:00"])
-    assert_same(documents_table(spark, str(tmp_path)).read(), stated_result(awkward_dir, "run_invoicing"))
+    main(["invoice", f"--tables={awkward_dir}", f"--output={tmp_path}", "--as-of=2024-01-20T12:00"])
+    documents = documents_table(spark, str(tmp_path)).read()
+    assert_same(documents, stated_result(awkward_dir, "run_invoicing"))
 
 
 def test_query_command(spark, awkward_dir, tmp_path):
@@ -45,7 +46,8 @@ def test_query_command(spark, awkward_dir, tmp_path):
 
 def test_a_streaming_command_stops_when_it_has_caught_up(spark, tmp_path):
     body = '{"event_id": "e", "tenant_id": "t", "type": "api"}'
-    deliver(tmp_path / "submissions", arrow_table(SUBMISSIONS, [(n, utc(2024, 1), body) for n in (1, 2)]))
+    twice = [(seq, utc(2024, 1), body) for seq in (1, 2)]
+    deliver(tmp_path / "submissions", arrow_table(SUBMISSIONS, twice))
     names = ["submissions", "log", "quarantine", "checkpoint"]
     main(["ingest", *[f"--{name}={tmp_path / name}" for name in names]])
     assert rows_of(open_log(str(tmp_path / "log")).read(spark), "seq") == [(1,)]

@@ -1,18 +1,21 @@
 """The database and broker connectors. The database is Derby, inside the test's own JVM."""
 
+import math
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import DAY, Period, utc
+from tallymill.functions.times import DAY, Period, instant, utc
 from tallymill.jobs.invoices import documents_table, write_invoices
+from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.live.queries import meter_broker_to_database
 from tallymill.schemas import USAGE_AGGREGATES
 from tallymill.sources import layouts
 from tallymill.sources.database_table import Database, DatabaseTable
-from tallymill.sources.event_log import from_messages, open_log, to_messages
+from tallymill.sources.event_log import KafkaLog, from_messages, open_log, to_messages
 from tallymill.sources.tables import BillingTables, open_table
+from tallymill.streaming.metering import start_metering
 from tests.support import assert_same, frame, rows_of, stated_result
 
 MONDAY = utc(2024, 1, 1)
@@ -43,10 +46,17 @@ def test_an_upsert_replaces_totals_and_keeps_trailing_spaces_apart(spark, url):
     assert rows_of(table.read(Period.month(2024, 3))) == changes[1:]
 
 
+def test_totals_that_are_no_number_stay_unbillable(spark, url):
+    table = stored(spark, url, layouts.AGGREGATES, [day("a", math.nan), day("b", math.inf)])
+    assert rows_of(table.read(), F.isnan("total_quantity")) == [(True,), (True,)]
+
+
 def test_a_failed_merge_is_rolled_back_and_tried_again(spark, url, monkeypatch):
     table = stored(spark, url, layouts.AGGREGATES, [day("api", 10.0), day("other", 1.0)])
     working, failures = table.merge_statements, [["DELETE FROM usage_aggregates", "NO SUCH SQL"]]
-    monkeypatch.setattr(table, "merge_statements", lambda s: failures.pop() if failures else working(s))
+    monkeypatch.setattr(
+        table, "merge_statements", lambda staging: failures.pop() if failures else working(staging)
+    )
     table.upsert(frame(spark, USAGE_AGGREGATES, [day("api", 12.0)]))
     assert not failures
     assert rows_of(table.read()) == [day("api", 12.0), day("other", 1.0)]
@@ -83,19 +93,50 @@ def test_a_kafka_address_reads_committed_records_from_the_start():
         "subscribe": "usage",
         "startingOffsets": "earliest",
         "kafka.isolation.level": "read_committed",
+        "includeHeaders": "true",
     }
     with pytest.raises(ValueError, match="brokers/topic"):
         open_log("kafka://a.invalid:9092")
 
 
-def test_records_survive_kafkas_columns(spark):
-    records = frame(spark, "record_key string, record_value string", [("東", "{}"), ("t", None)])
-    messages = to_messages(records).select(
+def as_delivered(records, first_offset=0):
+    """What Spark's Kafka source would return for the records, sent in no particular order."""
+    return to_messages(records.coalesce(1).sortWithinPartitions(F.hash("seq"))).select(
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),
-        F.octet_length("key").alias("partition"),
-        F.lit(5).cast("bigint").alias("offset"),
-        F.now().alias("timestamp"),
+        "headers",
+        F.pmod(F.hash("key"), F.lit(4)).alias("partition"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
+        instant(MONDAY).alias("timestamp"),
     )
+
+
+def test_records_survive_kafkas_columns(spark):
+    schema = "seq bigint, logged_at timestamp, record_key string, record_value string"
+    records = frame(spark, schema, [(7, MONDAY - DAY, "東", "{}"), (-3, utc(1969, 1), "t", None)])
+    messages = as_delivered(records)
     assert rows_of(from_messages(messages), *records.columns) == rows_of(records)
-    assert from_messages(messages).select("seq").distinct().count() == 2
+
+    bare = messages.withColumns({"headers": F.slice("headers", 1, 0), "offset": F.lit(5)})
+    foreign = from_messages(bare.withColumn("partition", F.octet_length("key")))
+    assert rows_of(foreign, "logged_at") == [(MONDAY,)] * 2
+    assert foreign.select("seq").distinct().count() == 2
+
+
+def test_metering_counts_a_resent_record_once(spark, awkward_dir, tmp_path, monkeypatch):
+    data, topic = DataFolder(spark, awkward_dir), str(tmp_path / "topic")
+    records = data.read("event_log").where("committed")
+    table = data.copy(layouts.AGGREGATES, str(tmp_path))
+    side_tables = [str(tmp_path / name) for name in ("late", "rejected", "checkpoint")]
+
+    def stream_from_folder(_, session):
+        return from_messages(session.readStream.schema(as_delivered(records).schema).parquet(topic))
+
+    monkeypatch.setattr(KafkaLog, "stream", stream_from_folder)
+    attempts = [records.where("logged_at < '2024-01-21T00:01:00Z'"), records]
+    for number, sent in enumerate(attempts):
+        as_delivered(sent, first_offset=1000 * number).write.mode("append").parquet(topic)
+        log = "kafka://a.invalid:9092/usage"
+        start_metering(spark, log, table.location, *side_tables).awaitTermination()
+    expected = stated_result(awkward_dir, "run_metering").drop("written")
+    assert_same(table.read().drop("updated_at"), expected)

@@ -85,14 +85,16 @@ def test_timestamps(spark):
     }
     refused = ["", "2024-01-01", "2024-01-01T10:00:00", "2024-01-01 10:00:00Z", "2024-01-01T10:00Z"]
     refused += ["2023-02-29T10:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T10:00:00Z\n"]
-    expected = {body(timestamp=text): time for text, time in (times | dict.fromkeys(refused)).items()}
+    times |= dict.fromkeys(refused)
+    expected = {body(timestamp=text): time for text, time in times.items()}
     assert column_by_body(spark, list(expected), "occurred_at") == expected
 
 
 def test_all_broken_rules_are_reported(spark):
+    ahead = "2024-01-01T12:05:00.000001Z"
     expected = {
         body(timestamp="2024-01-01T12:05:00Z"): [],
-        body(timestamp="2024-01-01T12:05:00.000001Z", type=""): ["missing_type", "future_timestamp"],
+        body(timestamp=ahead, type=""): ["missing_type", "future_timestamp"],
         "null": ["missing_event_id", "missing_tenant_id", "missing_type"],
         "{": ["invalid_body"],
     }
@@ -159,6 +161,7 @@ SCALARS = st.one_of(
 @settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(json_objects(SCALARS | json_objects(SCALARS)), min_size=60, max_size=60))
 def test_decoding_agrees_with_a_plain_json_reader(spark, bodies):
-    decoded = decode(spark, bodies).orderBy("seq").select("decoded", "event_id", "quantity", "metadata")
+    columns = ["decoded", "event_id", "quantity", "metadata"]
+    decoded = decode(spark, bodies).orderBy("seq").select(*columns)
     by_body = dict(zip(bodies, map(tuple, decoded.collect()), strict=True))
     assert by_body == {text: plainly_decoded(text) for text in bodies}

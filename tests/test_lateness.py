@@ -33,7 +33,8 @@ def test_an_event_can_miss_its_minute_and_hour_but_not_its_day(events):
 
 
 def test_a_late_event_emits_the_full_total_again(events):
-    emissions = lateness.window_emissions(lateness.with_clock(events), durations=["1 hour", "1 day"])
+    clocked = lateness.with_clock(events)
+    emissions = lateness.window_emissions(clocked, durations=["1 hour", "1 day"])
     assert rows_of(emissions.drop("tenant_id", "event_type")) == [
         ("1 day", clock("00:00"), 0, 1023.0, 10, True),
         ("1 hour", clock("10:00"), 0, 15.0, 4, False),

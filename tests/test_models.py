@@ -41,8 +41,9 @@ def test_usage_forecast_beats_zero_and_last_week(spark, data_dir):
     )
     predicted = np.array([row[3] for row in forecast])
     actual = np.array([truth.get(row[:3], 0) for row in forecast])
+    same_weekday = {day.weekday(): day for day in (cutoff - n * DAY for n in range(1, 8))}
     last_week = np.array(
-        [truth.get((*row[:2], cutoff + ((row[2] - cutoff).days % 7 - 7) * DAY), 0) for row in forecast]
+        [truth.get((*row[:2], same_weekday[row[2].weekday()]), 0) for row in forecast]
     )
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     errors = [((guess - actual) ** 2).sum() for guess in (predicted, 0, last_week)]
@@ -53,8 +54,8 @@ def test_bill_forecast_beats_scaling_up_and_its_range_holds(spark, data_dir):
     bills = sql_rows(
         data_dir,
         f"""SELECT tenant_id,
-            coalesce(sum(total_cents) FILTER (day BETWEEN '2023-12-01' AND '2023-12-14'), 0)::BIGINT,
-            coalesce(sum(total_cents) FILTER (day BETWEEN '2023-12-01' AND '2023-12-31'), 0)::BIGINT
+            sum(if(day BETWEEN '2023-12-01' AND '2023-12-14', total_cents, 0))::BIGINT,
+            sum(if(day BETWEEN '2023-12-01' AND '2023-12-31', total_cents, 0))::BIGINT
         FROM (SELECT *, window_start::DATE AS day FROM ({sql_statement("price_usage")}))
         GROUP BY 1 HAVING bool_or(day BETWEEN '2023-11-01' AND '2023-12-14') ORDER BY 1""",
     )
@@ -83,7 +84,8 @@ def test_churn_scores_rank_well_and_are_calibrated(spark, data_dir):
 
 
 def test_void_scores_rank_voided_invoices_first(spark, data_dir):
-    statuses = dict(sql_rows(data_dir, "SELECT id, status FROM invoices WHERE period_start >= '2023-11-01'"))
+    new = sql_rows(data_dir, "SELECT id, status FROM invoices WHERE period_start >= '2023-11-01'")
+    statuses = dict(new)
     scores = dict(rows_of(queries.predict_void_invoices(spark, data_dir), "id", "void_probability"))
     assert scores.keys() == statuses.keys()
     settled = [number for number, status in statuses.items() if status in ("void", "finalized")]
@@ -124,12 +126,15 @@ def test_segments_are_a_good_kmeans_solution(spark, data_dir):
 @pytest.mark.parametrize("profiles", [0, 1, 4])
 def test_segments_of_very_few_profiles(spark, profiles):
     times = [(str(tenant), utc(2024, 1, 1, tenant % profiles)) for tenant in range(3 * profiles)]
-    events = frame(spark, USAGE_EVENTS, [{"tenant_id": t, "occurred_at": time} for t, time in times])
+    rows = [{"tenant_id": tenant, "occurred_at": time} for tenant, time in times]
+    events = frame(spark, USAGE_EVENTS, rows)
     result = rows_of(segments.segment_tenants(events, min_events=1), "segment", "distance")
     assert result == [(number + 1, 0.0) for number in range(profiles) for _ in range(3)]
 
 
-@pytest.mark.parametrize("model", [forecasts.forecast_usage, forecasts.forecast_bills, churn.churn_scores])
+@pytest.mark.parametrize(
+    "model", [forecasts.forecast_usage, forecasts.forecast_bills, churn.churn_scores]
+)
 def test_a_model_sees_neither_the_future_nor_the_row_order(spark, awkward_dir, model):
     data, cutoff = DataFolder(spark, awkward_dir), utc(2023, 12, 15)
     days = data.priced() if model is forecasts.forecast_bills else data.read("usage_aggregates")

@@ -58,7 +58,8 @@ def test_totals_and_unit_prices(spark):
         (seat_based(500), 7, 1500, 214),
         (seat_based(500), 0, 1500, 1500),
     ]
-    lines = rows_of(invoice_lines(price(spark, cases)), "description", "total_cents", "unit_price_cents")
+    columns = ["description", "total_cents", "unit_price_cents"]
+    lines = rows_of(invoice_lines(price(spark, cases)), *columns)
     assert [line[1:] for line in lines] == [case[2:] for case in cases]
 
 
@@ -110,7 +111,8 @@ def test_allocation_is_exact_beyond_38_digits(strained_spark):
         for kind, sizes in [("huge", [9.25e18, 3e18, 1e-9, 7.0]), ("small", [0.1, 0.1, 1e-9, 3.0])]:
             weights = [rng.choice(sizes) for _ in range(9)]
             priced.append((tenant, kind, MONDAY, charge))
-            events += [(0, tenant, "e", kind, w, str(n), MONDAY, MONDAY) for n, w in enumerate(weights)]
+            for resource, weight in enumerate(weights):
+                events.append((0, tenant, "e", kind, weight, str(resource), MONDAY, MONDAY))
             expected += largest_remainders(charge, weights)
     schema = "tenant_id string, event_type string, window_start timestamp, total_cents bigint"
     allocated = allocate_to_resources(

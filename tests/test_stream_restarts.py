@@ -1,5 +1,6 @@
 """Streams that are cut at other places, stopped, and made to fail after writing a batch."""
 
+import json
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -93,7 +94,8 @@ def test_ingestion(spark, trial):
     trial.run_with_a_crash(start, "submissions", SUBMISSION_ARRIVAL)
     logged = open_log(trial.output).read(spark).select("seq", "record_key")
     assert_same(logged, trial.expected("run_ingestion").select(logged.columns))
-    rejected = [(o["seq"], o["outcome"]) for o in trial.expected("ingest_outcomes").to_pylist() if o["status"] == 400]
+    outcomes = trial.expected("ingest_outcomes").to_pylist()
+    rejected = [(o["seq"], o["outcome"]) for o in outcomes if o["status"] == 400]
     quarantine = read_appended(spark, trial.rejected, layouts.REJECTED_SUBMISSIONS.schema)
     assert rows_of(quarantine, "seq", "reason") == sorted(rejected)
 
@@ -111,11 +113,30 @@ def test_ingestion_forgets_expired_ids(spark, trial):
     assert rows_of(remembered, "claimed_at") == [(MONDAY + 50 * HOUR,)]
 
 
+def test_short_batches_pool_their_claims_and_still_catch_retries(spark, trial):
+    def batch(minute, ids):
+        bodies = [json.dumps({"event_id": str(n), "tenant_id": "t", "type": "api"}) for n in ids]
+        arrival = MONDAY + minute * MINUTE
+        rows = [(100 * minute + n, arrival, body) for n, body in zip(ids, bodies, strict=True)]
+        return arrow_table(SUBMISSIONS, rows)
+
+    trial.run(
+        lambda: start_ingestion(spark, trial.feed, trial.output, trial.rejected, trial.checkpoint),
+        batch(0, range(20)),
+        *[batch(minute, [minute, 20 + minute, 21 + minute]) for minute in (1, 2, 3)],
+    )
+    logged = rows_of(open_log(trial.output).read(spark), "seq")
+    assert [seq for (seq,) in logged] == [*range(20), 121, 122, 223, 324]
+    assert len(trial.carried()) == 2
+
+
 def test_metering(spark, trial, data):
     table = data.copy(layouts.AGGREGATES, trial.output)
 
     def start():
-        return start_metering(spark, trial.feed, table.location, trial.side, trial.rejected, trial.checkpoint)
+        return start_metering(
+            spark, trial.feed, table.location, trial.side, trial.rejected, trial.checkpoint
+        )
 
     trial.run_with_a_crash(start, "event_log", LOG_ARRIVAL)
     stored = table.read().withColumn("written", F.year("updated_at") > 2024).drop("updated_at")
@@ -132,27 +153,35 @@ def test_metering(spark, trial, data):
 
 def test_the_log_reader_resumes_from_its_checkpoint_or_its_positions(spark, trial, data):
     def start(checkpoint=trial.checkpoint, positions=data.path("log_positions")):
-        return start_log_reader(spark, trial.feed, trial.output, trial.side, checkpoint, start_from=positions)
+        return start_log_reader(
+            spark, trial.feed, trial.output, trial.side, checkpoint, start_from=positions
+        )
 
     trial.run_with_a_crash(start, "event_log", ["log_offset"])
     trial.run(lambda: start(f"{trial.checkpoint}-new", trial.side))
     expected = trial.expected("read_event_log")
-    assert_same(read_appended(spark, trial.output, EVENT_LOG).select(*expected.column_names), expected)
+    delivered = read_appended(spark, trial.output, EVENT_LOG)
+    assert_same(delivered.select(*expected.column_names), expected)
 
 
 def test_the_whole_chain_run_as_submissions_arrive(spark, trial, data):
     workspace = Workspace.under(trial.output)
     for piece in trial.pieces("submissions", SUBMISSION_ARRIVAL, cuts=[0.45]):
         deliver(Path(trial.feed.location), piece)
-        bill_submissions(spark, trial.feed, data.path("tenants"), data.path("pricing_plans"), workspace)
+        bill_submissions(
+            spark, trial.feed, data.path("tenants"), data.path("pricing_plans"), workspace
+        )
     expected = trial.expected("bill_end_to_end").drop("line_count")
-    assert_same(documents_table(spark, workspace.invoices).read().select(*expected.column_names), expected)
+    documents = documents_table(spark, workspace.invoices).read()
+    assert_same(documents.select(*expected.column_names), expected)
 
 
 def test_live_spend_with_updates_in_any_order(spark, trial):
     def start():
         tables, month = BillingTables.at(trial.data_dir), Period.month(2024, 1)
-        return live_spend.start_live_spend(spark, trial.feed, tables, month, trial.output, trial.checkpoint)
+        return live_spend.start_live_spend(
+            spark, trial.feed, tables, month, trial.output, trial.checkpoint
+        )
 
     trial.run_with_a_crash(start, "window_updates", ["event_count"])
     spend = live_spend.read_spend(spark, trial.output).drop("period_start")
@@ -165,7 +194,8 @@ def test_tier_alerts(spark, trial, data):
         return start_tier_alerts(spark, trial.feed, plans, trial.output, trial.checkpoint)
 
     trial.run_with_a_crash(start, "usage_events", AUDIT_ARRIVAL)
-    assert_same(read_appended(spark, trial.output, TIER_ALERTS), trial.expected("stream_tier_alerts"))
+    alerts = read_appended(spark, trial.output, TIER_ALERTS)
+    assert_same(alerts, trial.expected("stream_tier_alerts"))
     oldest_kept = rows_of(spark.read.parquet(str(trial.carried()[-1])), F.min("day"))
     assert oldest_kept[0][0] >= utc(2024, 1, 14)
 
@@ -186,7 +216,8 @@ def test_resource_sessions(spark, trial):
     trial.run_with_a_crash(start, "usage_events", AUDIT_ARRIVAL)
     sessions = activity.read_sessions(spark, trial.output, trial.checkpoint)
     assert_same(sessions, trial.expected("stream_resource_sessions"))
-    assert sessions.count() / 2 < activity.read_sessions(spark, trial.output).count() < sessions.count()
+    closed = activity.read_sessions(spark, trial.output)
+    assert sessions.count() / 2 < closed.count() < sessions.count()
 
 
 def usage(number, occurred_at, ingested_at, resource="r"):
@@ -252,18 +283,22 @@ def test_live_usage_of_the_sample_tables(spark, data_root):
 def test_an_idle_log_does_not_hold_a_window_back(spark, trial, tmp_path):
     def record(seconds):
         time = MONDAY + seconds * SECOND
-        value = f'{{"event_id": "e", "tenant_id": "t", "type": "api", "timestamp": "{time.isoformat()}"}}'
+        event = {"event_id": "e", "tenant_id": "t", "type": "api", "timestamp": time.isoformat()}
+        value = json.dumps(event)
         return arrow_table(EVENT_LOG, [(seconds, 0, seconds, time, True, "t", value)])
 
     def start():
         logs = [trial.feed, str(tmp_path / "idle")]
-        return live_usage.start_window_firing(spark, logs, trial.output, trial.checkpoint, durations=["1 minute"])
+        return live_usage.start_window_firing(
+            spark, logs, trial.output, trial.checkpoint, durations=["1 minute"]
+        )
 
     deliver(tmp_path / "idle", record(0))
     trial.run(start, record(89))
     assert live_usage.read_fired(spark, trial.output).isEmpty()
     trial.run(start, record(59), record(90))
-    assert rows_of(live_usage.read_fired(spark, trial.output), "window_start", "event_count") == [(MONDAY, 2)]
+    fired = live_usage.read_fired(spark, trial.output)
+    assert rows_of(fired, "window_start", "event_count") == [(MONDAY, 2)]
 
 
 def test_fired_windows_of_the_sample_log_hold_all_on_time_events(spark, data_root):
