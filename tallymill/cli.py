@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from typing import Any
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ from tallymill.operators.lateness import LatenessPolicy
 from tallymill.operators.windows import ALL_DURATIONS
 from tallymill.plans.registry import named_queries
 from tallymill.session import build_session
+from tallymill.sources.feeds import Feed
 from tallymill.sources.tables import BillingTables
 from tallymill.streaming import (
     activity,
@@ -86,6 +87,11 @@ def policy(text: str) -> LatenessPolicy:
     return LatenessPolicy(seconds(disorder), seconds(lateness))
 
 
+def feed(text: str) -> Feed | str:
+    location, _, files_per_batch = text.partition("?files_per_batch=")
+    return Feed(location, int(files_per_batch)) if files_per_batch else location
+
+
 # How an argument of each type is written on the command line. All others are plain text.
 _READERS: dict[type, dict[str, Any]] = {
     bool: {"action": "store_true"},
@@ -94,15 +100,16 @@ _READERS: dict[type, dict[str, Any]] = {
     timedelta: {"type": seconds, "metavar": "SECONDS"},
     Period: {"type": period, "metavar": "YYYY-MM|START/END"},
     LatenessPolicy: {"type": policy, "metavar": "DISORDER_SECONDS,LATENESS_SECONDS"},
+    Feed: {"type": feed, "metavar": "LOCATION[?files_per_batch=N]"},
     BillingTables: {"type": BillingTables.at, "metavar": "DATA_DIR|JDBC_URL"},
     billing.Workspace: {"type": billing.Workspace.under, "metavar": "FOLDER"},
 }
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kinds = [parameter.annotation, *getattr(parameter.annotation, "__args__", ())]
+    kinds = [parameter.annotation, *get_args(parameter.annotation)]
     settings = next((dict(_READERS[kind]) for kind in kinds if kind in _READERS), {})
-    if getattr(parameter.annotation, "__origin__", None) is Sequence:
+    if get_origin(parameter.annotation) is Sequence:
         settings["nargs"] = "+"
     choices = {"name": sorted(named_queries()), "durations": ALL_DURATIONS}
     if parameter.name in choices:

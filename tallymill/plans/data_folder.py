@@ -30,8 +30,9 @@ class DataFolder:
     def path(self, table: str) -> str:
         return table_path(self.location, table)
 
-    def read(self, table: str) -> DataFrame:
-        rows = read_table(self.spark, self.location, table)
+    def read(self, table: str, near: Period | None = None) -> DataFrame:
+        """The table. `near` may skip folders of other times, but is no exact filter."""
+        rows = read_table(self.spark, self.location, table, near)
         return on_all_cores(rows, self.path(table)) if table in _JSON_TABLES else rows
 
     def replay(self, table: str, order: Sequence[str]) -> AbstractContextManager[Feed]:
@@ -44,6 +45,10 @@ class DataFolder:
         table.append(all_columns.unionByName(self.read(layout.name), allowMissingColumns=True))
         return table
 
+    def invoices_to_parse(self) -> DataFrame:
+        """The stored invoices, for a query that reads their JSON lines."""
+        return on_all_cores(self.read("invoices"), self.path("invoices"))
+
     def logged_events(self) -> DataFrame:
         """The usable events among the log's committed records."""
         return usable(decode_log(self.read("event_log")))
@@ -57,7 +62,7 @@ class DataFolder:
 
     def priced(self, within: Period | None = None, effective_only: bool = False) -> DataFrame:
         """Stored days with their price or the reason why they have none."""
-        aggregates = self.read("usage_aggregates")
+        aggregates = self.read("usage_aggregates", within)
         if within is not None:
             aggregates = aggregates.where(lies_within(within))
         return price_days(aggregates, *self.tenants_and_plans(), effective_only)

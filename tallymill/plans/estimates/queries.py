@@ -82,4 +82,4 @@ def predict_void_invoices(
 ) -> DataFrame:
     """The chance that each new invoice gets voided, learned from earlier ones."""
     data = DataFolder(spark, data_dir)
-    return void_risk.void_scores(data.read("invoices"), data.read("tenants"), cutoff)
+    return void_risk.void_scores(data.invoices_to_parse(), data.read("tenants"), cutoff)

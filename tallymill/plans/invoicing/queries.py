@@ -112,7 +112,8 @@ def find_invoices(
     """The stored invoices, by period and status, of the tenants that have asked for one."""
     data = DataFolder(spark, data_dir)
     tenant_ids = data.read("invoice_requests").where(F.col("tenant_id") != "")
-    return stored_invoices.find_invoices(data.read("invoices"), tenant_ids, starting_in, status)
+    invoices = data.read("invoices", starting_in)
+    return stored_invoices.find_invoices(invoices, tenant_ids, starting_in, status)
 
 
 def export_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def export_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored invoices with wrong totals, misshapen lines, bad periods, statuses or tenants."""
     data = DataFolder(spark, data_dir)
-    return invoice_audit.invoice_problems(data.read("invoices"), data.read("tenants"))
+    return invoice_audit.invoice_problems(data.invoices_to_parse(), data.read("tenants"))
 
 
 def overlapping_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tallymill.operators.retries import SUBMISSION_ARRIVAL
 from tallymill.plans.data_folder import DataFolder
 from tallymill.scratch import is_single_process, new_folder
 from tallymill.sources import layouts
-from tallymill.sources.database_table import Database
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables, open_table
 from tallymill.streaming import activity, live_spend, live_usage
@@ -109,10 +108,8 @@ def meter_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("updated_at")
 
 
-def _configured_database(spark: SparkSession) -> Database:
+def _configured_database(spark: SparkSession) -> str:
     url = spark.conf.get(DATABASE_SETTING, None)
-    if url:
-        return Database(url)
-    if not is_single_process(spark):
+    if not url and not is_single_process(spark):
         raise RuntimeError(f"Set {DATABASE_SETTING} to a JDBC URL that all executors can reach.")
-    return Database(f"jdbc:derby:memory:billing{uuid.uuid4().hex};create=true")
+    return url or f"jdbc:derby:memory:billing{uuid.uuid4().hex};create=true"

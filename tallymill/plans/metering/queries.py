@@ -123,12 +123,13 @@ def reconcile_aggregates(
 ) -> DataFrame:
     """The days whose stored total is missing, unsupported or different in the audit log."""
     data = DataFolder(spark, data_dir)
-    return metering_health.reconcile(data.read("usage_aggregates"), data.read("usage_events"), days)
+    events = data.read("usage_events", days.whole_days())
+    return metering_health.reconcile(data.read("usage_aggregates", days), events, days)
 
 
 def check_window_rollups(
     spark: SparkSession, data_dir: str, days: Period = _DAYS_WITH_MINUTES
 ) -> DataFrame:
     """The stored hours and days whose count is not the sum of their smaller windows."""
-    aggregates = DataFolder(spark, data_dir).read("usage_aggregates")
+    aggregates = DataFolder(spark, data_dir).read("usage_aggregates", days)
     return metering_health.rollup_mismatches(aggregates, days)

@@ -150,8 +150,9 @@ def price_change_impact(
     data = DataFolder(spark, data_dir)
     _, offered = _judged_imports(data)
     admitted = usable(offered).select(*PLAN_KEY, "config")
+    aggregates = data.read("usage_aggregates", usage_period)
     return pricing_studies.price_change_impact(
-        data.read("usage_aggregates"), *data.tenants_and_plans(), admitted, usage_period, change_at
+        aggregates, *data.tenants_and_plans(), admitted, usage_period, change_at
     )
 
 

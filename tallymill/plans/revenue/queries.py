@@ -14,7 +14,7 @@ _MOVEMENT_MONTHS = Period(utc(2023, 9), utc(2024, 1))
 
 def daily_spend(spark: SparkSession, data_dir: str, days: Period = DAILY_HISTORY) -> DataFrame:
     """Each tenant's spend on every day, with month-to-date and trailing-week totals."""
-    return revenue.daily_spend(DataFolder(spark, data_dir).priced(), days)
+    return revenue.daily_spend(DataFolder(spark, data_dir).priced(days.whole_days()), days)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def allocate_cost_to_resources(
 ) -> DataFrame:
     """A month's charges split over each tenant's resources by usage, to the exact cent."""
     data = DataFolder(spark, data_dir)
-    return itemization.allocate_to_resources(data.priced(), data.read("usage_events"), period)
+    priced, events = data.priced(period.whole_days()), data.read("usage_events", period)
+    return itemization.allocate_to_resources(priced, events, period)
 
 
 def unbilled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +66,5 @@ def uninvoiced_days(
 def invoice_true_up(spark: SparkSession, data_dir: str, months: Period = LAST_QUARTER) -> DataFrame:
     """The extra charge or credit that rebilling past months from today's totals gives."""
     data = DataFolder(spark, data_dir)
-    return leakage.true_up(data.priced(), data.read("invoices"), data.read("tenants"), months)
+    priced, invoices = data.priced(months.whole_days()), data.read("invoices", months)
+    return leakage.true_up(priced, invoices, data.read("tenants"), months)

@@ -32,7 +32,7 @@ def top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_usage(spark: SparkSession, data_dir: str, hours: Period = _HOURLY_HISTORY) -> DataFrame:
     """Peak and 95th-percentile hourly usage, the basis of burst prices and capacity limits."""
-    return usage.hourly_peaks(DataFolder(spark, data_dir).read("usage_aggregates"), hours)
+    return usage.hourly_peaks(DataFolder(spark, data_dir).read("usage_aggregates", hours), hours)
 
 
 def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_trends(spark: SparkSession, data_dir: str, days: Period = DAILY_HISTORY) -> DataFrame:
     """A least-squares growth line through each tenant's daily usage of each event type."""
-    return trends.usage_trends(DataFolder(spark, data_dir).read("usage_aggregates"), days)
+    return trends.usage_trends(DataFolder(spark, data_dir).read("usage_aggregates", days), days)
 
 
 def cohort_retention(
@@ -50,17 +50,18 @@ def cohort_retention(
 ) -> DataFrame:
     """For each sign-up month, the share of its tenants with usage in each later month."""
     data = DataFolder(spark, data_dir)
-    return usage.cohort_retention(data.read("tenants"), data.read("usage_aggregates"), months)
+    aggregates = data.read("usage_aggregates", months)
+    return usage.cohort_retention(data.read("tenants"), aggregates, months)
 
 
 def tenant_event_history(
     spark: SparkSession, data_dir: str, tenant_id: str | None = None, period: Period = LAST_MONTH
 ) -> DataFrame:
     """One tenant's audited events in order, for a dispute; by default the busiest tenant's."""
-    events = DataFolder(spark, data_dir).read("usage_events")
+    data = DataFolder(spark, data_dir)
     if tenant_id is None:
-        tenant_id = evidence.busiest_tenant(events)
-    return evidence.tenant_history(events, tenant_id, period)
+        tenant_id = evidence.busiest_tenant(data.read("usage_events"))
+    return evidence.tenant_history(data.read("usage_events", period), tenant_id, period)
 
 
 def sample_events_for_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -50,3 +50,10 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def connector_options(spark: SparkSession, connector: str) -> dict[str, str]:
+    """The settings under `spark.tallymill.<connector>.`, which keep secrets out of addresses."""
+    prefix = f"spark.tallymill.{connector}."
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}

@@ -1,11 +1,12 @@
 """Opening tables by location."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
 from tallymill.functions.times import Period
+from tallymill.session import connector_options
 from tallymill.sources import layouts
 from tallymill.sources.database_table import Database, DatabaseTable
 from tallymill.sources.files import on_all_cores
@@ -15,6 +16,8 @@ from tallymill.sources.layouts import Layout
 # A path on any Hadoop file system, a JDBC URL, or a database with its connection settings.
 Location = str | Database
 
+_BY_TIME = {t.name: t for t in (layouts.AGGREGATES, layouts.AUDIT_LOG, layouts.INVOICES)}
+
 
 def open_table(
     spark: SparkSession, location: Location, layout: Layout
@@ -23,7 +26,8 @@ def open_table(
     if isinstance(location, Database):
         return DatabaseTable(spark, location, layout)
     if location.startswith("jdbc:"):
-        return DatabaseTable(spark, Database(location), layout)
+        database = Database(location, connector_options(spark, "database"))
+        return DatabaseTable(spark, database, layout)
     return FolderTable(spark, location, layout)
 
 
@@ -39,9 +43,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, with its declared schema."""
-    return FolderTable(spark, table_path(data_dir, name), Layout(name, schemas.TABLES[name])).read()
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, near: Period | None = None
+) -> DataFrame:
+    """One table of a data folder, with its declared schema.
+
+    If a job of this package wrote the table, `near` skips its folders of other times.
+    """
+    schema = schemas.TABLES[name]
+    layout = replace(_BY_TIME[name], schema=schema) if name in _BY_TIME else Layout(name, schema)
+    return FolderTable(spark, table_path(data_dir, name), layout).read(near)
 
 
 @dataclass(frozen=True)

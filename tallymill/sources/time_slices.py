@@ -21,12 +21,11 @@ def slice_label(time: str, first_slice: str, prefix: Column, divided: Collection
     `prefix` is the row's folder up to the label.
     """
     day = utc_date(time).cast("string")
-    hour = F.concat(day, F.lit("T"), F.lpad(utc_hour(time).cast("string"), 2, "0"))
     month = F.left(day, F.length(day) - _STEP)
     longer = {"month": [day, month], "day": [day]}[first_slice]
     if not divided:
         return longer[-1]
-    label = hour
+    label = F.concat(day, F.lit("T"), F.lpad(utc_hour(time).cast("string"), 2, "0"))
     for candidate in longer:
         label = F.when(F.concat(prefix, candidate).isin(*divided), label).otherwise(candidate)
     return label

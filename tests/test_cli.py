@@ -10,6 +10,7 @@ from tallymill.jobs.invoices import documents_table
 from tallymill.operators.lateness import LatenessPolicy
 from tallymill.schemas import SUBMISSIONS
 from tallymill.sources.event_log import open_log
+from tallymill.sources.feeds import Feed
 from tests.support import arrow_table, assert_same, deliver, rows_of, stated_result
 
 
@@ -28,6 +29,8 @@ def test_options_become_typed_arguments():
     assert parse([*backfill, "2024-01-01/2024-01-02T02:00+02:00"]).period.end == utc(2024, 1, 2)
     live = parse("live-usage --events a --aggregates b --checkpoint c --policy 5,60".split())
     assert live.policy == LatenessPolicy(timedelta(seconds=5), timedelta(minutes=1))
+    paced = parse("sessions --events a?files_per_batch=9 --sessions b --checkpoint c".split())
+    assert (live.events, paced.events) == ("a", Feed("a", 9))
     with pytest.raises(SystemExit):
         parse([*backfill, "December"])
 

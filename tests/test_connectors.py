@@ -87,13 +87,16 @@ def test_postgres_merges_on_its_unique_key(spark):
     ]
 
 
-def test_a_kafka_address_reads_committed_records_from_the_start():
-    assert open_log("kafka://a.invalid:9092,b.invalid:9092/usage").reader_options() == {
+def test_a_kafka_address_reads_committed_records_from_the_start(spark):
+    session = spark.newSession()
+    session.conf.set("spark.tallymill.log.maxOffsetsPerTrigger", "1000")
+    assert open_log("kafka://a.invalid:9092,b.invalid:9092/usage").reader_options(session) == {
         "kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092",
         "subscribe": "usage",
         "startingOffsets": "earliest",
         "kafka.isolation.level": "read_committed",
         "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "1000",
     }
     with pytest.raises(ValueError, match="brokers/topic"):
         open_log("kafka://a.invalid:9092")
