@@ -145,6 +145,11 @@ class Period:
         """The period widened to midnight at both ends."""
         return Period(self.start - (self.start - EPOCH) % DAY, self.end + (EPOCH - self.end) % DAY)
 
+    def whole_months(self) -> "Period":
+        """The months that the period touches."""
+        starts = self.month_starts()
+        return Period(starts[0], first_of_month(starts[-1], 1))
+
     def month_starts(self) -> list[datetime]:
         """The start of each month that the period touches."""
         starts = [first_of_month(self.start)]

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import Period, first_of_month, instant, month_start
@@ -89,14 +89,25 @@ def write_monthly_invoices(
     tables: BillingTables,
     output: str,
     *,
+    months: Period | None = None,
     now: datetime | None = None,
     effective_only: bool = False,
 ) -> None:
-    """Write an invoice for every tenant and month with priced usage, open days included."""
-    priced = _price_once(*tables.read(spark), effective_only)
+    """Write an invoice for every tenant and month with priced usage, open days included.
+
+    With `months`, the invoices of the months that it does not touch stay as they are.
+    """
+    months = months and months.whole_months()
+
+    def is_billed(time: str) -> Column:
+        return months.contains(time) if months else F.lit(True)
+
+    aggregates, tenants, plans = tables.read(spark, months)
+    usage = aggregates.where(is_billed("window_start"))
+    priced = _price_once(usage, tenants, plans, effective_only)
     invoices = monthly_invoices(invoice_lines(priced), now or datetime.now(UTC))
-    documents_table(spark, output).replace(invoices, F.lit(True))
-    failures_table(spark, output).replace(failures(priced), F.lit(True))
+    documents_table(spark, output).replace(invoices, is_billed("period_start"), months)
+    failures_table(spark, output).replace(failures(priced), is_billed("window_start"), months)
 
 
 def close_period(
@@ -178,10 +189,9 @@ def _export(
         found = stored.select(F.unix_micros(month_start("period_start"))).distinct().collect()
         starts = [F.timestamp_micros(F.lit(start)) for (start,) in found]
     else:
-        covered = months.month_starts()
-        months = Period(covered[0], first_of_month(covered[-1], 1))
+        months = months.whole_months()
         stored = source.read(months).where(months.contains("period_start"))
-        starts = [instant(start) for start in covered]
+        starts = [instant(start) for start in months.month_starts()]
 
     parsed = materialize(with_lines(on_all_cores(finalized(stored), invoices)))
     target.replace(convert(parsed), month_start(target.layout.time).isin(starts), months)

@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import is_summable, narrow, sum_cents, wide
 from tallymill.functions.columns import record
-from tallymill.functions.times import (
-    DAY,
-    Period,
-    first_of_month,
-    instant,
-    month_before,
-    utc_date,
-)
+from tallymill.functions.times import DAY, Period, first_of_month, instant, month_before, utc_date
 from tallymill.operators.pricing import charges
 from tallymill.operators.skew import as_lookup
 from tallymill.operators.windows import daily

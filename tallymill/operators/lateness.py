@@ -19,12 +19,9 @@ from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.times import shift
 from tallymill.operators import ordered
 from tallymill.operators.windows import ALL_DURATIONS, in_windows, meterable
-from tallymill.schemas import SERIES_KEY, WINDOW_KEY
+from tallymill.schemas import AUDIT_ARRIVAL, SERIES_KEY, WINDOW_KEY
 from tallymill.scratch import materialize
 
-AUDIT_ARRIVAL = ("ingested_at", "id")
-LOG_ARRIVAL = ("logged_at", "seq")
-
 
 @dataclass(frozen=True)
 class LatenessPolicy:

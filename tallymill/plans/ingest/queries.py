@@ -16,7 +16,7 @@ from tallymill.jobs.ingest import (
 from tallymill.operators import retries
 from tallymill.operators.decoding import USAGE_COLUMNS, decode_events, decode_submissions
 from tallymill.plans.data_folder import DataFolder
-from tallymill.schemas import EVENT_LOG
+from tallymill.schemas import EVENT_LOG, SUBMISSION_ARRIVAL
 from tallymill.scratch import new_folder
 from tallymill.sources import layouts
 from tallymill.sources.event_log import open_log
@@ -95,7 +95,7 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the submissions through ingest in arrival order, and read the log back."""
     work = new_folder(spark, "ingestion")
-    with DataFolder(spark, data_dir).replay("submissions", retries.SUBMISSION_ARRIVAL) as feed:
+    with DataFolder(spark, data_dir).replay("submissions", SUBMISSION_ARRIVAL) as feed:
         start_ingestion(
             spark, feed, f"{work}/log", f"{work}/rejected", f"{work}/checkpoint"
         ).awaitTermination()

@@ -10,9 +10,9 @@ from tallymill.functions.times import Period, utc
 from tallymill.jobs import invoices as jobs
 from tallymill.jobs.billing import Workspace, bill_submissions
 from tallymill.operators import invoicing, stored_invoices
-from tallymill.operators.retries import SUBMISSION_ARRIVAL
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.dates import AS_OF, LAST_MONTH, LAST_QUARTER
+from tallymill.schemas import SUBMISSION_ARRIVAL
 from tallymill.scratch import new_folder
 from tallymill.sources import layouts
 from tallymill.sources.folder_table import FolderTable

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.times import Period
 from tallymill.jobs.billing import Workspace, ingest_and_meter
-from tallymill.operators.lateness import AUDIT_ARRIVAL, LOG_ARRIVAL
-from tallymill.operators.retries import SUBMISSION_ARRIVAL
 from tallymill.plans.data_folder import DataFolder
+from tallymill.schemas import AUDIT_ARRIVAL, LOG_ARRIVAL, SUBMISSION_ARRIVAL
 from tallymill.scratch import is_single_process, new_folder
 from tallymill.sources import layouts
 from tallymill.sources.folder_table import FolderTable

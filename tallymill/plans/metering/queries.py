@@ -12,7 +12,7 @@ from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.log_records import unread_records
 from tallymill.operators.windows import BY_DAY, BY_HOUR, BY_MINUTE, merge_totals, usage_totals
 from tallymill.plans.data_folder import DataFolder
-from tallymill.schemas import SERIES_KEY
+from tallymill.schemas import LOG_ARRIVAL, SERIES_KEY
 from tallymill.scratch import new_folder
 from tallymill.sources import layouts
 from tallymill.streaming.metering import start_metering
@@ -57,7 +57,7 @@ def run_metering(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = DataFolder(spark, data_dir), new_folder(spark, "metering")
     table = data.copy(layouts.AGGREGATES, work)
     started = datetime.now(UTC)
-    with data.replay("event_log", lateness.LOG_ARRIVAL) as feed:
+    with data.replay("event_log", LOG_ARRIVAL) as feed:
         start_metering(
             spark, feed, table.location, f"{work}/late", f"{work}/rejected", f"{work}/checkpoint"
         ).awaitTermination()

@@ -65,3 +65,8 @@ EVENT_KEY = ["tenant_id", "event_id"]
 SERIES_KEY = ["tenant_id", "event_type"]
 PLAN_KEY = [*SERIES_KEY, "effective_at"]
 WINDOW_KEY = [*SERIES_KEY, "window_duration", "window_start"]
+
+# The order in which the rows of a table arrived. The numbers only break ties.
+SUBMISSION_ARRIVAL = ("ingested_at", "seq")
+LOG_ARRIVAL = ("logged_at", "seq")
+AUDIT_ARRIVAL = ("ingested_at", "id")

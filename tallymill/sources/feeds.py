@@ -4,11 +4,12 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.scratch import new_folder
-from tallymill.sources.files import Files
+from tallymill.sources.files import Files, write_once
 from tallymill.sources.tables import read_table, table_path
 
 _SMALLEST_FILE = 128 * 2**10
@@ -51,21 +52,11 @@ def replay(
 
     folder = new_folder(spark, f"replay-{name}")
     files = Files(spark, folder)
+    ranges = read_table(spark, data_dir, name).repartitionByRange(file_count, *order)
+    write_once(ranges, folder, keep_order=True)
     try:
-        rows = read_table(spark, data_dir, name)
-        rows.repartitionByRange(file_count, *order).write.parquet(folder)
-        _date_in_range_order(files, folder)
+        if any(a.modified_ms >= b.modified_ms for a, b in pairwise(files.parts(folder))):
+            raise OSError(f"A replay needs a file system that can set modification times: {folder}")
         yield Feed(folder, per_batch)
     finally:
         files.discard(folder)
-
-
-def _date_in_range_order(files: Files, folder: str) -> None:
-    """Spark orders a feed's files by modification time, which parallel writers leave at random."""
-    parts = sorted(files.entries(folder), key=lambda part: (len(part.location), part.location))
-    first_ms = min(part.modified_ms for part in parts) // 1000 * 1000 - len(parts) * 1000
-    wanted = {part.location: first_ms + place * 1000 for place, part in enumerate(parts)}
-    for location, modified_ms in wanted.items():
-        files.set_modified(location, modified_ms)
-    if {part.location: part.modified_ms for part in files.entries(folder)} != wanted:
-        raise OSError(f"A replay needs a file system that can set modification times: {folder}")

@@ -54,8 +54,16 @@ class Files:
     def make_folder(self, location: str) -> None:
         self._fs.mkdirs(self._path(location))
 
-    def set_modified(self, location: str, modified_ms: int) -> None:
-        self._fs.setTimes(self._path(location), modified_ms, -1)
+    def parts(self, location: str) -> list[Entry]:
+        """The files of one Spark write, in the order of the partitions that they came from."""
+        return sorted(self.entries(location), key=lambda part: len(part.location))
+
+    def date_in_order(self, location: str) -> None:
+        """Streams take files by modification time, which parallel writers leave at random."""
+        parts = self.parts(location)
+        first_ms = min(part.modified_ms for part in parts)
+        for place, part in enumerate(parts):
+            self._fs.setTimes(self._path(part.location), first_ms + place, -1)
 
     def rename(self, source: str, target: str) -> None:
         self._fs.mkdirs(self._path(target).getParent())
@@ -88,16 +96,19 @@ def _draft_beside(location: str) -> str:
     return f"{location.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
 
 
-def write_once(rows: DataFrame, location: str) -> bool:
+def write_once(rows: DataFrame, location: str, keep_order: bool = False) -> bool:
     """Write a Parquet folder that appears whole or not at all; false if it is there already.
 
     A replayed micro-batch thus keeps its first files, which a downstream stream may have read.
+    With `keep_order`, such a stream gets the files in the order of the rows' partitions.
     """
     files = Files(rows.sparkSession, location)
     if files.exists(location):
         return False
     draft = _draft_beside(location)
     rows.write.parquet(draft)
+    if keep_order:
+        files.date_in_order(draft)
     files.rename(draft, location)
     return True
 

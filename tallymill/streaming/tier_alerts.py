@@ -11,11 +11,11 @@ from tallymill.functions.columns import evaluate_once, record
 from tallymill.functions.times import DAY, floor_time, shift, utc_date
 from tallymill.operators import ordered
 from tallymill.operators.catalog import parse_plans, plan_terms
-from tallymill.operators.lateness import AUDIT_ARRIVAL, DEFAULT_POLICY, LatenessPolicy
+from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.operators.pricing import is_in_term
 from tallymill.operators.skew import first_per_key
 from tallymill.operators.windows import meterable
-from tallymill.schemas import SERIES_KEY, USAGE_EVENTS
+from tallymill.schemas import AUDIT_ARRIVAL, SERIES_KEY, USAGE_EVENTS
 from tallymill.scratch import materialize
 from tallymill.sources import layouts
 from tallymill.sources.feeds import Feed, as_feed

@@ -186,6 +186,14 @@ def test_invoices_replace_those_of_the_same_month_and_tenants(spark, two_version
     assert totals("2024-02-01T00:00") == [*january, "2 idle 0", "2 t 0"]
 
 
+def test_rebilling_one_month_leaves_the_others(spark, two_versions, work):
+    invoices.write_monthly_invoices(spark, two_versions, work)
+    invoices.write_monthly_invoices(spark, two_versions, work, months=DECEMBER, effective_only=True)
+    documents = invoices.documents_table(spark, work).read()
+    totals = rows_of(documents, "period_start", "total_cents")
+    assert totals == [(DECEMBER.start, 20), (DECEMBER.end, 200)]
+
+
 def test_an_idle_tenants_document_keeps_its_null_lines(spark, two_versions, work):
     invoices.write_invoices(spark, two_versions, work, as_of=utc(2024, 1, 2), tenant_ids=["idle"])
     (file,) = Path(work, "documents").glob("*/*.json")

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, HOUR, MINUTE, Period, utc
 from tallymill.jobs.billing import Workspace, bill_submissions
+from tallymill.jobs.ingest import ingest_backlog
 from tallymill.jobs.invoices import documents_table
-from tallymill.operators.lateness import AUDIT_ARRIVAL, LOG_ARRIVAL
-from tallymill.operators.retries import SUBMISSION_ARRIVAL
 from tallymill.operators.windows import meterable
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.live.queries import stream_timely_window_firing, stream_usage
 from tallymill.plans.registry import sql_statement
-from tallymill.schemas import EVENT_LOG, SUBMISSIONS, USAGE_EVENTS
+from tallymill.schemas import (
+    AUDIT_ARRIVAL,
+    EVENT_LOG,
+    LOG_ARRIVAL,
+    SUBMISSIONS,
+    SUBMISSION_ARRIVAL,
+    USAGE_EVENTS,
+)
 from tallymill.sources import layouts
 from tallymill.sources.event_log import open_log
 from tallymill.sources.feeds import Feed
@@ -28,7 +34,7 @@ from tallymill.streaming import activity, live_spend, live_usage
 from tallymill.streaming.ingestion import start_ingestion
 from tallymill.streaming.log_reader import start_log_reader
 from tallymill.streaming.metering import LATE_EVENTS, start_metering
-from tallymill.streaming.micro_batches import progress_folder, read_appended
+from tallymill.streaming.micro_batches import progress_folder, read_appended, stream_writer
 from tallymill.streaming.tier_alerts import TIER_ALERTS, start_tier_alerts
 from tests.support import arrow_table, assert_same, deliver, rows_of, sql_rows, stated_result
 
@@ -130,6 +136,18 @@ def test_short_batches_pool_their_claims_and_still_catch_retries(spark, trial):
     assert len(trial.carried()) == 2
 
 
+def test_a_published_log_is_in_arrival_order_file_by_file(strained_spark, trial, data):
+    ingest_backlog(strained_spark, data.path("submissions"), trial.feed.location, trial.rejected)
+    batches = []
+    records = open_log(trial.feed).stream(strained_spark)
+    writer = stream_writer(records, trial.checkpoint, None).foreachBatch(
+        lambda rows, _: batches.append(rows_of(rows, *LOG_ARRIVAL))
+    )
+    trial.run(writer.start)
+    arrivals = [arrival for batch in batches for arrival in batch]
+    assert len(batches) > 1 and arrivals == sorted(arrivals)
+
+
 def test_metering(spark, trial, data):
     table = data.copy(layouts.AGGREGATES, trial.output)
 
