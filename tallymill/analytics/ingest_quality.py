@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.amounts import QUANTITY_TOTAL, exact
 from tallymill.functions.times import utc_date
 from tallymill.operators.decoding import decode_events, default_event_fields
+from tallymill.operators.retries import id_hash
 from tallymill.operators.windows import meterable
 from tallymill.schemas import EVENT_KEY
 
@@ -72,7 +73,7 @@ def double_metered(logged_events: DataFrame) -> DataFrame:
     """Event ids that are in the log more than once, and the usage beyond their first record."""
     repeated = (
         meterable(logged_events)
-        .groupBy(*EVENT_KEY)
+        .groupBy(id_hash(), *EVENT_KEY)
         .agg(
             F.count("*").alias("times_logged"),
             F.min(F.struct("logged_at", "seq", "quantity")).alias("first"),

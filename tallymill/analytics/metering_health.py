@@ -75,9 +75,9 @@ def lateness_tuning(
     losses = []
     for name, (duration, seconds) in cases.items():
         tried = replace(policy, lateness=timedelta(seconds=seconds))
-        is_lost = tried.has_expired(window_end("occurred_at", duration))
-        losses.append(F.count_if(is_lost).alias(name))
-    per_tenant = clocked.groupBy("tenant_id").agg(F.count("*").alias("events"), *losses)
+        losses.append(F.count_if(tried.has_expired(f"end of {duration}")).alias(name))
+    ends = clocked.withColumns({f"end of {d}": window_end("occurred_at", d) for d in ALL_DURATIONS})
+    per_tenant = ends.groupBy("tenant_id").agg(F.count("*").alias("events"), *losses)
     results = [
         record(
             window_duration=F.lit(duration),

@@ -25,6 +25,8 @@ def void_scores(invoices: DataFrame, tenants: DataFrame, cutoff: datetime) -> Da
     accounts = tenants.select(
         F.col("id").alias("tenant_id"), "seats", F.col("created_at").alias("signed_up_at")
     )
+    # One join instead of two on the same key, so that Spark is free to split a hot tenant.
+    context = as_lookup(accounts.join(records, "tenant_id", "full"))
 
     def with_context(rows: DataFrame) -> DataFrame:
         summarized = with_lines(rows).select(
@@ -36,10 +38,8 @@ def void_scores(invoices: DataFrame, tenants: DataFrame, cutoff: datetime) -> Da
             lines_cents().alias("lines_cents"),
             F.coalesce(F.array_size("lines"), F.lit(0)).alias("line_count"),
         )
-        return (
-            summarized.join(accounts, "tenant_id", "left")
-            .join(as_lookup(records), "tenant_id", "left")
-            .fillna(0, ["voided", "settled", "seats"])
+        return summarized.join(context, "tenant_id", "left").fillna(
+            0, ["voided", "settled", "seats"]
         )
 
     # A training invoice must not see its own outcome in its tenant's record.

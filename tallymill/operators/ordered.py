@@ -80,7 +80,8 @@ def scan(
     blocks = _with_block(keyed, cuts, block_count).repartitionById(block_count, _BLOCK)
 
     types = dict(rows.select(*[m.value.alias(name) for name, m in measures.items()]).dtypes)
-    in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
+    # The hash in front lets the sort tell groups apart without comparing texts.
+    in_block = Window.partitionBy(F.hash(*group, _BLOCK), *group, _BLOCK).orderBy(*order)
     scanned = blocks.withColumns(
         {
             name: m.aggregate(m.value).over(in_block.rowsBetween(*m.rows)).cast(types[name])

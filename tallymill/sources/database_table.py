@@ -1,5 +1,6 @@
 """Billing tables in a SQL database, over JDBC."""
 
+import logging
 import math
 import time
 import uuid
@@ -17,6 +18,8 @@ from tallymill.functions.amounts import is_finite
 from tallymill.functions.times import Period
 from tallymill.sources.layouts import Layout
 
+logger = logging.getLogger(__name__)
+
 _STANDARD_TYPES = {
     "string": "VARCHAR(4000)",
     "timestamp": "TIMESTAMP",
@@ -90,6 +93,7 @@ class DatabaseTable:
             except Py4JJavaError:
                 if attempt == self.database.retries:
                     raise
+                logger.warning("Retrying the upsert into %s", self.layout.name, exc_info=True)
                 time.sleep(2**attempt / 5)
 
     def _upsert_once(self, rows: DataFrame) -> None:

@@ -2,9 +2,10 @@
 
 Files cannot be updated in place, so a change rewrites the partitions that it touches. Their new
 content is staged in full before anything is overwritten, and the next writer finishes a change
-that was interrupted. A table takes one writer at a time.
+that was interrupted. A table takes one writer at a time, and no reader while it changes.
 """
 
+import logging
 import random
 import uuid
 from collections.abc import Sequence
@@ -26,6 +27,8 @@ from tallymill.sources.time_slices import (
     slice_length,
 )
 
+logger = logging.getLogger(__name__)
+
 _PENDING = "_pending.json"
 _FINISHED = "_finished.json"
 
@@ -109,6 +112,7 @@ class FolderTable:
     def _prepare(self) -> bool:
         """Finish an interrupted change, and tell whether anything is stored."""
         for staged, emptied in self._interrupted_changes():
+            logger.warning("Finishing the interrupted change that is staged in %s", staged)
             self._publish(staged, emptied)
             self._files.write_json(f"{staged}/{_FINISHED}", True)
         entries = self._files.entries(self.location)
@@ -125,6 +129,7 @@ class FolderTable:
         A slice that has grown large is divided on the way, so that a stream of changes rewrites
         the current day or hour and not the whole month.
         """
+        logger.info("Rewriting %d folders of %s", len(folders), self.location)
         rows = kept.select(*self.columns).union(new.select(*self.columns))
         sliced = self._sliced(rows, dividing=[f for f in folders if self._is_outgrown(f)])
         staged = f"{self.location}/_staged/{uuid.uuid4().hex}"
@@ -150,9 +155,11 @@ class FolderTable:
         if replaced:
             writer = self._writer(self._sorted(rows)).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").save(self.location)
-        nothing = rows.drop(*self.layout.partition_columns).limit(0)
-        for folder in emptied:
-            nothing.write.format(self.layout.format).mode("overwrite").save(self._path(folder))
+        if emptied:
+            # A dynamic overwrite skips the partitions that have no rows left.
+            nothing = rows.drop(*self.layout.partition_columns).limit(0)
+            for folder in set(emptied) & set(self._folders_under(self.location)):
+                nothing.write.format(self.layout.format).mode("overwrite").save(self._path(folder))
 
     def _interrupted_changes(self) -> list[tuple[str, list[str]]]:
         """Where each unfinished change is staged, and the folders that it leaves empty."""
