@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, whose arguments are the options."""
+"""The command line. Each command is a job or query function, whose arguments are the options."""
 
 import argparse
 import inspect
@@ -28,16 +28,6 @@ from tallymill.streaming import (
     tier_alerts,
 )
 
-
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a named query on a data folder, and write its result as Parquet or show some of it."""
-    result = named_queries()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
-
-
 COMMANDS: dict[str, Callable[..., Any]] = {
     "bill": billing.bill_submissions,
     "ingest": ingestion.start_ingestion,
@@ -64,7 +54,6 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "rate-spikes": activity.start_rate_spikes,
     "sessions": activity.start_resource_sessions,
     "silences": activity.start_silence_alerts,
-    "query": run_query,
 }
 
 
@@ -112,10 +101,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     settings = next((dict(_READERS[kind]) for kind in kinds if kind in _READERS), {})
     if get_origin(parameter.annotation) is Sequence:
         settings["nargs"] = "+"
-    choices = {"name": sorted(named_queries()), "durations": ALL_DURATIONS}
-    if parameter.name in choices:
-        settings.update(choices=choices[parameter.name], metavar=parameter.name.upper())
-        settings["help"] = "one of: %(choices)s"
+    if parameter.name == "durations":
+        settings["choices"] = ALL_DURATIONS
+    if parameter.default not in (parameter.empty, None, False):
+        default = parameter.default
+        settings["help"] = f"default: {default.total_seconds() if timedelta in kinds else default}"
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=parameter.default is parameter.empty,
@@ -124,28 +114,45 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
+def _add_command(commands: Any, name: str, function: Callable[..., Any]) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function)
+    summary = description.split("\n")[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=description)
+    command.set_defaults(function=function)
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        _add_option(command, parameter)
+    return command
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tallymill",
         description="Usage metering, pricing and invoicing on Apache Spark. A streaming command "
         "takes what has arrived and stops, or with --interval keeps running.",
     )
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        summary = description.split("\n")[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_command(commands, name, job)
+
+    query = commands.add_parser("query", help="Run a named query on a data folder.")
+    queries = query.add_subparsers(required=True, metavar="NAME")
+    for name, function in named_queries().items():
+        _add_command(queries, name, function).add_argument(
+            "--save-to", metavar="FOLDER", help="write all rows as Parquet instead of showing a few"
+        )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    function, save_to = arguments.pop("function"), arguments.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tallymill {command}")
-    result = COMMANDS[command](spark, **arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"tallymill {function.__name__}")
+    result = function(spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif save_to:
+        result.write.parquet(save_to)
+    elif function not in COMMANDS.values():
+        result.show(truncate=60)

@@ -124,6 +124,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"The period ends at {self.end}, before its start {self.start}.")
 
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
+
     @classmethod
     def month(cls, year: int, month: int) -> "Period":
         start = utc(year, month)

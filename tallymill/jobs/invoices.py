@@ -126,7 +126,7 @@ def close_period(
     Drafts are stamped with `run_id`, which is returned and by default names the period. A rerun
     under the same id only adds the drafts that are missing; a new id drafts the period again.
     """
-    run_id = run_id or f"{period.start.isoformat()}/{period.end.isoformat()}"
+    run_id = run_id or str(period)
     table = FolderTable(spark, invoices, layouts.INVOICES)
     table.create()
     settled = table.read(period).where(

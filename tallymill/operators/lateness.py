@@ -30,6 +30,9 @@ class LatenessPolicy:
     disorder: timedelta = timedelta(seconds=30)
     lateness: timedelta = timedelta(minutes=5)
 
+    def __str__(self) -> str:
+        return f"{self.disorder.total_seconds():g},{self.lateness.total_seconds():g}"
+
     @property
     def grace(self) -> timedelta:
         """How long after its end a window can still change."""

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.amounts import exact, exact_sum, is_summable
+from tallymill.functions.amounts import QUANTITY_TOTAL, exact, is_summable
 from tallymill.functions.columns import ColumnOrName, record
 from tallymill.functions.times import DAY, HOUR, MINUTE, Period, floor_time, instant, shift
 from tallymill.operators.skew import first_per_key
@@ -73,15 +73,18 @@ def usage_totals(events: DataFrame, durations: Sequence[str] = ALL_DURATIONS) ->
 
 
 def merge_totals(*partials: DataFrame) -> DataFrame:
-    """Add up tables of partial totals. `sources` counts the tables that hold each window."""
+    """Add up tables of partial totals. `sources` counts the tables that hold each window.
+
+    A total may be larger than any single event. One that is no finite number adds nothing.
+    """
     columns = [*WINDOW_KEY, "window_end", "total_quantity", "event_count"]
+    total = F.sum(F.col("total_quantity").try_cast(QUANTITY_TOTAL))
     return (
         reduce(DataFrame.union, [partial.select(*columns) for partial in partials])
-        .where(is_summable("total_quantity"))
         .groupBy(*WINDOW_KEY)
         .agg(
             F.max("window_end").alias("window_end"),
-            exact_sum("total_quantity").alias("total_quantity"),
+            F.coalesce(total.cast("double"), F.lit(0.0)).alias("total_quantity"),
             F.sum("event_count").alias("event_count"),
             F.count("*").cast("int").alias("sources"),
         )

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import metering_health
+from tallymill.functions.amounts import is_summable
 from tallymill.functions.times import Period, utc
 from tallymill.jobs.aggregates import backfill, meter_audit_log, upsert_window_updates
 from tallymill.operators import lateness
@@ -49,7 +50,8 @@ def merge_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals plus those of the log records that have not been read yet."""
     data = DataFolder(spark, data_dir)
     unread = unread_records(data.read("event_log"), data.read("log_positions"))
-    return merge_totals(data.read("usage_aggregates"), usage_totals(usable(decode_log(unread))))
+    stored = data.read("usage_aggregates").where(is_summable("total_quantity"))
+    return merge_totals(stored, usage_totals(usable(decode_log(unread))))
 
 
 def run_metering(spark: SparkSession, data_dir: str) -> DataFrame:

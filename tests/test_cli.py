@@ -8,17 +8,18 @@ from tallymill.cli import COMMANDS, build_parser, main
 from tallymill.functions.times import Period, utc
 from tallymill.jobs.invoices import documents_table
 from tallymill.operators.lateness import LatenessPolicy
+from tallymill.plans.registry import named_queries
 from tallymill.schemas import SUBMISSIONS
 from tallymill.sources.event_log import open_log
 from tallymill.sources.feeds import Feed
-from tests.support import arrow_table, assert_same, deliver, rows_of, stated_result
+from tests.support import arrow_table, assert_same, deliver, rows_of, sql_rows, stated_result
 
 
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
-    for command in COMMANDS:
+    for command in [*COMMANDS, "query", *[f"query {name}" for name in named_queries()]]:
         with pytest.raises(SystemExit) as stop:
-            parser.parse_args([command, "--help"])
+            parser.parse_args([*command.split(), "--help"])
         assert stop.value.code == 0 and f"tallymill {command}" in capsys.readouterr().out
 
 
@@ -43,10 +44,19 @@ def test_invoice_command(spark, awkward_dir, tmp_path):
 
 def test_query_command(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
-    main(["query", "--name", "usage_by_day", "--data-dir", awkward_dir, "--output", output])
+    main(["query", "usage_by_day", "--data-dir", awkward_dir, "--save-to", output])
     assert_same(spark.read.parquet(output), stated_result(awkward_dir, "usage_by_day"))
 
 
+def test_a_query_takes_its_own_options(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "result")
+    query = "query tenant_event_history --tenant-id a --period 2024-01".split()
+    main([*query, "--data-dir", awkward_dir, "--save-to", output])
+    in_january = "SELECT id FROM usage_events WHERE tenant_id = 'a' AND year(occurred_at) = 2024"
+    expected = sql_rows(awkward_dir, in_january)
+    assert expected and rows_of(spark.read.parquet(output), "id") == expected
+
+
 def test_a_streaming_command_stops_when_it_has_caught_up(spark, tmp_path):
     body = '{"event_id": "e", "tenant_id": "t", "type": "api"}'
     twice = [(seq, utc(2024, 1), body) for seq in (1, 2)]

@@ -46,3 +46,9 @@ def test_a_late_event_emits_the_full_total_again(events):
 def test_merged_parts_equal_the_whole(events):
     parts = [usage_totals(events.where(half)) for half in ("id < 5", "id >= 5")]
     assert rows_of(merge_totals(*parts).drop("sources")) == rows_of(usage_totals(events))
+
+
+def test_a_merged_total_may_pass_the_limit_of_one_event(spark):
+    rows = [(n, "t", str(n), "api", 9e18, None, clock("10:00"), clock("10:00")) for n in (1, 2)]
+    day = usage_totals(frame(spark, USAGE_EVENTS, rows), ["1 day"])
+    assert rows_of(merge_totals(day, day), "total_quantity", "event_count") == [(3.6e19, 4)]
