@@ -18,7 +18,7 @@ from tallymill.scratch import materialize
 
 _KEY = "_key"
 _BLOCK = "_block"
-_SMALLEST_BLOCK = 20_000
+_SMALLEST_BLOCK = 10_000
 _SAMPLED_PER_BLOCK = 100
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -60,10 +60,6 @@ def position() -> Measure:
     return running_sum(F.lit(1).cast("bigint"))
 
 
-def group_size() -> Measure:
-    return group_sum(F.lit(1).cast("bigint"))
-
-
 def scan(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
 ) -> DataFrame:
@@ -88,10 +84,8 @@ def scan(
             for name, m in measures.items()
         }
     )
-    if block_count == 1:
-        return scanned.drop(_BLOCK)
 
-    cut_rows = keyed.where(_group_hash(key, group).isin(cut_groups))
+    cut_rows = keyed.where(_group_hash(key, group).isin(set(cut_groups)))
     # Only a block's first and last group can be cut, so this has two rows per block at most.
     carried = F.broadcast(_carried(_with_block(cut_rows, cuts, block_count), group, measures))
     merged = {
@@ -115,11 +109,10 @@ def _even_cuts(keys: DataFrame, group: Sequence[str]) -> tuple[Column, list[int]
     settings, count = keys.sparkSession.conf, keys.count()
     may_coalesce = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
     most = count // _SMALLEST_BLOCK if may_coalesce else count
-    blocks = min(most, int(settings.get("spark.sql.shuffle.partitions")))
-    if blocks <= 1:
-        return from_text(F.lit("[]")), []
+    blocks = max(2, min(most, int(settings.get("spark.sql.shuffle.partitions"))))
 
-    drawn = keys.sample(min(1.0, _SAMPLED_PER_BLOCK * blocks / count), seed=0)
+    wanted = _SAMPLED_PER_BLOCK * blocks
+    drawn = keys.sample(wanted / max(count, wanted), seed=0)
     in_order = drawn.agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
     quantiles = F.transform(
         F.sequence(F.lit(1), F.lit(blocks - 1)),
@@ -139,7 +132,7 @@ def _with_block(keyed: DataFrame, cuts: Column, block_count: int) -> DataFrame:
     """Replace the key by the number of cuts at or before it, found by binary search."""
     block = F.col(_BLOCK)
     rows = keyed.withColumn(_BLOCK, F.lit(0))
-    for power in reversed(range(block_count.bit_length())):
+    for power in reversed(range((block_count - 1).bit_length())):
         further = block + 2**power
         is_reached = F.col(_KEY) >= F.get(cuts, further - 1)
         rows = rows.withColumn(_BLOCK, F.when(is_reached, further).otherwise(block))
@@ -147,7 +140,10 @@ def _with_block(keyed: DataFrame, cuts: Column, block_count: int) -> DataFrame:
 
 
 def _carried(blocks: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """What each group brings into each of its blocks from the other ones."""
+    """What each group brings into each of its blocks from the other ones.
+
+    Without a group Spark warns of an unpartitioned window, but it holds just one row per block.
+    """
     summaries = blocks.groupBy(*group, _BLOCK).agg(
         *[m.aggregate(m.value).alias(name) for name, m in measures.items()]
     )

@@ -12,7 +12,7 @@ from tallymill.models import churn, forecasts, segments, trends, void_risk
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.estimates import queries
 from tallymill.plans.registry import sql_statement
-from tallymill.schemas import USAGE_EVENTS, WINDOW_TOTALS
+from tallymill.schemas import INVOICES, TENANTS, USAGE_EVENTS, WINDOW_TOTALS
 from tests.support import frame, rows_of, sql_rows
 
 
@@ -93,6 +93,63 @@ def test_void_scores_rank_voided_invoices_first(spark, data_dir):
     assert area_under_roc([scores[number] for number in settled], voided) >= 0.7
 
 
+def stored_day(tenant, day, quantity=1.0):
+    return (tenant, "api", "1 day", day, day + DAY, quantity, 1)
+
+
+def test_usage_forecast_of_steady_spiky_and_odd_series(spark):
+    cutoff = utc(2024, 1, 8)
+    series = {
+        "steady": [10.0] * 56,
+        "spiky": [1e9] + [10.0] * 55,
+        "refunded": [-5.0] * 56,
+        "": [math.nan, 1.8e19],
+    }
+    rows = [
+        stored_day(tenant, cutoff - age * DAY, quantity)
+        for tenant, quantities in series.items()
+        for age, quantity in enumerate(quantities, 1)
+    ]
+    forecast = forecasts.forecast_usage(frame(spark, WINDOW_TOTALS, rows), cutoff, horizon_days=1)
+    assert dict(rows_of(forecast, "tenant_id", "predicted_quantity")) == {
+        "steady": pytest.approx(10),
+        "spiky": pytest.approx(10, abs=1),
+        "refunded": 0,
+    }
+
+
+def test_bill_forecast_of_steady_charges_and_credits(spark):
+    cutoff, per_day = utc(2023, 12, 15), {"": 0, "paying": 100, "refunded": -7}
+    rows = [(t, cutoff - age * DAY, cents) for t, cents in per_day.items() for age in range(1, 90)]
+    priced = frame(spark, "tenant_id string, window_start timestamp, total_cents bigint", rows)
+    bills = forecasts.forecast_bills(priced, cutoff)
+    expected = [(tenant, 14 * cents, 31 * cents) for tenant, cents in per_day.items()]
+    assert rows_of(bills, "tenant_id", "spent_cents", "predicted_cents") == expected
+
+
+def test_churn_is_learned_from_tenants_that_stopped_for_good(spark):
+    cutoff = utc(2023, 12, 25)
+    quiet_days = {f"staying {n}": 0 for n in range(30)} | {f"gone {n}": n for n in range(10, 80)}
+    rows = [
+        stored_day(tenant, cutoff - age * DAY, math.nan)
+        for tenant, quiet in quiet_days.items()
+        for age in range(quiet + 1, 90)
+    ]
+    scored = rows_of(churn.churn_scores(frame(spark, WINDOW_TOTALS, rows), cutoff))
+    assert area_under_roc([row[2] for row in scored], ["gone" in row[0] for row in scored]) == 1
+
+
+def test_void_risk_is_learned_from_invoices_with_misshapen_lines(spark):
+    def invoice(number):
+        start, is_bad = utc(2023, 9 + number // 50), number % 5 == 0
+        lines, status = ('{"no": "array"}', "void") if is_bad else ("[]", "finalized")
+        return (number, f"t{number % 7}", start, start + DAY, 0, lines, status, start)
+
+    invoices = frame(spark, INVOICES, [invoice(number) for number in range(200)])
+    scored = rows_of(void_risk.void_scores(invoices, frame(spark, TENANTS, []), utc(2023, 11)))
+    assert area_under_roc([row[2] for row in scored], [row[0] % 5 == 0 for row in scored]) == 1
+
+
 def best_kmeans_cost(points, k, runs):
     rng, costs = np.random.default_rng(0), []
     for _ in range(runs):

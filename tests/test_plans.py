@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.pricing import attach_effective_plan
+from tallymill.operators.retries import dedupe_events
 from tallymill.plans.registry import named_queries
 from tallymill.schemas import PRICING_PLANS
 from tests.support import at, frame
@@ -55,7 +56,9 @@ def test_the_clock_shuffles_events_once_and_evenly(query, strained_spark):
     assert late.select(F.spark_partition_id()).distinct().count() == 3
 
 
-def test_a_hot_series_is_split_when_plans_are_too_large_to_broadcast(spark):
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """90,000 rows with a third under one key, in a session that takes them for very many."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -63,12 +66,25 @@ def test_a_hot_series_is_split_when_plans_are_too_large_to_broadcast(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     number = F.col("id")
-    usage = session.range(0, 90_000, numPartitions=8).select(
+    return session.range(0, 90_000, numPartitions=8).select(
+        number.alias("seq"),
         F.when(number % 3 == 0, 0).otherwise(number % 1000).cast("string").alias("tenant_id"),
         F.lit("api").alias("event_type"),
-        F.timestamp_seconds(F.abs(F.hash(number))).alias("window_start"),
+        F.lit("e").alias("event_id"),
+        F.timestamp_micros(F.abs(F.hash(number))).alias("ingested_at"),
     )
-    plans = [(str(tenant), "api", "{}", at("1970-01-01")) for tenant in range(1000)]
-    joined = attach_effective_plan(usage, frame(session, PRICING_PLANS, plans))
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def assert_spread_evenly(result):
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 9_000
+
+
+def test_a_hot_series_is_split_when_plans_are_too_large_to_broadcast(skewed):
+    rows = [(str(tenant), "api", "{}", at("1970-01-01")) for tenant in range(1000)]
+    plans = frame(skewed.sparkSession, PRICING_PLANS, rows)
+    assert_spread_evenly(attach_effective_plan(skewed, plans, "ingested_at"))
+
+
+def test_the_copies_of_a_hot_id_never_meet_in_one_task(skewed):
+    assert_spread_evenly(dedupe_events(skewed))
