@@ -55,8 +55,10 @@ def deliver(feed: Path, table: pa.Table) -> None:
     """Add one file to a feed, dated after all earlier ones."""
     moment = next(_delivery_times)
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, feed / f"{moment}.parquet")
-    os.utime(feed / f"{moment}.parquet", (moment, moment))
+    hidden = feed / f"_{moment}"
+    pq.write_table(table, hidden)
+    os.utime(hidden, (moment, moment))
+    hidden.rename(feed / f"{moment}.parquet")
 
 
 def rows_of(result, *columns) -> list[tuple]:

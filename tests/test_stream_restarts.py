@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, HOUR, MINUTE, Period, utc
@@ -26,7 +27,7 @@ from tallymill.schemas import (
     USAGE_EVENTS,
 )
 from tallymill.sources import layouts
-from tallymill.sources.event_log import open_log
+from tallymill.sources.event_log import FolderLog, open_log
 from tallymill.sources.feeds import Feed
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
@@ -194,6 +195,51 @@ def test_the_whole_chain_run_as_submissions_arrive(spark, trial, data):
     assert_same(documents.select(*expected.column_names), expected)
 
 
+def test_the_chain_after_each_stage_failed_in_mid_batch(spark, trial, data, monkeypatch):
+    def fail(*_):
+        raise OSError("lost the connection")
+
+    def bill():
+        tenants, plans = data.path("tenants"), data.path("pricing_plans")
+        bill_submissions(spark, trial.feed, tenants, plans, workspace)
+
+    workspace = Workspace.under(trial.output)
+    deliver(Path(trial.feed.location), *trial.pieces("submissions", SUBMISSION_ARRIVAL, cuts=[]))
+    for step in [(FolderLog, "publish"), (FolderTable, "upsert")]:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(*step, fail)
+            bill()
+    bill()
+    expected = trial.expected("bill_end_to_end").drop("line_count")
+    documents = documents_table(spark, workspace.invoices).read()
+    assert_same(documents.select(*expected.column_names), expected)
+
+
+def test_ingest_and_metering_keep_running_side_by_side(spark, trial):
+    def submit(seq, event_id):
+        body = json.dumps({"event_id": event_id, "tenant_id": "t", "type": "api", "quantity": seq})
+        return (seq, MONDAY + seq * SECOND, body)
+
+    Path(trial.feed.location).mkdir()
+    log, *side_tables = [f"{trial.side}/{name}" for name in ("log", "late", "bad", "checkpoint")]
+    streams = [
+        start_ingestion(spark, trial.feed, log, trial.rejected, trial.checkpoint, interval=SECOND),
+        start_metering(spark, log, trial.output, *side_tables, interval=SECOND),
+    ]
+    totals = FolderTable(spark, trial.output, layouts.AGGREGATES)
+    try:
+        for rows, total in [([submit(1, "a")], 1), ([submit(2, "a"), submit(4, "b")], 5)]:
+            deliver(Path(trial.feed.location), arrow_table(SUBMISSIONS, rows))
+            for stream in streams:
+                # The first wait may end on a listing that began before the file was there.
+                stream.processAllAvailable()
+                stream.processAllAvailable()
+            assert rows_of(totals.read(), "total_quantity") == [(total,)] * 3
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def test_live_spend_with_updates_in_any_order(spark, trial):
     def start():
         tables, month = BillingTables.at(trial.data_dir), Period.month(2024, 1)
