@@ -11,9 +11,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import Period, as_utc
-from tallymill.jobs import aggregates, billing, imports, ingest, invoices, summaries
+from tallymill.jobs import aggregates, billing, imports, ingest, invoices, migration, summaries
 from tallymill.operators.lateness import LatenessPolicy
-from tallymill.operators.windows import ALL_DURATIONS
 from tallymill.plans.registry import named_queries
 from tallymill.session import build_session
 from tallymill.sources.feeds import Feed
@@ -40,6 +39,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "publish-audit-log": ingest.publish_audit_log,
     "upsert-totals": aggregates.upsert_window_updates,
     "backfill": aggregates.backfill,
+    "copy-tables": migration.copy_tables,
     "import-accounts": imports.import_accounts,
     "close-period": invoices.close_period,
     "finalize": invoices.finalize_period,
@@ -99,16 +99,15 @@ _READERS: dict[type, dict[str, Any]] = {
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kinds = [parameter.annotation, *get_args(parameter.annotation)]
     settings = next((dict(_READERS[kind]) for kind in kinds if kind in _READERS), {})
-    if get_origin(parameter.annotation) is Sequence:
-        settings["nargs"] = "+"
-    if parameter.name == "durations":
-        settings["choices"] = ALL_DURATIONS
-    if parameter.default not in (parameter.empty, None, False):
-        default = parameter.default
+    default = parameter.default
+    if Sequence in map(get_origin, kinds):
+        # A list that has a default takes any part of that default.
+        settings.update(nargs="+", choices=default if isinstance(default, tuple) else None)
+    if default not in (parameter.empty, None, False):
         settings["help"] = f"default: {default.total_seconds() if timedelta in kinds else default}"
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        required=parameter.default is parameter.empty,
+        required=default is parameter.empty,
         default=argparse.SUPPRESS,
         **settings,
     )

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.times import Period
+from tallymill.jobs.migration import copy_table
 from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.lateness import with_clock
 from tallymill.operators.pricing import price_days
 from tallymill.operators.windows import lies_within
 from tallymill.sources.feeds import Feed, replay
 from tallymill.sources.files import on_all_cores
-from tallymill.sources.folder_table import FolderTable, no_rows
+from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import read_table, table_path
 
@@ -40,10 +41,7 @@ class DataFolder:
 
     def copy(self, layout: Layout, folder: str) -> FolderTable:
         """A writable copy, under `folder`, of the table that the layout names."""
-        table = FolderTable(self.spark, f"{folder}/{layout.name}", layout)
-        all_columns = no_rows(self.spark, layout.schema)
-        table.append(all_columns.unionByName(self.read(layout.name), allowMissingColumns=True))
-        return table
+        return copy_table(self.spark, self.location, f"{folder}/{layout.name}", layout)
 
     def invoices_to_parse(self) -> DataFrame:
         """The stored invoices, for a query that reads their JSON lines."""

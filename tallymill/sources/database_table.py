@@ -12,7 +12,7 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallymill.functions.amounts import is_finite
 from tallymill.functions.times import Period
@@ -21,12 +21,13 @@ from tallymill.sources.layouts import Layout
 logger = logging.getLogger(__name__)
 
 _STANDARD_TYPES = {
-    "string": "VARCHAR(4000)",
+    "string": "CLOB",
     "timestamp": "TIMESTAMP",
     "double": "DOUBLE PRECISION",
     "bigint": "BIGINT",
     "int": "INTEGER",
 }
+_STANDARD_KEY_TYPES = {**_STANDARD_TYPES, "string": "VARCHAR(4000)"}
 _POSTGRES_TYPES = {**_STANDARD_TYPES, "string": "TEXT", "timestamp": "TIMESTAMPTZ"}
 
 
@@ -73,15 +74,15 @@ class DatabaseTable:
             self._execute(self._create_statement(self.layout.name))
 
     def read(self, near: Period | None = None) -> DataFrame:
-        """The rows, over several connections if the key has a time. `near` narrows that time."""
+        """The rows, over several connections if the layout has a time, which `near` narrows."""
         reader = self.spark.read.format("jdbc").options(**self._options(self.layout.name))
-        times = [name for name in self.layout.key if self._is_a(name, TimestampType)]
-        if times:
-            first, last = self._time_bounds(times[0], near)
+        column = self.layout.time
+        if column:
+            first, last = self._time_bounds(column, near)
             if first is not None:
-                reader = reader.options(partitionColumn=times[0], lowerBound=first, upperBound=last)
+                reader = reader.options(partitionColumn=column, lowerBound=first, upperBound=last)
         rows = reader.load().select(*self.columns).fillna(math.nan, self._doubles)
-        return rows.where(near.contains(times[0])) if near and times else rows
+        return rows.where(near.contains(column)) if near and column else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones, in one transaction. Safe to repeat."""
@@ -127,13 +128,16 @@ class DatabaseTable:
             return {}
         return {name: f"{name}_length" for name in self.layout.key if self._is_a(name, StringType)}
 
+    def _column_definition(self, name: str) -> str:
+        is_key = name in self.layout.key
+        standard = _STANDARD_KEY_TYPES if is_key else _STANDARD_TYPES
+        types = _POSTGRES_TYPES if self.database.is_postgres else standard
+        definition = f'"{name}" {types[self._schema[name].dataType.simpleString()]}'
+        return f"{definition} NOT NULL" if is_key else definition
+
     def _create_statement(self, table: str) -> str:
-        types = _POSTGRES_TYPES if self.database.is_postgres else _STANDARD_TYPES
         key = list(self.layout.key)
-        columns = [
-            f'"{f.name}" {types[f.dataType.simpleString()]}' + (" NOT NULL" * (f.name in key))
-            for f in self._schema
-        ]
+        columns = [self._column_definition(name) for name in self.columns]
         for text, length in self._length_columns().items():
             columns.append(f'"{length}" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("{text}"))')
             key.append(length)

@@ -119,7 +119,7 @@ class FolderTable:
         if self.layout.partition_columns and any(entry.is_file for entry in entries):
             raise ValueError(
                 f"{self.location} is not partitioned by {self.layout.partition_columns}. "
-                "Append its rows to a new location, and write there."
+                "Copy it with `tallymill copy-tables`, and write to the copy."
             )
         return bool(entries)
 

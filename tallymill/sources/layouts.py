@@ -63,6 +63,9 @@ INVOICES = Layout(
     time="period_start",
 )
 
+# The five tables that make up the billing system's own records.
+STORED = {layout.name: layout for layout in (TENANTS, PLANS, AUDIT_LOG, AGGREGATES, INVOICES)}
+
 INVOICE_DOCUMENTS = Layout(
     "invoice_documents",
     schemas.INVOICE_DOCUMENTS,

@@ -16,8 +16,6 @@ from tallymill.sources.layouts import Layout
 # A path on any Hadoop file system, a JDBC URL, or a database with its connection settings.
 Location = str | Database
 
-_BY_TIME = {t.name: t for t in (layouts.AGGREGATES, layouts.AUDIT_LOG, layouts.INVOICES)}
-
 
 def open_table(
     spark: SparkSession, location: Location, layout: Layout
@@ -43,16 +41,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_location(home: Location, name: str) -> Location:
+    """Where a data folder or a database keeps the table of that name."""
+    is_database = isinstance(home, Database) or home.startswith("jdbc:")
+    return home if is_database else table_path(home, name)
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, near: Period | None = None
+    spark: SparkSession, home: Location, name: str, near: Period | None = None
 ) -> DataFrame:
-    """One table of a data folder, with its declared schema.
+    """One table of a data folder or a database, with its declared schema.
 
-    If a job of this package wrote the table, `near` skips its folders of other times.
+    `near` skips what is stored apart for other times, but is no exact filter.
     """
     schema = schemas.TABLES[name]
-    layout = replace(_BY_TIME[name], schema=schema) if name in _BY_TIME else Layout(name, schema)
-    return FolderTable(spark, table_path(data_dir, name), layout).read(near)
+    layout = replace(layouts.STORED.get(name, Layout(name, schema)), schema=schema)
+    return open_table(spark, table_location(home, name), layout).read(near)
 
 
 @dataclass(frozen=True)
@@ -66,10 +70,8 @@ class BillingTables:
     @classmethod
     def at(cls, location: Location) -> "BillingTables":
         """The tables under their usual names, in one data folder or one database."""
-        if isinstance(location, Database) or location.startswith("jdbc:"):
-            return cls(location, location, location)
         stored = [layouts.AGGREGATES, layouts.TENANTS, layouts.PLANS]
-        return cls(*[table_path(location, layout.name) for layout in stored])
+        return cls(*[table_location(location, layout.name) for layout in stored])
 
     def read(
         self, spark: SparkSession, near: Period | None = None

@@ -32,6 +32,8 @@ def test_options_become_typed_arguments():
     assert live.policy == LatenessPolicy(timedelta(seconds=5), timedelta(minutes=1))
     paced = parse("sessions --events a?files_per_batch=9 --sessions b --checkpoint c".split())
     assert (live.events, paced.events) == ("a", Feed("a", 9))
+    invoice = parse("invoice --tables a --output b --tenant-ids acme t2".split())
+    assert invoice.tenant_ids == ["acme", "t2"]
     with pytest.raises(SystemExit):
         parse([*backfill, "December"])
 

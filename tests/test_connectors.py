@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, Period, instant, utc
 from tallymill.jobs.invoices import documents_table, write_invoices
+from tallymill.jobs.migration import copy_tables
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.live.queries import meter_broker_to_database
 from tallymill.schemas import USAGE_AGGREGATES
 from tallymill.sources import layouts
 from tallymill.sources.database_table import Database, DatabaseTable
 from tallymill.sources.event_log import KafkaLog, from_messages, open_log, to_messages
-from tallymill.sources.tables import BillingTables, open_table
+from tallymill.sources.tables import BillingTables, open_table, read_table
 from tallymill.streaming.metering import start_metering
 from tests.support import assert_same, frame, rows_of, stated_result
 
@@ -71,6 +72,16 @@ def test_invoices_from_a_database(spark, url, tmp_path):
     assert rows_of(documents_table(spark, str(tmp_path)).read(), "total_cents") == [(20,)]
 
 
+def test_tables_are_taken_over_from_a_database_once(spark, url, tmp_path):
+    event = (1, "t", "e", "api", 2.0, None, MONDAY, MONDAY)
+    tables = {"usage_aggregates": [day("api", 10.0)], "usage_events": [event]}
+    for name, rows in tables.items():
+        stored(spark, url, layouts.STORED[name], rows)
+    for _ in range(2):
+        copy_tables(spark, url, str(tmp_path), list(tables))
+    assert {name: rows_of(read_table(spark, str(tmp_path), name)) for name in tables} == tables
+
+
 def test_submissions_are_metered_into_a_database(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     expected = stated_result(data_dir, "meter_broker_to_database")
