@@ -3,7 +3,8 @@
 Results never depend on these settings, so any other session works too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -52,6 +53,20 @@ def build_session(
     return spark
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the streams that start meanwhile. Each keeps its own copy."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def connector_options(spark: SparkSession, connector: str) -> dict[str, str]:
     """The settings under `spark.tallymill.<connector>.`, which keep secrets out of addresses."""
     prefix = f"spark.tallymill.{connector}."

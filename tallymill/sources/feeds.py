@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.scratch import new_folder
+from tallymill.session import temporary_setting
 from tallymill.sources.files import Files, write_once
 from tallymill.sources.tables import read_table, table_path
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALLEST_FILE = 128 * 2**10
 _LARGEST_FILE = 128 * 2**20
 
@@ -57,6 +59,17 @@ def replay(
     try:
         if any(a.modified_ms >= b.modified_ms for a, b in pairwise(files.parts(folder))):
             raise OSError(f"A replay needs a file system that can set modification times: {folder}")
-        yield Feed(folder, per_batch)
+        with _fitting_partitions(spark, cores):
+            yield Feed(folder, per_batch)
     finally:
         files.discard(folder)
+
+
+def _fitting_partitions(spark: SparkSession, cores: int) -> AbstractContextManager[None]:
+    """No more shuffle partitions than cores, unless their number was chosen on purpose.
+
+    Each partition has a state store to commit in every batch, even if it is empty.
+    """
+    if spark.conf.get(_PARTITIONS, None):
+        return nullcontext()
+    return temporary_setting(spark, _PARTITIONS, str(min(cores, int(spark.conf.get(_PARTITIONS)))))

@@ -63,6 +63,10 @@ class FolderTable:
     def exists(self) -> bool:
         return self._files.exists(self.location)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been written to the location yet."""
+        return not self._files.entries(self.location)
+
     def create(self) -> None:
         """Make the table readable before anything is written to it."""
         self._files.make_folder(self.location)
@@ -87,13 +91,15 @@ class FolderTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        if self._prepare():
+        self._prepare()
+        if not self.is_empty():
             rows = rows.join(self.read(), list(self.layout.key), "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones. `rows` has unique keys and is read thrice."""
-        stored = self._prepare() and self._existing(self._folders_of(self._sliced(rows)))
+        self._prepare()
+        stored = [] if self.is_empty() else self._existing(self._folders_of(rows))
         if not stored:
             return self.append(rows)
         kept = self._read_folders(stored).join(rows, list(self.layout.key), "left_anti")
@@ -101,16 +107,17 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, where: Column, near: Period | None = None) -> None:
         """Swap the stored rows that meet `where` for `rows`. `near` is as in `read`."""
-        outdated = self._prepare() and self._folders_of(self._sliced(self.read(near).where(where)))
+        self._prepare()
+        outdated = [] if self.is_empty() else self._folders_of(self.read(near).where(where))
         if not outdated:
             return self.append(rows)
         rows = materialize(rows.select(*self.columns))
-        stored = self._existing(sorted({*outdated, *self._folders_of(self._sliced(rows))}))
+        stored = self._existing(sorted({*outdated, *self._folders_of(rows)}))
         kept = self._read_folders(stored).where(~F.coalesce(where, F.lit(False)))
         self._rewrite(stored, kept, rows)
 
-    def _prepare(self) -> bool:
-        """Finish an interrupted change, and tell whether anything is stored."""
+    def _prepare(self) -> None:
+        """Finish an interrupted change, and refuse a location that is laid out differently."""
         for staged, emptied in self._interrupted_changes():
             logger.warning("Finishing the interrupted change that is staged in %s", staged)
             self._publish(staged, emptied)
@@ -121,7 +128,6 @@ class FolderTable:
                 f"{self.location} is not partitioned by {self.layout.partition_columns}. "
                 "Copy it with `tallymill copy-tables`, and write to the copy."
             )
-        return bool(entries)
 
     def _rewrite(self, folders: list[str], kept: DataFrame, new: DataFrame) -> None:
         """Replace the content of `folders` by the rows `kept` from them and the `new` ones.
@@ -199,8 +205,8 @@ class FolderTable:
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into. The calendar bounds their number."""
-        folders = rows.select(*self.layout.partition_columns).distinct().select(self._folder())
-        return sorted(folder for (folder,) in folders.collect())
+        partitions = self._sliced(rows).select(*self.layout.partition_columns).distinct()
+        return sorted(folder for (folder,) in partitions.select(self._folder()).collect())
 
     def _folders_under(self, root: str) -> list[str]:
         names = self.layout.partition_columns

@@ -1,7 +1,5 @@
 """Monitors of how tenants send: bursts, resource sessions and silences."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import MINUTE, floor_time, interval_text, micros, micros_between
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.schemas import USAGE_EVENTS
+from tallymill.session import temporary_setting
 from tallymill.sources.feeds import Feed, as_feed
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.layouts import OFTEN_CHANGED, Layout
@@ -112,27 +111,17 @@ def start_resource_sessions(
         .drop("session_window")
     )
     # Without this setting, every event of a hot resource is shuffled to one task.
-    with _setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
+    with temporary_setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
         return stream_writer(closed, checkpoint, interval).format("parquet").start(sessions)
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting just long enough for a starting stream to take its copy."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def read_sessions(spark: SparkSession, sessions: str, checkpoint: str | None = None) -> DataFrame:
     """The closed sessions. Given the stopped job's checkpoint, also those that are still open."""
     closed = spark.read.schema(SESSIONS).parquet(sessions)
     if checkpoint is None or not has_committed(spark, checkpoint):
         return closed
     state = spark.read.format("statestore").load(progress_folder(checkpoint)).select("value.*")
+    # The state names each running aggregate after its function.
     return closed.union(state.select("tenant_id", "resource_id", "min", "max", "count"))
 
 

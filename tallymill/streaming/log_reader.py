@@ -14,6 +14,7 @@ from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
 from tallymill.streaming.micro_batches import Step, start_steps
 
+# An upsert works on partitions, so all positions go into the one called `version=latest`.
 POSITIONS = Layout(
     "log_positions", f"{LOG_POSITIONS}, version string", ["log_partition"], split_by=["version"]
 )
