@@ -16,6 +16,7 @@ from tallymill.operators.windows import (
 )
 from tallymill.schemas import WINDOW_UPDATES
 from tallymill.scratch import materialize
+from tallymill.session import meanwhile
 from tallymill.sources import layouts
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import Location, open_table
@@ -46,12 +47,13 @@ def upsert_window_updates(
     """
     emitted = spark.read.schema(WINDOW_UPDATES).parquet(updates)
     refused = emitted.where(~has_series_key()).distinct().withColumn("reason", F.lit("null_key"))
-    FolderTable(spark, quarantine, layouts.REJECTED_UPDATES).insert_missing(refused)
+    rejects = FolderTable(spark, quarantine, layouts.REJECTED_UPDATES)
 
     target = open_table(spark, aggregates, layouts.AGGREGATES)
     target.create()
     latest = latest_updates(emitted).withColumn("updated_at", instant(now or datetime.now(UTC)))
-    target.upsert(materialize(latest))
+    with meanwhile(spark, rejects.insert_missing, refused):
+        target.upsert(materialize(latest))
 
 
 def backfill(

@@ -19,9 +19,10 @@ from tallymill.operators.stored_invoices import (
     settle_drafts,
     with_lines,
 )
-from tallymill.operators.windows import lies_within
+from tallymill.operators.windows import daily, lies_within
 from tallymill.schemas import PLAN_KEY
 from tallymill.scratch import materialize
+from tallymill.session import meanwhile
 from tallymill.sources import layouts
 from tallymill.sources.files import on_all_cores
 from tallymill.sources.folder_table import FolderTable
@@ -78,10 +79,7 @@ def write_invoices(
     priced = _price_once(usage, tenants, plans, effective_only)
     invoices = build_invoices(invoice_lines(priced), billed, period, period.end)
     month = Period(period.start, first_of_month(period.start, 1))
-    documents_table(spark, output).replace(invoices, month.contains("period_start") & chosen, month)
-    failures_table(spark, output).replace(
-        failures(priced), month.contains("window_start") & chosen, month
-    )
+    _replace_output(output, invoices, priced, month, chosen)
 
 
 def write_monthly_invoices(
@@ -98,16 +96,24 @@ def write_monthly_invoices(
     With `months`, the invoices of the months that it does not touch stay as they are.
     """
     months = months and months.whole_months()
-
-    def is_billed(time: str) -> Column:
-        return months.contains(time) if months else F.lit(True)
-
     aggregates, tenants, plans = tables.read(spark, months)
-    usage = aggregates.where(is_billed("window_start"))
-    priced = _price_once(usage, tenants, plans, effective_only)
+    priced = _price_once(daily(aggregates, months), tenants, plans, effective_only)
     invoices = monthly_invoices(invoice_lines(priced), now or datetime.now(UTC))
-    documents_table(spark, output).replace(invoices, is_billed("period_start"), months)
-    failures_table(spark, output).replace(failures(priced), is_billed("window_start"), months)
+    _replace_output(output, invoices, priced, months, chosen=F.lit(True))
+
+
+def _replace_output(
+    output: str, invoices: DataFrame, priced: DataFrame, months: Period | None, chosen: Column
+) -> None:
+    """Replace the documents and pricing failures of the `chosen` tenants in `months`, or in all."""
+
+    def is_outdated(time: str) -> Column:
+        return months.contains(time) & chosen if months else chosen
+
+    spark = invoices.sparkSession
+    unpriced = failures_table(spark, output)
+    with meanwhile(spark, unpriced.replace, failures(priced), is_outdated("window_start"), months):
+        documents_table(spark, output).replace(invoices, is_outdated("period_start"), months)
 
 
 def close_period(

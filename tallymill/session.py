@@ -1,12 +1,14 @@
-"""A Spark session tuned for the jobs in this package.
+"""A Spark session tuned for the jobs in this package, and helpers that work on any session.
 
 Results never depend on these settings, so any other session works too.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that Spark reads only when it starts.
@@ -67,6 +69,15 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, before)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, write: Callable[..., Any], *args: Any) -> Iterator[None]:
+    """Run an independent `write(*args)` beside the block, which fails unless both succeed."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(write), *args)
+        yield
+        running.result()
+
+
 def connector_options(spark: SparkSession, connector: str) -> dict[str, str]:
     """The settings under `spark.tallymill.<connector>.`, which keep secrets out of addresses."""
     prefix = f"spark.tallymill.{connector}."
