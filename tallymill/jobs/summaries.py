@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics import sketches
 from tallymill.functions.times import Period
+from tallymill.sources.files import write_once
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.layouts import AUDIT_LOG, Layout
 
@@ -29,5 +30,7 @@ def store_resource_sketches(
 
 def store_id_filter(spark: SparkSession, audit_log: str, target: str) -> DataFrame:
     """Write a Bloom filter of all audited ids to a new location, and return it as stored."""
-    sketches.id_filter(FolderTable(spark, audit_log, AUDIT_LOG).read()).write.parquet(target)
+    blocks = sketches.id_filter(FolderTable(spark, audit_log, AUDIT_LOG).read())
+    if not write_once(blocks, target):
+        raise FileExistsError(f"{target} exists already. Each filter needs a location of its own.")
     return spark.read.schema(sketches.ID_FILTER).parquet(target)
