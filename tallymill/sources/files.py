@@ -74,6 +74,10 @@ class Files:
         """Remove working files. Only for locations that the caller made up and wrote itself."""
         self._fs.delete(self._path(location), True)
 
+    def discard_at_exit(self, location: str) -> None:
+        """Like `discard`, but when the application ends."""
+        self._fs.deleteOnExit(self._path(location))
+
     def read_json(self, location: str) -> Any:
         stream = self._fs.open(self._path(location))
         try:
@@ -82,11 +86,14 @@ class Files:
             stream.close()
 
     def write_json(self, location: str, value: Any) -> None:
+        self.write_bytes(location, json.dumps(value).encode())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = _draft_beside(location)
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(bytearray(json.dumps(value).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, location)
