@@ -49,7 +49,7 @@ def derive(rows: DataFrame, source: str, compute: BatchFunction, columns: str) -
     names, types = [field.name for field in carried], to_arrow_schema(added).types
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches, source):
+        for batch in bounded(batches, source):
             computed = _typed(compute(batch[source]), types)
             yield pa.record_batch(batch.select(names).columns + computed, names + added.names)
 
@@ -62,7 +62,7 @@ def summarize(rows: DataFrame, source: str, compute: BatchFunction, columns: str
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches, source):
+        for batch in bounded(batches, source):
             yield pa.record_batch(_typed(compute(batch[source]), schema.types), schema=schema)
 
     ship_package(rows.sparkSession)
@@ -76,7 +76,7 @@ def _typed(columns: Sequence, types: Sequence[pa.DataType]) -> list[pa.Array]:
     ]
 
 
-def _bounded(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows that exceed `BATCH_BYTES` of `source` by their last row at most."""
     for batch in batches:
         column = batch[source]

@@ -1,5 +1,6 @@
 """Rows of unequal length in one flat NumPy array, the layout that Arrow uses too."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -25,6 +26,10 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: ArrayLike) -> Self:
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[np.ndarray]) -> Self:
+        return cls.of_lengths(np.concatenate(rows), [len(row) for row in rows])
+
     @classmethod
     def of_bytes(cls, column: pa.Array, dtype: DTypeLike = np.uint8) -> Self:
         """The bytes of a string or binary column, read as `dtype`. A null is an empty row."""
@@ -39,6 +44,13 @@ class Ragged:
         """The numbers of a list column. A null is an empty row."""
         return cls.of_lengths(column.flatten().to_numpy(), column.value_lengths().fill_null(0))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """Row by row, the values of all `parts`, which have equally many rows."""
+        order = np.argsort(np.concatenate([part.owners for part in parts]), kind="stable")
+        values = np.concatenate([part.values for part in parts])
+        return cls(values[order], sum(part.offsets for part in parts))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
