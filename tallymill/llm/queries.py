@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import bpe, language_id, line_rules, main_text, packing, secret_scan
+from tallymill.llm import (
+    bpe,
+    jaccard,
+    language_id,
+    line_rules,
+    lm_scoring,
+    main_text,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+)
+from tallymill.llm.shingles import Similarity
 from tallymill.llm.vocabularies import vocabulary_file
 from tallymill.sources.files import on_all_cores
 from tallymill.sources.tables import table_path
@@ -18,6 +30,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return on_all_cores(spark.read.parquet(location), location)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the well-labelled ones, and its verdict."""
+    trusted = quality.trusted_ids(read(spark, data_dir, "labels"))
+    return quality.classify(read(spark, data_dir, "documents"), trusted)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = packing.pack(read(spark, data_dir, "documents"), vocabulary_file(TOKENIZER))
@@ -65,11 +83,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.extract(read(spark, data_dir, "pages"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.search(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether it outlasts the removal of boilerplate."""
     return line_rules.judge(read(spark, data_dir, "documents"))
 
 
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, by models that never saw the held-out tenth of them."""
+    docs = read(spark, data_dir, "documents")
+    return lm_scoring.score(docs, _in_fold(0, of=10), vocabulary_file(TOKENIZER))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that documents form by sharing nine tenths of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, percent=90)
+    return jaccard.components(read(spark, data_dir, "documents"), similarity)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by `doc_id` that any other tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
