@@ -61,7 +61,7 @@ WEAK = (
         min_length=2,
         clues=_SIGNS,
     ),
-    Pattern("session_access", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b", clues=("ASIA",)),
+    Pattern("session_access", IDENTIFIER, r"(?<!\w)ASIA[A-Z0-9]{16}(?!\w)", clues=("ASIA",)),
     Pattern("url_user", IDENTIFIER, r"://([\w.%+-]++)(?=:[^\s/@]++@)", group=1, clues=("://",)),
     Pattern(
         "passphrase",
