@@ -29,7 +29,8 @@ _NO_TOKEN = -1
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(`doc_id`, `ids`) for each row's `text`, by a `.tiktoken` rank file.
 
-    A null or empty text has no ids. The names of special tokens are ordinary text.
+    A null or empty text has no ids. The names of special tokens are ordinary text. Letters and
+    digits are those of the Unicode version that the `regex` package has.
     """
     codec = _on_executors(docs, ranks_file)
     texts = docs.select("doc_id", "text")
