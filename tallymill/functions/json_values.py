@@ -2,28 +2,36 @@
 
 `from_json` is strict about numbers, objects and arrays. But where it expects a string it takes
 any value and returns its JSON text, so "5" and 5 come out alike. `parse_strict` closes that gap.
+
+The parser's limit on digits is lifted. Spark has no options for two others, so a text counts as
+malformed if a key has over 50,000 characters or a value is nested over 1,000 deep.
 """
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from tallymill.functions.columns import all_of, using
+from tallymill.functions.columns import all_of, record, using
 
 # How timestamps are written to JSON: RFC 3339 in UTC, with microseconds.
 TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _MARK = "~"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_ESCAPED_LETTER = r"\\u(?:00[4-7]|017f|212a)"
 _MALFORMED = "_malformed"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MALFORMED,
+    "maxNumLen": str(2**31 - 1),
 }
 
+Check = Callable[[Column], Column]
+
 
 def parse_strict(text: Column, fields: StructType) -> Column:
     """The text's first JSON value as a struct; null unless it is an object that fits `fields`.
@@ -37,12 +45,100 @@ def parse_strict(text: Column, fields: StructType) -> Column:
 
     def if_it_fits(parsed: Column) -> Column:
         beyond_doubt = parsed[_MALFORMED].isNull() & _strings_are_quoted(text, parsed, fields)
-        marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-        return F.when(beyond_doubt | _has_type(marked, fields), parsed)
+        return F.when(beyond_doubt | _has_type(_marked(text), fields), parsed)
 
     return using(_parse(text, fields), if_it_fits)
 
 
+def parse_any_case(text: Column, fields: StructType, checks: Mapping[str, Check]) -> Column:
+    """Like `parse_strict` for strings, numbers and maps of strings, with other rules for keys.
+
+    A field's lower-case name matches in any case. Every occurrence of it must have the right type
+    and pass its entry in `checks`, and the last that is not null counts. Maps are merged instead,
+    later entries replacing earlier ones, and a null clears them. The caller checks final values.
+
+    A text is gone through member by member only if it names more fields than a plain parse fills.
+    """
+    names = "|".join(fields.names)
+    mentions = F.regexp_count(text, F.lit(rf'(?iu)"(?:{names})"\s*:|{_ESCAPED_LETTER}'))
+
+    def settled(parsed: Column) -> Column:
+        filled = sum(parsed[name].isNotNull().cast("int") for name in fields.names)
+        is_plain = parsed[_MALFORMED].isNull() & (mentions == filled)
+        return F.when(
+            is_plain & _strings_are_quoted(text, parsed, fields), parsed.dropFields(_MALFORMED)
+        ).otherwise(using(_marked(text), lambda marked: _by_member(marked, fields, checks)))
+
+    return using(_parse(text, fields), settled)
+
+
+def _by_member(marked: Column, fields: StructType, checks: Mapping[str, Check]) -> Column:
+    def occurrences(members: Column) -> Column:
+        def named(name: str) -> Column:
+            return F.filter(members, lambda each: _folded(each["key"]) == _MARK + name)["value"]
+
+        return record(**{name: named(name) for name in fields.names})
+
+    def is_sound(field: StructField, values: Column) -> Column:
+        def fits(value: Column) -> Column:
+            check = checks.get(field.name, lambda _: F.lit(True))
+            if isinstance(field.dataType, MapType):
+                items = _members(value)["value"]
+                return value.startswith("{") & F.forall(items, lambda v: _has_type(v, StringType()))
+            return _has_type(value, field.dataType) & check(_typed(value, field.dataType))
+
+        return F.forall(values, lambda value: value.isNull() | fits(value))
+
+    def final(field: StructField, values: Column) -> Column:
+        if isinstance(field.dataType, MapType):
+            return _merged(values)
+        return _typed(F.try_element_at(F.array_compact(values), F.lit(-1)), field.dataType)
+
+    def assemble(found: Column) -> Column:
+        sound = all_of(*[is_sound(field, found[field.name]) for field in fields])
+        return F.when(sound, record(**{f.name: final(f, found[f.name]) for f in fields}))
+
+    is_object = using(_parse(marked, fields), lambda x: x.isNotNull() & x[_MALFORMED].isNull())
+    return F.when(is_object, using(using(_members(marked), occurrences), assemble))
+
+
+def _merged(objects: Column) -> Column:
+    """One map of the marked objects that follow the last null."""
+    nothing = F.array().cast("array<struct<key:string,value:string>>")
+
+    def add(so_far: Column, more: Column) -> Column:
+        return F.coalesce(F.concat(so_far, _members(more)), nothing)
+
+    def as_map(entries: Column) -> Column:
+        sides = [F.transform(entries[side], _unmarked) for side in ("key", "value")]
+        return using(F.array(*sides), lambda both: _map_of_last_values(both[0], both[1]))
+
+    return F.aggregate(objects, nothing, add, as_map)
+
+
+def _marked(text: Column) -> Column:
+    """The text with `_MARK` at the start of every string, which tells them from other values."""
+    return F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+
+
+def _unmarked(value: Column) -> Column:
+    return F.substr(value, F.lit(len(_MARK) + 1))
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    return _unmarked(value) if isinstance(kind, StringType) else value.try_cast(kind.simpleString())
+
+
+def _members(marked: Column) -> Column:
+    """An object's keys and values as they are written, repeated keys included."""
+    return F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
+
+
+def _folded(key: Column) -> Column:
+    """Simple case folding, for the letters that fold to ASCII: long s and the Kelvin sign too."""
+    return F.translate(key, f"{string.ascii_uppercase}\u017f\u212a", f"{string.ascii_lowercase}sk")
+
+
 def _parse(text: Column, fields: StructType) -> Column:
     return F.from_json(text, StructType([*fields, StructField(_MALFORMED, StringType())]), _STRICT)
 
@@ -95,18 +191,17 @@ def _has_type(value: Column, kind: DataType) -> Column:
 
 def last_of_each_key(parsed_map: Column) -> Column:
     """A map without repeated keys, which Spark's JSON parser keeps as often as they are written."""
+    return using(parsed_map, lambda found: _map_of_last_values(F.map_keys(found), F.map_values(found)))
 
-    def deduplicated(members: Column) -> Column:
-        keys, values = F.map_keys(members), F.map_values(members)
-        distinct = F.array_distinct(keys)
-
-        def last_value(key: Column) -> Column:
-            return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-        rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
-        return F.when(F.size(distinct) < F.size(members), rebuilt).otherwise(members)
+def _map_of_last_values(keys: Column, values: Column) -> Column:
+    def last_value(key: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-    return using(parsed_map, deduplicated)
+    distinct = F.array_distinct(keys)
+    repeats = F.size(distinct) < F.size(keys)
+    last_values = F.when(repeats, F.transform(distinct, last_value)).otherwise(values)
+    return F.map_from_arrays(distinct, last_values)
 
 
 def starts_with_null(text: Column) -> Column:

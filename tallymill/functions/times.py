@@ -13,6 +13,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# When these years begin, in microseconds since the epoch.
+_YEAR_0 = -62_167_219_200 * 10**6
+_YEAR_10000 = 253_402_300_800 * 10**6
+
 _RFC3339 = (
     r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 )
@@ -43,6 +47,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    return EPOCH + timedelta(microseconds=since_epoch)
+
+
 def interval_text(span: timedelta) -> str:
     """A span in the form that Spark's windows and watermarks take."""
     return f"{micros(span)} microseconds"
@@ -111,6 +119,24 @@ def parse_rfc3339(text: Column) -> Column:
     return F.when(text.rlike(_RFC3339), F.timestamp_micros(wall_clock - offset))
 
 
+def rfc3339_text(time: ColumnOrName) -> Column:
+    """The text that `parse_rfc3339` reads back; null for an instant that no such text names.
+
+    It is in UTC, unless only an offset brings the year within 0000 to 9999.
+    """
+    value, furthest = F.unix_micros(time), micros(DAY - MINUTE)
+
+    def by_range(early: object, usual: object, late: object) -> Column:
+        return F.when(value < _YEAR_0, early).when(value >= _YEAR_10000, late).otherwise(usual)
+
+    # Formatting a timestamp would use the session's zone, but a wall-clock time has none.
+    since_1970 = value + by_range(furthest, 0, -furthest)
+    wall_clock = F.timestamp_add("MICROSECOND", since_1970, F.to_timestamp_ntz(F.lit("1970")))
+    local = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+    text = F.concat(local, by_range("+23:59", "Z", "-23:59"))
+    return F.when(value.between(_YEAR_0 - furthest, _YEAR_10000 + furthest - 1), text)
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of time that includes its start and excludes its end."""
@@ -136,6 +162,11 @@ class Period:
     def month_to_date(cls, as_of: datetime) -> "Period":
         return cls(first_of_month(as_of), as_of)
 
+    @classmethod
+    def before(cls, end: datetime) -> "Period":
+        """All of history up to `end`."""
+        return cls(datetime.min, end)
+
     def contains(self, time: ColumnOrName) -> Column:
         time = as_column(time)
         return (time >= instant(self.start)) & (time < instant(self.end))

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 from tallymill.functions import json_values as js
 from tallymill.functions.amounts import is_finite, is_summable
 from tallymill.functions.columns import evaluate_once, record
-from tallymill.functions.times import instant, parse_rfc3339, shift, utc
+from tallymill.functions.times import instant, parse_rfc3339, rfc3339_text, shift, utc
 
 # Clients that leave a time field unset send this instant; it counts as no timestamp.
 UNSET_TIME = utc(1, 1, 1)
@@ -32,6 +32,7 @@ _EVENT = StructType(
         StructField("metadata", _TAGS),
     ]
 )
+_CHECKS = {"quantity": is_finite, "timestamp": lambda text: parse_rfc3339(text).isNotNull()}
 
 
 def decode_events(rows: DataFrame, text: str) -> DataFrame:
@@ -39,10 +40,11 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
 
     A text decodes if its first JSON value is null, or an object whose known fields all have the
     right type. Otherwise every added column but `decoded` is null. Fields that are missing, and
-    empty texts, are null too.
+    empty texts, are null too. Field names match in any case. Of a repeated field the last value
+    that is not null counts, except that `metadata` objects merge and a null clears them.
     """
     event = F.col("_event")
-    parsed = rows.withColumn("_event", js.parse_strict(F.col(text), _EVENT))
+    parsed = rows.withColumn("_event", js.parse_any_case(F.col(text), _EVENT, _CHECKS))
     timed = parsed.withColumn("_time", parse_rfc3339(event["timestamp"]))
     sound = (
         (event.isNotNull() | js.starts_with_null(F.col(text)))
@@ -99,10 +101,10 @@ def encode_event() -> Column:
         type="event_type",
         quantity="quantity",
         resource_id=F.nullif("resource_id", F.lit("")),
-        timestamp="occurred_at",
+        timestamp=rfc3339_text("occurred_at"),
         metadata=F.when(F.size("metadata") > 0, F.col("metadata")),
     )
-    return F.to_json(event, {**js.TIME_OPTIONS, "ignoreNullFields": "true"})
+    return F.to_json(event, {"ignoreNullFields": "true"})
 
 
 def _rejection() -> Column:
@@ -146,15 +148,20 @@ def broken_rules(max_clock_lead: timedelta | None = None) -> Column:
     return F.when(F.col("decoded"), broken).otherwise(F.array(F.lit("invalid_body")))
 
 
-def decode_log(records: DataFrame, for_metering: bool = False) -> DataFrame:
+def decode_log(
+    records: DataFrame, for_metering: bool = False, storable: Column | None = None
+) -> DataFrame:
     """Decode the committed log records and add `reason`, which is null for a usable event.
 
     Other writers share the log, so bad records are expected and never fail a job. A missing
-    timestamp gets no default here. `for_metering` also refuses quantities too large to add up.
+    timestamp gets no default here. `for_metering` also refuses quantities too large to add up,
+    and `storable` the events whose key a target table cannot hold.
     """
     reason = _rejection().when(F.isnull("occurred_at"), "missing_timestamp")
     if for_metering:
         reason = reason.when(~is_summable("quantity"), "absurd_quantity")
+    if storable is not None:
+        reason = reason.when(~storable, "unstorable_key")
     events = default_event_fields(decode_events(records.where("committed"), "record_value"))
     return _judged(events, reason, "record_value")
 

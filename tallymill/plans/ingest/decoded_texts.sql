@@ -17,18 +17,26 @@ WITH texts AS (
     SELECT * FROM first_values
     WHERE NOT regexp_matches(
         regexp_replace(doc, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
-), fields AS MATERIALIZED (
-    SELECT source, seq, f.key, f.type, f.value, f.value ->> '$' AS text
+), members AS MATERIALIZED (
+    SELECT source, seq, f.id, f.type, f.value, f.value ->> '$' AS text,
+        translate(f.key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZſ', 'abcdefghijklmnopqrstuvwxyzs') AS key
     FROM objects, json_each(doc) f
-    QUALIFY row_number() OVER (PARTITION BY source, seq, f.key ORDER BY f.id DESC) = 1
+), fields AS (
+    FROM members WHERE type <> 'NULL'
+    QUALIFY row_number() OVER (PARTITION BY source, seq, key ORDER BY id DESC) = 1
+), written_tags AS MATERIALIZED (
+    SELECT source, seq, m.id AS member, t.id, t.key, t.type, coalesce(t.value ->> '$', '') AS text
+    FROM (FROM members WHERE key = 'metadata' AND type = 'OBJECT') m, json_each(m.value) t
 ), tags AS (
-    SELECT source, seq, t.key, t.type, coalesce(t.value ->> '$', '') AS text
-    FROM (FROM fields WHERE key = 'metadata' AND type = 'OBJECT') m, json_each(m.value) t
-    QUALIFY row_number() OVER (PARTITION BY source, seq, t.key ORDER BY t.id DESC) = 1
+    FROM written_tags t
+    WHERE NOT EXISTS (
+        FROM members m WHERE m.source = t.source AND m.seq = t.seq AND m.id > t.member
+            AND m.key = 'metadata' AND m.type = 'NULL')
+    QUALIFY row_number() OVER (PARTITION BY source, seq, key ORDER BY member DESC, id DESC) = 1
 ), mistyped AS (
-    SELECT source, seq FROM tags WHERE type NOT IN ('VARCHAR', 'NULL')
+    SELECT source, seq FROM written_tags WHERE type NOT IN ('VARCHAR', 'NULL')
     UNION
-    SELECT source, seq FROM fields
+    SELECT source, seq FROM members
     WHERE type <> 'NULL' AND NOT coalesce(CASE
         WHEN key IN ('event_id', 'tenant_id', 'type', 'resource_id') THEN type = 'VARCHAR'
         WHEN key = 'metadata' THEN type = 'OBJECT'

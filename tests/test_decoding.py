@@ -49,16 +49,13 @@ def test_reasons(spark):
         body(type=" ", quantity=-3, resource_id=None, metadata=None),
         body(_malformed="a field of that name"),
         f" \n\t{body()} trailing text",
-        with_members('"event_id": 7, "event_id": "again"'),
-        with_members('"quantity": "5", "quantity": 5'),
-        with_members('"metadata": "none", "metadata": {}'),
-        with_members('"metadata": 5, "metadata": {"k": "v"}'),
         with_members('"other": {"k": 1, "k": 2}'),
-        with_members('"metadata": {"k": true, "k": null}'),
-        with_members('"type": {"k": 1, "k": 2}, "type": "api"'),
+        with_members(f'"deep": {"[" * 990}{"]" * 990}, "long": 0.{"1" * 2000}'),
+        body().upper(),
+        body(metadata={"k" * 49_000: "v"}),
         body(metadata={"note": 'long \\ "text" ' * 20_000}),
     ]
-    incomplete = [body(type=None), body(tenant_id=""), "{}", "null", " null,", body().upper()]
+    incomplete = [body(type=None), body(tenant_id=""), "{}", "null", " null,"]
     invalid = [None, "", " \n", "text", "5", '"text"', "[]", f"[{body()}]", body()[:-1], "﻿{}"]
     invalid += [body().replace('"', "'"), body()[:-1] + ",}", with_members('"other": NaN')]
     invalid += [body(quantity=value) for value in ["5", "NaN", "", True, [], math.nan, 10**400]]
@@ -67,12 +64,38 @@ def test_reasons(spark):
     invalid += [with_members(m) for m in ['"quantity": 1e999', '"typ\\u0065": 5', '"a": "\t"']]
     invalid += [body(metadata={key: 1}) for key in ['a"quantity', "metadata", "a:"]]
     invalid += [with_members(m) for m in ['"type" :5', '"type"\n:\n5', '"type":  true']]
+    invalid += [body(metadata={"k" * 50_001: "v"})]
+    invalid += [with_members(f'"deep": {"[" * 1001}{"]" * 1001}')]
+    repeated = [
+        '"event_id": 7, "event_id": "again"',
+        '"quantity": "5", "quantity": 5',
+        '"Quantity": 1e999, "quantity": 5',
+        '"TIMESTAMP": "now", "timestamp": "2024-01-01T10:00:00Z"',
+        '"metadata": "none", "metadata": {}',
+        '"metadata": 5, "metadata": {"k": "v"}',
+        '"metadata": {"k": true, "k": null}',
+        '"type": {"k": 1, "k": 2}, "type": "api"',
+    ]
+    invalid += map(with_members, repeated)
 
     expected = dict.fromkeys(valid) | dict.fromkeys(incomplete, "missing_field")
     expected |= dict.fromkeys(invalid, "invalid_body")
     assert column_by_body(spark, list(expected), "reason") == expected
 
 
+def test_names_match_in_any_case_and_repeats_combine(spark):
+    cases = {
+        '"TYPE": "a", "Type": null': ("a", None, {}),
+        '"typ\\u0045": "b", "re\u017fource_id": "r", "resource_\u0130d": "x"': ("b", "r", {}),
+        '"type": ""': (None, None, {}),
+        '"metadata": {"a": "1", "A": "2"}, "Metadata": {"a": null}': ("api", None, {"a": "", "A": "2"}),
+        '"metadata": {"a": "1"}, "metadata": null, "metadata": {"b": "2"}': ("api", None, {"b": "2"}),
+        '"metadata": {"Type": "~x"}': ("api", None, {"Type": "~x"}),
+    }
+    decoded = decode(spark, map(with_members, cases)).orderBy("seq")
+    assert decoded.select("event_type", "resource_id", "metadata").collect() == list(cases.values())
+
+
 def test_timestamps(spark):
     times = {
         None: ARRIVAL,
@@ -117,6 +140,15 @@ def test_events_survive_the_log(spark):
     assert json.loads(rows_of(records, "seq", "record_value")[2][1]).keys() == EVENT.keys()
 
 
+def test_times_beyond_the_years_of_utc_survive_the_log(strained_spark):
+    texts = ["9999-12-31T23:59:59-05:00", "0000-01-01T00:00:00+01:00", "0000-01-01T00:00:00Z"]
+    texts += ["9999-12-31T23:59:59.999999-23:59", "0000-01-01T00:00:00+23:59", "2023-10-01T02:15:00Z"]
+    events = decode(strained_spark, [body(timestamp=text) for text in texts])
+    columns = ["seq", "reason", F.unix_micros("occurred_at")]
+    assert rows_of(events, "reason") == [(None,)] * len(texts)
+    assert rows_of(decoding.decode_log(to_records(events)), *columns) == rows_of(events, *columns)
+
+
 def test_log_records_need_a_timestamp_and_a_commit(spark):
     values = [body(), body(timestamp=None), None, body(type=""), body(quantity=1e19), body()]
     rows = [{"seq": n, "committed": n != 5, "record_value": v} for n, v in enumerate(values)]
@@ -135,19 +167,26 @@ def test_exactly_one_json_value(spark):
 
 def plainly_decoded(text):
     """(decoded, event_id, quantity, metadata) by Python's own JSON reader."""
-    event = json.loads(text)
-    quantity, tags = event.get("quantity"), event.get("metadata")
-    if type(quantity) not in (int, float, type(None)) or not isinstance(tags, dict | None):
-        return False, None, None, None
-    tags = tags or {}
-    if not all(isinstance(value, str | None) for value in [event.get("event_id"), *tags.values()]):
-        return False, None, None, None
-    tags = {name: value or "" for name, value in tags.items()}
-    return True, event.get("event_id") or None, float(quantity or 0), tags
+    refused, event_id, quantity, tags = (False, None, None, None), None, 0.0, {}
+    for key, value in json.loads(text, object_pairs_hook=list):
+        match key.lower(), value:
+            case "metadata", None:
+                tags = {}
+            case ("other", _) | (_, None):
+                pass
+            case "event_id", str():
+                event_id = value or None
+            case "quantity", int() | float() if not isinstance(value, bool):
+                quantity = float(value)
+            case "metadata", list() if all(isinstance(tag, str | None) for _, tag in value):
+                tags |= {name: tag or "" for name, tag in value}
+            case _:
+                return refused
+    return True, event_id, quantity, tags
 
 
 def json_objects(values):
-    keys = st.sampled_from(["event_id", "quantity", "metadata", "other"])
+    keys = st.sampled_from(["event_id", "Event_ID", "quantity", "metadata", "METADATA", "other"])
     members = st.lists(st.tuples(keys, st.sampled_from([":", " : "]), values), max_size=4)
     return members.map(lambda pairs: "{" + ",".join(f'"{k}"{c}{v}' for k, c, v in pairs) + "}")
 
