@@ -47,13 +47,18 @@ def monthly_active_resources(sketches: DataFrame) -> DataFrame:
     )
 
 
+def rolling_reach(days: Period) -> Period:
+    """The days that `rolling_active_tenants` reads."""
+    return Period(days.start - 27 * DAY, days.end)
+
+
 def rolling_active_tenants(aggregates: DataFrame, days: Period) -> DataFrame:
     """Per event type and day, the distinct tenants of the last 7 and 28 days.
 
     What is copied into 28 windows is one sketch per day, not the day's rows.
     """
     sketches = (
-        daily(aggregates, Period(days.start - 27 * DAY, days.end))
+        daily(aggregates, rolling_reach(days))
         .groupBy("event_type", utc_date("window_start").alias("active_on"))
         .agg(_distinct_sketch("tenant_id").alias("tenants"))
     )

@@ -10,20 +10,26 @@ from tallymill.models.logistic import fit_probability
 from tallymill.operators.windows import daily
 from tallymill.scratch import materialize
 
+TRAINING_WEEKS = 5
+
 _SPAN = 28
 
-# Training replays the question this many days before the cutoff, where its answer is known.
-_REHEARSALS = (28, 35, 42, 49, 56)
 
+def churn_scores(
+    aggregates: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
+    """The `churn_probability` of each tenant with usage in the 28 days before `cutoff`.
 
-def churn_scores(aggregates: DataFrame, cutoff: datetime) -> DataFrame:
-    """The `churn_probability` of each tenant with usage in the 28 days before `cutoff`."""
-    reach = Period(cutoff - (max(_REHEARSALS) + _SPAN) * DAY, cutoff)
+    Training asks the same question where the answer is known: 28 days before the cutoff, and
+    weekly before that. `training_weeks` bounds how often, and so the labelled rows per tenant.
+    """
+    days_back = [_SPAN + 7 * week for week in range(training_weeks)]
+    reach = Period(cutoff - (max(days_back) + _SPAN) * DAY, cutoff)
     age = F.date_diff(utc_date(instant(cutoff)), utc_date("window_start")) - 1
     tenants = materialize(
         daily(aggregates, reach).groupBy("tenant_id").agg(F.collect_set(age).alias("ages"))
     )
-    rehearsals = _active(tenants.withColumn("back", F.explode(F.lit(list(_REHEARSALS)))))
+    rehearsals = _active(tenants.withColumn("back", F.explode(F.lit(days_back))))
     back = F.col("back")
     stayed = F.exists("ages", lambda day: day.between(back - _SPAN, back - 1))
     probability = fit_probability(rehearsals, ~stayed, _features(), penalty=0.001)

@@ -1,6 +1,6 @@
 """Forecasts of daily usage and of the month's bill.
 
-Both start from a run rate: a mean of recent days in which newer days weigh more and one-off
+Both start from a run rate: a mean of all earlier days in which newer days weigh more and one-off
 spikes are clipped. Each series is folded in date order, so the same input gives the same digits.
 """
 
@@ -19,7 +19,6 @@ from tallymill.operators.windows import daily
 from tallymill.schemas import SERIES_KEY
 from tallymill.scratch import materialize
 
-_HISTORY = 56 * DAY
 _DECAY = 0.5 ** (1 / 21)
 _SPIKE_FACTOR = 3.0
 
@@ -36,7 +35,7 @@ def _age(day: Column, cutoff: datetime) -> Column:
 
 
 def _history(age: Column, value: Column) -> Column:
-    """Aggregate: the active days, newest first. There is at most one per day of `_HISTORY`."""
+    """Aggregate: the active days, newest first. The calendar bounds their number."""
     day = record(age=age, value=value.cast("double"))
     return F.sort_array(F.collect_list(day)).alias("history")
 
@@ -70,7 +69,7 @@ def forecast_usage(
     The forecast is the series' run rate, shaped by its tenant's weekly pattern.
     """
     date = utc_date("window_start")
-    days = daily(aggregates, Period(cutoff - _HISTORY, cutoff)).where(is_summable("total_quantity"))
+    days = daily(aggregates, Period.before(cutoff)).where(is_summable("total_quantity"))
     series = days.groupBy(*SERIES_KEY).agg(_history(_age(date, cutoff), F.col("total_quantity")))
     rates = _with_run_rate(series.where(F.array_min("history.age") < active_days))
 
@@ -103,18 +102,17 @@ def forecast_bills(priced: DataFrame, cutoff: datetime, coverage: float = 0.8) -
     its scaled errors centre the estimate and give a range that holds `coverage` of the bills.
     """
     rehearsal = month_before(cutoff)
-    earliest = min(rehearsal - _HISTORY, first_of_month(cutoff, -2))
     spend = materialize(
         charges(priced)
-        .where(Period(earliest, cutoff).contains("window_start"))
+        .where(Period.before(cutoff).contains("window_start"))
         .groupBy("tenant_id", "window_start")
         .agg(sum_cents("total_cents").alias("cents"))
     )
 
     past = _outlook(spend, Period(first_of_month(cutoff, -1), rehearsal), first_of_month(cutoff))
     error = (F.col("later_cents") - F.col("expected")) / F.col("scale")
-    # Hundredths between -50 and 50: an exact percentile over a bounded number of values.
-    binned = F.round(F.greatest(F.lit(-50.0), F.least(error, F.lit(50.0))), 2)
+    # Rounding on a logarithmic scale bounds the distinct values that the percentile has to hold.
+    binned = F.sinh(F.round(F.asinh(error), 2))
     levels = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
     errors = past.agg(F.percentile(binned, levels)).first()[0]
     low, middle, high = errors or [NormalDist().inv_cdf(level) for level in levels]
@@ -136,7 +134,7 @@ def forecast_bills(priced: DataFrame, cutoff: datetime, coverage: float = 0.8) -
 def _outlook(spend: DataFrame, known: Period, month_end: datetime) -> DataFrame:
     """What was spent in the `known` part of a month, and is `expected` for the rest of it."""
     day, cents = F.col("window_start"), F.col("cents")
-    seen = Period(min(known.end - _HISTORY, first_of_month(known.start, -1)), known.end)
+    seen = Period.before(known.end)
     rest = Period(known.end, month_end)
     entry = record(age=_age(utc_date(day), known.end), value=cents.cast("double"))
     tenants = (

@@ -30,7 +30,7 @@ def approx_rolling_active_tenants(
     spark: SparkSession, data_dir: str, days: Period = _ROLLING_DAYS
 ) -> DataFrame:
     """Per day and event type, how many tenants were active in the last 7 and 28 days."""
-    aggregates = DataFolder(spark, data_dir).read("usage_aggregates")
+    aggregates = DataFolder(spark, data_dir).read("usage_aggregates", sketches.rolling_reach(days))
     return sketches.rolling_active_tenants(aggregates, days)
 
 
@@ -66,10 +66,14 @@ def forecast_month_end_spend(
 
 
 def predict_tenant_churn(
-    spark: SparkSession, data_dir: str, cutoff: datetime = _CHURN_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = _CHURN_CUTOFF,
+    training_weeks: int = churn.TRAINING_WEEKS,
 ) -> DataFrame:
     """The chance that each active tenant sends nothing in the next four weeks."""
-    return churn.churn_scores(DataFolder(spark, data_dir).read("usage_aggregates"), cutoff)
+    aggregates = DataFolder(spark, data_dir).read("usage_aggregates", Period.before(cutoff))
+    return churn.churn_scores(aggregates, cutoff, training_weeks)
 
 
 def segment_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
