@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import QUANTITY_TOTAL, exact
 from tallymill.functions.times import utc_date
-from tallymill.operators.decoding import decode_events, default_event_fields
-from tallymill.operators.retries import id_hash
+from tallymill.operators.decoding import REQUIRED_FIELDS, decode_events, default_event_fields
+from tallymill.operators.retries import accept_new_events, id_hash
 from tallymill.operators.windows import meterable
 from tallymill.schemas import EVENT_KEY
+from tallymill.scratch import materialize
 
 
 def daily_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -28,12 +29,13 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def defaulted_fields(submissions: DataFrame) -> DataFrame:
-    """The decodable submissions that lack a quantity or a time, with the values that stand in."""
+    """The accepted submissions that lack a quantity or a time, with the values that stand in."""
     flags = {"quantity_defaulted": F.isnull("quantity"), "time_defaulted": F.isnull("occurred_at")}
-    flagged = decode_events(submissions, "body").withColumns(flags)
-    incomplete = flagged.where("decoded AND (quantity_defaulted OR time_defaulted)")
-    defaulted = default_event_fields(incomplete, "ingested_at")
-    return defaulted.select("seq", *EVENT_KEY, "quantity", "occurred_at", *flags)
+    flagged = decode_events(submissions, "body").withColumns(flags).dropna(subset=REQUIRED_FIELDS)
+    columns = ["seq", *EVENT_KEY, "quantity", "occurred_at", *flags]
+    valid = default_event_fields(flagged, "ingested_at").select(*columns, "ingested_at")
+    accepted = accept_new_events(materialize(valid), earlier_claims=None)
+    return accepted.where("quantity_defaulted OR time_defaulted").select(*columns)
 
 
 def retries_per_event(outcomes: DataFrame) -> DataFrame:

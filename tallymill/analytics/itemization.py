@@ -31,7 +31,7 @@ def rate_events(events: DataFrame, tenants: DataFrame, plans: DataFrame) -> Data
     event, so no row needs its neighbour and a hot day can span many tasks.
     """
     day = [*SERIES_KEY, "usage_date"]
-    dated = meterable(events).select(
+    dated = meterable(events).join(plans, SERIES_KEY, "left_semi").select(
         "id",
         *SERIES_KEY,
         utc_date("occurred_at").alias("usage_date"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import exact_sum
 from tallymill.functions.columns import record
-from tallymill.functions.times import DAY, HOUR, Period, floor_time, shift, utc_date
+from tallymill.functions.times import DAY, HOUR, Period, floor_time, instant, shift, utc_date
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.operators.log_records import mark_unread
 from tallymill.operators.windows import (
@@ -28,15 +28,22 @@ from tallymill.schemas import SERIES_KEY, WINDOW_KEY
 LATENESS_CHOICES = (0, 60, 300, 1800, 3600, 21600, 86400)
 
 
-def freshness(aggregates: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
-    """One row per billing table. A look at it before invoicing shows an empty or stale one."""
+def freshness(
+    aggregates: DataFrame, tenants: DataFrame, plans: DataFrame, as_of: datetime
+) -> DataFrame:
+    """One row per billing table. A look at it before invoicing shows an empty or stale one.
+
+    `newest_at` is the latest update, sign-up or start of a plan version up to `as_of`. Rows dated
+    later, such as announced prices, are counted as `future_rows` and never make a table look fresh.
+    """
 
     def summary(name: str, rows: DataFrame, tenant: str, time: str) -> DataFrame:
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(tenant).alias("tenant_count"),
-            F.max(time).alias("newest_at"),
+            F.max(F.when(F.col(time) <= instant(as_of), F.col(time))).alias("newest_at"),
+            F.count_if(F.col(time) > instant(as_of)).alias("future_rows"),
         )
 
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.amounts import WIDE_INTEGER, narrow, sum_cents, wide
 from tallymill.functions.columns import record, whole_quotient
 from tallymill.functions.prices import whole_units
-from tallymill.functions.times import Period, instant, midnight, month_start, utc_date
+from tallymill.functions.times import Period, from_micros, instant, midnight, month_start, utc_date
 from tallymill.operators import ordered
 from tallymill.operators.pricing import charges
 from tallymill.operators.skew import as_lookup
@@ -99,6 +99,13 @@ def monthly_invoices(lines: DataFrame, generated_at: datetime) -> DataFrame:
     )
 
 
+def requested_period(requests: DataFrame) -> Period:
+    """From the start of the first month that is asked for, up to the last request."""
+    start, end = F.min(month_start("requested_at")), F.max("requested_at")
+    bounds = requests.agg(F.unix_micros(start), F.unix_micros(end)).first()
+    return Period(*[from_micros(bound or 0) for bound in bounds])
+
+
 def answer_requests(requests: DataFrame, priced: DataFrame) -> DataFrame:
     """Each request's month-to-date bill at the moment it was made, with an HTTP `status`.
 

@@ -15,7 +15,7 @@ from tallymill.operators.decoding import set_aside, usable
 from tallymill.operators.imports import check_imports
 from tallymill.operators.windows import daily
 from tallymill.plans.data_folder import DataFolder
-from tallymill.plans.dates import LAST_MONTH
+from tallymill.plans.dates import AS_OF, LAST_MONTH
 from tallymill.schemas import PLAN_KEY, SERIES_KEY
 from tallymill.scratch import new_folder
 from tallymill.sources import layouts
@@ -30,9 +30,9 @@ def load_plan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_list(parse_plans(DataFolder(spark, data_dir).read("pricing_plans")))
 
 
-def read_billing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and newest change of the three tables that invoices are made from."""
-    return metering_health.freshness(*BillingTables.at(data_dir).read(spark))
+def read_billing_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The size, newest row in force and future rows of the tables that invoices are made from."""
+    return metering_health.freshness(*BillingTables.at(data_dir).read(spark), as_of)
 
 
 def attach_seats(spark: SparkSession, data_dir: str) -> DataFrame:

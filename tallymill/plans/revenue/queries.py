@@ -60,7 +60,7 @@ def uninvoiced_days(
 ) -> DataFrame:
     """Priced days of past months that no invoice covers, typically a month's last."""
     data = DataFolder(spark, data_dir)
-    return leakage.uninvoiced_days(data.priced(), data.read("invoices"), until)
+    return leakage.uninvoiced_days(data.priced(Period.before(until)), data.read("invoices"), until)
 
 
 def invoice_true_up(spark: SparkSession, data_dir: str, months: Period = LAST_QUARTER) -> DataFrame:

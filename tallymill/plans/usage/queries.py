@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import evidence, usage
-from tallymill.functions.times import Period, utc
+from tallymill.functions.times import Period, first_of_month, utc
 from tallymill.models import trends
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.dates import AS_OF, DAILY_HISTORY, LAST_MONTH
@@ -16,7 +16,8 @@ _COHORT_MONTHS = Period(utc(2023, 10), utc(2024, 2))
 
 def month_to_date_usage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Usage of this month's finished days, beside the same days of last month."""
-    aggregates = DataFolder(spark, data_dir).read("usage_aggregates")
+    since_last_month = Period(first_of_month(as_of, -1), as_of)
+    aggregates = DataFolder(spark, data_dir).read("usage_aggregates", since_last_month)
     return usage.month_to_date_statement(aggregates, as_of)
 
 
