@@ -11,14 +11,26 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import Period, as_utc
-from tallymill.jobs import aggregates, billing, imports, ingest, invoices, migration, summaries
+from tallymill.jobs import (
+    aggregates,
+    billing,
+    closing,
+    imports,
+    ingest,
+    invoices,
+    migration,
+    summaries,
+    upkeep,
+)
 from tallymill.operators.lateness import LatenessPolicy
 from tallymill.plans.registry import named_queries
 from tallymill.session import build_session
 from tallymill.sources.feeds import Feed
+from tallymill.sources.json_lines import JsonLines
 from tallymill.sources.tables import BillingTables
 from tallymill.streaming import (
     activity,
+    daily_invoices,
     ingestion,
     live_spend,
     live_usage,
@@ -32,6 +44,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "ingest": ingestion.start_ingestion,
     "meter": metering.start_metering,
     "invoice": invoices.write_invoices,
+    "meter-and-invoice": daily_invoices.start_daily_invoices,
+    "close-books": closing.close_books,
     "validate": ingest.validate_submissions,
     "ingest-backlog": ingest.ingest_backlog,
     "deliver-log": log_reader.start_log_reader,
@@ -45,6 +59,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "finalize": invoices.finalize_period,
     "export-ledger": invoices.export_ledger,
     "export-documents": invoices.export_documents,
+    "fold-totals": upkeep.fold_totals,
+    "list-obsolete": upkeep.list_obsolete,
     "sketch-resources": summaries.store_resource_sketches,
     "sketch-ids": summaries.store_id_filter,
     "live-usage": live_usage.start_live_usage,
@@ -79,7 +95,10 @@ def policy(text: str) -> LatenessPolicy:
 
 def feed(text: str) -> Feed | str:
     location, _, files_per_batch = text.partition("?files_per_batch=")
-    return Feed(location, int(files_per_batch)) if files_per_batch else location
+    pace = int(files_per_batch) if files_per_batch else None
+    if location.startswith("lines:"):
+        return JsonLines(location.removeprefix("lines:"), pace)
+    return Feed(location, pace) if pace else location
 
 
 # How an argument of each type is written on the command line. All others are plain text.
@@ -90,8 +109,9 @@ _READERS: dict[type, dict[str, Any]] = {
     timedelta: {"type": seconds, "metavar": "SECONDS"},
     Period: {"type": period, "metavar": "YYYY-MM|START/END"},
     LatenessPolicy: {"type": policy, "metavar": "DISORDER_SECONDS,LATENESS_SECONDS"},
-    Feed: {"type": feed, "metavar": "LOCATION[?files_per_batch=N]"},
+    Feed: {"type": feed, "metavar": "[lines:]LOCATION[?files_per_batch=N]"},
     BillingTables: {"type": BillingTables.at, "metavar": "DATA_DIR|JDBC_URL"},
+    closing.Books: {"type": closing.Books.at, "metavar": "DATA_DIR|JDBC_URL"},
     billing.Workspace: {"type": billing.Workspace.under, "metavar": "FOLDER"},
 }
 
@@ -151,6 +171,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = function(spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif save_to:
         result.write.parquet(save_to)
     elif function not in COMMANDS.values():

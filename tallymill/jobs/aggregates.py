@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import Period, instant
+from tallymill.operators.decoding import set_aside, usable
 from tallymill.operators.windows import (
     ALL_DURATIONS,
     absurd,
@@ -23,16 +24,22 @@ from tallymill.sources.tables import Location, open_table
 
 
 def meter_audit_log(
-    spark: SparkSession, audit_log: str, quarantine: str, durations: Sequence[str] = ALL_DURATIONS
+    spark: SparkSession,
+    audit_log: Location,
+    quarantine: str,
+    durations: Sequence[str] = ALL_DURATIONS,
 ) -> DataFrame:
     """The window totals of the whole audit log. Absurd quantities go to `quarantine` instead."""
-    events = FolderTable(spark, audit_log, layouts.AUDIT_LOG).read()
-    FolderTable(spark, quarantine, layouts.REJECTED_EVENTS).insert_missing(
-        absurd(events).withColumn("reason", F.lit("absurd_quantity"))
-    )
+    events = open_table(spark, audit_log, layouts.AUDIT_LOG).read()
+    _keep_absurd(events, quarantine)
     return usage_totals(events, durations)
 
 
+def _keep_absurd(events: DataFrame, quarantine: str) -> None:
+    rejects = FolderTable(events.sparkSession, quarantine, layouts.REJECTED_EVENTS)
+    rejects.insert_missing(absurd(events).withColumn("reason", F.lit("absurd_quantity")))
+
+
 def upsert_window_updates(
     spark: SparkSession,
     updates: str,
@@ -43,34 +50,45 @@ def upsert_window_updates(
 ) -> None:
     """Store each window's last emitted total, replacing what was stored for it.
 
-    Updates without a tenant or event type go to `quarantine`.
+    Updates without a tenant or event type, or with a key that the table cannot hold, go to
+    `quarantine`.
     """
     emitted = spark.read.schema(WINDOW_UPDATES).parquet(updates)
-    refused = emitted.where(~has_series_key()).distinct().withColumn("reason", F.lit("null_key"))
-    rejects = FolderTable(spark, quarantine, layouts.REJECTED_UPDATES)
-
     target = open_table(spark, aggregates, layouts.AGGREGATES)
     target.create()
-    latest = latest_updates(emitted).withColumn("updated_at", instant(now or datetime.now(UTC)))
+    reason = F.when(~has_series_key(), "null_key").when(~target.can_hold(), "unstorable_key")
+    judged = emitted.withColumn("reason", reason)
+    refused = set_aside(judged).distinct()
+    rejects = FolderTable(spark, quarantine, layouts.REJECTED_UPDATES)
+
+    stamp = instant(now or datetime.now(UTC))
+    latest = latest_updates(usable(judged)).withColumn("updated_at", stamp)
     with meanwhile(spark, rejects.insert_missing, refused):
         target.upsert(materialize(latest))
 
 
 def backfill(
     spark: SparkSession,
-    audit_log: str,
-    aggregates: str,
+    audit_log: Location,
+    aggregates: Location,
     period: Period,
     *,
+    quarantine: str | None = None,
     now: datetime | None = None,
 ) -> None:
     """Recompute the windows that start in `period` from the audit log, late events included.
 
-    A stored window of the period for which the audit log has no event disappears.
+    A stored window of the period for which the audit log has no event disappears. Events whose
+    quantity is too absurd to count are copied to `quarantine`.
     """
     reach = period.whole_days()
-    events = FolderTable(spark, audit_log, layouts.AUDIT_LOG).read(reach)
+    events = open_table(spark, audit_log, layouts.AUDIT_LOG).read(reach)
+    events = events.where(reach.contains("occurred_at"))
+    if quarantine:
+        _keep_absurd(events, quarantine)
     in_period = period.contains("window_start")
-    totals = usage_totals(events.where(reach.contains("occurred_at"))).where(in_period)
+    totals = usage_totals(events).where(in_period)
     stamped = totals.withColumn("updated_at", instant(now or datetime.now(UTC)))
-    FolderTable(spark, aggregates, layouts.AGGREGATES).replace(stamped, in_period, period)
+    target = open_table(spark, aggregates, layouts.AGGREGATES)
+    target.create()
+    target.replace(stamped, in_period, period)

@@ -8,14 +8,15 @@ from tallymill.schemas import PLAN_IMPORTS, TENANT_IMPORTS
 from tallymill.scratch import materialize
 from tallymill.sources import layouts
 from tallymill.sources.folder_table import FolderTable
+from tallymill.sources.tables import Location, open_table
 
 
 def import_accounts(
     spark: SparkSession,
     tenant_imports: str,
     plan_imports: str,
-    tenants: str,
-    plans: str,
+    tenants: Location,
+    plans: Location,
     quarantine: str,
 ) -> None:
     """Append the offered rows that keep keys unique and every plan's tenant present.
@@ -24,8 +25,8 @@ def import_accounts(
     their reason. Each admitted row keeps its offer's `seq` as `import_seq`, so that a rerun
     knows it and does not report it as a duplicate of itself.
     """
-    tenant_table = FolderTable(spark, tenants, layouts.IMPORTED_TENANTS)
-    plan_table = FolderTable(spark, plans, layouts.IMPORTED_PLANS)
+    tenant_table = open_table(spark, tenants, layouts.IMPORTED_TENANTS)
+    plan_table = open_table(spark, plans, layouts.IMPORTED_PLANS)
     tenant_table.create()
     plan_table.create()
     judged_tenants, judged_plans = check_imports(

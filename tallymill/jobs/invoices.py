@@ -26,7 +26,7 @@ from tallymill.session import meanwhile
 from tallymill.sources import layouts
 from tallymill.sources.files import on_all_cores
 from tallymill.sources.folder_table import FolderTable
-from tallymill.sources.tables import BillingTables
+from tallymill.sources.tables import BillingTables, Location, open_table
 
 
 def documents_table(spark: SparkSession, output: str) -> FolderTable:
@@ -67,8 +67,23 @@ def write_invoices(
     `tenant_ids`, exactly those get an invoice, known or not. `effective_only` bills each day
     under the plan version in force instead of under every version.
     """
-    period = Period.month_to_date(as_of or datetime.now(UTC))
-    aggregates, tenants, plans = tables.read(spark, period)
+    as_of = as_of or datetime.now(UTC)
+    inputs = tables.read(spark, Period.month_to_date(as_of))
+    draw_invoices(*inputs, output, as_of, tenant_ids=tenant_ids, effective_only=effective_only)
+
+
+def draw_invoices(
+    aggregates: DataFrame,
+    tenants: DataFrame,
+    plans: DataFrame,
+    output: str,
+    as_of: datetime,
+    *,
+    tenant_ids: Sequence[str] | None = None,
+    effective_only: bool = False,
+) -> None:
+    """`write_invoices`, from tables that have been read already."""
+    spark, period = aggregates.sparkSession, Period.month_to_date(as_of)
     chosen, billed = F.lit(True), _ids(tenants)
     if tenant_ids is not None:
         chosen = F.col("tenant_id").isin(list(tenant_ids))
@@ -119,7 +134,7 @@ def _replace_output(
 def close_period(
     spark: SparkSession,
     tables: BillingTables,
-    invoices: str,
+    invoices: Location,
     pricing_failures: str,
     period: Period,
     *,
@@ -133,7 +148,7 @@ def close_period(
     under the same id only adds the drafts that are missing; a new id drafts the period again.
     """
     run_id = run_id or str(period)
-    table = FolderTable(spark, invoices, layouts.INVOICES)
+    table = open_table(spark, invoices, layouts.INVOICES)
     table.create()
     settled = table.read(period).where(
         (F.col("period_start") == instant(period.start))
@@ -147,18 +162,23 @@ def close_period(
 
     due = _ids(tenants).join(settled.select("tenant_id").distinct(), "tenant_id", "left_anti")
     drafts = as_stored(build_invoices(invoice_lines(priced), due, period, now or datetime.now(UTC)))
-    last_id = table.read().agg(F.max("id")).first()[0] or 0
-    numbered = ordered.number_after(drafts, last_id, ["tenant_id"])
+    numbered, _ = ordered.number_apart(drafts, table.read(), ["tenant_id"])
     table.append(numbered.withColumn("run_id", F.lit(run_id)))
     return run_id
 
 
-def finalize_period(spark: SparkSession, invoices: str, period_start: datetime) -> None:
-    """Finalize each tenant's latest draft that starts at `period_start`, and void the others."""
-    table = FolderTable(spark, invoices, layouts.INVOICES)
+def finalize_period(
+    spark: SparkSession, invoices: Location, period_start: datetime, *, run_id: str | None = None
+) -> None:
+    """Finalize each tenant's latest draft that starts at `period_start`, and void the others.
+
+    Of drafts that were created at the same time, the one stamped with `run_id` is the latest.
+    """
+    table = open_table(spark, invoices, layouts.INVOICES)
+    table.create()
     month = table.read(Period(period_start, first_of_month(period_start, 1)))
     of_period = month.where(F.col("period_start") == instant(period_start))
-    table.upsert(materialize(settle_drafts(of_period)))
+    table.upsert(materialize(settle_drafts(of_period, run_id)))
 
 
 def export_ledger(

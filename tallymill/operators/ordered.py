@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, as_column, evaluate_once
 from tallymill.functions.json_values import TIME_OPTIONS
 from tallymill.scratch import materialize
 
@@ -20,6 +20,7 @@ _KEY = "_key"
 _BLOCK = "_block"
 _SMALLEST_BLOCK = 10_000
 _SAMPLED_PER_BLOCK = 100
+_STRETCH_BITS = 44
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,14 +67,16 @@ def scan(
     """Add one column per measure, computed over each group in ascending `order`.
 
     The group columns must not be null, and `order` must have no ties within a group. An empty
-    `group` scans the whole table. The rows are shuffled once, but their keys are read a few
-    times before that, so `materialize` rows that are costly to compute.
+    `group` scans the whole table. The rows are read twice, for a sample of their keys and for
+    their one shuffle, so `materialize` rows that are costly to compute.
     """
     key = F.struct(*group, *[as_column(part).alias(f"_{n}") for n, part in enumerate(order)])
     keyed = rows.withColumn(_KEY, key)
     cuts, cut_groups = _even_cuts(keyed.select(_KEY), group)
     block_count = len(cut_groups) + 1
     blocks = _with_block(keyed, cuts, block_count).repartitionById(block_count, _BLOCK)
+    # Nothing gets pushed below this, so the scan and the block summaries share one exchange.
+    blocks = evaluate_once(blocks, **{name: name for name in blocks.columns if name != _BLOCK})
 
     types = dict(rows.select(*[m.value.alias(name) for name, m in measures.items()]).dtypes)
     # The hash in front lets the sort tell groups apart without comparing texts.
@@ -85,9 +88,9 @@ def scan(
         }
     )
 
-    cut_rows = keyed.where(_group_hash(key, group).isin(set(cut_groups)))
+    cut_rows = blocks.where(_group_hash(key, group).isin(set(cut_groups)))
     # Only a block's first and last group can be cut, so this has two rows per block at most.
-    carried = F.broadcast(_carried(_with_block(cut_rows, cuts, block_count), group, measures))
+    carried = F.broadcast(_carried(cut_rows, group, measures))
     merged = {
         name: m.merge(F.col(f"_carried_{name}").cast(types[name]), F.col(name)).cast(types[name])
         for name, m in measures.items()
@@ -106,13 +109,19 @@ def _even_cuts(keys: DataFrame, group: Sequence[str]) -> tuple[Column, list[int]
     def from_text(text: Column) -> Column:
         return F.sort_array(F.from_json(text, ArrayType(keys.schema[_KEY].dataType), TIME_OPTIONS))
 
-    settings, count = keys.sparkSession.conf, keys.count()
-    may_coalesce = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
-    most = count // _SMALLEST_BLOCK if may_coalesce else count
-    blocks = max(2, min(most, int(settings.get("spark.sql.shuffle.partitions"))))
+    # A first sample is thick enough for the smallest blocks, and its size tells the table's.
+    share = _SAMPLED_PER_BLOCK / _SMALLEST_BLOCK
+    sample = materialize(keys.sample(share, seed=0))
+    settings, sampled = keys.sparkSession.conf, sample.count()
+    blocks = int(settings.get("spark.sql.shuffle.partitions"))
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        blocks = min(blocks, sampled // _SAMPLED_PER_BLOCK)
+    elif sampled < _SAMPLED_PER_BLOCK * blocks:
+        sample, sampled = keys, keys.count()
+    blocks = max(2, min(blocks, sampled))
 
     wanted = _SAMPLED_PER_BLOCK * blocks
-    drawn = keys.sample(wanted / max(count, wanted), seed=0)
+    drawn = sample.sample(wanted / max(sampled, wanted), seed=1)
     in_order = drawn.agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
     quantiles = F.transform(
         F.sequence(F.lit(1), F.lit(blocks - 1)),
@@ -155,7 +164,19 @@ def _carried(blocks: DataFrame, group: Sequence[str], measures: dict[str, Measur
     return summaries.select(*group, _BLOCK, *carried)
 
 
-def number_after(rows: DataFrame, last_id: int, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `id`, counting on from `last_id` without gaps."""
-    numbered = scan(materialize(rows), [], order, id=position())
-    return numbered.withColumn("id", F.col("id") + last_id)
+def number_apart(
+    rows: DataFrame, stored: DataFrame, order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, range]:
+    """`rows` with consecutive `id`s that `stored` does not have, and the range of those.
+
+    They follow the greatest stored id. Where 64 bits leave no room for that, they start in the
+    first stretch of 2^44 numbers that is unused.
+    """
+    rows = materialize(rows)
+    count, last = rows.count(), stored.agg(F.max("id")).first()[0] or 0
+    if last + count >= 2**63 - 1:
+        used = stored.select(F.shiftright("id", _STRETCH_BITS))
+        unused = rows.sparkSession.range(2 ** (63 - _STRETCH_BITS)).subtract(used)
+        last = unused.agg(F.min("id")).first()[0] << _STRETCH_BITS
+    numbered = scan(rows, [], order, id=position()).withColumn("id", F.col("id") + last)
+    return numbered, range(last + 1, last + 1 + count)

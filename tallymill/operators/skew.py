@@ -1,12 +1,15 @@
 """Joins and picks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
 
+_CELL_BITS = 21
+
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare the side of a join that has few rows per key, when the other side may be hot.
@@ -33,3 +36,19 @@ def top_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `wanted`, and a few others, picked out without shuffling `rows`.
+
+    A Bloom filter of the wanted keys is broadcast, as one row per used cell of 64 bits. There are
+    2^21 cells however many keys there are, and ten million keys let 1 in 70 other rows through.
+    """
+    hashed = F.xxhash64(*key)
+    cell = F.shiftrightunsigned(hashed, 64 - _CELL_BITS)
+    one = F.lit(1).cast("bigint")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), is_set, "left_semi")

@@ -43,14 +43,15 @@ def as_stored(documents: DataFrame, status: str = DRAFT) -> DataFrame:
     )
 
 
-def settle_drafts(invoices: DataFrame) -> DataFrame:
+def settle_drafts(invoices: DataFrame, run_id: str | None = None) -> DataFrame:
     """The drafts among one period's invoices, each with its new status.
 
     A tenant's latest draft is finalized, unless the tenant has a finalized invoice already.
-    Every other draft is void.
+    Every other draft is void. Ties go to the draft of `run_id`, and then to the greater id.
     """
     candidates = invoices.where(F.col("status").isin(DRAFT, FINALIZED))
-    precedence = [F.col("status") == DRAFT, F.desc("created_at"), F.desc("id")]
+    of_run = [F.col("run_id").eqNullSafe(run_id).desc()] if run_id else []
+    precedence = [F.col("status") == DRAFT, F.desc("created_at"), *of_run, F.desc("id")]
     winners = first_per_key(candidates, ["tenant_id"], precedence).select(
         "id", F.lit(FINALIZED).alias("status")
     )

@@ -104,9 +104,9 @@ def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole audit log as JSON records keyed by tenant, and read them back."""
-    log = new_folder(spark, "published")
-    publish_audit_log(spark, DataFolder(spark, data_dir).path("usage_events"), log)
-    events = decode_events(open_log(log).read(spark), "record_value").where("decoded")
+    audit_log, work = DataFolder(spark, data_dir).path("usage_events"), new_folder(spark, "publish")
+    publish_audit_log(spark, audit_log, f"{work}/log", f"{work}/rejected")
+    events = decode_events(open_log(f"{work}/log").read(spark), "record_value")
     return events.select(*_PUBLISHED, "resource_id", "logged_at")
 
 
@@ -136,8 +136,8 @@ def append_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged events that get appended to the audit table because their id is new to it."""
     data, work = DataFolder(spark, data_dir), new_folder(spark, "audit")
     table = data.copy(layouts.AUDIT_LOG, work)
-    last_id = append_to_audit_log(spark, data.path("event_log"), table.location, f"{work}/rejected")
-    return table.read().where(F.col("id") > last_id).drop("id")
+    ids = append_to_audit_log(spark, data.path("event_log"), table.location, f"{work}/rejected")
+    return table.read().where(F.col("id").between(ids.start, ids.stop - 1)).drop("id")
 
 
 def double_metered_events(spark: SparkSession, data_dir: str) -> DataFrame:

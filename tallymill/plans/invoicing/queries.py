@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analytics import invoice_audit
-from tallymill.functions.times import Period, utc
+from tallymill.functions.amounts import sum_cents
+from tallymill.functions.times import Period, instant, utc
+from tallymill.jobs import closing
 from tallymill.jobs import invoices as jobs
 from tallymill.jobs.billing import Workspace, bill_submissions
+from tallymill.jobs.migration import copy_tables
 from tallymill.operators import invoicing, stored_invoices
+from tallymill.operators.pricing import price_days
+from tallymill.operators.windows import lies_within
 from tallymill.plans.data_folder import DataFolder
 from tallymill.plans.dates import AS_OF, LAST_MONTH, LAST_QUARTER
 from tallymill.schemas import SUBMISSION_ARRIVAL
@@ -19,6 +24,8 @@ from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
 
 _CLOSING_TIME = utc(2024, 1, 22)
+_OPEN_MONTHS = Period(utc(2023, 12), utc(2024, 2))
+_MONTH_END = utc(2024, 2, 1, 12)
 
 
 def invoice_lines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -53,7 +60,12 @@ def run_invoicing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def answer_invoice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every invoice call, each for its own tenant and moment."""
     data = DataFolder(spark, data_dir)
-    return invoicing.answer_requests(data.read("invoice_requests"), data.priced())
+    requests = data.read("invoice_requests")
+    period = invoicing.requested_period(requests)
+    usage = data.read("usage_aggregates", period).where(lies_within(period))
+    tenants, plans = data.tenants_and_plans()
+    asking = tenants.join(requests, tenants["id"] == requests["tenant_id"], "left_semi")
+    return invoicing.answer_requests(requests, price_days(usage, asking, plans))
 
 
 def bill_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +115,32 @@ def finalize_invoices(
     return after.select("id", "tenant_id", "total_cents", "old_status", "status")
 
 
+def close_books(
+    spark: SparkSession, data_dir: str, months: Period = _OPEN_MONTHS, now: datetime = _MONTH_END
+) -> DataFrame:
+    """Close whole months on copies of the tables, and count each tenant's invoices afterwards."""
+    data, work = DataFolder(spark, data_dir), new_folder(spark, "books")
+    copy_tables(spark, data_dir, work)
+    books = closing.Books.at(work)
+    inputs = [data.path(name) for name in ("tenant_imports", "plan_imports", "event_log")]
+    closing.close_books(spark, months, *inputs, books, f"{work}/set_aside", now=now)
+
+    is_final = F.col("status") == stored_invoices.FINALIZED
+    new_lines = F.when(F.isnotnull("run_id"), F.json_array_length("line_items"))
+    return (
+        FolderTable(spark, books.invoices, layouts.INVOICES)
+        .read(months)
+        .where(F.col("period_start").isin([instant(start) for start in months.month_starts()]))
+        .groupBy("tenant_id", "period_start")
+        .agg(
+            F.count_if(is_final).alias("finalized_invoices"),
+            F.count_if(F.col("status") == stored_invoices.VOID).alias("void_invoices"),
+            sum_cents(F.when(is_final, F.col("total_cents"))).alias("finalized_cents"),
+            F.sum(new_lines).alias("new_lines"),
+        )
+    )
+
+
 def find_invoices(
     spark: SparkSession,
     data_dir: str,

@@ -9,10 +9,12 @@ from tallymill.jobs.billing import Workspace, ingest_and_meter
 from tallymill.plans.data_folder import DataFolder
 from tallymill.schemas import AUDIT_ARRIVAL, LOG_ARRIVAL, SUBMISSION_ARRIVAL
 from tallymill.scratch import is_single_process, new_folder
+from tallymill.session import connector_options
 from tallymill.sources import layouts
+from tallymill.sources.database_table import Database
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables, open_table
-from tallymill.streaming import activity, live_spend, live_usage
+from tallymill.streaming import activity, daily_invoices, live_spend, live_usage
 from tallymill.streaming.micro_batches import read_appended
 from tallymill.streaming.tier_alerts import TIER_ALERTS, start_tier_alerts
 
@@ -89,12 +91,24 @@ def stream_silent_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderTable(spark, output, activity.SILENCES).read()
 
 
+def invoice_during_metering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tenant's invoice at each noon of the log, drawn from the table that metering writes."""
+    data, work = DataFolder(spark, data_dir), new_folder(spark, "daily-invoices")
+    aggregates = data.copy(layouts.AGGREGATES, work).location
+    tables = BillingTables(aggregates, data.path("tenants"), data.path("pricing_plans"))
+    outputs = [f"{work}/{name}" for name in ("invoices", "late", "rejected", "checkpoint")]
+    with data.replay("event_log", LOG_ARRIVAL) as feed:
+        daily_invoices.start_daily_invoices(spark, feed, tables, *outputs).awaitTermination()
+    return daily_invoices.read_runs(spark, outputs[0])
+
+
 def meter_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest through the configured log, and meter into a database loaded with the stored totals.
 
     `spark.tallymill.log` names a `kafka://brokers/topic`, and `spark.tallymill.database` a JDBC
     URL. Without the first, a folder is the log. Without the second, a local session uses an
-    in-memory Derby database, which only this process can see.
+    in-memory Derby database, which only this process can see. The table is named for the run, so
+    the database's own totals stay as they are.
     """
     data, work = DataFolder(spark, data_dir), new_folder(spark, "database-metering")
     database = _configured_database(spark)
@@ -107,8 +121,10 @@ def meter_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("updated_at")
 
 
-def _configured_database(spark: SparkSession) -> str:
+def _configured_database(spark: SparkSession) -> Database:
     url = spark.conf.get(DATABASE_SETTING, None)
     if not url and not is_single_process(spark):
         raise RuntimeError(f"Set {DATABASE_SETTING} to a JDBC URL that all executors can reach.")
-    return url or f"jdbc:derby:memory:billing{uuid.uuid4().hex};create=true"
+    run = f"run_{uuid.uuid4().hex[:12]}"
+    url = url or f"jdbc:derby:memory:{run};create=true"
+    return Database(url, connector_options(spark, "database"), table_prefix=f"{run}_")

@@ -4,18 +4,20 @@ import logging
 import math
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallymill.functions.amounts import is_finite
-from tallymill.functions.times import Period
+from tallymill.functions.times import DAY, EPOCH, Period, micros
 from tallymill.sources.layouts import Layout
 
 logger = logging.getLogger(__name__)
@@ -27,19 +29,27 @@ _STANDARD_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
 }
-_STANDARD_KEY_TYPES = {**_STANDARD_TYPES, "string": "VARCHAR(4000)"}
+# The bytes of text that a key may have in all. PostgreSQL's limit is that of an index entry.
+_STANDARD_KEY_BYTES = 4000
+_POSTGRES_KEY_BYTES = 2600
+_STANDARD_KEY_TYPES = {**_STANDARD_TYPES, "string": f"VARCHAR({_STANDARD_KEY_BYTES})"}
 _POSTGRES_TYPES = {**_STANDARD_TYPES, "string": "TEXT", "timestamp": "TIMESTAMPTZ"}
 
 
 @dataclass(frozen=True)
 class Database:
-    """Where a database is, and how hard it may be pushed. `properties` carries credentials."""
+    """Where a database is, and how hard it may be pushed.
+
+    `properties` carries credentials and any of Spark's JDBC options, which go before the settings
+    here. `table_prefix` is put in front of every table's name.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 1000
     retries: int = 3
+    table_prefix: str = ""
 
     @property
     def is_postgres(self) -> bool:
@@ -57,6 +67,7 @@ class DatabaseTable:
         self.spark = spark
         self.database = database
         self.layout = layout
+        self.name = database.table_prefix + layout.name
         self._schema = StructType.fromDDL(layout.schema)
         self.columns = self._schema.fieldNames()
         self._doubles = [name for name in self.columns if self._is_a(name, DoubleType)]
@@ -65,62 +76,109 @@ class DatabaseTable:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             upper = catalog.storesUpperCaseIdentifiers()
-            name = self.layout.name.upper() if upper else self.layout.name
+            name = self.name.upper() if upper else self.name
             return catalog.getTables(None, connection.getSchema(), name, None).next()
 
     def create(self) -> None:
-        """Create the table with its key, unless it is there."""
+        """Create the table with its key, or add the columns that it lacks."""
         if not self.exists():
-            self._execute(self._create_statement(self.layout.name))
+            return self._execute(self._create_statement(self.name))
+        present = self.spark.read.format("jdbc").options(**self._options(self.name)).load().columns
+        lacking = [self._column_definition(name) for name in self.columns if name not in present]
+        self._execute(*[f"ALTER TABLE {self.name} ADD COLUMN {column}" for column in lacking])
+
+    def can_hold(self) -> Column:
+        """Whether the texts of a row's key are short enough, and free of what the database bars."""
+        texts = F.concat_ws("", *[name for name in self.layout.key if self._is_a(name, StringType)])
+        if self.database.is_postgres:
+            return (F.octet_length(texts) <= _POSTGRES_KEY_BYTES) & ~texts.contains("\x00")
+        return F.octet_length(texts) <= _STANDARD_KEY_BYTES
 
     def read(self, near: Period | None = None) -> DataFrame:
-        """The rows, over several connections if the layout has a time, which `near` narrows."""
-        reader = self.spark.read.format("jdbc").options(**self._options(self.layout.name))
-        column = self.layout.time
-        if column:
-            first, last = self._time_bounds(column, near)
-            if first is not None:
-                reader = reader.options(partitionColumn=column, lowerBound=first, upperBound=last)
-        rows = reader.load().select(*self.columns).fillna(math.nan, self._doubles)
-        return rows.where(near.contains(column)) if near and column else rows
+        """The rows, over several connections that get equally many. `near` narrows them by time."""
+        options, time = self._options(self.name), self.layout.time
+        if not self.database.is_postgres:
+            # Standard SQL cannot compare large texts, and ignores trailing spaces in the others.
+            options["pushDownPredicate"] = "false"
+        ranges = self._even_ranges(near if time else None, int(options["numpartitions"]))
+        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=ranges, properties=options)
+        rows = rows.select(*self.columns).fillna(math.nan, self._doubles)
+        return rows.where(near.contains(time)) if near and time else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones, in one transaction. Safe to repeat."""
+        self._apply(self.merge_statements, rows)
+
+    def amend(self, rows: DataFrame, settled: Column) -> None:
+        """Upsert for a stream. A database changes single rows anyway, settled or not."""
+        self.upsert(rows)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet, in one transaction."""
+
+        def statements(new: str) -> list[str]:
+            return [f"{self._insert(new)} WHERE NOT {self._has_key(self.name, of=new)}"]
+
+        self._apply(statements, rows)
+
+    append = insert_missing
+
+    def replace(self, rows: DataFrame, where: Column, near: Period | None = None) -> None:
+        """Swap the stored rows that meet `where` for `rows`, in one transaction."""
+
+        def statements(outdated: str, new: str) -> list[str]:
+            return [self._delete(outdated), *self.merge_statements(new)]
+
+        self._apply(statements, self.read(near).where(where), rows)
+
+    def merge_statements(self, staging: str) -> list[str]:
+        """The SQL that applies a staging table to this one."""
         if not self.database.is_postgres:
-            rows = rows.withColumns({c: F.when(is_finite(c), F.col(c)) for c in self._doubles})
+            return [self._delete(staging), self._insert(staging)]
+        changed = [name for name in self.columns if name not in self.layout.key]
+        updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in changed)
+        conflict = f"ON CONFLICT ({_quoted(self.layout.key)}) DO UPDATE SET {updates}"
+        return [f"{self._insert(staging)} {conflict}"]
+
+    def _apply(self, statements: Callable[..., list[str]], *loads: DataFrame) -> None:
+        """Stage each load, and run the `statements` for their names. Starts afresh if it fails."""
+        if not self.database.is_postgres:
+            numbers = {name: F.when(is_finite(name), F.col(name)) for name in self._doubles}
+            loads = tuple(rows.withColumns(numbers) for rows in loads)
         for attempt in range(self.database.retries + 1):
             try:
-                return self._upsert_once(rows)
+                return self._apply_once(statements, loads)
             except Py4JJavaError:
                 if attempt == self.database.retries:
                     raise
-                logger.warning("Retrying the upsert into %s", self.layout.name, exc_info=True)
+                logger.warning("Retrying the write to %s", self.name, exc_info=True)
                 time.sleep(2**attempt / 5)
 
-    def _upsert_once(self, rows: DataFrame) -> None:
-        """A task that runs twice breaks the staging table's key, and the upsert starts afresh."""
-        staging = f"{self.layout.name}_{uuid.uuid4().hex}"
-        self._execute(self._create_statement(staging))
+    def _apply_once(self, statements: Callable[..., list[str]], loads: tuple[DataFrame, ...]) -> None:
+        """A task that runs twice breaks its staging table's key, so no row is staged twice."""
+        stagings = [f"staged_{uuid.uuid4().hex}" for _ in loads]
         try:
-            writer = rows.select(*self.columns).write.format("jdbc")
-            writer.options(**self._options(staging)).mode("append").save()
-            self._execute(*self.merge_statements(staging))
+            for staging, rows in zip(stagings, loads, strict=True):
+                self._execute(self._create_statement(staging))
+                writer = rows.select(*self.columns).write.format("jdbc")
+                writer.options(**self._options(staging)).mode("append").save()
+            self._execute(*statements(*stagings))
         finally:
-            with suppress(Py4JJavaError):
-                self._execute(f"DROP TABLE {staging}")
+            for staging in stagings:
+                with suppress(Py4JJavaError):
+                    self._execute(f"DROP TABLE {staging}")
 
-    def merge_statements(self, staging: str) -> list[str]:
-        """The SQL that applies a staging table to this one."""
-        key, table, names = self.layout.key, self.layout.name, _quoted(self.columns)
-        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-        if self.database.is_postgres:
-            changed = [name for name in self.columns if name not in key]
-            updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in changed)
-            return [f"{insert} ON CONFLICT ({_quoted(key)}) DO UPDATE SET {updates}"]
-        exact_key = [*key, *self._length_columns().values()]
-        same = " AND ".join(f's."{name}" = {table}."{name}"' for name in exact_key)
-        delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
-        return [delete, insert]
+    def _insert(self, staging: str) -> str:
+        names = _quoted(self.columns)
+        return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
+
+    def _delete(self, staging: str) -> str:
+        return f"DELETE FROM {self.name} WHERE {self._has_key(staging, of=self.name)}"
+
+    def _has_key(self, table: str, of: str) -> str:
+        exact_key = [*self.layout.key, *self._length_columns().values()]
+        same = " AND ".join(f's."{name}" = {of}."{name}"' for name in exact_key)
+        return f"EXISTS (SELECT 1 FROM {table} s WHERE {same})"
 
     def _length_columns(self) -> dict[str, str]:
         """Standard SQL ignores trailing spaces in comparisons, so lengths join the key's texts."""
@@ -143,31 +201,51 @@ class DatabaseTable:
             key.append(length)
         return f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({_quoted(key)}))"
 
-    def _time_bounds(self, column: str, near: Period | None) -> tuple[str | None, str | None]:
+    def _even_ranges(self, near: Period | None, count: int) -> list[str]:
+        """Conditions that cut the rows at quantiles of their time, or else of their key."""
+        column, wanted = f'"{self.layout.time or self.layout.key[0]}"', "1 = 1"
         if near is not None:
-            return near.start.isoformat(), near.end.isoformat()
-        query = f'(SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {self.layout.name}) b'
-        bounds = self.spark.read.format("jdbc").options(**self._options(query)).load()
-        return tuple(bounds.select(*[F.col(c).cast("string") for c in bounds.columns]).first())
+            # Literals are read in a local time zone, so the period is widened by a day.
+            wanted = f"{column} < '{self._local_time(near.end + DAY)}'"
+            if near.start.year > 1:
+                wanted += f" AND {column} >= '{self._local_time(near.start - DAY)}'"
+        (total,) = self._fetch(f"SELECT COUNT(*) FROM {self.name} WHERE {wanted}")
+        in_order = f"SELECT {column} AS v FROM {self.name} WHERE {wanted} ORDER BY v OFFSET 0 ROWS"
+        numbered = f"SELECT ROW_NUMBER() OVER () AS n, v FROM ({in_order}) o"
+        step = max(math.ceil(int(total) / count), 1)
+        cuts = self._fetch(f"SELECT v FROM ({numbered}) r WHERE MOD(n, {step}) = 0 ORDER BY n")
+        texts = [cut.replace("'", "''") for cut in cuts[: count - 1] if cut is not None]
+        up_to = [f"({column} IS NOT NULL AND {column} <= '{text}')" for text in texts]
+        bounds = pairwise(["(1 = 0)", *dict.fromkeys(up_to), "(1 = 1)"])
+        return [f"{wanted} AND NOT {below} AND {within}" for below, within in bounds]
+
+    def _local_time(self, moment: datetime) -> str:
+        return self.spark._jvm.java.sql.Timestamp(micros(moment - EPOCH) // 1000).toString()
+
+    def _fetch(self, query: str) -> list[str | None]:
+        """The few values that a query gives, as the database writes them."""
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return [result.getString(1) for _ in iter(result.next, False)]
 
     def _is_a(self, column: str, kind: type) -> bool:
         return isinstance(self._schema[column].dataType, kind)
 
     def _options(self, table: str) -> dict[str, str]:
-        return {
-            **self.database.properties,
-            "url": self.database.url,
-            "dbtable": table,
-            "numPartitions": str(self.database.connections),
+        options = {
+            "numpartitions": str(self.database.connections),
             "batchsize": str(self.database.batch_rows),
             "fetchsize": str(self.database.batch_rows),
         }
+        for name, value in self.database.properties.items():
+            options[name.lower() if name.lower() in options else name] = value
+        return options | {"url": self.database.url, "dbtable": table}
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
         """A connection made the way Spark makes its own, so jars given at submit time are found."""
         sql = self.spark._jvm.org.apache.spark.sql
-        settings = self.spark._jvm.PythonUtils.toScalaMap(self._options(self.layout.name))
+        settings = self.spark._jvm.PythonUtils.toScalaMap(self._options(self.name))
         options = sql.execution.datasources.jdbc.JDBCOptions(settings)
         dialect = sql.jdbc.JdbcDialects.get(self.database.url)
         connection = dialect.createConnectionFactory(options).apply(-1)

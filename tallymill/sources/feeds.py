@@ -17,17 +17,21 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALLEST_FILE = 128 * 2**10
 _LARGEST_FILE = 128 * 2**20
 
+# By default Spark skips, without a word, a file that is dated a week before the newest one.
+_ANY_AGE = "3650000d"
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which files arrive. A stream takes them oldest first."""
+    """A folder into which files arrive. A stream takes every one of them, oldest first."""
 
     location: str
     files_per_batch: int | None = None
     format: str = "parquet"
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, **options: str) -> DataFrame:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = reader.option("maxFileAge", _ANY_AGE).options(**options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.format(self.format).load(self.location)

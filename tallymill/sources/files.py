@@ -63,7 +63,10 @@ class Files:
         parts = self.parts(location)
         first_ms = min(part.modified_ms for part in parts)
         for place, part in enumerate(parts):
-            self._fs.setTimes(self._path(part.location), first_ms + place, -1)
+            self.set_modified(part.location, first_ms + place)
+
+    def set_modified(self, location: str, epoch_ms: int) -> None:
+        self._fs.setTimes(self._path(location), epoch_ms, -1)
 
     def rename(self, source: str, target: str) -> None:
         self._fs.mkdirs(self._path(target).getParent())

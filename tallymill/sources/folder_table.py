@@ -1,8 +1,11 @@
-"""Keyed writes to ordinary partitioned folders, which any Spark job can read.
+"""Keyed writes to ordinary partitioned folders. A table takes one writer at a time.
 
-Files cannot be updated in place, so a change rewrites the partitions that it touches. Their new
-content is staged in full before anything is overwritten, and the next writer finishes a change
-that was interrupted. A table takes one writer at a time, and no reader while it changes.
+A batch job rewrites the partitions that it touches. It stages their new content in full and swaps
+it in by renaming, and the next writer finishes a swap that was interrupted. It tolerates no reader.
+
+A stream would rewrite the same partitions at every trigger, so it `amend`s instead: it writes only
+the changed rows, beside the partitions, and `read` lays them over those. Readers then always see
+whole micro-batches, and nothing is taken away under them.
 """
 
 import logging
@@ -18,6 +21,7 @@ from tallymill.functions.times import Period
 from tallymill.scratch import materialize
 from tallymill.sources.files import Files
 from tallymill.sources.layouts import Layout
+from tallymill.sources.recent_changes import RecentChanges, void_changes
 from tallymill.sources.time_slices import (
     SLICE,
     enclosing_folders,
@@ -35,6 +39,9 @@ _FINISHED = "_finished.json"
 # A write touches few months, so several tasks share each. Spark adds more for any large folder.
 _WRITERS_PER_MONTH = 8
 
+# After so many amendments, those of their rows that have settled move to the partitions.
+AMENDMENTS_PER_FOLD = 60
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -43,6 +50,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def obsolete_folders(spark: SparkSession, table: str) -> list[str]:
+    """The replaced partitions and folded changes that a table still keeps, hidden from readers."""
+    files = Files(spark, table)
+    replaced, changes = (files.entries(f"{table}/{name}") for name in ("_replaced", "_changes"))
+    return [*(x.location for x in replaced), *void_changes([x.location for x in changes])]
+
+
 def _assignment(column: str) -> Column:
     return F.concat(F.lit(f"{column}="), column)
 
@@ -55,6 +69,7 @@ class FolderTable:
         self.location = location.rstrip("/")
         self.layout = layout
         self._files = Files(spark, location)
+        self._changes = RecentChanges(spark, self.location, layout)
         self._schema = StructType.fromDDL(layout.schema)
         self.columns = self._schema.fieldNames()
         if layout.time:
@@ -64,58 +79,106 @@ class FolderTable:
         return self._files.exists(self.location)
 
     def is_empty(self) -> bool:
-        """Whether nothing has been written to the location yet."""
+        """Whether the table has no partition or file yet."""
         return not self._files.entries(self.location)
 
     def create(self) -> None:
         """Make the table readable before anything is written to it."""
         self._files.make_folder(self.location)
 
+    def can_hold(self) -> Column:
+        """Whether a row's key can be stored, which in files any can."""
+        return F.lit(True)
+
     def read(self, near: Period | None = None) -> DataFrame:
-        """The rows. `near` skips the folders of other times, but is no exact filter."""
-        rows = self._reader().load(self.location)
-        for staged, emptied in self._interrupted_changes():
-            intact = rows.where(~self._folder().isin(self._folders_under(staged) + emptied))
-            rows = intact.unionByName(self._reader().load(staged))
-        if near is not None and self.layout.time:
-            rows = rows.where(may_overlap(near))
-        return rows.select(*self.columns)
+        """The rows as they are now. `near` skips the folders of other times, but is no filter."""
+        # Changes are listed on both sides of the partitions, so they cover a fold in between.
+        listed = self._changes.listed()
+        rows = self._read_partitions(near)
+        recent = self._changes.read(self._changes.listed(since=listed))
+        if recent is None:
+            return rows.select(*self.columns)
+        is_touched = self._folder().isin(self._folders_of(recent))
+        kept = rows.where(is_touched).join(recent, list(self.layout.key), "left_anti")
+        return rows.where(~is_touched).unionByName(kept).select(*self.columns).union(recent)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        self._prepare()
-        # An attempt id of its own keeps this commit from adopting the files of a killed write.
-        attempt = str(random.randrange(1, 2**31))
-        writer = self._writer(self._arranged(self._sliced(rows))).mode("append")
-        writer.option("mapreduce.job.application.attempt.id", attempt).save(self.location)
+        self.fold()
+        self._append(rows)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        self._prepare()
+        self.fold()
         if not self.is_empty():
             rows = rows.join(self.read(), list(self.layout.key), "left_anti")
-        self.append(rows)
+        self._append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones. `rows` has unique keys and is read thrice."""
+        self.fold()
+        self._merge(rows)
+
+    def amend(self, rows: DataFrame, settled: Column) -> None:
+        """Upsert for a stream, at the cost of writing `rows` once.
+
+        `settled` marks the rows that are not expected to change again. Now and then those are
+        appended to the partitions, unless they replace a row there: those wait for `fold`.
+        """
         self._prepare()
-        stored = [] if self.is_empty() else self._existing(self._folders_of(rows))
-        if not stored:
-            return self.append(rows)
-        kept = self._read_folders(stored).join(rows, list(self.layout.key), "left_anti")
-        self._rewrite(stored, kept, rows)
+        self._changes.add(rows.select(*self.columns))
+        listed = self._changes.listed()
+        if len(listed) <= AMENDMENTS_PER_FOLD:
+            return
+        recent = materialize(self._changes.read(listed))
+        is_touched = self._folder().isin(self._folders_of(recent))
+        stored = self._read_partitions().where(is_touched).select(*self.columns)
+        key = list(self.layout.key)
+        moving = materialize(recent.where(settled).join(stored, key, "left_anti"))
+        self._append(moving)
+        # Rows that an interrupted fold had already moved are found unchanged in the partitions.
+        staying = recent.join(moving, key, "left_anti").select(*self.columns).subtract(stored)
+        self._changes.restart(staying)
+
+    def fold(self) -> None:
+        """Merge all amendments into the partitions. Every batch write starts with this."""
+        self._prepare()
+        recent = self._changes.read(self._changes.listed())
+        if recent is not None:
+            self._merge(materialize(recent))
+            self._changes.restart(None)
 
     def replace(self, rows: DataFrame, where: Column, near: Period | None = None) -> None:
         """Swap the stored rows that meet `where` for `rows`. `near` is as in `read`."""
-        self._prepare()
+        self.fold()
         outdated = [] if self.is_empty() else self._folders_of(self.read(near).where(where))
         if not outdated:
-            return self.append(rows)
+            return self._append(rows)
         rows = materialize(rows.select(*self.columns))
         stored = self._existing(sorted({*outdated, *self._folders_of(rows)}))
         kept = self._read_folders(stored).where(~F.coalesce(where, F.lit(False)))
         self._rewrite(stored, kept, rows)
 
+    def _read_partitions(self, near: Period | None = None) -> DataFrame:
+        rows = self._reader().load(self.location)
+        for staged, emptied in self._interrupted_changes():
+            intact = rows.where(~self._folder().isin(self._folders_under(staged) + emptied))
+            rows = intact.unionByName(self._reader().load(staged))
+        return rows.where(may_overlap(near)) if near and self.layout.time else rows
+
+    def _append(self, rows: DataFrame) -> None:
+        # An attempt id of its own keeps this commit from adopting the files of a killed write.
+        attempt = str(random.randrange(1, 2**31))
+        writer = self._writer(self._arranged(self._sliced(rows))).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", attempt).save(self.location)
+
+    def _merge(self, rows: DataFrame) -> None:
+        stored = [] if self.is_empty() else self._existing(self._folders_of(rows))
+        if not stored:
+            return self._append(rows)
+        kept = self._read_folders(stored).join(rows, list(self.layout.key), "left_anti")
+        self._rewrite(stored, kept, rows)
+
     def _prepare(self) -> None:
         """Finish an interrupted change, and refuse a location that is laid out differently."""
         for staged, emptied in self._interrupted_changes():
@@ -132,7 +195,7 @@ class FolderTable:
     def _rewrite(self, folders: list[str], kept: DataFrame, new: DataFrame) -> None:
         """Replace the content of `folders` by the rows `kept` from them and the `new` ones.
 
-        A slice that has grown large is divided on the way, so that a stream of changes rewrites
+        A slice that has grown large is divided on the way, so that later changes rewrite
         the current day or hour and not the whole month.
         """
         logger.info("Rewriting %d folders of %s", len(folders), self.location)
@@ -152,20 +215,13 @@ class FolderTable:
         return bool(limit) and self._files.size(self._path(folder)) > limit
 
     def _publish(self, staged: str, emptied: list[str]) -> None:
-        """Move new folders into place, and have Spark overwrite those that were there before."""
+        """Swap the staged folders in. What they replace is kept, under `_replaced`."""
+        archive = f"{self.location}/_replaced/{staged.rsplit('/', 1)[-1]}"
         filled = self._folders_under(staged)
-        replaced = self._existing(filled)
-        for folder in set(filled) - set(replaced):
+        for folder in self._existing([*filled, *emptied]):
+            self._files.rename(self._path(folder), f"{archive}/{folder}")
+        for folder in filled:
             self._files.rename(f"{staged}/{folder}", self._path(folder))
-        rows = self._reader().load(staged)
-        if replaced:
-            writer = self._writer(self._sorted(rows)).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").save(self.location)
-        if emptied:
-            # A dynamic overwrite skips the partitions that have no rows left.
-            nothing = rows.drop(*self.layout.partition_columns).limit(0)
-            for folder in set(emptied) & set(self._folders_under(self.location)):
-                nothing.write.format(self.layout.format).mode("overwrite").save(self._path(folder))
 
     def _interrupted_changes(self) -> list[tuple[str, list[str]]]:
         """Where each unfinished change is staged, and the folders that it leaves empty."""

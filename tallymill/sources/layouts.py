@@ -32,7 +32,7 @@ class Layout:
         return [*self.split_by, SLICE] if self.time else list(self.split_by)
 
 
-# For tables that streams upsert into. Days are few, so a month is divided early; hours are many.
+# For tables that are often upserted. Days are few, so a month is divided early; hours are many.
 OFTEN_CHANGED = {"month": 2**20, "day": 256 * 2**20}
 
 AGGREGATES = Layout(

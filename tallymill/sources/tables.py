@@ -20,7 +20,7 @@ Location = str | Database
 def open_table(
     spark: SparkSession, location: Location, layout: Layout
 ) -> FolderTable | DatabaseTable:
-    """The table at a location. Both kinds offer `exists`, `create`, `read` and `upsert`."""
+    """The table at a location. Both kinds are read and written by the same methods."""
     if isinstance(location, Database):
         return DatabaseTable(spark, location, layout)
     if location.startswith("jdbc:"):

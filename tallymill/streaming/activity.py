@@ -76,7 +76,12 @@ def start_rate_spikes(
         .where(F.col("event_count") >= min_events)
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return start_updates(windows.drop("window"), target.upsert, checkpoint, interval)
+
+    def store(changed: DataFrame) -> None:
+        clock = changed.agg(F.max("window_start")).scalar()
+        target.amend(changed, settled=policy.has_fired("window_end", clock))
+
+    return start_updates(windows.drop("window"), store, checkpoint, interval)
 
 
 def start_resource_sessions(
@@ -121,8 +126,8 @@ def read_sessions(spark: SparkSession, sessions: str, checkpoint: str | None = N
     if checkpoint is None or not has_committed(spark, checkpoint):
         return closed
     state = spark.read.format("statestore").load(progress_folder(checkpoint)).select("value.*")
-    # The state names each running aggregate after its function.
-    return closed.union(state.select("tenant_id", "resource_id", "min", "max", "count"))
+    # A session's state ends with its running aggregates, in the order of the query.
+    return closed.union(state.select("tenant_id", "resource_id", *state.columns[-3:]))
 
 
 def start_silence_alerts(
@@ -153,7 +158,7 @@ def start_silence_alerts(
         last_heard = step.carried(SILENCES.schema).where(is_open)
         pauses = _pauses(last_heard, batch, after)
         pauses = step.carry(pauses.where(is_open | is_silent_at(F.col("resumed_at"))))
-        target.upsert(pauses.where(~is_open | (is_silent_at(now) & ~is_silent_at(before))))
+        target.amend(pauses.where(~is_open | (is_silent_at(now) & ~is_silent_at(before))), ~is_open)
         step.note(clock=clock)
 
     arrivals = as_feed(events).stream(spark, USAGE_EVENTS).select("tenant_id", "ingested_at")

@@ -1,22 +1,25 @@
 """Each tenant's spend for a month, kept current while daily totals are emitted and corrected."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.amounts import sum_cents
+from tallymill.functions.amounts import WIDE_INTEGER, narrow, wide
 from tallymill.functions.times import Period, instant
 from tallymill.operators.pricing import price_days
+from tallymill.operators.skew import may_match
 from tallymill.operators.windows import daily, has_series_key, latest_updates
-from tallymill.schemas import WINDOW_KEY, WINDOW_UPDATES
+from tallymill.schemas import SERIES_KEY, WINDOW_KEY, WINDOW_UPDATES
 from tallymill.scratch import materialize
 from tallymill.sources.feeds import Feed, as_feed
-from tallymill.sources.folder_table import FolderTable
+from tallymill.sources.files import write_once
+from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import BillingTables
-from tallymill.streaming.micro_batches import Step, has_committed, start_steps
+from tallymill.streaming.micro_batches import KeyedRows, Step, has_committed, start_steps
 
 SPEND = Layout(
     "spend",
@@ -25,7 +28,13 @@ SPEND = Layout(
     time="period_start",
 )
 
-_DAY = [*WINDOW_KEY, "total_quantity"]
+# What a day was last charged, and for which update. A stored total has no `emitted_at` or `seq`.
+_CHARGED_DAYS = (
+    "tenant_id string, event_type string, window_duration string, window_start timestamp, "
+    f"emitted_at timestamp, seq bigint, line_count bigint, cents {WIDE_INTEGER}"
+)
+_TENANT_TOTALS = f"tenant_id string, line_count bigint, cents {WIDE_INTEGER}"
+_UPDATE_KEY = [*WINDOW_KEY, "emitted_at", "seq"]
 
 
 def start_live_spend(
@@ -38,38 +47,69 @@ def start_live_spend(
     *,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Start from the stored totals, and reprice the tenants that each batch of updates touches.
+    """Start from the stored totals, and move each tenant's spend by what its updated days change.
 
-    Updates may come in any order: a day counts once, with the total that was emitted last.
+    Updates may come in any order: a day counts once, with the total that was emitted last. Only
+    updated days are priced again, under the seats and plans of that moment.
     """
-    target = FolderTable(spark, spend, SPEND)
+    target, start = FolderTable(spark, spend, SPEND), f"{checkpoint}/start"
 
-    def store(priced: DataFrame) -> None:
-        totals = priced.groupBy("tenant_id").agg(
-            F.count("total_cents").alias("line_count"),
-            sum_cents("total_cents").alias("total_cents"),
-        )
-        target.upsert(materialize(totals.withColumn("period_start", instant(period.start))))
+    def store(totals: DataFrame) -> None:
+        columns = {"period_start": instant(period.start), "total_cents": narrow("cents")}
+        target.amend(totals.withColumns(columns), settled=F.lit(False))
 
     def process(batch: DataFrame, step: Step) -> None:
-        latest = step.carry(latest_updates(batch.unionByName(step.carried(WINDOW_UPDATES))))
-        aggregates, tenants, plans = tables.read(spark, period)
-        touched = materialize(batch.select("tenant_id").distinct())
-        stored, corrected = [
-            days.select(*_DAY).join(touched, "tenant_id", "left_semi")
-            for days in (daily(aggregates, period), latest)
+        days = KeyedRows(step, _CHARGED_DAYS, WINDOW_KEY)
+        updated = days.read(lambda rows: may_match(rows, batch, WINDOW_KEY))
+        before = materialize(latest_updates(updated.union(may_match(stored, batch, WINDOW_KEY))))
+        newest = latest_updates(batch.unionByName(before, allowMissingColumns=True))
+        _, tenants, plans = tables.read(spark, period)
+        plans = plans.join(batch, SERIES_KEY, "left_semi")
+        charged = _charge(newest.where(F.isnull("line_count")), tenants, plans)
+        after = days.write(charged, still_needed=F.lit(True))
+
+        replaced = before.join(after, WINDOW_KEY, "left_semi")
+        totals = KeyedRows(step.part("tenants"), _TENANT_TOTALS, ["tenant_id"])
+        so_far = totals.read(lambda rows: rows.join(after, "tenant_id", "left_semi"))
+        untouched = may_match(stored, after, ["tenant_id"]).join(so_far, "tenant_id", "left_anti")
+        moves = [
+            so_far,
+            untouched.join(after, "tenant_id", "left_semi"),
+            after,
+            replaced.withColumns({name: -F.col(name) for name in ("line_count", "cents")}),
         ]
-        current = stored.join(corrected, WINDOW_KEY, "left_anti").union(corrected)
-        # A correction can take away a tenant's last line, so each touched tenant gets a row.
-        store(price_days(current, tenants, plans).unionByName(touched, allowMissingColumns=True))
+        store(totals.write(_per_tenant(*moves), still_needed=F.lit(True)))
 
-    if not has_committed(spark, checkpoint):
+    is_new = not has_committed(spark, checkpoint)
+    if is_new:
         aggregates, tenants, plans = tables.read(spark, period)
-        store(price_days(daily(aggregates, period), tenants, plans))
+        as_updates = no_rows(spark, WINDOW_UPDATES).unionByName(aggregates, allowMissingColumns=True)
+        write_once(_charge(daily(as_updates, period), tenants, plans), start)
+    stored = spark.read.schema(_CHARGED_DAYS).parquet(start)
+    if is_new:
+        store(_per_tenant(stored))
     days = daily(as_feed(updates).stream(spark, WINDOW_UPDATES), period).where(has_series_key())
     return start_steps(days, process, checkpoint, interval)
 
 
+def _charge(days: DataFrame, tenants: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each day with its lines and cents, which are 0 if no plan prices it."""
+    priced = price_days(days, tenants, plans).select(*_UPDATE_KEY, "total_cents")
+    cents = wide(F.coalesce(F.sum(wide("total_cents")), F.lit(0)))
+    return (
+        priced.unionByName(days.select(*_UPDATE_KEY), allowMissingColumns=True)
+        .groupBy(*_UPDATE_KEY)
+        .agg(F.count("total_cents").alias("line_count"), cents.alias("cents"))
+    )
+
+
+def _per_tenant(*parts: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.union, [x.select("tenant_id", "line_count", "cents") for x in parts])
+    return rows.groupBy("tenant_id").agg(
+        F.sum("line_count").alias("line_count"), wide(F.sum("cents")).alias("cents")
+    )
+
+
 def read_spend(spark: SparkSession, spend: str) -> DataFrame:
     """The tenants that have at least one priced line."""
     return FolderTable(spark, spend, SPEND).read().where("line_count > 0")

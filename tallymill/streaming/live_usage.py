@@ -1,35 +1,42 @@
-"""Light metering on Spark's own watermarks, for dashboards rather than bills.
-
-The watermark moves between micro-batches, so these jobs count every event that exact metering
-counts, plus some that it would call too late, and they do not list the ones they drop.
-"""
+"""Window totals for dashboards: a light form on Spark's own watermarks, and timely first totals."""
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.amounts import exact_sum
-from tallymill.functions.times import interval_text, shift
+from tallymill.functions.times import DAY, interval_text, shift
 from tallymill.operators.decoding import decode_log, usable
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.operators.windows import ALL_DURATIONS, in_windows, meterable
 from tallymill.schemas import USAGE_EVENTS, WINDOW_KEY, WINDOW_TOTALS
 from tallymill.sources import layouts
-from tallymill.sources.event_log import LogLocation, open_log
+from tallymill.sources.event_log import LogLocation
 from tallymill.sources.feeds import Feed, as_feed
 from tallymill.sources.tables import Location, open_table
-from tallymill.streaming.micro_batches import start_updates, stream_writer
+from tallymill.streaming.log_steps import start_log_steps
+from tallymill.streaming.micro_batches import Step, read_appended, start_updates
+from tallymill.streaming.open_windows import (
+    add_to_windows,
+    as_time,
+    as_totals,
+    continue_clock,
+    open_windows,
+)
+
+# Spark's watermark starts at 1970 and would drop any earlier event, so it runs on a later calendar.
+_HEAD_START = 1_000_000 * DAY
 
 
 def watermarked_totals(
     events: DataFrame, delay: timedelta, durations: Sequence[str] = ALL_DURATIONS
 ) -> DataFrame:
     """Streaming window totals whose state is dropped once event time is `delay` past their end."""
-    marked = meterable(events).withWatermark("occurred_at", interval_text(delay))
+    ahead = meterable(events).withColumn("occurred_at", shift("occurred_at", _HEAD_START))
+    marked = ahead.withWatermark("occurred_at", interval_text(delay))
     # The column's metadata makes the watermark apply to `window_end`. All sizes then share one
     # scan, one shuffle and one state store, where `F.window` would need one of each per size.
     windows = in_windows(marked, durations=durations).drop("occurred_at")
@@ -37,6 +44,7 @@ def watermarked_totals(
         windows.withMetadata("window_end", marked.schema["occurred_at"].metadata)
         .groupBy(*WINDOW_KEY, "window_end")
         .agg(exact_sum("quantity").alias("total_quantity"), F.count("*").alias("event_count"))
+        .withColumns({edge: shift(edge, -_HEAD_START) for edge in ("window_start", "window_end")})
     )
 
 
@@ -50,14 +58,20 @@ def start_live_usage(
     durations: Sequence[str] = ALL_DURATIONS,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Upsert a window's full total whenever a typed event changes it, until it expires."""
+    """Upsert a window's full total whenever a typed event changes it, until it expires.
+
+    The watermark moves between micro-batches, so this counts every event that exact metering
+    counts, plus some that it would call too late, and does not list the ones that it drops.
+    """
     target = open_table(spark, aggregates, layouts.AGGREGATES)
     target.create()
     arrivals = as_feed(events).stream(spark, USAGE_EVENTS)
     totals = watermarked_totals(arrivals, policy.grace, durations)
 
     def store(changed: DataFrame) -> None:
-        target.upsert(changed.withColumn("updated_at", F.now()))
+        clock = changed.agg(F.max("window_start")).scalar()
+        stamped = changed.withColumn("updated_at", F.now())
+        target.amend(stamped, settled=policy.has_expired("window_end", clock))
 
     return start_updates(totals, store, checkpoint, interval)
 
@@ -75,17 +89,34 @@ def start_window_firing(
 ) -> StreamingQuery:
     """Append each window's first total as soon as event time is `policy.disorder` past its end.
 
-    One watermark follows the newest event of all logs and partitions together, so an idle input
-    never holds a window back. With `max_clock_lead`, events dated further than that after their
-    arrival are ignored, and cannot make windows fire early.
+    The total holds exactly the events that had arrived by then, wherever micro-batches are cut.
+    One clock follows the newest event of all logs and partitions together, so an idle input never
+    holds a window back. With `max_clock_lead`, events dated further than that after their arrival
+    are ignored, and cannot make windows fire early.
     """
-    records = reduce(DataFrame.union, [open_log(log).stream(spark) for log in logs])
-    events = usable(decode_log(records))
-    if max_clock_lead is not None:
-        events = events.where(F.col("occurred_at") <= shift("logged_at", max_clock_lead))
-    totals = watermarked_totals(events, policy.disorder, durations)
-    return stream_writer(totals, checkpoint, interval).format("parquet").start(fired)
+
+    def decode(records: DataFrame) -> DataFrame:
+        events = usable(decode_log(records, for_metering=True)).drop("metadata", "resource_id")
+        if max_clock_lead is None:
+            return events
+        return events.where(F.col("occurred_at") <= shift("logged_at", max_clock_lead))
+
+    def process(events: DataFrame, step: Step) -> None:
+        before = as_time(step.noted().get("clock"))
+        (clock,) = events.agg(F.unix_micros(F.greatest(F.max("occurred_at"), before))).first()
+        was_waiting = ~policy.has_fired("window_end", before)
+        is_due = was_waiting & policy.has_fired("window_end", as_time(clock))
+
+        windows = open_windows(step)
+        arrivals = in_windows(continue_clock(events, before), durations=durations)
+        on_time = arrivals.where(~policy.has_fired("window_end"))
+        changed = windows.write(add_to_windows(windows, on_time), still_needed=was_waiting)
+        quiet = windows.read(lambda rows: rows.where(is_due)).join(changed, WINDOW_KEY, "left_anti")
+        step.append(as_totals(changed.where(is_due).unionByName(quiet)), fired)
+        step.note(clock=clock)
+
+    return start_log_steps(spark, logs, process, checkpoint, interval, [fired], decode)
 
 
 def read_fired(spark: SparkSession, fired: str) -> DataFrame:
-    return spark.read.schema(WINDOW_TOTALS).parquet(fired)
+    return read_appended(spark, fired, WINDOW_TOTALS)

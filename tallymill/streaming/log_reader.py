@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.log_records import advance_positions, unread_records
 from tallymill.schemas import LOG_POSITIONS
-from tallymill.sources.event_log import LogLocation, stream_once
+from tallymill.sources.event_log import LogLocation
 from tallymill.sources.files import write_once
 from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
-from tallymill.streaming.micro_batches import Step, start_steps
+from tallymill.streaming.log_steps import start_log_steps
+from tallymill.streaming.micro_batches import Step
 
 # An upsert works on partitions, so all positions go into the one called `version=latest`.
 POSITIONS = Layout(
@@ -47,7 +48,6 @@ def start_log_reader(
     def process(batch: DataFrame, step: Step) -> None:
         step.append(unread_records(batch, start), delivered)
         advanced = step.carry(advance_positions(start.union(step.carried(LOG_POSITIONS)), batch))
-        positions.upsert(advanced.withColumn("version", F.lit("latest")))
+        positions.amend(advanced.withColumn("version", F.lit("latest")), settled=F.lit(False))
 
-    records = stream_once(spark, log)
-    return start_steps(records, process, checkpoint, interval, outputs=[delivered, reached])
+    return start_log_steps(spark, [log], process, checkpoint, interval, [delivered, reached])

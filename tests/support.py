@@ -93,6 +93,17 @@ def assert_same(result, expected: pa.Table, tolerance: float = 0.0) -> None:
     assert len(got) == len(wanted)
 
 
+def assert_closed(invoices, data_dir) -> None:
+    """The invoice table has the finalized amounts that closing the books should give."""
+    stated = stated_result(data_dir, "close_books").to_pylist()
+    expected = [row for row in stated if row["finalized_invoices"]]
+    starts = {row["period_start"] for row in stated}
+    sums = invoices.where("status = 'finalized'").groupBy("tenant_id", "period_start").sum("total_cents")
+    assert [row for row in rows_of(sums) if row[1] in starts] == sorted(
+        (row["tenant_id"], row["period_start"], row["finalized_cents"]) for row in expected
+    )
+
+
 def _signature(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

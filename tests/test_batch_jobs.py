@@ -1,20 +1,23 @@
 """What batch jobs set aside, and that running one again changes nothing."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, Period, utc
-from tallymill.jobs import aggregates, imports, ingest, invoices
+from tallymill.jobs import aggregates, closing, imports, ingest, invoices
+from tallymill.jobs.migration import copy_tables
+from tallymill.operators.decoding import decode_events
 from tallymill.operators.stored_invoices import lines_cents, with_lines
 from tallymill.plans.data_folder import DataFolder
 from tallymill.sources import layouts
 from tallymill.sources.event_log import open_log
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
-from tests.support import assert_same, at, rows_of, stated_result, write_tables
+from tests.support import assert_closed, assert_same, at, rows_of, stated_result, write_tables
 
 DECEMBER = Period.month(2023, 12)
 
@@ -53,11 +56,11 @@ def test_valid_and_rejected_submissions_are_the_input(spark, data, work):
 
 def test_the_audit_log_takes_an_event_once(spark, data, work):
     table = data.copy(layouts.AUDIT_LOG, work)
-    last_id, _ = [
+    ids, _ = [
         ingest.append_to_audit_log(spark, data.path("event_log"), table.location, f"{work}/bad")
         for _ in range(2)
     ]
-    is_new = F.col("id") > last_id
+    is_new = F.col("id") >= ids.start
     appended = table.read().where(is_new).drop("id")
     assert_same(appended, stated_result(data.location, "append_usage_log"))
     assert_same(table.read().where(~is_new), data.read("usage_events").toArrow())
@@ -69,9 +72,28 @@ def test_the_audit_log_takes_an_event_once(spark, data, work):
 
 def test_a_period_of_the_audit_log_is_published_once(spark, data, work):
     for _ in range(2):
-        ingest.publish_audit_log(spark, data.path("usage_events"), work, DECEMBER)
+        source = data.path("usage_events")
+        ingest.publish_audit_log(spark, source, f"{work}/log", f"{work}/bad", DECEMBER)
     expected = data.read("usage_events").where(DECEMBER.contains("occurred_at"))
-    assert rows_of(open_log(work).read(spark), "seq") == rows_of(expected, "id")
+    published = decode_events(open_log(f"{work}/log").read(spark), "record_value")
+    assert published.where("NOT decoded").isEmpty()
+    both = published.select("seq").union(spark.read.parquet(f"{work}/bad").select("id"))
+    assert rows_of(both) == rows_of(expected, "id")
+
+
+def test_quantities_that_cannot_be_published_or_metered_are_kept(spark, tmp_path, work):
+    quantities, day = [1.0, math.nan, -math.inf, 1e19], utc(2024, 1)
+    events = [(n, "t", str(n), "api", q, None, day, day) for n, q in enumerate(quantities)]
+    audit_log = f"{write_tables(tmp_path / 'data', usage_events=events)}/usage_events.parquet"
+    ingest.publish_audit_log(spark, audit_log, f"{work}/log", f"{work}/unpublished")
+    assert rows_of(open_log(f"{work}/log").read(spark), "seq") == [(0,), (3,)]
+    unpublished = rows_of(spark.read.parquet(f"{work}/unpublished"), "id", "reason")
+    assert unpublished == [(n, "unencodable_quantity") for n in (1, 2)]
+
+    totals = aggregates.meter_audit_log(spark, audit_log, f"{work}/unmetered")
+    assert rows_of(totals, "total_quantity", "event_count") == [(1.0, 1)] * 3
+    unmetered = rows_of(spark.read.parquet(f"{work}/unmetered"), "id", "reason")
+    assert unmetered == [(n, "absurd_quantity") for n in (1, 2, 3)]
 
 
 def test_upserting_twice_equals_upserting_once(spark, data, work):
@@ -137,6 +159,52 @@ def test_finalizing_again_changes_no_status(spark, data, work):
     assert_same(table.read().select("id", "status"), expected)
 
 
+def test_a_close_that_stopped_halfway_is_finished_by_running_it_again(
+    spark, data, work, monkeypatch
+):
+    def close():
+        inputs = [data.path(name) for name in ("tenant_imports", "plan_imports", "event_log")]
+        months = Period(DECEMBER.start, utc(2024, 2))
+        closing.close_books(spark, months, *inputs, books, f"{work}/bad", now=utc(2024, 2, 1, 12))
+        return rows_of(FolderTable(spark, books.invoices, layouts.INVOICES).read())
+
+    copy_tables(spark, data.location, work)
+    books = closing.Books.at(work)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(closing, "finalize_period", None)
+        close()
+    assert close() == close()
+    assert_closed(FolderTable(spark, books.invoices, layouts.INVOICES).read(), data.location)
+    for name in ("imports/tenants", "imports/plans", "records", "events", "pricing_failures"):
+        assert spark.read.parquet(f"{work}/bad/{name}").count() > 0
+
+
+def test_an_invoice_with_a_misshapen_line_is_set_aside_whole(spark, tmp_path, work):
+    line = {"description": "api", "quantity": 1, "unit_price_cents": 2, "total_cents": 2}
+    items = [[line], [line, {**line, "total_cents": "2"}]]
+    start, end = DECEMBER.start, DECEMBER.end
+    rows = [(n, "t", start, end, 2, json.dumps(x), "finalized", end) for n, x in enumerate(items)]
+    source = f"{write_tables(tmp_path / 'data', invoices=rows)}/invoices.parquet"
+    invoices.export_ledger(spark, source, f"{work}/ledger", f"{work}/bad")
+    assert rows_of(spark.read.parquet(f"{work}/ledger"), "invoice_id") == [(0,)]
+    assert rows_of(FolderTable(spark, f"{work}/bad", layouts.MISSHAPEN_INVOICES).read()) == rows[1:]
+
+
+def test_usage_that_fails_pricing_is_kept_beside_the_invoices(spark, tmp_path, work):
+    day, configs = utc(2024, 1), {"a": '{"type": "flat"}', "b": '{"type": 5}'}
+    folder = write_tables(
+        tmp_path / "data",
+        usage_aggregates=[("t", kind, "1 day", day, day + DAY, 3.0, 1, day) for kind in configs],
+        tenants=[("t", "name", 1, day)],
+        pricing_plans=[("t", kind, config, day) for kind, config in configs.items()],
+    )
+    invoices.write_invoices(spark, BillingTables.at(folder), f"{work}/to-date", as_of=day + DAY)
+    invoices.write_monthly_invoices(spark, BillingTables.at(folder), f"{work}/monthly")
+    expected = [("t", "a", day, day, 3.0, "unknown_type"), ("t", "b", day, day, 3.0, "bad_config")]
+    for name in ("to-date", "monthly"):
+        assert rows_of(invoices.failures_table(spark, f"{work}/{name}").read()) == expected
+
+
 def test_a_ledger_export_replaces_only_its_months(spark, tmp_path):
     def invoice(number, month, status):
         line = {"description": "api", "quantity": 1, "unit_price_cents": 2, "total_cents": 2}

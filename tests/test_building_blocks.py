@@ -87,6 +87,14 @@ def test_a_scan_over_many_blocks_equals_one_pass(strained_spark, group):
     assert largest < 0.4 * len(rows)
 
 
+@pytest.mark.parametrize("used, first", [([], 1), ([-5, 7], 8), ([3, 2**63 - 1], 2**44 + 1)])
+def test_new_ids_avoid_the_stored_ones(spark, used, first):
+    stored = frame(spark, "id bigint", [(number,) for number in used])
+    rows = frame(spark, "name string", [("b",), ("a",)])
+    numbered, ids = ordered.number_apart(rows, stored, ["name"])
+    assert rows_of(numbered) == [("a", first), ("b", first + 1)] and ids == range(first, first + 2)
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100, 300), 200)
     star = [(50, leaf) for leaf in range(10, 50)]

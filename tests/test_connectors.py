@@ -1,25 +1,33 @@
 """The database and broker connectors. The database is Derby, inside the test's own JVM."""
 
+import json
 import math
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import DAY, Period, instant, utc
+from tallymill.functions.times import DAY, MINUTE, Period, instant, utc
+from tallymill.jobs.aggregates import backfill, upsert_window_updates
+from tallymill.jobs.closing import Books, close_books
 from tallymill.jobs.invoices import documents_table, write_invoices
 from tallymill.jobs.migration import copy_tables
 from tallymill.plans.data_folder import DataFolder
-from tallymill.plans.live.queries import meter_broker_to_database
-from tallymill.schemas import USAGE_AGGREGATES
+from tallymill.plans.live.queries import DATABASE_SETTING, meter_broker_to_database
+from tallymill.schemas import EVENT_LOG, TABLES, USAGE_AGGREGATES, WINDOW_UPDATES
 from tallymill.sources import layouts
 from tallymill.sources.database_table import Database, DatabaseTable
-from tallymill.sources.event_log import KafkaLog, from_messages, open_log, to_messages
+from tallymill.sources.event_log import KafkaLog, Segment, from_messages, open_log, to_messages
+from tallymill.sources.feeds import Feed
 from tallymill.sources.tables import BillingTables, open_table, read_table
+from tallymill.streaming.live_usage import read_fired, start_window_firing
 from tallymill.streaming.metering import start_metering
-from tests.support import assert_same, frame, rows_of, stated_result
+from tallymill.streaming.micro_batches import read_appended
+from tests.support import assert_closed, assert_same, deliver, frame, rows_of, stated_result
 
 MONDAY = utc(2024, 1, 1)
+TOPIC = "kafka://a.invalid:9092/usage"
 
 
 @pytest.fixture
@@ -31,6 +39,17 @@ def day(event_type, quantity, start=MONDAY):
     return ("t", event_type, "1 day", start, start + DAY, quantity, 1, MONDAY)
 
 
+def logged(spark, events):
+    """Log records of (seq, seconds after Monday midnight, event type), which arrived by `seq`."""
+
+    def record(seq, seconds, event_type):
+        time = (MONDAY + seconds * MINUTE / 60).isoformat()
+        value = json.dumps({"event_id": "e", "tenant_id": "t", "type": event_type, "timestamp": time})
+        return (seq, 0, seq, MONDAY + seq * MINUTE, True, "t", value)
+
+    return frame(spark, EVENT_LOG, [record(*event) for event in events])
+
+
 def stored(spark, url, layout, rows):
     table = open_table(spark, url, layout)
     table.create()
@@ -43,10 +62,55 @@ def test_an_upsert_replaces_totals_and_keeps_trailing_spaces_apart(spark, url):
     changes = [day("api", 12.0), day("api", 3.0, utc(2024, 3))]
     table = stored(spark, url, layouts.AGGREGATES, changes)
     assert rows_of(table.read()) == [*changes, day("api ", 1.0)]
-    assert table.read().rdd.getNumPartitions() == 8
     assert rows_of(table.read(Period.month(2024, 3))) == changes[1:]
 
 
+def test_reads_are_split_evenly_over_the_connections_asked_for(spark, url):
+    starts = [utc(1970, 1), utc(2030, 1), *[MONDAY + n * MINUTE for n in range(238)]]
+    stored(spark, url, layouts.AGGREGATES, [day("api", 1.0, start) for start in starts])
+    for database, count in [(Database(url), 8), (Database(url, {"numPartitions": "3"}), 3)]:
+        rows = DatabaseTable(spark, database, layouts.AGGREGATES).read()
+        sizes = rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+        assert sizes == [(240 // count,)] * count
+
+
+def test_keys_that_are_too_long_for_the_database_are_quarantined(spark, url, tmp_path):
+    kinds = ["😀" * 990, "x" * 4001]
+    updates = [(n, *day(kind, 1.0)) for n, kind in enumerate(kinds)]
+    frame(spark, WINDOW_UPDATES, updates).write.parquet(f"{tmp_path}/updates")
+    upsert_window_updates(spark, f"{tmp_path}/updates", url, f"{tmp_path}/refused")
+    refused = spark.read.parquet(f"{tmp_path}/refused")
+    assert rows_of(refused, "seq", "reason") == [(1, "unstorable_key")]
+
+    log, late, bad, checkpoint = (f"{tmp_path}/{name}" for name in ("log", "late", "bad", "c"))
+    logged(spark, [(n, 0, kind) for n, kind in enumerate(kinds)]).write.parquet(log)
+    start_metering(spark, log, url, late, bad, checkpoint).awaitTermination()
+    rejected = read_appended(spark, bad, layouts.REJECTED_RECORDS.schema)
+    assert rows_of(rejected, "seq", "reason") == [(1, "unstorable_key")]
+    assert rows_of(open_table(spark, url, layouts.AGGREGATES).read(), "event_type") == [(kinds[0],)] * 3
+
+
+def test_a_backfill_repairs_a_database_table(spark, url):
+    stored(spark, url, layouts.AUDIT_LOG, [(1, "t", "e", "api", 2.0, None, MONDAY, MONDAY)])
+    before = [day("api", 9.0), day("gone", 1.0), day("api", 5.0, MONDAY + DAY)]
+    table = stored(spark, url, layouts.AGGREGATES, before)
+    backfill(spark, url, url, Period(MONDAY, MONDAY + DAY), now=MONDAY)
+    assert rows_of(table.read().where("window_duration = '1 day'")) == [day("api", 2.0), before[2]]
+    assert table.read().count() == 4
+
+
+def test_books_in_a_database_close_like_those_in_folders(spark, url, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    for name, layout in layouts.STORED.items():
+        table = open_table(spark, url, replace(layout, schema=TABLES[name]))
+        table.create()
+        table.append(data.read(name))
+    inputs = [data.path(name) for name in ("tenant_imports", "plan_imports", "event_log")]
+    months, now = Period(utc(2023, 12), utc(2024, 2)), utc(2024, 2, 1, 12)
+    close_books(spark, months, *inputs, Books.at(url), str(tmp_path), now=now)
+    assert_closed(read_table(spark, url, "invoices"), awkward_dir)
+
+
 def test_totals_that_are_no_number_stay_unbillable(spark, url):
     table = stored(spark, url, layouts.AGGREGATES, [day("a", math.nan), day("b", math.inf)])
     assert rows_of(table.read(), F.isnan("total_quantity")) == [(True,), (True,)]
@@ -82,10 +146,13 @@ def test_tables_are_taken_over_from_a_database_once(spark, url, tmp_path):
     assert {name: rows_of(read_table(spark, str(tmp_path), name)) for name in tables} == tables
 
 
-def test_submissions_are_metered_into_a_database(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
+def test_submissions_are_metered_into_a_database_beside_its_own_totals(spark, data_root, url):
+    data_dir, session = str(data_root / "sf0.001"), spark.newSession()
+    session.conf.set(DATABASE_SETTING, url)
+    own = stored(spark, url, layouts.AGGREGATES, [day("api", 10.0)])
     expected = stated_result(data_dir, "meter_broker_to_database")
-    assert_same(meter_broker_to_database(spark, data_dir), expected)
+    assert_same(meter_broker_to_database(session, data_dir), expected)
+    assert rows_of(own.read()) == [day("api", 10.0)]
 
 
 def test_postgres_merges_on_its_unique_key(spark):
@@ -113,14 +180,14 @@ def test_a_kafka_address_reads_committed_records_from_the_start(spark):
         open_log("kafka://a.invalid:9092")
 
 
-def as_delivered(records, first_offset=0):
+def as_delivered(records, segment=Segment("sender")):
     """What Spark's Kafka source would return for the records, sent in no particular order."""
-    return to_messages(records.coalesce(1).sortWithinPartitions(F.hash("seq"))).select(
+    return to_messages(records.coalesce(1).sortWithinPartitions(F.hash("seq")), segment).select(
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),
         "headers",
         F.pmod(F.hash("key"), F.lit(4)).alias("partition"),
-        (F.monotonically_increasing_id() + first_offset).alias("offset"),
+        F.monotonically_increasing_id().alias("offset"),
         instant(MONDAY).alias("timestamp"),
     )
 
@@ -137,20 +204,41 @@ def test_records_survive_kafkas_columns(spark):
     assert foreign.select("seq").distinct().count() == 2
 
 
-def test_metering_counts_a_resent_record_once(spark, awkward_dir, tmp_path, monkeypatch):
-    data, topic = DataFolder(spark, awkward_dir), str(tmp_path / "topic")
+@pytest.fixture
+def topic(spark, tmp_path, monkeypatch):
+    """A folder that stands in for `TOPIC`. Each file delivered to it is one micro-batch."""
+    schema = as_delivered(logged(spark, [])).schema.toDDL()
+    feed = Feed(str(tmp_path / "topic"), files_per_batch=1)
+    monkeypatch.setattr(KafkaLog, "stream", lambda _, s: from_messages(feed.stream(s, schema)))
+    return tmp_path / "topic"
+
+
+def test_segments_that_come_jumbled_and_twice_give_the_folder_logs_totals(
+    spark, awkward_dir, tmp_path, topic
+):
+    data = DataFolder(spark, awkward_dir)
     records = data.read("event_log").where("committed")
     table = data.copy(layouts.AGGREGATES, str(tmp_path))
     side_tables = [str(tmp_path / name) for name in ("late", "rejected", "checkpoint")]
-
-    def stream_from_folder(_, session):
-        return from_messages(session.readStream.schema(as_delivered(records).schema).parquet(topic))
-
-    monkeypatch.setattr(KafkaLog, "stream", stream_from_folder)
-    attempts = [records.where("logged_at < '2024-01-21T00:01:00Z'"), records]
-    for number, sent in enumerate(attempts):
-        as_delivered(sent, first_offset=1000 * number).write.mode("append").parquet(topic)
-        log = "kafka://a.invalid:9092/usage"
-        start_metering(spark, log, table.location, *side_tables).awaitTermination()
+    is_early = F.expr("logged_at < '2024-01-21T00:01:00Z'")
+    first = as_delivered(records.where(is_early), Segment("sender", 0)).toArrow()
+    second = as_delivered(records.where(~is_early), Segment("sender", 4, previous=0)).toArrow()
+    assert min(len(first), len(second)) > 5
+
+    for pieces in [(second, first[:3]), (first[2:], first)]:
+        for piece in pieces:
+            deliver(topic, piece)
+        start_metering(spark, TOPIC, table.location, *side_tables).awaitTermination()
     expected = stated_result(awkward_dir, "run_metering").drop("written")
     assert_same(table.read().drop("updated_at"), expected)
+
+
+@pytest.mark.parametrize("address, previous", [(TOPIC, None), (f"{TOPIC}?midway", 6)])
+def test_a_window_fires_with_a_resent_event_once(spark, tmp_path, topic, address, previous):
+    records = logged(spark, [(1, 10, "api"), (2, 90, "api")])
+    messages = as_delivered(records, Segment("sender", 7, previous)).toArrow()
+    for piece in (messages[1:], messages):
+        deliver(topic, piece)
+    start_window_firing(spark, [address], f"{tmp_path}/fired", f"{tmp_path}/c").awaitTermination()
+    fired = read_fired(spark, f"{tmp_path}/fired")
+    assert rows_of(fired, "window_start", "event_count") == [(MONDAY, 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.pricing import attach_effective_plan
 from tallymill.operators.retries import dedupe_events
+from tallymill.operators.skew import may_match
 from tallymill.plans.registry import named_queries
 from tallymill.schemas import PRICING_PLANS
 from tests.support import at, frame
@@ -38,6 +39,11 @@ def test_invoicing_filters_in_the_scan_and_shuffles_only_totals(query):
     assert shuffle_keys(totals) == ["tenant_id"]
 
 
+def test_invoice_requests_price_only_their_months_and_tenants(query):
+    plan = plan_of(query("answer_invoice_requests"), "formatted")
+    assert "GreaterThanOrEqual(window_start,2023-12-01" in plan and "LeftSemi" in plan
+
+
 @pytest.mark.parametrize("name", ["price_usage", "attach_effective_plan", "build_invoices"])
 def test_tenants_and_plans_are_broadcast_only_if_small(query, strained_spark, name):
     assert "BroadcastExchange" in plan_of(query(name))
@@ -51,8 +57,10 @@ def test_filters_on_decoded_events_do_not_parse_them_again(query):
 
 def test_the_clock_shuffles_events_once_and_evenly(query, strained_spark):
     late = query("late_events", strained_spark)
-    assert plan_of(late).count("Exchange shufflepartitionidpassthrough") == 1
-    assert shuffle_keys(late) == ["_block"]
+    assert shuffle_keys(late) == []
+    late.collect()
+    executed = plan_of(late).split("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == executed.count(" Exchange shufflepartitionid") == 1
     assert late.select(F.spark_partition_id()).distinct().count() == 3
 
 
@@ -88,3 +96,10 @@ def test_a_hot_series_is_split_when_plans_are_too_large_to_broadcast(skewed):
 
 def test_the_copies_of_a_hot_id_never_meet_in_one_task(skewed):
     assert_spread_evenly(dedupe_events(skewed))
+
+
+def test_a_large_batch_picks_its_claims_without_shuffling_the_others(spark):
+    picked = may_match(spark.range(4_000_000), spark.range(2_000_000), ["id"])
+    assert shuffle_keys(picked) == ["_groupingexpression"]
+    assert picked.where("id < 2000000").count() == 2_000_000
+    assert picked.where("id >= 2000000").count() < 4_000

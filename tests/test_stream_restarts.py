@@ -1,6 +1,8 @@
 """Streams that are cut at other places, stopped, and made to fail after writing a batch."""
 
 import json
+import os
+import shutil
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -14,9 +16,10 @@ from tallymill.functions.times import DAY, HOUR, MINUTE, Period, utc
 from tallymill.jobs.billing import Workspace, bill_submissions
 from tallymill.jobs.ingest import ingest_backlog
 from tallymill.jobs.invoices import documents_table
+from tallymill.jobs.upkeep import list_obsolete
 from tallymill.operators.windows import meterable
 from tallymill.plans.data_folder import DataFolder
-from tallymill.plans.live.queries import stream_timely_window_firing, stream_usage
+from tallymill.plans.live.queries import stream_usage
 from tallymill.plans.registry import sql_statement
 from tallymill.schemas import (
     AUDIT_ARRIVAL,
@@ -26,18 +29,18 @@ from tallymill.schemas import (
     SUBMISSION_ARRIVAL,
     USAGE_EVENTS,
 )
-from tallymill.sources import layouts
+from tallymill.sources import folder_table, layouts
 from tallymill.sources.event_log import FolderLog, open_log
 from tallymill.sources.feeds import Feed
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
-from tallymill.streaming import activity, live_spend, live_usage
+from tallymill.streaming import activity, daily_invoices, live_spend, live_usage, micro_batches
 from tallymill.streaming.ingestion import start_ingestion
 from tallymill.streaming.log_reader import start_log_reader
 from tallymill.streaming.metering import LATE_EVENTS, start_metering
 from tallymill.streaming.micro_batches import progress_folder, read_appended, stream_writer
 from tallymill.streaming.tier_alerts import TIER_ALERTS, start_tier_alerts
-from tests.support import arrow_table, assert_same, deliver, rows_of, sql_rows, stated_result
+from tests.support import arrow_table, assert_same, deliver, frame, rows_of, sql_rows, stated_result
 
 MONDAY = utc(2024, 1, 1)
 SECOND = timedelta(seconds=1)
@@ -94,6 +97,53 @@ def data(spark, awkward_dir):
     return DataFolder(spark, awkward_dir)
 
 
+@pytest.fixture
+def frequent_folds(monkeypatch):
+    """Tables and carried rows are consolidated every other batch, and not once an hour."""
+    monkeypatch.setattr(folder_table, "AMENDMENTS_PER_FOLD", 2)
+    monkeypatch.setattr(micro_batches, "STEPS_PER_REWRITE", 2)
+
+
+def submission(seq, arrival, event_id):
+    body = json.dumps({"event_id": event_id, "tenant_id": "t", "type": "api"})
+    return arrow_table(SUBMISSIONS, [(seq, arrival, body)])
+
+
+def records(*events):
+    """Log records of (seq, seconds after Monday midnight, tenant), each of quantity 2^seq."""
+    rows = []
+    for seq, seconds, tenant in events:
+        event = {"event_id": "e", "tenant_id": tenant, "type": "api", "quantity": 2 ** (seq % 50)}
+        value = json.dumps({**event, "timestamp": (MONDAY + seconds * SECOND).isoformat()})
+        rows.append((seq, 0, seq, MONDAY + seq * SECOND, True, tenant, value))
+    return arrow_table(EVENT_LOG, rows)
+
+
+def test_a_file_with_an_old_modification_time_is_ingested(spark, trial):
+    def start():
+        return start_ingestion(spark, trial.feed, trial.output, trial.rejected, trial.checkpoint)
+
+    trial.run(start, submission(1, MONDAY, "a"))
+    deliver(Path(trial.feed.location), submission(2, MONDAY + HOUR, "b"))
+    os.utime(max(Path(trial.feed.location).iterdir()), (1, 1))
+    trial.run(start)
+    assert rows_of(open_log(trial.output).read(spark), "seq") == [(1,), (2,)]
+
+
+def test_scheduled_runs_go_on_without_the_state_that_is_listed_as_obsolete(spark, trial):
+    def start():
+        return start_ingestion(spark, trial.feed, trial.output, trial.rejected, trial.checkpoint)
+
+    for hour, event_id in [(0, "a"), (72, "b"), (80, "c"), (90, "d")]:
+        trial.run(start, submission(hour, MONDAY + hour * HOUR, event_id))
+    obsolete = [Path(x.removeprefix("file:")) for x in list_obsolete(spark, [trial.checkpoint])]
+    assert {path.name.split(".")[0] for path in obsolete} == {"0000000000"}
+    for path in obsolete:
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    trial.run(start, submission(95, MONDAY + 95 * HOUR, "b"))
+    assert open_log(trial.output).read(spark).count() == 4
+
+
 def test_ingestion(spark, trial):
     def start():
         return start_ingestion(spark, trial.feed, trial.output, trial.rejected, trial.checkpoint)
@@ -149,7 +199,7 @@ def test_a_published_log_is_in_arrival_order_file_by_file(strained_spark, trial,
     assert len(batches) > 1 and arrivals == sorted(arrivals)
 
 
-def test_metering(spark, trial, data):
+def test_metering(spark, trial, data, frequent_folds):
     table = data.copy(layouts.AGGREGATES, trial.output)
 
     def start():
@@ -170,6 +220,38 @@ def test_metering(spark, trial, data):
     assert oldest_kept[0][0] >= utc(2024, 1, 21)
 
 
+def test_a_batch_of_one_event_writes_only_its_three_windows(spark, trial, tmp_path):
+    def start():
+        return start_metering(
+            spark, trial.feed, trial.output, trial.side, trial.rejected, trial.checkpoint
+        )
+
+    history = [(f"t{n}", "api", "1 day", MONDAY, MONDAY + DAY, 1.0, 1, MONDAY) for n in range(900)]
+    table = FolderTable(spark, trial.output, layouts.AGGREGATES)
+    table.append(frame(spark, layouts.AGGREGATES.schema, history))
+    trial.run(start, records(*[(n, 0, f"t{n}") for n in range(300)]))
+    deliver(Path(trial.feed.location), records((300, 1, "t0")))
+    before = set(tmp_path.rglob("*.parquet"))
+    trial.run(start)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2 * 3
+    assert rows_of(table.read().where("tenant_id = 't0'"), "event_count") == [(2,)] * 3
+
+
+def test_daily_invoices(spark, trial, data, frequent_folds):
+    aggregates = data.copy(layouts.AGGREGATES, f"{trial.output}-totals").location
+    tables = BillingTables(aggregates, data.path("tenants"), data.path("pricing_plans"))
+
+    def start():
+        return daily_invoices.start_daily_invoices(
+            spark, trial.feed, tables, trial.output, trial.side, trial.rejected, trial.checkpoint
+        )
+
+    trial.run_with_a_crash(start, "event_log", LOG_ARRIVAL)
+    runs = daily_invoices.read_runs(spark, trial.output)
+    assert_same(runs, trial.expected("invoice_during_metering"))
+
+
 def test_the_log_reader_resumes_from_its_checkpoint_or_its_positions(spark, trial, data):
     def start(checkpoint=trial.checkpoint, positions=data.path("log_positions")):
         return start_log_reader(
@@ -205,7 +287,7 @@ def test_the_chain_after_each_stage_failed_in_mid_batch(spark, trial, data, monk
 
     workspace = Workspace.under(trial.output)
     deliver(Path(trial.feed.location), *trial.pieces("submissions", SUBMISSION_ARRIVAL, cuts=[]))
-    for step in [(FolderLog, "publish"), (FolderTable, "upsert")]:
+    for step in [(FolderLog, "publish"), (FolderTable, "amend")]:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(*step, fail)
             bill()
@@ -240,7 +322,7 @@ def test_ingest_and_metering_keep_running_side_by_side(spark, trial):
             stream.stop()
 
 
-def test_live_spend_with_updates_in_any_order(spark, trial):
+def test_live_spend_with_updates_in_any_order(spark, trial, frequent_folds):
     def start():
         tables, month = BillingTables.at(trial.data_dir), Period.month(2024, 1)
         return live_spend.start_live_spend(
@@ -264,7 +346,7 @@ def test_tier_alerts(spark, trial, data):
     assert oldest_kept[0][0] >= utc(2024, 1, 14)
 
 
-def test_rate_spikes(spark, trial):
+def test_rate_spikes(spark, trial, frequent_folds):
     def start():
         return activity.start_rate_spikes(spark, trial.feed, trial.output, trial.checkpoint)
 
@@ -302,7 +384,7 @@ def test_the_latest_possible_event_still_joins_its_session(spark, trial):
     assert rows_of(sessions.where("resource_id = 'r'")) == [("t", "r", MONDAY, limit, 2)]
 
 
-def test_silences(spark, trial):
+def test_silences(spark, trial, frequent_folds):
     def start():
         return activity.start_silence_alerts(spark, trial.feed, trial.output, trial.checkpoint)
 
@@ -330,7 +412,7 @@ def assert_only_too_late_events_are_missing(totals, data_dir):
         assert count < most or total == full_total
 
 
-def test_live_usage(spark, trial):
+def test_live_usage(spark, trial, frequent_folds):
     def start():
         return live_usage.start_live_usage(spark, trial.feed, trial.output, trial.checkpoint)
 
@@ -344,6 +426,16 @@ def test_live_usage_of_the_sample_tables(spark, data_root):
     assert_only_too_late_events_are_missing(stream_usage(spark, data_dir), data_dir)
 
 
+def test_live_usage_counts_a_first_event_from_before_1970(spark, trial):
+    occurred_at = utc(1970, 1) - 30 * SECOND
+    trial.run(
+        lambda: live_usage.start_live_usage(spark, trial.feed, trial.output, trial.checkpoint),
+        usage(0, occurred_at, MONDAY),
+    )
+    totals = FolderTable(spark, trial.output, layouts.AGGREGATES).read()
+    assert rows_of(totals, "window_end", "event_count") == [(utc(1970, 1), 1)] * 3
+
+
 def test_an_idle_log_does_not_hold_a_window_back(spark, trial, tmp_path):
     def record(seconds):
         time = MONDAY + seconds * SECOND
@@ -365,20 +457,23 @@ def test_an_idle_log_does_not_hold_a_window_back(spark, trial, tmp_path):
     assert rows_of(fired, "window_start", "event_count") == [(MONDAY, 2)]
 
 
-def test_fired_windows_of_the_sample_log_hold_all_on_time_events(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    windows = sql_rows(
-        data_dir,
-        f"""SELECT tenant_id, event_type, window_duration, time_bucket(span, occurred_at) AS start,
-            count(*) FILTER (clock < start + span + INTERVAL 30 SECOND), count(*)
-        FROM (
-            SELECT *, max(occurred_at) OVER (ORDER BY logged_at, seq) AS clock,
-                max(occurred_at) OVER () AS last_clock
-            FROM ({sql_statement("logged_events")}) WHERE amount IS NOT NULL
-        ), ({sql_statement("window_sizes")})
-        WHERE last_clock >= start + span + INTERVAL 30 SECOND GROUP BY 1, 2, 3, 4""",
+@pytest.mark.parametrize("batch_size", [8, 3, 1])
+def test_windows_fire_with_their_on_time_events_wherever_batches_are_cut(spark, trial, batch_size):
+    seconds = [5, 89, 59, 90, 30, 119, 150, 61]
+    log = records(*[(seq, time, "t") for seq, time in enumerate(seconds)])
+    trial.run(
+        lambda: live_usage.start_window_firing(spark, [trial.feed], trial.output, trial.checkpoint),
+        *[log.slice(start, batch_size) for start in range(0, len(log), batch_size)],
     )
-    fired = rows_of(stream_timely_window_firing(spark, data_dir))
-    counts = {row[:4]: row[-1] for row in fired}
-    assert len(counts) == len(fired) and counts.keys() <= {row[:4] for row in windows}
-    assert all(row[4] <= counts.get(row[:4], 0) <= row[5] for row in windows)
+    fired = live_usage.read_fired(spark, trial.output)
+    totals = rows_of(fired, "window_start", "total_quantity", "event_count")
+    assert totals == [(MONDAY, 1 + 4, 2), (MONDAY + MINUTE, 2 + 8 + 32, 3)]
+
+
+def test_window_firing(spark, trial, frequent_folds):
+    def start():
+        return live_usage.start_window_firing(spark, [trial.feed], trial.output, trial.checkpoint)
+
+    trial.run_with_a_crash(start, "event_log", LOG_ARRIVAL)
+    fired = live_usage.read_fired(spark, trial.output)
+    assert_same(fired, trial.expected("stream_timely_window_firing"))
