@@ -5,33 +5,45 @@ before them, with a learned bias per distance, and predict the token that follow
 by `STRIDE`, so they overlap and yet every token is predicted exactly once. With one head, the key
 and value projections fold into their neighbours and need no matrices of their own.
 
-Arrays are laid out so that every softmax runs over the first axis, where NumPy is fastest.
+Arrays go by window, position and feature. At these sizes a pass over an array costs as much as a
+matrix product, so scores are in bits, sums are products, and biases enter as factors.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.optimizer import Weights, row_sums, softmax
+from tallymill.llm.optimizer import Weights, row_sums
 
 CONTEXT = 32
 STRIDE = 24
 DIMENSIONS = 16
 HIDDEN = 32
 
-# By key and query: how far back the key lies. Keys ahead of the query are masked out.
-_DISTANCES = np.arange(CONTEXT - STRIDE, CONTEXT) - np.arange(CONTEXT)[:, None]
+# By query and key: how far back the key lies. Keys ahead of the query are masked out.
+_DISTANCES = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)
 _VISIBLE = _DISTANCES >= 0
 
+# The hidden layer sees a position's own embedding, and beside it what that has attended to.
+_OWN, _ATTENDED = slice(DIMENSIONS), slice(DIMENSIONS, None)
+
+# Scores of up to so many bits can be raised and summed in single precision.
+_SAFE_BITS = 60
+
 
 class _Pass(NamedTuple):
-    embedded: np.ndarray
-    own: np.ndarray
+    """A class has the probability `odds * priors / totals`."""
+
+    values: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    attended: np.ndarray
+    features: np.ndarray
     hidden: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
+    priors: np.ndarray
+    totals: np.ndarray
 
 
 def initial_weights(rows: int, class_shares: np.ndarray, random: np.random.Generator) -> Weights:
@@ -39,71 +51,100 @@ def initial_weights(rows: int, class_shares: np.ndarray, random: np.random.Gener
     weights = {
         "embedding": random.normal(0, 0.3, (rows, DIMENSIONS)),
         "query": random.normal(0, 0.05, (DIMENSIONS, DIMENSIONS)),
-        "distance_bias": -0.3 * np.abs(np.arange(CONTEXT) - 1),
-        "own": random.normal(0, DIMENSIONS**-0.5, (HIDDEN, DIMENSIONS)),
-        "attended": random.normal(0, DIMENSIONS**-0.5, (HIDDEN, DIMENSIONS)),
-        "output": np.zeros((len(class_shares), HIDDEN)),
-        "output_bias": np.log(class_shares)[:, None],
+        "distance_bias": -0.4 * np.abs(np.arange(CONTEXT) - 1),
+        "hidden": random.normal(0, DIMENSIONS**-0.5, (2 * DIMENSIONS, HIDDEN)),
+        "output": np.zeros((HIDDEN, len(class_shares))),
+        "output_bias": np.log2(class_shares),
     }
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
 
 def log10_probabilities(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For windows of embedding rows, the log probability of each of their `STRIDE` targets."""
-    chosen = _forward(weights, inputs).probabilities[targets.ravel(), np.arange(targets.size)]
-    return np.log10(np.maximum(chosen, 1e-30)).reshape(targets.shape)
+    state = _forward(weights, inputs)
+    chosen = state.odds.take(_cells(targets, state)) * state.priors.take(targets) / state.totals
+    return np.log10(np.maximum(chosen, 1e-30))
 
 
 def gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
 ) -> Weights:
-    """The gradients of the mean cross entropy of the targets that `counted` marks."""
+    """The gradients of the mean cross entropy, in bits, of the targets that `counted` marks."""
     state = _forward(weights, inputs)
-    errors = state.probabilities
-    errors[targets.ravel(), np.arange(targets.size)] -= 1
-    errors *= (counted.ravel() / counted.sum()).astype(errors.dtype)
-    d_hidden = weights["output"].T @ errors
+    errors, priors = state.odds, state.priors
+    shares = (counted / np.count_nonzero(counted)).astype(errors.dtype)
+    errors *= (shares / state.totals)[..., None]
+    errors.reshape(-1)[_cells(targets, state)] -= shares / priors.take(targets)
+    d_hidden = errors @ _transposed(weights["output"] * priors)
     d_hidden *= state.hidden > 0
 
-    d_attended = (d_hidden.T @ weights["attended"]).reshape(state.queries.shape)
-    d_scores = _products(state.embedded, d_attended)
+    own, attended = state.features[..., _OWN], state.features[..., _ATTENDED]
+    d_own = d_hidden @ _transposed(weights["hidden"][_OWN])
+    d_attended = d_hidden @ _transposed(weights["hidden"][_ATTENDED])
+    d_scores = d_attended @ state.keys
+    d_scores -= np.einsum("wpf,wpf->wp", d_attended, attended)[..., None]
     d_scores *= state.attention
-    d_scores -= state.attention * d_scores.sum(0)
-    d_queries = (d_scores.transpose(1, 2, 0) @ state.embedded).reshape(state.own.shape)
-    d_embedded = state.attention.transpose(1, 0, 2) @ d_attended
-    d_embedded += d_scores.transpose(1, 0, 2) @ state.queries
-    d_own = d_hidden.T @ weights["own"] + d_queries @ weights["query"].T
-    d_embedded[:, -STRIDE:] += d_own.reshape(state.queries.shape)
-    d_bias = (np.ones(len(inputs), errors.dtype) @ d_scores)[_VISIBLE]
+    d_scores *= math.log(2)
+    d_queries = d_scores @ state.values
+    d_own += d_queries @ _transposed(weights["query"])
+    d_values = state.attention.swapaxes(1, 2) @ d_attended
+    d_values += d_scores.swapaxes(1, 2) @ state.queries
+    d_values[:, -STRIDE:] += d_own
+    d_distances = np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(0)[_VISIBLE])
     return {
-        "embedding": row_sums(inputs, d_embedded, len(weights["embedding"])),
-        "query": state.own.T @ d_queries,
-        "distance_bias": np.bincount(_DISTANCES[_VISIBLE], d_bias).astype(errors.dtype),
-        "own": d_hidden @ state.own,
-        "attended": d_hidden @ state.attended,
-        "output": errors @ state.hidden.T,
-        "output_bias": errors.sum(1, keepdims=True),
+        "embedding": row_sums(inputs, d_values, len(weights["embedding"])),
+        "query": _outer_sums(own, d_queries),
+        "distance_bias": d_distances.astype(errors.dtype),
+        "hidden": _outer_sums(state.features, d_hidden),
+        "output": _outer_sums(state.hidden, errors) * priors,
+        "output_bias": np.ones(targets.size, errors.dtype) @ _flat(errors) * priors,
     }
 
 
 def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
-    embedded = weights["embedding"].take(inputs, axis=0)
-    own = embedded[:, -STRIDE:].reshape(-1, DIMENSIONS)
-    queries = (own @ weights["query"]).reshape(len(inputs), STRIDE, DIMENSIONS)
-    scores = _products(embedded, queries)
-    scores += np.where(_VISIBLE, weights["distance_bias"][_DISTANCES], -np.inf)[:, None]
-    attention = softmax(scores, axis=0)
-    attended = (attention.transpose(1, 2, 0) @ embedded).reshape(own.shape)
-    hidden = weights["own"] @ own.T
-    hidden += weights["attended"] @ attended.T
+    values = weights["embedding"].take(inputs, axis=0)
+    keys, own = _transposed(values), values[:, -STRIDE:]
+    queries = own @ weights["query"]
+    attention = _raised(queries @ keys)
+    attention *= np.exp2(weights["distance_bias"])[_DISTANCES] * _VISIBLE
+    attention *= (1 / _weighted_sums(attention, np.ones(CONTEXT, values.dtype)))[..., None]
+
+    features = np.empty((len(inputs), STRIDE, 2 * DIMENSIONS), values.dtype)
+    features[..., _OWN] = own
+    np.matmul(attention, values, out=features[..., _ATTENDED])
+    hidden = features @ weights["hidden"]
     np.maximum(hidden, 0, out=hidden)
-    logits = weights["output"] @ hidden
-    logits += weights["output_bias"]
-    return _Pass(embedded, own, queries, attention, attended, hidden, softmax(logits, axis=0))
+    odds, priors = _raised(hidden @ weights["output"]), np.exp2(weights["output_bias"])
+    totals = _weighted_sums(odds, priors)
+    return _Pass(values, keys, queries, attention, features, hidden, odds, priors, totals)
+
+
+def _raised(bits: np.ndarray) -> np.ndarray:
+    """Two to the power of `bits`, in place. Extremes are clipped, which is hardly ever needed."""
+    if bits.max() > _SAFE_BITS or bits.min() < -_SAFE_BITS:
+        np.clip(bits, -_SAFE_BITS, _SAFE_BITS, out=bits)
+    return np.exp2(bits, out=bits)
+
+
+def _weighted_sums(array: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return (_flat(array) @ factors).reshape(array.shape[:-1])
+
+
+def _outer_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of all positions, summed. BLAS is fastest on a few windows at a time."""
+    positions = math.gcd(len(left), 16) * STRIDE
+    left, right = (array.reshape(-1, positions, array.shape[-1]) for array in (left, right))
+    return (left.swapaxes(1, 2) @ right).sum(0)
+
+
+def _cells(targets: np.ndarray, state: _Pass) -> np.ndarray:
+    """Where each position's target is in the flattened odds."""
+    return np.arange(0, state.odds.size, len(state.priors)).reshape(targets.shape) + targets
+
+
+def _flat(array: np.ndarray) -> np.ndarray:
+    return array.reshape(-1, array.shape[-1])
 
 
-def _products(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """The dot products within each window, by key, window and query."""
-    products = np.empty((CONTEXT, len(keys), STRIDE), keys.dtype)
-    np.matmul(keys, queries.transpose(0, 2, 1), out=products.transpose(1, 0, 2))
-    return products
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))

@@ -7,7 +7,7 @@ filled up with zeros, so that a single matrix product applies them.
 
 import numpy as np
 
-from tallymill.llm.optimizer import Adam, Weights, row_sums, softmax
+from tallymill.llm.optimizer import Adam, Weights, row_sums
 
 PAD = 256
 FILTER_WIDTHS = (2, 3, 5)
@@ -94,4 +94,6 @@ def _convolve(weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _classify(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features = np.maximum(pooled + weights["filter_bias"], 0)
-    return features, softmax(features @ weights["output"] + weights["output_bias"], axis=1)
+    logits = features @ weights["output"] + weights["output_bias"]
+    odds = np.exp(logits - logits.max(1, keepdims=True))
+    return features, odds / odds.sum(1, keepdims=True)

@@ -1,24 +1,20 @@
-"""What the small NumPy networks share: named weights, softmax and the Adam optimizer."""
+"""What the small NumPy networks share: named weights, embedding gradients and Adam."""
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
 
-def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
-    """Turn `logits` into probabilities, in place."""
-    logits -= logits.max(axis, keepdims=True)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis, keepdims=True)
-    return logits
-
-
 def row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The gradient of a table of `count` rows: each of `values` added to its row."""
-    width = values.shape[-1]
-    cells = rows.reshape(-1, 1).astype(np.intp) * width + np.arange(width)
-    sums = np.bincount(cells.ravel(), values.ravel(), count * width)
-    return sums.reshape(count, width).astype(values.dtype)
+    """The gradient of a table of `count` rows: each of `values`, of even width, added to its row.
+
+    Two neighbouring numbers are added as one complex number, which halves the scattered writes.
+    """
+    pairs = values.view(np.result_type(values, np.complex64))
+    sums = np.zeros((count, pairs.shape[-1]), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(rows, axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), pairs.ravel())
+    return sums.view(values.dtype)
 
 
 class Adam:
@@ -30,12 +26,22 @@ class Adam:
         self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
 
     def step(self, gradients: Weights, rate: float) -> None:
+        """Take one step. The arrays of `gradients` are used up as working space."""
         self._steps += 1
-        rate *= (1 - self._memory**self._steps) ** 0.5 / (1 - self._momentum**self._steps)
-        for name, gradient in gradients.items():
-            # Without the offset, averages of unused rows would decay into slow subnormal numbers.
-            gradient = gradient + 1e-15
+        # Plain decayed sums are kept, and these are the weights that they have gathered so far.
+        mean_weight, square_weight = (
+            (1 - decay**self._steps) / (1 - decay) for decay in (self._momentum, self._memory)
+        )
+        for name, work in gradients.items():
             mean, square = self._means[name], self._squares[name]
-            mean += (1 - self._momentum) * (gradient - mean)
-            square += (1 - self._memory) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            # Without the offset, the sums of unused rows would decay into slow subnormal numbers.
+            work += 1e-15
+            mean *= self._momentum
+            mean += work
+            square *= self._memory
+            square += np.square(work, out=work)
+            np.sqrt(square, out=work)
+            work += 1e-7
+            np.divide(mean, work, out=work)
+            work *= rate * square_weight**0.5 / mean_weight
+            self._weights[name] -= work

@@ -31,9 +31,10 @@ def next_token_probabilities(model, context):
     """One prediction, without batches, windows or masks."""
     weights = model.weights
     seen = weights["embedding"][model.embedding_row[context]]
-    shares = np.exp(seen @ (seen[-1] @ weights["query"]) + weights["distance_bias"][: len(seen)][::-1])
-    hidden = weights["own"] @ seen[-1] + weights["attended"] @ (shares @ seen / shares.sum())
-    classes = np.exp(weights["output"] @ np.maximum(hidden, 0) + weights["output_bias"][:, 0])
+    nearness = weights["distance_bias"][: len(seen)][::-1]
+    shares = 2 ** (seen @ (seen[-1] @ weights["query"]) + nearness)
+    hidden = np.concatenate([seen[-1], shares @ seen / shares.sum()]) @ weights["hidden"]
+    classes = 2 ** (np.maximum(hidden, 0) @ weights["output"] + weights["output_bias"])
     return ((classes / classes.sum())[model.token_class] * 10**model.log10_in_class)[:-1]
 
 
@@ -56,7 +57,7 @@ def test_gradients_are_the_slopes_of_the_loss(model):
     counted = draw.random(targets.shape) < 0.8
     assert_gradients_match(
         model.weights,
-        lambda w: -attention.log10_probabilities(w, inputs, targets)[counted].mean() * math.log(10),
+        lambda w: -attention.log10_probabilities(w, inputs, targets)[counted].mean() * math.log2(10),
         lambda w: attention.gradients(w, inputs, targets, counted),
     )
 
