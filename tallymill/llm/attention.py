@@ -28,8 +28,8 @@ _VISIBLE = _DISTANCES >= 0
 # The hidden layer sees a position's own embedding, and beside it what that has attended to.
 _OWN, _ATTENDED = slice(DIMENSIONS), slice(DIMENSIONS, None)
 
-# Scores of up to so many bits can be raised and summed in single precision.
-_SAFE_BITS = 60
+# Weight decay keeps scores within so many bits, and clipping makes sure that no sum overflows.
+_LIMIT_BITS = 40
 
 
 class _Pass(NamedTuple):
@@ -120,10 +120,8 @@ def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
 
 
 def _raised(bits: np.ndarray) -> np.ndarray:
-    """Two to the power of `bits`, in place. Extremes are clipped, which is hardly ever needed."""
-    if bits.max() > _SAFE_BITS or bits.min() < -_SAFE_BITS:
-        np.clip(bits, -_SAFE_BITS, _SAFE_BITS, out=bits)
-    return np.exp2(bits, out=bits)
+    """Two to the power of the clipped `bits`, in place."""
+    return np.exp2(bits.clip(-_LIMIT_BITS, _LIMIT_BITS, out=bits), out=bits)
 
 
 def _weighted_sums(array: np.ndarray, factors: np.ndarray) -> np.ndarray:

@@ -36,6 +36,8 @@ from tallymill.operators.skew import as_lookup
 SMOOTHING = 0.1
 
 _WINDOWS_PER_STEP = 64
+# Without decay, odds drift apart until their products are subnormal numbers, which are very slow.
+_WEIGHT_DECAY = 0.05
 _AVERAGING_GROUPS = 16
 _HASH_RANGE = 2**40
 
@@ -98,7 +100,7 @@ class Model:
     def learn(self, batches: Iterable[pa.Array], rate: float) -> tuple[int, Weights]:
         """The windows seen and new weights, after one pass over batches of packed ids."""
         weights = {name: array.copy() for name, array in self.weights.items()}
-        optimizer, seen = Adam(weights), 0
+        optimizer, seen = Adam(weights, _WEIGHT_DECAY), 0
         for packed in batches:
             windows, _ = self._windows(packed)
             steps = math.ceil(len(windows) / _WINDOWS_PER_STEP)

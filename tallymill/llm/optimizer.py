@@ -4,6 +4,9 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_MOMENTUM = 0.9
+_MEMORY = 0.99
+
 
 def row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The gradient of a table of `count` rows: each of `values`, of even width, added to its row.
@@ -18,10 +21,10 @@ def row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 
 
 class Adam:
-    """Updates `weights` in place (Kingma and Ba, 2015)."""
+    """Updates `weights` in place, matrices with `weight_decay` (Loshchilov and Hutter, 2019)."""
 
-    def __init__(self, weights: Weights, momentum: float = 0.9, memory: float = 0.99) -> None:
-        self._weights, self._momentum, self._memory, self._steps = weights, momentum, memory, 0
+    def __init__(self, weights: Weights, weight_decay: float = 0.0) -> None:
+        self._weights, self._weight_decay, self._steps = weights, weight_decay, 0
         self._means = {name: np.zeros_like(array) for name, array in weights.items()}
         self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
 
@@ -30,18 +33,20 @@ class Adam:
         self._steps += 1
         # Plain decayed sums are kept, and these are the weights that they have gathered so far.
         mean_weight, square_weight = (
-            (1 - decay**self._steps) / (1 - decay) for decay in (self._momentum, self._memory)
+            (1 - decay**self._steps) / (1 - decay) for decay in (_MOMENTUM, _MEMORY)
         )
         for name, work in gradients.items():
             mean, square = self._means[name], self._squares[name]
             # Without the offset, the sums of unused rows would decay into slow subnormal numbers.
             work += 1e-15
-            mean *= self._momentum
+            mean *= _MOMENTUM
             mean += work
-            square *= self._memory
+            square *= _MEMORY
             square += np.square(work, out=work)
             np.sqrt(square, out=work)
             work += 1e-7
             np.divide(mean, work, out=work)
             work *= rate * square_weight**0.5 / mean_weight
             self._weights[name] -= work
+            if work.ndim > 1:
+                self._weights[name] *= 1 - rate * self._weight_decay
