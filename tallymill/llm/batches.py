@@ -58,11 +58,14 @@ def derive(rows: DataFrame, source: str, compute: BatchFunction, columns: str) -
 
 
 def summarize(rows: DataFrame, source: str, compute: BatchFunction, columns: str) -> DataFrame:
-    """The rows of `columns` (DDL), however many, that `compute` gives per batch of `source`."""
+    """The rows of `columns` (DDL), however many, that `compute` gives per batch of `source`.
+
+    These batches are larger, since a summary of more text leaves fewer rows to combine.
+    """
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, source):
+        for batch in bounded(batches, source, 4 * BATCH_BYTES):
             yield pa.record_batch(_typed(compute(batch[source]), schema.types), schema=schema)
 
     ship_package(rows.sparkSession)
@@ -76,15 +79,19 @@ def _typed(columns: Sequence, types: Sequence[pa.DataType]) -> list[pa.Array]:
     ]
 
 
-def bounded(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows that exceed `BATCH_BYTES` of `source` by their last row at most."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], source: str, limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows that exceed `limit` bytes of `source` by their last row at most."""
     for batch in batches:
         column = batch[source]
         if pa.types.is_list(column.type):
             sizes = column.value_lengths().fill_null(0).to_numpy().astype(np.int64) * 8
         else:
             sizes = pc.binary_length(column).fill_null(0).to_numpy()
-        slots = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+        slots = (np.cumsum(sizes) - sizes) // limit
         _, starts, counts = np.unique(slots, return_index=True, return_counts=True)
         for start, count in zip(starts, counts, strict=True):
             yield batch.slice(start, count)
+    # Workers are reused, and would otherwise hold on to their greatest use of memory.
+    pa.default_memory_pool().release_unused()

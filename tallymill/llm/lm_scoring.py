@@ -18,7 +18,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +26,7 @@ from tallymill.llm import attention
 from tallymill.llm.batches import bounded, derive, summarize
 from tallymill.llm.frames import row_key, stage
 from tallymill.llm.key_tables import BROADCAST_KEYS, sum_weights
-from tallymill.llm.ngrams import lowered_words, word_keys
+from tallymill.llm.ngrams import spaced_words, word_keys
 from tallymill.llm.optimizer import Adam, Weights
 from tallymill.llm.ragged import Ragged
 from tallymill.llm.vocabularies import text_encoder
@@ -228,7 +227,7 @@ def _encode(docs: DataFrame, definition: str, end: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(texts: pa.Array) -> tuple:
-        ids = text_encoder(shared.value)(pc.binary_join(lowered_words(texts), " "))
+        ids = text_encoder(shared.value)(spaced_words(texts))
         return Ragged(ids.values.astype(_id_type(end)), ids.offsets).to_bytes(), ids.lengths + 1
 
     drawn = docs.withColumn("draw", F.xxhash64("row_key"))

@@ -17,23 +17,59 @@ from xxhash import xxh3_64_intdigest
 from tallymill.llm.ragged import Ragged
 
 _ROTATION = 23
+_SPACE = ord(" ")
+_SHORT_WORD = 24
+_BYTE_MASKS = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# The shifts and multipliers with which SplitMix64 scrambles a number.
+_MIXING = [(30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB))]
 
 
-def lowered_words(texts: pa.Array) -> pa.ListArray:
-    """The words of each text. A null text has none."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    is_word = pc.binary_length(split.values).to_numpy() > 0
-    offsets = np.searchsorted(np.flatnonzero(is_word), split.offsets.to_numpy())
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), split.values.filter(is_word))
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """Each text as its words, with one space in front of each. A null text has none."""
+    data = _lowered(texts)
+    in_word = _in_word(data.values)
+    plain = np.maximum(data.values, ~in_word * np.uint8(_SPACE))
+    is_needed = in_word | np.append(in_word[1:], False)[: len(in_word)]
+    offsets = data.offsets - np.searchsorted(np.flatnonzero(~is_needed), data.offsets)
+    return Ragged(plain[is_needed], offsets).to_bytes().view(pa.large_string())
 
 
 def word_keys(texts: pa.Array) -> Ragged:
-    """The hash of each word of each text. Each distinct word of the batch is hashed once."""
-    words = lowered_words(texts)
-    coded = words.values.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Ragged.of_lengths(hashes.view(np.int64)[coded.indices], words.value_lengths())
+    """The hash of each word of each text. A null text has none."""
+    data = _lowered(texts)
+    edges = np.flatnonzero(np.diff(_in_word(data.values))) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return Ragged(span_hashes(data.values, starts, lengths), np.searchsorted(starts, data.offsets))
+
+
+def _lowered(texts: pa.Array) -> Ragged:
+    """The bytes of each text, with A to Z in lower case and a space at either end."""
+    lowered = pc.ascii_lower(texts).cast(pa.string())
+    return Ragged.of_bytes(pc.binary_join_element_wise(" ", lowered, " ", ""))
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != _SPACE) & (data - ord("\t") > ord("\r") - ord("\t"))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes: the short ones all at once, eight bytes at a time, and others singly."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=1)
+
+    def absorbed(hashes: np.ndarray, at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        hashes ^= eights[at] & _BYTE_MASKS.take(remaining, mode="clip")
+        for shift, multiplier in _MIXING:
+            hashes ^= hashes >> shift
+            hashes *= multiplier
+        return hashes ^ hashes >> 31
+
+    hashes = absorbed(lengths.view(np.uint64) * _MIXING[0][1], starts, lengths)
+    for done in range(8, _SHORT_WORD, 8):
+        longer = np.flatnonzero(lengths > done)
+        hashes[longer] = absorbed(hashes[longer], starts[longer] + done, lengths[longer] - done)
+    for word in np.flatnonzero(lengths > _SHORT_WORD):
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes.view(np.int64)
 
 
 def ngram_keys(words: Ragged, size: int) -> Ragged:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import batches, frames
 from tallymill.llm.key_tables import KeyFilter, frequency_cut
-from tallymill.llm.ngrams import lowered_words, ngram_key, ngram_keys, word_keys
+from tallymill.llm.ngrams import ngram_key, ngram_keys, spaced_words, word_keys
 from tallymill.llm.ragged import Ragged
 from tests.llm.corpus import words_of
 
@@ -38,7 +38,15 @@ def test_windows_cover_each_row_once_beyond_their_overlap(rows):
 
 @given(st.lists(st.none() | st.text(" \t\n\x0b\x1f\u00a0aBÄ", max_size=12), min_size=1))
 def test_words_are_split_at_ascii_white_space_only(texts):
-    assert lowered_words(pa.array(texts, pa.string())).tolist() == [words_of(t) for t in texts]
+    column, words = pa.array(texts, pa.string()), [words_of(text) for text in texts]
+    assert spaced_words(column).tolist() == [" ".join(["", *each]) for each in words]
+    assert word_keys(column).lengths.tolist() == [len(each) for each in words]
+
+
+def test_words_share_a_hash_exactly_if_they_are_equal():
+    words = {"a" * n + middle + "a" * m for n in range(30) for m in range(30) for middle in "ab\x00"}
+    keys = word_keys(pa.array([" ".join(words), "\n\t".join(words).upper()]))
+    assert keys[0].tolist() == keys[1].tolist() and len(set(keys[0])) == len(words)
 
 
 def test_numpy_and_spark_give_an_ngram_the_same_key(spark):
@@ -48,10 +56,9 @@ def test_numpy_and_spark_give_an_ngram_the_same_key(spark):
     assert ngram_keys(words, 3).to_lists().tolist() == [[], [key], []]
 
 
-def test_batches_are_cut_by_bytes_between_rows(monkeypatch):
-    monkeypatch.setattr(batches, "BATCH_BYTES", 10)
+def test_batches_are_cut_by_bytes_between_rows():
     texts = ["aaaa", None, "bbbbbb", "c" * 50, "d"]
-    cut = batches.bounded([pa.record_batch({"text": texts})], "text")
+    cut = batches.bounded([pa.record_batch({"text": texts})], "text", limit=10)
     assert [batch["text"].tolist() for batch in cut] == [texts[:3], texts[3:4], texts[4:]]
 
 
