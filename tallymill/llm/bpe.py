@@ -8,8 +8,9 @@ reached at most once and each match is tried at most once.
 """
 
 import base64
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 from struct import pack
 
@@ -108,14 +109,14 @@ class Codec:
                 position += len(tokens[token])
         return chosen[1:]
 
-    def _encode_segments(self, segments: Sequence[bytes]) -> list[bytes]:
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
         packed = []
-        for segment in segments:
+        for segment in segments.view(pa.string()).to_numpy(zero_copy_only=False):
             ids = []
-            for piece in self._split(segment.decode()):
+            for piece in self._split(segment):
                 ids += self.encode_piece(piece.encode().decode("latin-1"))
             packed.append(pack(f"<{len(ids)}I", *ids))
-        return packed
+        return pa.array(packed)
 
     def _longest_proper_prefix(self, token: str) -> int:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
@@ -141,11 +142,16 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _on_executors(rows: DataFrame, ranks_file: str) -> Callable[[], Codec]:
-    content = rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
-    return lambda: _worker_codec(content.value)
+@dataclass(frozen=True)
+class _RankFile:
+    content: bytes
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(parse_ranks(self.content))
 
 
-@lru_cache(maxsize=1)
-def _worker_codec(content: bytes) -> Codec:
-    return Codec(parse_ranks(content))
+def _on_executors(rows: DataFrame, ranks_file: str) -> Callable[[], Codec]:
+    """The codec is built once per worker, and freed there with the broadcast."""
+    shared = rows.sparkSession.sparkContext.broadcast(_RankFile(Path(ranks_file).read_bytes()))
+    return lambda: shared.value.codec

@@ -13,14 +13,12 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallymill.llm import attention
 from tallymill.llm.batches import bounded, derive, summarize
@@ -29,7 +27,7 @@ from tallymill.llm.key_tables import BROADCAST_KEYS, sum_weights
 from tallymill.llm.ngrams import spaced_words, word_keys
 from tallymill.llm.optimizer import Adam, Weights
 from tallymill.llm.ragged import Ragged
-from tallymill.llm.vocabularies import text_encoder
+from tallymill.llm.vocabularies import Subwords
 from tallymill.operators.skew import as_lookup
 
 SMOOTHING = 0.1
@@ -91,7 +89,7 @@ class Model:
         for start in range(0, len(windows), _WINDOWS_PER_STEP):
             batch = windows[start : start + _WINDOWS_PER_STEP]
             inputs, classes, counted = self._step_inputs(batch)
-            logs = self.log10_in_class[batch[:, -attention.STRIDE :]]
+            logs = self.log10_in_class.take(batch[:, -attention.STRIDE :])
             logs += attention.log10_probabilities(self.weights, inputs, classes)
             sums[start : start + len(batch)] = np.einsum("ij,ij->i", logs, counted)
         return np.bincount(rows, sums, len(packed))
@@ -119,7 +117,7 @@ class Model:
     def _step_inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         targets = windows[:, -attention.STRIDE :]
         counted = targets != len(self.token_class) - 1
-        return self.embedding_row[windows[:, :-1]], self.token_class[targets], counted
+        return self.embedding_row.take(windows[:, :-1]), self.token_class.take(targets), counted
 
 
 def score(
@@ -134,9 +132,9 @@ def score(
     learn from, all tokens are equally likely.
     """
     docs = docs.select(row_key("text"), held_out.eqNullSafe(True).alias("held_out"), "text")
-    definition = Path(tokenizer_file).read_text("utf-8")
-    end = Tokenizer.from_str(definition).get_vocab_size()
-    encoded = stage(_encode(docs, definition, end), "subwords")
+    subwords = Subwords.from_file(tokenizer_file)
+    end = subwords.size
+    encoded = stage(_encode(docs, subwords, end), "subwords")
     model = train(encoded.where("NOT held_out"), end, training)
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -223,11 +221,11 @@ def _vector_row(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"vector": [vector.tobytes()]})
 
 
-def _encode(docs: DataFrame, definition: str, end: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+def _encode(docs: DataFrame, subwords: Subwords, end: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(subwords)
 
     def encode(texts: pa.Array) -> tuple:
-        ids = text_encoder(shared.value)(spaced_words(texts))
+        ids = shared.value.encode(spaced_words(texts))
         return Ragged(ids.values.astype(_id_type(end)), ids.offsets).to_bytes(), ids.lengths + 1
 
     drawn = docs.withColumn("draw", F.xxhash64("row_key"))

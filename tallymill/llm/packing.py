@@ -5,8 +5,6 @@ stores each document's offset within its partition. The second adds the tokens o
 partitions. Neither text nor ids are shuffled, and only the very last sequence has padding.
 """
 
-from pathlib import Path
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
@@ -18,7 +16,7 @@ from tallymill.llm.batches import derive
 from tallymill.llm.frames import stage
 from tallymill.llm.ragged import Ragged
 from tallymill.llm.segments import ID_TYPE
-from tallymill.llm.vocabularies import text_encoder
+from tallymill.llm.vocabularies import Subwords
 
 SEQUENCE_LENGTH = 2048
 
@@ -37,9 +35,9 @@ def pack(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    subwords = docs.sparkSession.sparkContext.broadcast(Subwords.from_file(tokenizer_file))
     columns = "ids binary, doc_tokens long, part int, tokens_before long"
-    tokenized = derive(docs.select("doc_id", "text"), "text", _Stream(definition, end_id), columns)
+    tokenized = derive(docs.select("doc_id", "text"), "text", _Stream(subwords, end_id), columns)
     tokenized = stage(tokenized, "token-stream")
 
     placed = tokenized.join(F.broadcast(_part_starts(tokenized)), "part").withColumn(
@@ -77,11 +75,11 @@ def sequences(
 class _Stream:
     """Tokenizes the batches of one task and counts along. Every task gets a fresh copy."""
 
-    def __init__(self, definition: Broadcast, end_id: int) -> None:
-        self._definition, self._end_id, self._tokens = definition, end_id, 0
+    def __init__(self, subwords: Broadcast[Subwords], end_id: int) -> None:
+        self._subwords, self._end_id, self._tokens = subwords, end_id, 0
 
     def __call__(self, texts: pa.Array) -> tuple:
-        ids = text_encoder(self._definition.value)(texts).framed(after=[self._end_id])
+        ids = self._subwords.value.encode(texts).framed(after=[self._end_id])
         before = self._tokens + ids.offsets[:-1]
         self._tokens += len(ids.values)
         return ids.to_bytes(), ids.lengths, [TaskContext.get().partitionId()] * len(ids), before

@@ -4,11 +4,13 @@ Texts are cut into segments at places that no match of the pattern can span or l
 ids of a text are the ids of its segments in a row. Most segments are one word with its space.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from tallymill.llm.ngrams import span_hashes
 from tallymill.llm.ragged import Ragged
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,8 +21,8 @@ ID_TYPE = np.dtype("<u4")
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xC2]
 
-_CACHED_SEGMENTS = 400_000
-_CACHED_SEGMENT_BYTES = 32
+_CACHE_SLOTS = 2**22
+_CACHE_BYTES = 40 * 2**20
 
 
 def segment_offsets(texts: Ragged) -> np.ndarray:
@@ -38,29 +40,37 @@ def segment_offsets(texts: Ragged) -> np.ndarray:
 
 
 class SegmentEncoder:
-    """Encodes texts through `encode`, which gives the packed ids of segments it has not seen."""
+    """Encodes texts through `encode`, which gives the packed ids of the segments that are new.
 
-    def __init__(self, encode: Callable[[Sequence[bytes]], Sequence[bytes]]) -> None:
+    Known segments and their ids are two Arrow columns. A segment's hash leads to the only row that
+    it can be in, and the bytes there are compared, so a collision costs time and nothing else.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         data = Ragged.of_bytes(texts)
         offsets = segment_offsets(data)
-        segments = Ragged(data.values, offsets).to_bytes().dictionary_encode()
-        packed = self._packed_ids(segments.dictionary.to_numpy(zero_copy_only=False))
-        ids = Ragged.of_bytes(pa.array(packed, pa.large_binary()).take(segments.indices), ID_TYPE)
+        segments = Ragged(data.values, offsets).to_bytes().cast(pa.binary()).dictionary_encode()
+        rows = self._rows_of(segments.dictionary)
+        ids = Ragged.of_bytes(self._ids.take(rows).take(segments.indices), ID_TYPE)
+        if self._known.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._forget()
         return Ragged(ids.values, ids.offsets[np.searchsorted(offsets, data.offsets)])
 
-    def _packed_ids(self, segments: np.ndarray) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode(segments[new]), strict=True):
-            packed[place] = ids
-        if len(self._known) + len(new) > _CACHED_SEGMENTS:
-            self._known.clear()
-            new = range(len(segments))
-        self._known.update(
-            (segments[i], packed[i]) for i in new if len(segments[i]) <= _CACHED_SEGMENT_BYTES
-        )
-        return packed
+    def _rows_of(self, segments: pa.Array) -> np.ndarray:
+        data = Ragged.of_bytes(segments)
+        slots = span_hashes(data.values, data.offsets[:-1], data.lengths) % _CACHE_SLOTS
+        rows = self._rows[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._known.take(rows), segments)).to_numpy()
+        if len(new):
+            self._rows[slots[new]] = rows[new] = len(self._known) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode(segments.take(new))])
+            self._known = pa.concat_arrays([self._known, segments.take(new)])
+        return rows
+
+    def _forget(self) -> None:
+        self._rows = np.zeros(_CACHE_SLOTS, np.int32)
+        self._known = self._ids = pa.array([b""])

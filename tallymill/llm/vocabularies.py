@@ -2,18 +2,22 @@
 
 import json
 import os
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice, pairwise
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallymill.llm.ragged import Ragged
-from tallymill.llm.segments import ID_TYPE, SegmentEncoder
+from tallymill.llm.segments import ID_TYPE, SegmentEncoder, segment_offsets
 
-_SEGMENTS_PER_CALL = 500
+_SEGMENTS_PER_STRING = 64
+_STRINGS_PER_CALL = 32
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -24,12 +28,30 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-@lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
-    """Texts to ids, by the JSON `definition` of a `tokenizers` tokenizer; built once per worker.
+@dataclass(frozen=True)
+class Subwords:
+    """A tokenizer of the `tokenizers` library, by its JSON `definition`.
 
-    No special tokens are added, and their names in a text are ordinary text.
+    As a broadcast value it is built once per worker, and freed there with the broadcast.
     """
+
+    definition: str
+
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        return cls(Path(path).read_text("utf-8"))
+
+    @property
+    def size(self) -> int:
+        return Tokenizer.from_str(self.definition).get_vocab_size()
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], Ragged]:
+        """Texts to ids. No special tokens are added, and their names are ordinary text."""
+        return _text_encoder(self.definition)
+
+
+def _text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
@@ -62,14 +84,19 @@ def _by_segment(tokenizer: Tokenizer) -> SegmentEncoder:
     for name, token in tokenizer.get_vocab().items():
         token_bytes[token] = len(name)
 
-    def encode(segments: Sequence[bytes]) -> np.ndarray:
+    def encode(segments: pa.Array) -> pa.Array:
+        data = Ragged.of_bytes(segments)
+        joined, ends = data.values.tobytes(), data.offsets
+        # Neighbours stay one string wherever the split pattern is certain to part them again.
+        cuts = segment_offsets(Ragged(data.values, ends[[0, -1]]))
+        is_break = ~np.isin(ends, cuts, kind="table")
+        is_break[::_SEGMENTS_PER_STRING] = is_break[-1] = True
+        strings = (joined[start:end].decode() for start, end in pairwise(ends[is_break].tolist()))
         ids: list[int] = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            texts = [segment.decode() for segment in segments[start : start + _SEGMENTS_PER_CALL]]
-            ids += tokenizer.encode_batch_fast([texts], True, add_special_tokens=False)[0].ids
+        while batch := list(islice(strings, _STRINGS_PER_CALL)):
+            ids += tokenizer.encode_batch_fast([batch], True, add_special_tokens=False)[0].ids
         tokens = np.array(ids, ID_TYPE)
-        ends = np.cumsum([0, *map(len, segments)])
         offsets = np.searchsorted(np.cumsum(token_bytes[tokens]), ends, side="right")
-        return Ragged(tokens, offsets).to_bytes().to_numpy(zero_copy_only=False)
+        return Ragged(tokens, offsets).to_bytes().cast(pa.binary())
 
     return SegmentEncoder(encode)

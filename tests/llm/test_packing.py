@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallymill.llm import packing, queries
-from tallymill.llm.vocabularies import text_encoder, vocabulary_file
+from tallymill.llm import packing, queries, segments
+from tallymill.llm.vocabularies import Subwords, vocabulary_file
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.llm.test_bpe import TRICKY
 
@@ -23,7 +23,7 @@ def tokenizer(tokenizer_file):
 
 @pytest.fixture(scope="module")
 def encode_batch(tokenizer):
-    return text_encoder(tokenizer.to_str())
+    return Subwords(tokenizer.to_str()).encode
 
 
 def ids_of(tokenizer, text):
@@ -45,9 +45,17 @@ def test_encoding_by_segment_equals_encoding_whole_texts(tokenizer, encode_batch
     assert found == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_a_cache_that_collides_and_overflows_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(segments, "_CACHE_SLOTS", 64)
+    monkeypatch.setattr(segments, "_CACHE_BYTES", 20_000)
+    encode = Subwords(tokenizer.to_str()).encode
+    for text in (prose(seed, 300) for seed in range(12)):
+        assert encode(pa.array([text])).values.tolist() == ids_of(tokenizer, text)
+
+
 def test_a_tokenizer_of_another_kind_encodes_whole_texts():
     other = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
-    found = text_encoder(other.to_str())(pa.array(["Hello  there, World", None]))
+    found = Subwords(other.to_str()).encode(pa.array(["Hello  there, World", None]))
     assert found.to_lists().tolist() == [ids_of(other, "Hello  there, World"), []]
 
 
