@@ -18,6 +18,7 @@ BLOCK_TAGS = HEADINGS | _names(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul"""
 )
+CONTAINER_TAGS = _names("article div main section td")
 VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 UNREAD_TAGS = _names(
     """audio button canvas datalist iframe noembed noframes noscript object script select style
@@ -51,6 +52,9 @@ ARTICLE_NAMES = _names(
     post-content story story-body"""
 )
 
+# Containers below this depth count as part of the one above them.
+_PATH_DEPTH = 48
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Such class names tell of an element's state or topic, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE = re.compile(r"(?:category|tag)[-_]|(?:.*[-_])?(?:has|no|with|without)[-_]")
@@ -59,11 +63,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(frozen=True)
 class Block:
+    """`path` names the containers around the text, outermost first, by tag and class."""
+
     text: str
     link_density: float
     heading_level: int
     in_frame: bool
     in_article: bool
+    path: tuple[str, ...]
 
 
 class _Setting(NamedTuple):
@@ -76,6 +83,7 @@ class _Setting(NamedTuple):
     in_form: bool = False
     in_article: bool = False
     heading_level: int = 0
+    path: tuple[str, ...] = ()
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -134,9 +142,8 @@ class _BlockReader(HTMLParser):
         linked = sum(len(" ".join(data.split())) for data, setting in runs if setting.in_link)
         where = next(setting for data, setting in runs if data.strip())
         in_frame = where.in_frame or where.in_form
-        self.blocks.append(
-            Block(text, linked / len(text), where.heading_level, in_frame, where.in_article)
-        )
+        placing = where.heading_level, in_frame, where.in_article, where.path
+        self.blocks.append(Block(text, linked / len(text), *placing))
 
     @property
     def _setting(self) -> _Setting:
@@ -176,14 +183,18 @@ def _inside(outer: _Setting, tag: str, attrs: dict[str, str | None]) -> _Setting
     is_page_header = (tag == "header" or "header" in words) and not outer.in_article
     is_frame = tag in FRAME_TAGS or role in FRAME_ROLES or not FRAME_WORDS.isdisjoint(words)
     is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-    is_block = tag in BLOCK_TAGS
+    is_block, path = tag in BLOCK_TAGS, outer.path
+    if tag in CONTAINER_TAGS and len(path) < _PATH_DEPTH:
+        path = (*path, f"{tag} {attrs.get('class') or attrs.get('id') or ''}")
     return _Setting(
         block=tag if is_block else outer.block,
         unread=outer.unread or tag in UNREAD_TAGS or is_hidden,
         in_link=outer.in_link or (tag == "a" and "href" in attrs),
-        in_frame=outer.in_frame or is_frame or is_page_header,
+        # A wrapper may be named for the sidebar that it holds beside the main part.
+        in_frame="main" not in (tag, role) and (outer.in_frame or is_frame or is_page_header),
         # Some sites wrap the whole page, article included, in one form.
         in_form=tag == "form" or (outer.in_form and not is_article),
         in_article=outer.in_article or is_article,
         heading_level=int(tag[1]) if tag in HEADINGS else 0 if is_block else outer.heading_level,
+        path=path,
     )

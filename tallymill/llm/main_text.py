@@ -6,6 +6,7 @@ Pomikalek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 and notices are prose too, so the markup around a block has a say as well.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -34,6 +35,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# In choosing the article's container: what text other than prose counts, and text under a headline.
+_OTHER_TEXT_WEIGHT = 0.25
+_HEADLINE_FACTOR = 4
+
 
 class Label(Enum):
     GOOD = auto()
@@ -71,21 +76,19 @@ def extract(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """Where the page marks its article, that is all that counts, and its ends count as good."""
-    blocks = text_blocks(html)
+    """Where an element holds the article, that is all that counts, and its ends count as good."""
+    blocks, edge = text_blocks(html), Label.BAD
     labels = [label_alone(block, rules) for block in blocks]
-    edge = Label.BAD
-    if _marks_its_article(blocks, labels):
-        edge = Label.GOOD
-        blocks, labels = zip(*[pair for pair in zip(blocks, labels) if _is_article(pair[0])])
+    if article := _article(blocks, labels):
+        edge, blocks = Label.GOOD, [block for block, _ in article]
+        labels = [_within_article(block, label, rules) for block, label in article]
     labels = inherit(labels, edge)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
 def label_alone(block: Block, rules: BlockRules) -> Label:
-    """The first pass. In an article, lacking stop words only casts doubt: it may be a table."""
-    link_limit = rules.max_article_link_density if block.in_article else rules.max_link_density
-    if block.in_frame or (block.link_density > link_limit and not _is_headline(block)):
+    """The first pass."""
+    if block.in_frame or block.link_density > rules.max_link_density:
         return Label.BAD
     if block.heading_level:
         return Label.NEAR_GOOD
@@ -95,7 +98,7 @@ def label_alone(block: Block, rules: BlockRules) -> Label:
     density = sum(word.strip(".,;:!?()\"'") in rules.stop_words for word in words) / len(words)
     if density >= rules.high_stop_density and len(block.text) > rules.long_length:
         return Label.GOOD
-    if density >= rules.low_stop_density or block.in_article:
+    if density >= rules.low_stop_density:
         return Label.NEAR_GOOD
     return Label.BAD if len(block.text) > rules.long_length else Label.SHORT
 
@@ -123,15 +126,30 @@ def _after_good(labels: Iterable[Label], last_decided: Label) -> list[bool]:
     return found
 
 
-def _is_article(block: Block) -> bool:
-    return block.in_article and not block.in_frame
-
+def _within_article(block: Block, label: Label, rules: BlockRules) -> Label:
+    """In an article, many links or few stop words only cast doubt: it may cite, or hold a table."""
+    is_link_list = block.link_density > rules.max_article_link_density and block.heading_level != 1
+    is_doubtful = label is Label.BAD or len(block.text) >= rules.short_length
+    return Label.NEAR_GOOD if is_doubtful and label is not Label.GOOD and not is_link_list else label
 
-def _is_headline(block: Block) -> bool:
-    return _is_article(block) and block.heading_level == 1
 
+def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[tuple[Block, Label]]:
+    """The labelled blocks of the element that holds the article, if the page has such a one.
 
-def _marks_its_article(blocks: Sequence[Block], labels: Sequence[Label]) -> bool:
-    """Article markup is not believed if it holds mere teasers while the prose lies elsewhere."""
-    prose = [block for block, label in zip(blocks, labels) if label is Label.GOOD]
-    return any(map(_is_headline, blocks)) or any(map(_is_article, prose or blocks))
+    Article markup is believed, unless it holds mere teasers while the prose lies elsewhere.
+    Otherwise it is the container with the most prose, together with its likes and what they hold.
+    """
+    unframed = [(block, label) for block, label in zip(blocks, labels) if not block.in_frame]
+    telling = [pair for pair in unframed if pair[1] is Label.GOOD or pair[0].heading_level == 1]
+    if any(block.in_article for block, _ in telling or unframed):
+        return [pair for pair in unframed if pair[0].in_article]
+
+    prose: Counter[tuple[str, ...]] = Counter()
+    for block, label in unframed:
+        weight = 1 if label in (Label.GOOD, Label.NEAR_GOOD) else _OTHER_TEXT_WEIGHT
+        prose[block.path] += weight * len(block.text) * (1 - block.link_density)
+    sizes = Counter(block.path for block, _ in unframed)
+    for path in {block.path for block, _ in telling if block.heading_level == 1}:
+        prose[path] *= _HEADLINE_FACTOR if sizes[path] > 1 else 1
+    main = max(prose, key=prose.get, default=())
+    return [pair for pair in unframed if main and pair[0].path[: len(main)] == main]

@@ -35,6 +35,11 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news of the day<
         ("<main><p>a&amp;b &#x263A;&nbsp;\n c<b>d</b><br>e<br> <br>f", ["a&b ☺ cd e", "f"]),
         ("<title>t</title><main>a<script>'</p>'</script><!-- c --><i hidden>h</i>b", ["ab"]),
         ("<main><ul><li class=share>x<li>y</ul><table><tr><td>1<td>2</table>", ["y", "1", "2"]),
+        (f"<div class=content-sidebar><main>{MEDIUM}</main>{OTHER}</div>", [MEDIUM]),
+        (f"<div id=a><h1>Hi</h1><p>{MEDIUM}<p>End.</div><div id=b>{OTHER}", ["Hi", MEDIUM, "End."]),
+        (f"<div class=a>{PROSE}</div><div>{MEDIUM}</div><div class=a>End.</div>", [PROSE, "End."]),
+        (f"<table><tr><td>{MENU}<td class=c><p>{MEDIUM}</table>Imprint", [MEDIUM]),
+        (f"<div>{MENU}</div>", []),
         (MENU, []),
     ],
 )
