@@ -8,13 +8,16 @@ all of it is far below what a link needs, so the rows are first arranged to make
 3. A neighbourhood's rows are sorted into size bands, and a band is cut into blocks of bounded size.
 
 Each pair of blocks within a band is a tile, which one task multiplies. It discards the pairs below
-the overlap that their sizes demand, and passes on only link counts and a spanning forest. So even a
-huge group of near copies is spread over many tasks, and its pairs never become rows.
+the overlap that their sizes demand, and passes on only link counts and a spanning forest.
+
+A huge group of near copies would still make quadratically many tiles. So its blocks first meet only
+one block, which connects nearly all of it. Only the rows that this leaves out then meet all others,
+since further links among connected rows change no component.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,17 +35,24 @@ BLOCK_SHINGLES = 500_000
 
 # The two halves of a set's 128-bit digest.
 _SET = ["set_key", "set_check"]
+# The rows that may link with each other.
+_GROUP = ["neighbourhood", "in_band"]
 
 
 def components(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """(`doc_id`, `n_shingles`, `component_id`, `n_links`) for each row of (`doc_id`, `text`).
+    """(`doc_id`, `n_shingles`, `component_id`) for each row of an integer `doc_id` and `text`.
+
+    `component_id` is the least id that links lead to. `count_links` adds `n_links`, the other rows
+    that link with this one directly, for which every tile has to be multiplied.
 
-    `component_id` is the least id that links lead to, and `n_links` counts the other rows that
-    link with this one directly. A similarity exactly at the threshold links. A text that is null
-    or has no word links with nothing, and neither does a row with a null id. Rows that share an id
-    are one document: they are in one component, and repeated rows link with each other.
+    A similarity exactly at the threshold links. A text that is null or has no word links with
+    nothing, and neither does a row with a null id. Rows that share an id are one document: they
+    are in one component, and repeated rows link with each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
     profiles = stage(_profiles(docs, similarity), "shingle-profiles")
@@ -54,26 +64,23 @@ def components(
     )
     sets = stage(sets, "distinct-sets")
 
-    tiles = _tiles(docs, sets.join(_neighbourhoods(linkable), "set_key"), similarity, block_rows)
-    products = stage(tiles, "tile-products")
+    rows = _matrix_rows(docs, sets.join(_neighbourhoods(linkable), "set_key"), similarity, block_rows)
+    rows = stage(rows, "incidence").withColumn("block", F.pmod("set_check", "blocks"))
+    leading = F.col("blocks") if count_links else F.lit(1)
+    products = stage(_multiply_tiles(rows.withColumn("leading", leading), similarity), "products")
     roots = connected_components(products.select("node", "root"))
-    links = products.groupBy(*_SET).agg(F.sum("links").alias("links"))
-    found = (
-        sets.join(as_lookup(roots), "node", "left")
-        .join(links, _SET, "left")
-        .select(
-            *_SET,
-            F.coalesce("root", "node").alias("root"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
-        )
-    )
+    if not (unmet := rows.where(F.col("block") >= leading)).isEmpty():
+        more = _multiply_tiles(_strays_first(unmet, roots), similarity)
+        roots = connected_components(roots.union(more.select("node", "root")))
+
+    found = sets.join(as_lookup(roots), "node", "left")
     has_id = F.col("doc_id").isNotNull()
-    return profiles.join(as_lookup(found), _SET, "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(has_id, F.coalesce("root", "doc_id")).alias("component_id"),
-        F.zeroifnull(F.when(has_id, F.col("links"))).alias("n_links"),
-    )
+    results = {"component_id": F.when(has_id, F.coalesce("root", "node", "doc_id"))}
+    if count_links:
+        found = found.join(products.groupBy(_SET).agg(F.sum("links").alias("links")), _SET, "left")
+        results["n_links"] = F.zeroifnull(F.when(has_id, F.zeroifnull("links") + F.col("copies") - 1))
+    found = as_lookup(found.drop("n_shingles"))
+    return profiles.join(found, _SET, "left").withColumns(results).select("doc_id", "n_shingles", *results)
 
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -153,41 +160,72 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     return stars.select(ends, F.col("root").alias("neighbourhood")).distinct()
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """Fetch the shingles of `sets`, send each row to the tiles of its block, and multiply those."""
-    group = ["neighbourhood", "in_band"]
-    seats = sets.withColumn("in_band", F.explode(F.sequence("band", "last_band")))
-    seats = seats.withColumn("is_guest", F.col("in_band") != F.col("band"))
-    load = F.sum(F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES))
-    blocks = (
-        seats.groupBy(group)
-        .agg(F.count("*").alias("n"), F.bool_and("is_guest").alias("no_host"), load.alias("load"))
-        .where("n > 1 AND NOT no_host")
-        .select(*group, F.least("n", F.ceil("load")).alias("blocks"))
+def _matrix_rows(
+    docs: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """Each of `sets` with its `shingles`, once for each group in which it may have a partner.
+
+    `load` is the share of a block that the row fills, and `blocks` their number in its group.
+    """
+    seats = sets.withColumn("in_band", F.explode(F.sequence("band", "last_band"))).withColumns(
+        {
+            "is_guest": F.col("in_band") != F.col("band"),
+            "load": F.least(
+                F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES), F.lit(1)
+            ),
+        }
     )
+    worthwhile = (F.count("*") > 1) & ~F.bool_and("is_guest")
+    groups = seats.groupBy(_GROUP).agg(F.when(worthwhile, F.ceil(F.sum("load"))).alias("blocks"))
     members = (
-        seats.join(as_lookup(blocks), group)
+        seats.join(as_lookup(groups.dropna()), _GROUP)
         .groupBy(*_SET, F.col("node").alias("doc_id"), "digest", "copies")
-        .agg(F.collect_list(F.struct(*group, "is_guest", "blocks")).alias("seats"))
+        .agg(F.collect_list(F.struct(*_GROUP, "is_guest", "load", "blocks")).alias("seats"))
     )
-    texts = docs.join(lookup(members, "tile-members"), ["doc_id", "digest"])
-    texts = first_per_key(texts, _SET, ["doc_id"])
+    texts = docs.join(lookup(members, "members"), ["doc_id", "digest"])
 
     def shingles_of(batch: pa.Array) -> list:
         return [Ragged.of_rows(similarity.sets(batch)).to_bytes()]
 
+    rows = derive(first_per_key(texts, _SET, ["doc_id"]), "text", shingles_of, "shingles binary")
+    return rows.select(*_SET, F.col("doc_id").alias("node"), "copies", "shingles", F.inline("seats"))
+
+
+def _strays_first(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Deal the rows anew, so that those outside their group's largest component lead."""
+    rooted = rows.drop("blocks").join(as_lookup(roots), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    leading = F.ceil(F.sum("load") - F.max("load"))
+    groups = (
+        rooted.groupBy(*_GROUP, "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy(_GROUP)
+        .agg(
+            F.max_by("root", "load").alias("largest"),
+            leading.alias("leading"),
+            (leading + F.ceil(F.max("load"))).alias("blocks"),
+        )
+        .where("leading > 0")
+    )
+    trailing = F.col("leading") + F.pmod("set_key", F.col("blocks") - F.col("leading"))
+    block = F.when(F.col("root") == F.col("largest"), trailing).otherwise(F.pmod("set_key", "leading"))
+    return rooted.join(lookup(groups, "split-groups"), _GROUP).withColumn("block", block)
+
+
+def _multiply_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Multiply each of a group's `leading` first blocks with every one of its `blocks`."""
+
     def multiply(tile: pa.Table) -> pa.Table:
         return _multiply(tile, similarity)
 
-    rows = derive(texts, "text", shingles_of, "shingles binary")
-    rows = rows.select(*_SET, F.col("doc_id").alias("node"), "copies", "shingles", F.inline("seats"))
-    own, other = F.pmod("set_check", "blocks"), F.col("other")
+    own, other = F.col("block"), F.col("other")
+    partners = F.when(own < F.col("leading"), F.col("blocks")).otherwise(F.col("leading"))
+    sides = {"left": F.least(own, other), "right": F.greatest(own, other), "is_left": own <= other}
     return (
-        rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns(
-            {"left": F.least(own, other), "right": F.greatest(own, other), "is_left": own <= other}
-        )
-        .groupBy(*group, "left", "right")
+        rows.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns(sides)
+        .select(*_GROUP, *sides, *_SET, "node", "copies", "is_guest", "shingles")
+        .groupBy(*_GROUP, "left", "right")
         .applyInArrow(multiply, "set_key long, set_check long, node long, root long, links long")
     )
 

@@ -23,6 +23,8 @@ from tallymill.sources.tables import table_path
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 
+_NEARLY_EQUAL = Similarity(shingle_words=3, percent=90)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder: `documents`, `labels`, `pages` or `embeddings`."""
@@ -102,8 +104,12 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that documents form by sharing nine tenths of their three-word shingles."""
-    similarity = Similarity(shingle_words=3, percent=90)
-    return jaccard.components(read(spark, data_dir, "documents"), similarity)
+    return jaccard.components(read(spark, data_dir, "documents"), _NEARLY_EQUAL)
+
+
+def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups, and for each document how many others it is that similar to itself."""
+    return jaccard.components(read(spark, data_dir, "documents"), _NEARLY_EQUAL, count_links=True)
 
 
 def _in_fold(fold: int, of: int) -> Column:

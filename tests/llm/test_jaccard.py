@@ -52,8 +52,24 @@ def drifting_copies():
 )
 def test_components_and_links_equal_brute_force(spark, similarity, block_rows):
     texts = drifting_copies()
-    found = jaccard.components(documents(spark, list(texts.items())), similarity, block_rows)
-    assert in_order(found.collect()) == in_order(brute_force(texts, similarity))
+    docs, expected = documents(spark, list(texts.items())), brute_force(texts, similarity)
+    for count_links, width in [(True, 4), (False, 3)]:
+        found = jaccard.components(docs, similarity, count_links, block_rows).collect()
+        assert in_order(found) == in_order(row[:width] for row in expected)
+
+
+def test_the_tiles_of_a_large_group_of_near_copies_grow_in_step_with_it(spark, monkeypatch):
+    words, tiles, multiply = prose(0, 200).split(), [], jaccard._multiply_tiles
+
+    def counting(rows, similarity):
+        tiles.extend(a * b for a, b in rows.select("leading", "blocks").distinct().collect())
+        return multiply(rows, similarity)
+
+    monkeypatch.setattr(jaccard, "_multiply_tiles", counting)
+    rows = [(n, " ".join([*words[: n % 200], str(n), *words[n % 200 :]])) for n in range(3000)]
+    found = jaccard.components(documents(spark, rows), block_rows=32)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(tiles) == 94
 
 
 @settings(max_examples=300, deadline=None)
@@ -84,7 +100,7 @@ def test_boilerplate_in_every_text_makes_no_large_neighbourhood(spark):
 
 def test_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs.union(documents(spark, [(7, "ONE"), (8, prose(8, 30)), (9, prose(9, 59_000))]))
-    found = jaccard.components(docs).select("doc_id", "component_id", "n_links").collect()
+    found = jaccard.components(docs, count_links=True).drop("n_shingles").collect()
     alone = [(n, n, 0) for n in (1, 2, 3, 6, 6, 8, None, -(2**63))]
     linked = [(4, 4, 1), (7, 4, 1), (5, 5, 1), (5, 5, 1), (9, 9, 1), (2**63 - 1, 9, 1)]
     assert in_order(found) == in_order(alone + linked)
@@ -98,5 +114,7 @@ def test_odd_rows(spark, odd_docs, no_docs):
 def test_groups_of_the_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = dict(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect())
-    found = queries.similar_documents(spark, data_dir).collect()
-    assert in_order(found) == in_order(brute_force(texts, Similarity(3, 90)))
+    expected = brute_force(texts, Similarity(3, 90))
+    assert in_order(queries.link_counts(spark, data_dir).collect()) == in_order(expected)
+    groups = queries.similar_documents(spark, data_dir).collect()
+    assert in_order(groups) == in_order(row[:3] for row in expected)
