@@ -27,7 +27,7 @@ class ForestSettings:
     """
 
     trees: int = 64
-    target_recall: float = 0.96
+    target_recall: float = 0.98
     shard_rows: int = 16_384
     block_queries: int = 16_384
     seed: int = 0
