@@ -43,7 +43,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def derive(rows: DataFrame, source: str, compute: BatchFunction, columns: str) -> DataFrame:
-    """Replace the column `source` by `columns` (DDL), which `compute` gives for each of its rows."""
+    """Replace the column `source` by `columns` (DDL), which `compute` gives for each row."""
     added = StructType.fromDDL(columns)
     carried = [field for field in rows.schema if field.name not in (source, *added.names)]
     names, types = [field.name for field in carried], to_arrow_schema(added).types

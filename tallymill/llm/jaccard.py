@@ -17,7 +17,7 @@ since further links among connected rows change no component.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -64,7 +64,8 @@ def components(
     )
     sets = stage(sets, "distinct-sets")
 
-    rows = _matrix_rows(docs, sets.join(_neighbourhoods(linkable), "set_key"), similarity, block_rows)
+    placed = sets.join(_neighbourhoods(linkable), "set_key")
+    rows = _matrix_rows(docs, placed, similarity, block_rows)
     rows = stage(rows, "incidence").withColumn("block", F.pmod("set_check", "blocks"))
     leading = F.col("blocks") if count_links else F.lit(1)
     products = stage(_multiply_tiles(rows.withColumn("leading", leading), similarity), "products")
@@ -78,9 +79,10 @@ def components(
     results = {"component_id": F.when(has_id, F.coalesce("root", "node", "doc_id"))}
     if count_links:
         found = found.join(products.groupBy(_SET).agg(F.sum("links").alias("links")), _SET, "left")
-        results["n_links"] = F.zeroifnull(F.when(has_id, F.zeroifnull("links") + F.col("copies") - 1))
-    found = as_lookup(found.drop("n_shingles"))
-    return profiles.join(found, _SET, "left").withColumns(results).select("doc_id", "n_shingles", *results)
+        links = F.zeroifnull("links") + F.col("copies") - 1
+        results["n_links"] = F.zeroifnull(F.when(has_id, links))
+    per_row = profiles.join(as_lookup(found.drop("n_shingles")), _SET, "left")
+    return per_row.withColumns(results).select("doc_id", "n_shingles", *results)
 
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -150,11 +152,12 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     shared = stage(shared.where("least != most").drop("most"), "shared-signatures")
     is_shared = profiles.sparkSession.sparkContext.broadcast(KeyFilter.of(shared))
 
-    def sift(lists: pa.Array) -> list:
-        signatures = Ragged.of_lists(lists)
+    def sift(batch: pa.Array) -> list:
+        signatures = Ragged.of_lists(batch)
         return [signatures.where(is_shared.value.may_hold(signatures.values)).to_lists()]
 
-    sifted = derive(profiles.select("set_key", "signatures"), "signatures", sift, "signatures array<long>")
+    lists = profiles.select("set_key", "signatures")
+    sifted = derive(lists, "signatures", sift, "signatures array<long>")
     stars = connected_components(postings(sifted).join(shared, "key").select("set_key", "least"))
     ends = F.explode(F.array("node", "root")).alias("set_key")
     return stars.select(ends, F.col("root").alias("neighbourhood")).distinct()
@@ -188,7 +191,8 @@ def _matrix_rows(
         return [Ragged.of_rows(similarity.sets(batch)).to_bytes()]
 
     rows = derive(first_per_key(texts, _SET, ["doc_id"]), "text", shingles_of, "shingles binary")
-    return rows.select(*_SET, F.col("doc_id").alias("node"), "copies", "shingles", F.inline("seats"))
+    node = F.col("doc_id").alias("node")
+    return rows.select(*_SET, node, "copies", "shingles", F.inline("seats"))
 
 
 def _strays_first(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -208,7 +212,8 @@ def _strays_first(rows: DataFrame, roots: DataFrame) -> DataFrame:
         .where("leading > 0")
     )
     trailing = F.col("leading") + F.pmod("set_key", F.col("blocks") - F.col("leading"))
-    block = F.when(F.col("root") == F.col("largest"), trailing).otherwise(F.pmod("set_key", "leading"))
+    is_stray = F.col("root") != F.col("largest")
+    block = F.when(is_stray, F.pmod("set_key", "leading")).otherwise(trailing)
     return rooted.join(lookup(groups, "split-groups"), _GROUP).withColumn("block", block)
 
 

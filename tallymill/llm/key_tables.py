@@ -92,8 +92,8 @@ def sum_weights(
         return n_tokens, matches, weight, Ragged.joined(open_keys).to_lists()
 
     columns = "n_tokens long, n_matches long, weight double, open_keys array<long>"
-    begun = derive(docs, "text", look_up, columns).withColumn("row", F.monotonically_increasing_id())
-    begun = stage(begun, "partial-sums")
+    begun = derive(docs, "text", look_up, columns)
+    begun = stage(begun.withColumn("row", F.monotonically_increasing_id()), "partial-sums")
     rest = (
         begun.select("row", F.explode("open_keys").alias("key"))
         .join(shards, "key")

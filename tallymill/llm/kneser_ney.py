@@ -40,7 +40,7 @@ class KneserNey:
 
 
 def train(trusted: DataFrame, order: int = 3) -> KneserNey:
-    """Estimate the model from all of `text`, each row being one sequence with a start and an end."""
+    """Estimate the model from all of `text`, each row being one sequence."""
     if order < 1:
         raise ValueError("order must be positive.")
     words = [f"w{place}" for place in range(order)]
@@ -72,7 +72,7 @@ def train(trusted: DataFrame, order: int = 3) -> KneserNey:
 
 
 def score(docs: DataFrame, model: KneserNey, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """Replace `text` by `n_tokens` (its words and the end), `log10_probability` and `perplexity`."""
+    """Replace `text` by `n_tokens` (with the end), `log10_probability` and `perplexity`."""
     order = model.order
 
     def keys_of(texts: pa.Array) -> tuple:
@@ -87,7 +87,7 @@ def score(docs: DataFrame, model: KneserNey, broadcast_keys: int = BROADCAST_KEY
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
-    """The discounts for counts of 1, 2, and 3 or more, given how many n-grams have counts 1 to 4."""
+    """The discounts for counts of 1, 2, and 3 or more, from how many n-grams have counts 1 to 4."""
     if not (n1 and n2 and n3):
         return FALLBACK_DISCOUNTS
     y = n1 / (n1 + 2 * n2)

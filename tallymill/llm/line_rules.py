@@ -50,7 +50,8 @@ def judge(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 def clean(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The rows that `judge` keeps, with all their columns, and without boilerplate in `text`."""
     verdicts = _verdicts(docs, rules).where("NOT kept OR n_removed_lines > 0")
-    changes = verdicts.select("row_key", "kept", F.when(F.col("kept"), F.col("removed")).alias("removed"))
+    removed = F.when(F.col("kept"), F.col("removed")).alias("removed")
+    changes = verdicts.select("row_key", "kept", removed)
     rows = boxed(docs, row_key(rules.host_column, "text"))
     rows = rows.join(lookup(changes.distinct(), "line-verdicts"), "row_key", "left")
 
@@ -64,7 +65,8 @@ def clean(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 def normalised(line: Column) -> Column:
     """In lower case, with every number as 0 and single spaces between the words."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), f"{SPACE}+", " "))
+    without_numbers = F.regexp_replace(F.lower(line), "[0-9]+", "0")
+    return F.trim(F.regexp_replace(without_numbers, f"{SPACE}+", " "))
 
 
 def _verdicts(docs: DataFrame, rules: LineRules) -> DataFrame:

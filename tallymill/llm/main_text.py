@@ -128,9 +128,10 @@ def _after_good(labels: Iterable[Label], last_decided: Label) -> list[bool]:
 
 def _within_article(block: Block, label: Label, rules: BlockRules) -> Label:
     """In an article, many links or few stop words only cast doubt: it may cite, or hold a table."""
-    is_link_list = block.link_density > rules.max_article_link_density and block.heading_level != 1
-    is_doubtful = label is Label.BAD or len(block.text) >= rules.short_length
-    return Label.NEAR_GOOD if is_doubtful and label is not Label.GOOD and not is_link_list else label
+    if block.link_density > rules.max_article_link_density and block.heading_level != 1:
+        return Label.BAD
+    is_short = label is Label.SHORT and len(block.text) < rules.short_length
+    return label if is_short or label is Label.GOOD else Label.NEAR_GOOD
 
 
 def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[tuple[Block, Label]]:

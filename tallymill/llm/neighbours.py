@@ -45,10 +45,10 @@ def measure_recall(
 ) -> float:
     """The share of the queries' true `k` nearest rows, by brute force, that `search` finds."""
 
-    def by_brute_force(ids: np.ndarray, rows: np.ndarray, asked: np.ndarray, count: int) -> Iterable:
+    def by_scanning(ids: np.ndarray, rows: np.ndarray, asked: np.ndarray, count: int) -> Iterable:
         return (nearest(ids, distances(rows, query), count) for query in asked)
 
-    true = _search_shards(vectors, queries, k, settings, by_brute_force).select("query_id", "vec_id")
+    true = _search_shards(vectors, queries, k, settings, by_scanning).drop("rank", "score")
     both = true.join(search(vectors, queries, k, settings), ["query_id", "vec_id"], "left")
     found, wanted = both.agg(F.count("rank"), F.count("*")).first()
     return found / wanted if wanted else 1.0

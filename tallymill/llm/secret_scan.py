@@ -146,29 +146,27 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
             **{field: each[field] for field in ("start", "end", "strong", "linked")},
         ),
     )
+
+    def edges(flag: str, place: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(flag), F.col(place))))
+
     gathered = reported.groupBy("row_key").agg(
         findings.alias("findings"),
-        F.sort_array(F.collect_list(F.when(F.col("opens"), F.col("start")))).alias("stretch_starts"),
-        F.sort_array(F.collect_list(F.when(F.col("closes"), F.col("covered_to")))).alias(
-            "stretch_ends"
-        ),
+        edges("opens", "start").alias("stretch_starts"),
+        edges("closes", "covered_to").alias("stretch_ends"),
     )
     return lookup(gathered, "findings")
 
 
 def _matches(pattern: Pattern, rank: int) -> Column:
     """The matches in `text`, each with its span's length and its end's distance from the last."""
-    text, regex = F.col("text"), F.lit(pattern.regex)
+    text, regex, kind = F.col("text"), F.lit(pattern.regex), F.lit(rank)
 
     def measure(whole: Column) -> Column:
         spans = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else whole
         steps = F.zip_with(whole, F.split(text, regex), lambda a, b: F.length(a) + F.length(b))
-        measured = using(
-            steps,
-            lambda step: F.transform(
-                spans, lambda span, n: record(rank=F.lit(rank), n=n, step=step[n], size=F.length(span))
-            ),
-        )
+        sized = F.zip_with(steps, spans, lambda step, span: record(step=step, size=F.length(span)))
+        measured = F.transform(sized, lambda x, n: x.withField("n", n).withField("rank", kind))
         return F.when(F.size(whole) > 0, measured)
 
     found = using(F.regexp_extract_all(text, regex, 0), measure)
@@ -233,7 +231,7 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
     sides = F.array(
-        record(side=F.lit("before"), low=F.greatest(F.col("start") - reach, F.lit(0)), high="start"),
+        record(side=F.lit("before"), low=F.col("start") - reach, high="start"),
         record(side=F.lit("after"), low="end", high=F.col("end") + reach),
     )
     touched = F.sequence(*[whole_quotient(bound, F.lit(reach)) for bound in ("low", "high")])

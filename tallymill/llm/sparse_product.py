@@ -53,7 +53,8 @@ def least_connected(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.
 
 def _transposed(rows: Ragged, columns: np.ndarray, count: int) -> Ragged:
     """For each column, the rows that have it."""
-    return Ragged.of_lengths(rows.owners[np.argsort(columns)], np.bincount(columns, minlength=count))
+    holders = rows.owners[np.argsort(columns)]
+    return Ragged.of_lengths(holders, np.bincount(columns, minlength=count))
 
 
 def _filled(columns: Ragged, rows: int) -> np.ndarray:

@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_ROWS, in_order
 TRICKY = " \n\t\r\x0b\x1c\x1f\x85\xa0\u1680\u2003\u2028\u205f\u3000'stlvd aZ09.,!éàè日😀\x00\x7f²"
 
 
-def reference_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def tiktoken_encoding(ranks):
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def ranks(ranks_file):
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    return reference_encoding(ranks).encode_ordinary
+    return tiktoken_encoding(ranks).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(codec, expected
 def test_any_rank_table_gives_the_exact_merges(tokens, piece):
     every = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(every)}
-    assert bpe.Codec(ranks).encode_piece(piece) == reference_encoding(ranks).encode_ordinary(piece)
+    assert bpe.Codec(ranks).encode_piece(piece) == tiktoken_encoding(ranks).encode_ordinary(piece)
 
 
 def test_time_grows_in_step_with_the_length_of_one_piece(codec):

@@ -11,7 +11,8 @@ FOOTER = "ba ne ri to lu"
 
 def write_corpus(spark, folder, rows, trusted):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    labels = spark.createDataFrame([(n, 1, 0) for n in trusted], "doc_id long, quality int, toxic int")
+    good = [(doc_id, 1, 0) for doc_id in trusted]
+    labels = spark.createDataFrame(good, "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -22,7 +22,8 @@ def ragged(rows):
 def test_ragged_steps_agree_with_plain_lists(rows):
     flat = ragged(rows)
     assert flat.framed([7, 8], [9]).to_lists().tolist() == [[7, 8, *row, 9] for row in rows]
-    assert flat.where(flat.values > 4).to_lists().tolist() == [[v for v in r if v > 4] for r in rows]
+    large = [[value for value in row if value > 4] for row in rows]
+    assert flat.where(flat.values > 4).to_lists().tolist() == large
     assert Ragged.joined([flat, flat]).to_lists().tolist() == [row + row for row in rows]
     assert flat.sums().tolist() == [sum(row) for row in rows]
     assert Ragged.of_bytes(flat.to_bytes()[1:], np.int64).to_lists().tolist() == rows[1:]
@@ -44,7 +45,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 
 
 def test_words_share_a_hash_exactly_if_they_are_equal():
-    words = {"a" * n + middle + "a" * m for n in range(30) for m in range(30) for middle in "ab\x00"}
+    words = {"a" * n + odd + "a" * m for n in range(30) for m in range(30) for odd in "ab\x00"}
     keys = word_keys(pa.array([" ".join(words), "\n\t".join(words).upper()]))
     assert keys[0].tolist() == keys[1].tolist() and len(set(keys[0])) == len(words)
 
@@ -77,5 +78,6 @@ def test_no_more_keys_than_asked_for_lie_above_the_cut(spark, count):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
-    plans = [frames.lookup(spark.range(n), "ids")._jdf.queryExecution().analyzed() for n in (10, 11)]
+    tables = [frames.lookup(spark.range(count), "ids") for count in (10, 11)]
+    plans = [table._jdf.queryExecution().analyzed() for table in tables]
     assert ["broadcast" in plan.toString() for plan in plans] == [True, False]

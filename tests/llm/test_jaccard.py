@@ -41,14 +41,16 @@ def drifting_copies():
         words = prose(family, length).split()
         for _ in range(22):
             place = draw.choice([len(words), draw.randrange(len(words) + 1)])
-            words[place : place + draw.randrange(2)] = prose(draw.random(), draw.randrange(2)).split()
+            inserted = prose(draw.randrange(10**9), draw.randrange(2)).split()
+            words[place : place + draw.randrange(2)] = inserted
             texts.append(draw.choice([" ", "\n"]).join(words))
     draw.shuffle(texts)
     return dict(enumerate(texts, -50))
 
 
 @pytest.mark.parametrize(
-    "similarity, block_rows", [(Similarity(3, 90), 512), (Similarity(5, 80), 3), (Similarity(1, 40), 20)]
+    "similarity, block_rows",
+    [(Similarity(3, 90), 512), (Similarity(5, 80), 3), (Similarity(1, 40), 20)],
 )
 def test_components_and_links_equal_brute_force(spark, similarity, block_rows):
     texts = drifting_copies()
@@ -113,7 +115,7 @@ def test_odd_rows(spark, odd_docs, no_docs):
 
 def test_groups_of_the_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    texts = dict(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(queries.read(spark, data_dir, "documents").select("doc_id", "text").collect())
     expected = brute_force(texts, Similarity(3, 90))
     assert in_order(queries.link_counts(spark, data_dir).collect()) == in_order(expected)
     groups = queries.similar_documents(spark, data_dir).collect()

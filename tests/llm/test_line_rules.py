@@ -35,7 +35,8 @@ def test_lines_above_the_limit_go_from_their_host_only(spark):
     rows = [(n, f"{prose(n, 20)}\n\n{footer}\nend {'x' * n}") for n, footer in enumerate(footers)]
     rows += [(n, f"{prose(n, 60)}\n{footers[0]}\n{footers[0]}", "en", "other") for n in (3, 4)]
     cleaned = line_rules.clean(documents(spark, rows), RULES).collect()
-    expected = {n: f"{prose(n, 20)}\n\nend {'x' * n}" for n in range(3)} | {n: rows[n][1] for n in (3, 4)}
+    expected = {n: f"{prose(n, 20)}\n\nend {'x' * n}" for n in range(3)}
+    expected |= {n: rows[n][1] for n in (3, 4)}
     assert {row.doc_id: row.text for row in cleaned} == expected
     assert all(row.n_chars == len(row.text) for row in cleaned)
 
@@ -56,7 +57,8 @@ def test_copies_and_rare_lines_of_a_large_host_are_no_boilerplate(spark):
 
 
 def test_repeated_rows_of_a_null_host_lose_the_same_lines(spark):
-    rows = [(n, f"menu\n{prose(seed, 20)}", None, None) for n, seed in [(1, 1), (1, 1), (1, 2), (None, 3)]]
+    ids_and_seeds = [(1, 1), (1, 1), (1, 2), (None, 3)]
+    rows = [(n, f"menu\n{prose(seed, 20)}", None, None) for n, seed in ids_and_seeds]
     cleaned = line_rules.clean(documents(spark, rows), RULES).select("doc_id", "text").collect()
     assert in_order(cleaned) == in_order((n, text.removeprefix("menu\n")) for n, text, *_ in rows)
 

@@ -22,8 +22,9 @@ from tests.llm.gradients import assert_gradients_match
 def model():
     """Twenty tokens and the end, with arbitrary weights."""
     draw = np.random.default_rng(5)
-    plain = Model.untrained(draw.integers(50, size=21) * 1.0, Training(classes=5, embedding_rows=16))
-    weights = {name: array + draw.normal(0, 0.3, array.shape) for name, array in plain.weights.items()}
+    counts = draw.integers(50, size=21).astype(float)
+    plain = Model.untrained(counts, Training(classes=5, embedding_rows=16))
+    weights = {name: w + draw.normal(0, 0.3, w.shape) for name, w in plain.weights.items()}
     return replace(plain, weights=weights)
 
 
@@ -55,10 +56,13 @@ def test_gradients_are_the_slopes_of_the_loss(model):
     draw = np.random.default_rng(6)
     inputs, targets = draw.integers(16, size=(3, CONTEXT)), draw.integers(5, size=(3, STRIDE))
     counted = draw.random(targets.shape) < 0.8
+
+    def bits(weights):
+        logs = attention.log10_probabilities(weights, inputs, targets)
+        return -logs[counted].mean() * math.log2(10)
+
     assert_gradients_match(
-        model.weights,
-        lambda w: -attention.log10_probabilities(w, inputs, targets)[counted].mean() * math.log2(10),
-        lambda w: attention.gradients(w, inputs, targets, counted),
+        model.weights, bits, lambda w: attention.gradients(w, inputs, targets, counted)
     )
 
 
@@ -94,7 +98,8 @@ def assert_baseline_matches_sql(scored, table):
 
 @pytest.mark.parametrize("broadcast_keys", [0, 20])
 def test_the_baseline_is_exact_wherever_words_are_joined(spark, broadcast_keys):
-    docs = documents(spark, [*((n, prose(n, 5 * n)) for n in range(30)), (30, None), (31, "BA É é")])
+    texts = [*(prose(n, 5 * n) for n in range(30)), None, "BA É é"]
+    docs = documents(spark, list(enumerate(texts)))
     docs = docs.select("doc_id", "text", (F.col("doc_id") % 3 == 0).alias("held_out"))
     scored = lm_scoring.unigram_scores(docs, docs.where("NOT held_out"), broadcast_keys)
     assert_baseline_matches_sql(scored, docs.drop("held_out").toArrow())

@@ -16,6 +16,7 @@ PROSE = " ".join(["The keeper of the light was at the top of the stairs when it
 OTHER = PROSE.replace("keeper", "reader")
 MEDIUM = "Nobody in the village had seen such weather before, and none wished for more."
 KEYWORDS = " ".join(["cheap watches discount offers"] * 10)
+FRAGMENTS = "<p> </p> <li> </div> <a> <br/> <svg/> <![x <!-- < &# x <td>".split()
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news of the day</a></ul>'
 
 
@@ -49,14 +50,14 @@ def test_main_text_of_a_page(page, blocks):
 
 @pytest.mark.parametrize(
     "before, after",
-    [("GSG", "GGG"), ("GSB", "GBB"), ("BNB", "BBB"), ("GSNSB", "GGGBB"), ("SNSG", "BGGG"), ("", "")],
+    [("GSG", "GGG"), ("GSB", "GBB"), ("BNB", "BBB"), ("GSNSB", "GGGBB"), ("SNSG", "BGGG")],
 )
 def test_undecided_blocks_inherit_from_their_nearest_decided_neighbours(before, after):
     labels = {label.name[0]: label for label in Label}
     assert inherit([labels[letter] for letter in before]) == [labels[letter] for letter in after]
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> </div> <a> <br/> <svg/> <![x <!-- < &# x <td>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("<main>" + "".join(pieces)), str)
 

@@ -28,7 +28,8 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
         "uneven lengths": points * random.lognormal(size=(4000, 1)),
     }[shape]
     vectors = table(spark, list(enumerate(points.tolist())))
-    asked, settings = vectors.where("vec_id % 50 = 0"), ForestSettings(shard_rows=1500, block_queries=30)
+    asked = vectors.where("vec_id % 50 = 0")
+    settings = ForestSettings(shard_rows=1500, block_queries=30)
     found = neighbours.search(vectors, asked, 10, settings).collect()
     recall = np.mean([row.vec_id in true_nearest(points, row.query_id) for row in found])
     assert len(found) == 800 and recall >= 0.9

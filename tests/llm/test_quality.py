@@ -16,8 +16,8 @@ class TextbookModel:
         counts = Counter(gram for text in texts for gram in self.grams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for size in range(order, 0, -1):
-            rare = Counter(counts.values())
-            self.discounts[size] = (0, *kneser_ney.estimate_discounts(*map(rare.__getitem__, (1, 2, 3, 4))))
+            rare = [list(counts.values()).count(n) for n in (1, 2, 3, 4)]
+            self.discounts[size] = (0, *kneser_ney.estimate_discounts(*rare))
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -59,7 +59,8 @@ def test_scores_equal_the_textbook_model_wherever_keys_are_joined(spark, order,
     docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
     textbook = TextbookModel(TRAINING, order)
     for row in kneser_ney.score(docs, model, broadcast_keys).collect():
-        logs = [math.log10(textbook.probability(gram)) for gram in textbook.grams(texts[row.doc_id])]
+        grams = textbook.grams(texts[row.doc_id])
+        logs = [math.log10(textbook.probability(gram)) for gram in grams]
         assert (row.n_tokens, row.log10_probability) == (len(logs), pytest.approx(sum(logs)))
         assert row.perplexity == pytest.approx(10 ** (-sum(logs) / len(logs)))
 

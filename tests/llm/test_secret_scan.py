@@ -14,8 +14,9 @@ ACCESS = "AKIA" + "TEST1234" * 2
 HEX = "0123456789abcdef" * 2
 RANDOM_KEY = "Made/Up+1" * 4 + "Key0"
 
+NAMES = "password|passwd|secret|token|api_?key"
 BASE = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("assign", rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
@@ -40,7 +41,8 @@ def all_spans(text, reach):
         for m in re.finditer(pattern.regex, text, re.ASCII)
         if len(m[pattern.group]) >= pattern.min_length
     ]
-    parts = [p for p in parts if p[3] or not any(q[3] and q[1] <= p[1] and p[2] <= q[2] for q in parts)]
+    strong = [part for part in parts if part[3]]
+    parts = [p for p in parts if p[3] or not any(q[1] <= p[1] and p[2] <= q[2] for q in strong)]
 
     def completes(p, q):
         same_scope = sum(b < p[1] for b in breaks) == sum(b < q[1] for b in breaks)
@@ -82,8 +84,8 @@ def test_weak_candidates_are_reported_only_with_a_complementary_part(spark):
 @pytest.fixture(scope="module")
 def jumbled():
     pieces = [ACCESS, HEX, RANDOM_KEY, "AKIA12", "ASIA" + "TEST1234" * 2, "token=", "Api_Key': '"]
-    pieces += ["pwd=ab12", "user=bob", "host: db.test", "x://u:p@h.test", "secret=x", "ſecret=", "é😀"]
-    pieces += [" ", " ", " ", "\n", "\n\n", "\n[a]\n", "lorem ipsum dolor", "abc", "="]
+    pieces += ["pwd=ab12", "user=bob", "host: db.test", "x://u:p@h.test", "secret=x", "ſecret="]
+    pieces += ["é😀", " ", " ", " ", "\n", "\n\n", "\n[a]\n", "lorem ipsum dolor", "abc", "="]
     draw = random.Random(1)
     return ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(400)]
 
@@ -114,7 +116,8 @@ def test_a_text_crowded_with_credentials_loses_none(spark):
 def test_repeated_rows_and_null_ids_get_their_own_findings(spark):
     rows = [(1, ACCESS), (1, ACCESS), (1, f" {HEX}"), (None, HEX), (None, None)]
     found = secret_scan.scan(documents(spark, rows)).collect()
-    assert in_order((i, spans(f)) for i, f in found) == in_order((i, base_spans(t)) for i, t in rows)
+    expected = [(doc_id, base_spans(text)) for doc_id, text in rows]
+    assert in_order((doc_id, spans(findings)) for doc_id, findings in found) == in_order(expected)
 
 
 def test_odd_rows_pass_unchanged_without_python(odd_docs, no_docs):
