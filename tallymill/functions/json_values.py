@@ -73,33 +73,35 @@ def parse_any_case(text: Column, fields: StructType, checks: Mapping[str, Check]
 
 
 def _by_member(marked: Column, fields: StructType, checks: Mapping[str, Check]) -> Column:
-    def occurrences(members: Column) -> Column:
-        def named(name: str) -> Column:
-            return F.filter(members, lambda each: _folded(each["key"]) == _MARK + name)["value"]
+    def named(member: Column) -> Column:
+        return record(name=_folded(_unmarked(member["key"])), value=member["value"])
 
-        return record(**{name: named(name) for name in fields.names})
-
-    def is_sound(field: StructField, values: Column) -> Column:
-        def fits(value: Column) -> Column:
-            check = checks.get(field.name, lambda _: F.lit(True))
+    def is_sound(member: Column) -> Column:
+        name, value = member["name"], member["value"]
+        sound = F.when(value.isNull(), True)
+        for field in fields:
             if isinstance(field.dataType, MapType):
-                items = _members(value)["value"]
-                return value.startswith("{") & F.forall(items, lambda v: _has_type(v, StringType()))
-            return _has_type(value, field.dataType) & check(_typed(value, field.dataType))
-
-        return F.forall(values, lambda value: value.isNull() | fits(value))
-
-    def final(field: StructField, values: Column) -> Column:
+                strings = F.forall(_members(value)["value"], lambda v: _has_type(v, StringType()))
+                fits = value.startswith("{") & strings
+            else:
+                fits = _has_type(value, field.dataType)
+            if field.name in checks:
+                fits &= checks[field.name](_typed(value, field.dataType))
+            sound = sound.when(name == field.name, fits)
+        return sound.otherwise(True)
+
+    def final(members: Column, field: StructField) -> Column:
+        values = F.filter(members, lambda member: member["name"] == field.name)["value"]
         if isinstance(field.dataType, MapType):
             return _merged(values)
         return _typed(F.try_element_at(F.array_compact(values), F.lit(-1)), field.dataType)
 
-    def assemble(found: Column) -> Column:
-        sound = all_of(*[is_sound(field, found[field.name]) for field in fields])
-        return F.when(sound, record(**{f.name: final(f, found[f.name]) for f in fields}))
+    def assemble(members: Column) -> Column:
+        found = {field.name: final(members, field) for field in fields}
+        return F.when(F.forall(members, is_sound), record(**found))
 
     is_object = using(_parse(marked, fields), lambda x: x.isNotNull() & x[_MALFORMED].isNull())
-    return F.when(is_object, using(using(_members(marked), occurrences), assemble))
+    return F.when(is_object, using(F.transform(_members(marked), named), assemble))
 
 
 def _merged(objects: Column) -> Column:
@@ -191,7 +193,7 @@ def _has_type(value: Column, kind: DataType) -> Column:
 
 def last_of_each_key(parsed_map: Column) -> Column:
     """A map without repeated keys, which Spark's JSON parser keeps as often as they are written."""
-    return using(parsed_map, lambda found: _map_of_last_values(F.map_keys(found), F.map_values(found)))
+    return using(parsed_map, lambda x: _map_of_last_values(F.map_keys(x), F.map_values(x)))
 
 
 def _map_of_last_values(keys: Column, values: Column) -> Column:

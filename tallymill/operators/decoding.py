@@ -1,6 +1,7 @@
 """Between event JSON and typed columns. Everything here works on batches and on streams."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
     that is not null counts, except that `metadata` objects merge and a null clears them.
     """
     event = F.col("_event")
-    parsed = rows.withColumn("_event", js.parse_any_case(F.col(text), _EVENT, _CHECKS))
+    parsed = rows.withColumn("_event", _parsed_event(text))
     timed = parsed.withColumn("_time", parse_rfc3339(event["timestamp"]))
     sound = (
         (event.isNotNull() | js.starts_with_null(F.col(text)))
@@ -63,6 +64,12 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
     ).drop("_event", "_time")
 
 
+@cache
+def _parsed_event(text: str) -> Column:
+    """The expression takes longer to build than a small batch takes to parse."""
+    return js.parse_any_case(F.col(text), _EVENT, _CHECKS)
+
+
 def _unless(value: Column, unset: Column) -> Column:
     return F.when(value != unset, value)
 

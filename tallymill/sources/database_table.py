@@ -4,7 +4,7 @@ import logging
 import math
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -96,14 +96,16 @@ class DatabaseTable:
 
     def read(self, near: Period | None = None) -> DataFrame:
         """The rows, over several connections that get equally many. `near` narrows them by time."""
-        options, time = self._options(self.name), self.layout.time
+        options, near = self._options(self.name), near if self.layout.time else None
         if not self.database.is_postgres:
             # Standard SQL cannot compare large texts, and ignores trailing spaces in the others.
             options["pushDownPredicate"] = "false"
-        ranges = self._even_ranges(near if time else None, int(options["numpartitions"]))
-        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=ranges, properties=options)
+        ranges = self._even_ranges(near, int(options["numpartitions"]))
+        rows = self.spark.read.jdbc(
+            self.database.url, self.name, predicates=ranges, properties=options
+        )
         rows = rows.select(*self.columns).fillna(math.nan, self._doubles)
-        return rows.where(near.contains(time)) if near and time else rows
+        return rows.where(near.contains(self.layout.time)) if near else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones, in one transaction. Safe to repeat."""
@@ -154,7 +156,7 @@ class DatabaseTable:
                 logger.warning("Retrying the write to %s", self.name, exc_info=True)
                 time.sleep(2**attempt / 5)
 
-    def _apply_once(self, statements: Callable[..., list[str]], loads: tuple[DataFrame, ...]) -> None:
+    def _apply_once(self, statements: Callable[..., list[str]], loads: Sequence[DataFrame]) -> None:
         """A task that runs twice breaks its staging table's key, so no row is staged twice."""
         stagings = [f"staged_{uuid.uuid4().hex}" for _ in loads]
         try:

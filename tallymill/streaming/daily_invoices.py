@@ -64,7 +64,8 @@ def start_daily_invoices(
         draw_invoices(days, tenants, plans, folder, as_of, effective_only=effective_only)
         today = days.where(F.col("window_start") == floor_time(instant(as_of), DAY))
         counts = today.groupBy("tenant_id").agg(F.sum("event_count").alias("running_events"))
-        _running_counts(spark, folder).replace(counts.withColumn("as_of", instant(as_of)), F.lit(True))
+        dated = counts.withColumn("as_of", instant(as_of))
+        _running_counts(spark, folder).replace(dated, where=F.lit(True))
 
     def process(batch: DataFrame, step: Step) -> None:
         next_run = shift(floor_time(shift("logged_at", -time_of_day), DAY), DAY + time_of_day)

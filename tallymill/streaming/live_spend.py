@@ -83,8 +83,8 @@ def start_live_spend(
     is_new = not has_committed(spark, checkpoint)
     if is_new:
         aggregates, tenants, plans = tables.read(spark, period)
-        as_updates = no_rows(spark, WINDOW_UPDATES).unionByName(aggregates, allowMissingColumns=True)
-        write_once(_charge(daily(as_updates, period), tenants, plans), start)
+        padded = no_rows(spark, WINDOW_UPDATES).unionByName(aggregates, allowMissingColumns=True)
+        write_once(_charge(daily(padded, period), tenants, plans), start)
     stored = spark.read.schema(_CHARGED_DAYS).parquet(start)
     if is_new:
         store(_per_tenant(stored))

@@ -98,7 +98,8 @@ def assert_closed(invoices, data_dir) -> None:
     stated = stated_result(data_dir, "close_books").to_pylist()
     expected = [row for row in stated if row["finalized_invoices"]]
     starts = {row["period_start"] for row in stated}
-    sums = invoices.where("status = 'finalized'").groupBy("tenant_id", "period_start").sum("total_cents")
+    finalized = invoices.where("status = 'finalized'")
+    sums = finalized.groupBy("tenant_id", "period_start").sum("total_cents")
     assert [row for row in rows_of(sums) if row[1] in starts] == sorted(
         (row["tenant_id"], row["period_start"], row["finalized_cents"]) for row in expected
     )

@@ -44,8 +44,8 @@ def logged(spark, events):
 
     def record(seq, seconds, event_type):
         time = (MONDAY + seconds * MINUTE / 60).isoformat()
-        value = json.dumps({"event_id": "e", "tenant_id": "t", "type": event_type, "timestamp": time})
-        return (seq, 0, seq, MONDAY + seq * MINUTE, True, "t", value)
+        event = {"event_id": "e", "tenant_id": "t", "type": event_type, "timestamp": time}
+        return (seq, 0, seq, MONDAY + seq * MINUTE, True, "t", json.dumps(event))
 
     return frame(spark, EVENT_LOG, [record(*event) for event in events])
 
@@ -87,7 +87,8 @@ def test_keys_that_are_too_long_for_the_database_are_quarantined(spark, url, tmp
     start_metering(spark, log, url, late, bad, checkpoint).awaitTermination()
     rejected = read_appended(spark, bad, layouts.REJECTED_RECORDS.schema)
     assert rows_of(rejected, "seq", "reason") == [(1, "unstorable_key")]
-    assert rows_of(open_table(spark, url, layouts.AGGREGATES).read(), "event_type") == [(kinds[0],)] * 3
+    totals = open_table(spark, url, layouts.AGGREGATES).read()
+    assert rows_of(totals, "event_type") == [(kinds[0],)] * 3
 
 
 def test_a_backfill_repairs_a_database_table(spark, url):

@@ -88,8 +88,8 @@ def test_names_match_in_any_case_and_repeats_combine(spark):
         '"TYPE": "a", "Type": null': ("a", None, {}),
         '"typ\\u0045": "b", "re\u017fource_id": "r", "resource_\u0130d": "x"': ("b", "r", {}),
         '"type": ""': (None, None, {}),
-        '"metadata": {"a": "1", "A": "2"}, "Metadata": {"a": null}': ("api", None, {"a": "", "A": "2"}),
-        '"metadata": {"a": "1"}, "metadata": null, "metadata": {"b": "2"}': ("api", None, {"b": "2"}),
+        '"metadata":{"a":"1","A":"2"},"Metadata":{"a":null}': ("api", None, {"a": "", "A": "2"}),
+        '"metadata":{"a":"1"},"metadata":null,"metadata":{"b":"2"}': ("api", None, {"b": "2"}),
         '"metadata": {"Type": "~x"}': ("api", None, {"Type": "~x"}),
     }
     decoded = decode(spark, map(with_members, cases)).orderBy("seq")
@@ -142,7 +142,8 @@ def test_events_survive_the_log(spark):
 
 def test_times_beyond_the_years_of_utc_survive_the_log(strained_spark):
     texts = ["9999-12-31T23:59:59-05:00", "0000-01-01T00:00:00+01:00", "0000-01-01T00:00:00Z"]
-    texts += ["9999-12-31T23:59:59.999999-23:59", "0000-01-01T00:00:00+23:59", "2023-10-01T02:15:00Z"]
+    texts += ["9999-12-31T23:59:59.999999-23:59", "0000-01-01T00:00:00+23:59"]
+    texts += ["2023-10-01T02:15:00Z"]
     events = decode(strained_spark, [body(timestamp=text) for text in texts])
     columns = ["seq", "reason", F.unix_micros("occurred_at")]
     assert rows_of(events, "reason") == [(None,)] * len(texts)

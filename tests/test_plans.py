@@ -60,7 +60,7 @@ def test_the_clock_shuffles_events_once_and_evenly(query, strained_spark):
     assert shuffle_keys(late) == []
     late.collect()
     executed = plan_of(late).split("== Initial Plan ==")[0]
-    assert executed.count("FileScan") == executed.count(" Exchange shufflepartitionid") == 1
+    assert executed.count("FileScan") == executed.count("ReusedExchange") == 1
     assert late.select(F.spark_partition_id()).distinct().count() == 3
 
 

@@ -126,7 +126,8 @@ def test_a_day_is_invoiced_only_if_one_live_invoice_covers_all_of_it(report):
 
 def test_each_request_is_answered_for_its_own_moment(report):
     december, second, january = utc(2023, 12), utc(2023, 12, 2), utc(2024, 1)
-    days = [day(december - DAY, 100.0), day(december, 1.0), day(second, 2.0), day(january - DAY, 4.0)]
+    days = [day(december - DAY, 100.0), day(december, 1.0), day(second, 2.0)]
+    days.append(day(january - DAY, 4.0))
     calls = [("t", second - MINUTE), ("t", second), ("t", january - MINUTE), ("t", january)]
     requests = [(n, *call) for n, call in enumerate([*calls, ("other", second), ("", second)])]
     tables = {"invoice_requests": [*requests, requests[1]], "usage_aggregates": days, **ACCOUNTS}
