@@ -87,10 +87,13 @@ class _Setting(NamedTuple):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks that hold any text, in page order. Missing and stray end tags are tolerated."""
+    """The blocks that hold any text, in page order.
+
+    Missing and stray end tags are tolerated. A tag or comment that the page's end cuts off is
+    dropped, as in a browser; closing the parser would instead rescan it, in quadratic time.
+    """
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader.feed(f"{html}\n")
     reader.end_block()
     return reader.blocks
 

@@ -41,6 +41,7 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news of the day<
         (f"<div class=a>{PROSE}</div><div>{MEDIUM}</div><div class=a>End.</div>", [PROSE, "End."]),
         (f"<table><tr><td>{MENU}<td class=c><p>{MEDIUM}</table>Imprint", [MEDIUM]),
         (f"<div>{MENU}</div>", []),
+        ("<main>1 < 2 &amp", ["1 < 2 &"]),
         (MENU, []),
     ],
 )
@@ -62,6 +63,11 @@ def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("<main>" + "".join(pieces)), str)
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", '<p class="'])
+def test_markup_that_the_end_of_a_page_cuts_off_is_no_text(opening):
+    assert main_text(f"<main>{MEDIUM}{opening * 50_000}") == MEDIUM
+
+
 def test_odd_pages(spark):
     deep = "<div><b>" * 20_000 + f"<p>{PROSE}" * 3000
     rows = [(1, None, None), (2, "u", ""), (None, "u", PROSE), (None, "u", PROSE), (3, "u", deep)]
