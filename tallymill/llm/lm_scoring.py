@@ -35,7 +35,7 @@ SMOOTHING = 0.1
 _WINDOWS_PER_STEP = 64
 # Without decay, odds drift apart until their products are subnormal numbers, which are very slow.
 _WEIGHT_DECAY = 0.05
-_AVERAGING_GROUPS = 16
+_REPLICAS_PER_SUM = 32
 _HASH_RANGE = 2**40
 
 
@@ -188,12 +188,12 @@ def train(encoded: DataFrame, end: int, training: Training = Training()) -> Mode
         replicas = math.ceil((stop - begin) * (counts.sum() + 1) / training.tokens_per_replica)
         share = encoded.where((place >= begin) & (place < stop)).select("draw", "ids")
         dealt = share.repartition(replicas, "draw").sortWithinPartitions("draw").select("ids")
-        model = _averaged_round(dealt, model, training.learning_rate * (1 - begin) ** 2)
+        model = _averaged_round(dealt, replicas, model, training.learning_rate * (1 - begin) ** 2)
     return model
 
 
-def _averaged_round(dealt: DataFrame, model: Model, rate: float) -> Model:
-    """One replica per partition. Their weights are summed in groups before they are fetched."""
+def _averaged_round(dealt: DataFrame, replicas: int, model: Model, rate: float) -> Model:
+    """One replica per partition. Their weights are summed in a tree until few are left to fetch."""
     shared = dealt.sparkSession.sparkContext.broadcast(model)
 
     def replica(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +206,11 @@ def _averaged_round(dealt: DataFrame, model: Model, rate: float) -> Model:
         if np.ndim(total):
             yield _vector_row(total)
 
-    sums = dealt.mapInArrow(replica, "vector binary").repartition(_AVERAGING_GROUPS)
-    fetched = sums.mapInArrow(add_up, "vector binary").collect()
+    sums, count = dealt.mapInArrow(replica, "vector binary"), replicas
+    while count > _REPLICAS_PER_SUM:
+        count = math.ceil(count / _REPLICAS_PER_SUM)
+        sums = sums.repartition(count).mapInArrow(add_up, "vector binary")
+    fetched = sums.collect()
     if not fetched:
         return model
     total = sum(np.frombuffer(row.vector) for row in fetched)

@@ -66,13 +66,14 @@ def test_gradients_are_the_slopes_of_the_loss(model):
     )
 
 
-def test_replicas_learn_to_look_back_whatever_the_partitions(spark, tokenizer_file):
+def test_replicas_learn_to_look_back_whatever_the_partitions(spark, tokenizer_file, monkeypatch):
     def pairs(seed, agreeing):
         draw, names = random.Random(seed), ["red", "blue", "green", "black"]
         firsts = draw.choices(names, k=300)
         return " ".join(f"{x} and {x if agreeing else draw.choice(names)} so" for x in firsts)
 
-    docs = documents(spark, [(n, pairs(n, agreeing=n > 0)) for n in range(400)])
+    monkeypatch.setattr(lm_scoring, "_REPLICAS_PER_SUM", 2)
+    docs = documents(spark, [(n, pairs(n, agreeing=n > 0)) for n in range(600)])
     training = Training(round_ends=(0.5, 1.0), tokens_per_replica=150_000)
     scores, again = (
         dict(
