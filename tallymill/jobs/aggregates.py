@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.amounts import is_summable
 from tallymill.functions.times import Period, instant
 from tallymill.operators.decoding import set_aside, usable
 from tallymill.operators.windows import (
     ALL_DURATIONS,
-    absurd,
+    BY_MINUTE,
     has_series_key,
     latest_updates,
     usage_totals,
@@ -31,13 +32,17 @@ def meter_audit_log(
 ) -> DataFrame:
     """The window totals of the whole audit log. Absurd quantities go to `quarantine` instead."""
     events = open_table(spark, audit_log, layouts.AUDIT_LOG).read()
-    _keep_absurd(events, quarantine)
-    return usage_totals(events, durations)
+    return usage_totals(_countable(events, quarantine, F.lit(True)), durations)
 
 
-def _keep_absurd(events: DataFrame, quarantine: str) -> None:
-    rejects = FolderTable(events.sparkSession, quarantine, layouts.REJECTED_EVENTS)
-    rejects.insert_missing(absurd(events).withColumn("reason", F.lit("absurd_quantity")))
+def _countable(events: DataFrame, quarantine: str | None, storable: Column) -> DataFrame:
+    """The events that can be added up and stored. The others are copied to `quarantine`."""
+    reason = F.when(~is_summable("quantity"), "absurd_quantity").when(~storable, "unstorable_key")
+    judged = events.withColumn("window_duration", F.lit(BY_MINUTE)).withColumn("reason", reason)
+    if quarantine:
+        rejects = FolderTable(events.sparkSession, quarantine, layouts.REJECTED_EVENTS)
+        rejects.insert_missing(judged.where(~is_summable("quantity") | ~storable))
+    return judged.where(storable).select(*events.columns)
 
 
 def upsert_window_updates(
@@ -79,16 +84,14 @@ def backfill(
     """Recompute the windows that start in `period` from the audit log, late events included.
 
     A stored window of the period for which the audit log has no event disappears. Events whose
-    quantity is too absurd to count are copied to `quarantine`.
+    quantity is absurd, or whose key the table cannot hold, are copied to `quarantine`.
     """
     reach = period.whole_days()
     events = open_table(spark, audit_log, layouts.AUDIT_LOG).read(reach)
-    events = events.where(reach.contains("occurred_at"))
-    if quarantine:
-        _keep_absurd(events, quarantine)
+    target = open_table(spark, aggregates, layouts.AGGREGATES)
+    target.create()
+    events = _countable(events.where(reach.contains("occurred_at")), quarantine, target.can_hold())
     in_period = period.contains("window_start")
     totals = usage_totals(events).where(in_period)
     stamped = totals.withColumn("updated_at", instant(now or datetime.now(UTC)))
-    target = open_table(spark, aggregates, layouts.AGGREGATES)
-    target.create()
     target.replace(stamped, in_period, period)

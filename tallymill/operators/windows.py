@@ -43,11 +43,6 @@ def meterable(events: DataFrame) -> DataFrame:
     return events.where(is_summable("quantity"))
 
 
-def absurd(events: DataFrame) -> DataFrame:
-    """The events that `meterable` leaves out."""
-    return events.where(~is_summable("quantity"))
-
-
 def usage_totals(events: DataFrame, durations: Sequence[str] = ALL_DURATIONS) -> DataFrame:
     """`total_quantity` and `event_count` per tenant, event type and window, however late.
 

@@ -118,5 +118,6 @@ REJECTED_SUBMISSIONS = _quarantine("rejected_submissions", schemas.SUBMISSIONS)
 REJECTED_RECORDS = _quarantine("rejected_records", schemas.EVENT_LOG)
 REJECTED_EVENTS = _quarantine("rejected_events", schemas.USAGE_EVENTS, key="id")
 REJECTED_UPDATES = _quarantine("rejected_updates", schemas.WINDOW_UPDATES)
+REJECTED_TOTALS = replace(AGGREGATES, schema=f"{AGGREGATES.schema}, reason string")
 REJECTED_TENANTS = _quarantine("rejected_tenants", schemas.TENANT_IMPORTS)
 REJECTED_PLANS = _quarantine("rejected_plans", schemas.PLAN_IMPORTS)

@@ -70,8 +70,9 @@ def start_daily_invoices(
     def process(batch: DataFrame, step: Step) -> None:
         next_run = shift(floor_time(shift("logged_at", -time_of_day), DAY), DAY + time_of_day)
         times = {time for (time,) in batch.select(F.unix_micros(next_run)).distinct().collect()}
-        awaited = step.noted().get("awaited", [])
-        runs = sorted(time for time in times.union(awaited) if [time] >= awaited)
+        if (awaited := step.noted().get("awaited")) is not None:
+            times = {awaited, *(time for time in times if time > awaited)}
+        runs = sorted(times)
         drawing: list[Future] = []
 
         with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
@@ -88,7 +89,7 @@ def start_daily_invoices(
                 draw(from_micros(runs[-1]), materialize(days_so_far(from_micros(runs[-1]))))
         for run in drawing:
             run.result()
-        step.note(awaited=runs[-1:])
+        step.note(awaited=max(runs, default=None))
 
     Files(spark, invoices).make_folder(invoices)
     return meter.start(log, process, checkpoint, interval)

@@ -16,6 +16,7 @@ from tallymill.schemas import USAGE_EVENTS, WINDOW_KEY, WINDOW_TOTALS
 from tallymill.sources import layouts
 from tallymill.sources.event_log import LogLocation
 from tallymill.sources.feeds import Feed, as_feed
+from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import Location, open_table
 from tallymill.streaming.log_steps import start_log_steps
 from tallymill.streaming.micro_batches import Step, read_appended, start_updates
@@ -61,17 +62,22 @@ def start_live_usage(
     """Upsert a window's full total whenever a typed event changes it, until it expires.
 
     The watermark moves between micro-batches, so this counts every event that exact metering
-    counts, plus some that it would call too late, and does not list the ones that it drops.
+    counts, plus some that it would call too late, and does not list the ones that it drops. Totals
+    whose key a database cannot hold are kept in the folder `quarantine` under `checkpoint`.
     """
     target = open_table(spark, aggregates, layouts.AGGREGATES)
     target.create()
+    rejects = FolderTable(spark, f"{checkpoint}/quarantine", layouts.REJECTED_TOTALS)
     arrivals = as_feed(events).stream(spark, USAGE_EVENTS)
     totals = watermarked_totals(arrivals, policy.grace, durations)
 
     def store(changed: DataFrame) -> None:
         clock = changed.agg(F.max("window_start")).scalar()
         stamped = changed.withColumn("updated_at", F.now())
-        target.amend(stamped, settled=policy.has_expired("window_end", clock))
+        settled = policy.has_expired("window_end", clock)
+        if not (refused := stamped.where(~target.can_hold())).isEmpty():
+            rejects.amend(refused.withColumn("reason", F.lit("unstorable_key")), settled)
+        target.amend(stamped.where(target.can_hold()), settled)
 
     return start_updates(totals, store, checkpoint, interval)
 

@@ -20,8 +20,9 @@ from tallymill.sources import layouts
 from tallymill.sources.database_table import Database, DatabaseTable
 from tallymill.sources.event_log import KafkaLog, Segment, from_messages, open_log, to_messages
 from tallymill.sources.feeds import Feed
+from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables, open_table, read_table
-from tallymill.streaming.live_usage import read_fired, start_window_firing
+from tallymill.streaming.live_usage import read_fired, start_live_usage, start_window_firing
 from tallymill.streaming.metering import start_metering
 from tallymill.streaming.micro_batches import read_appended
 from tests.support import assert_closed, assert_same, deliver, frame, rows_of, stated_result
@@ -91,6 +92,18 @@ def test_keys_that_are_too_long_for_the_database_are_quarantined(spark, url, tmp
     assert rows_of(totals, "event_type") == [(kinds[0],)] * 3
 
 
+def test_backfills_and_live_usage_set_such_keys_aside_too(spark, url, tmp_path):
+    rows = [(n, "t", str(n), "x" * n, 1.0, None, MONDAY, MONDAY) for n in (1, 4001)]
+    frame(spark, TABLES["usage_events"], rows).write.parquet(f"{tmp_path}/events")
+    start_live_usage(spark, f"{tmp_path}/events", url, f"{tmp_path}/c").awaitTermination()
+    refused = FolderTable(spark, f"{tmp_path}/c/quarantine", layouts.REJECTED_TOTALS).read()
+    assert rows_of(refused, "reason") == [("unstorable_key",)] * 3
+
+    backfill(spark, f"{tmp_path}/events", url, Period.month(2024, 1), quarantine=f"{tmp_path}/bad")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "id") == [(4001,)]
+    assert rows_of(open_table(spark, url, layouts.AGGREGATES).read(), "event_type") == [("x",)] * 3
+
+
 def test_a_backfill_repairs_a_database_table(spark, url):
     stored(spark, url, layouts.AUDIT_LOG, [(1, "t", "e", "api", 2.0, None, MONDAY, MONDAY)])
     before = [day("api", 9.0), day("gone", 1.0), day("api", 5.0, MONDAY + DAY)]
