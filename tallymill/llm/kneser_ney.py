@@ -13,6 +13,7 @@ one join gives without ever bringing the orders of a position together.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,6 @@ from tallymill.llm.frames import stage
 from tallymill.llm.key_tables import BROADCAST_KEYS, sum_weights
 from tallymill.llm.ngrams import ngram_key, ngram_keys, word_keys
 from tallymill.llm.ragged import Ragged
-from tallymill.operators.skew import as_lookup
 
 # The customary discounts for a text too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -49,25 +49,26 @@ def train(trusted: DataFrame, order: int = 3) -> KneserNey:
         counts[size] = stage(counts[size + 1].groupBy(words[-size:]).count(), "ngram-counts")
 
     grams, unknown = _unigrams(counts[1])
-    entries = [_gram_entries(grams, words[-1:])]
+    entries = []
     for size in range(2, order + 1):
-        context = words[-size:-1]
-        discounted = counts[size].withColumn("discount", _discount(counts[size]))
-        contexts = discounted.groupBy(context).agg(
-            F.sum("count").alias("total"), F.sum("discount").alias("freed")
-        )
-        lower = grams.select(*words[1 - size :], _probability().alias("lower"))
-        grams = discounted.join(as_lookup(contexts), context).join(lower, words[1 - size :])
+        context, suffix = words[-size:-1], words[1 - size :]
+        lower = _gram_entries(grams, suffix, *suffix, _probability().alias("lower"))
+        lower = stage(lower, "lower-order")
+        discount = _discount(counts[size])
+        contexts = counts[size].groupBy(context)
+        contexts = contexts.agg(F.sum("count").alias("total"), F.sum(discount).alias("freed"))
+        contexts = stage(contexts, "contexts")
+        grams = counts[size].join(contexts, context).join(lower.select(*suffix, "lower"), suffix)
+        grams = grams.withColumn("discount", discount)
+
         backoff = F.log10(F.col("freed") / F.col("total"))
-        entries.append(contexts.select(ngram_key(context), backoff, F.lit(1 / order**2)))
-        entries.append(_gram_entries(grams, words[-size:]))
-
-    table = entries[0]
-    for more in entries[1:]:
-        table = table.union(more)
-    table = table.groupBy("key").agg(
-        F.sum("weight").alias("weight"), F.max("frequency").alias("frequency")
-    )
+        entries.append(
+            lower.select("key", "weight", "frequency")
+            .union(contexts.select(ngram_key(context), backoff, F.lit(1 / order**2)))
+            .groupBy("key")
+            .agg(F.sum("weight").alias("weight"), F.max("frequency").alias("frequency"))
+        )
+    table = reduce(DataFrame.union, entries, _gram_entries(grams, words))
     return KneserNey(order, stage(table, "kneser-ney"), math.log10(unknown))
 
 
@@ -129,11 +130,12 @@ def _probability() -> Column:
     return (F.col("count") - F.col("discount") + F.col("freed") * F.col("lower")) / F.col("total")
 
 
-def _gram_entries(grams: DataFrame, words: list[str]) -> DataFrame:
+def _gram_entries(grams: DataFrame, words: list[str], *more: Column | str) -> DataFrame:
     """`frequency` only ranks keys by how often a new text may ask for them."""
     gain = (F.col("count") - F.col("discount")) / (F.col("freed") * F.col("lower"))
     return grams.select(
         ngram_key(words).alias("key"),
         F.log10(1 + gain).alias("weight"),
         ((F.col("count") + F.pow("lower", 0.1)) / len(words) ** 2).alias("frequency"),
+        *more,
     )
