@@ -34,6 +34,8 @@ def import_accounts(
         spark.read.schema(PLAN_IMPORTS).parquet(plan_imports),
         tenant_table.read(),
         plan_table.read(),
+        tenant_table.can_hold(),
+        plan_table.can_hold(),
     )
     refused_tenants = FolderTable(spark, f"{quarantine}/tenants", layouts.REJECTED_TENANTS)
     refused_plans = FolderTable(spark, f"{quarantine}/plans", layouts.REJECTED_PLANS)

@@ -6,7 +6,7 @@ Rows are offered in the order of `received_at`, then `seq`. Each gets its column
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import evaluate_once
@@ -20,35 +20,50 @@ DEFAULT_SEATS = 1
 
 
 def check_imports(
-    tenant_imports: DataFrame, plan_imports: DataFrame, tenants: DataFrame, plans: DataFrame
+    tenant_imports: DataFrame,
+    plan_imports: DataFrame,
+    tenants: DataFrame,
+    plans: DataFrame,
+    storable_tenant: Column | bool = True,
+    storable_plan: Column | bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """The offered tenants and plans, judged. A plan may belong to a tenant admitted with it."""
-    new_tenants = materialize(check_tenants(tenant_imports, tenants))
+    """The offered tenants and plans, judged. A plan may belong to a tenant admitted with it.
+
+    The two conditions say whether the table that a row is meant for can hold its key.
+    """
+    new_tenants = materialize(check_tenants(tenant_imports, tenants, storable_tenant))
     known = tenants.select("id").union(usable(new_tenants).select("id"))
-    return new_tenants, check_plans(plan_imports, plans, known)
+    return new_tenants, check_plans(plan_imports, plans, known, storable_plan)
 
 
-def check_tenants(offered: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Refuse tenants for a 'null_column' or a 'duplicate_key'."""
+def check_tenants(
+    offered: DataFrame, tenants: DataFrame, storable: Column | bool = True
+) -> DataFrame:
+    """Refuse tenants for a 'null_column', an 'unstorable_key' or a 'duplicate_key'."""
+    has_null = F.isnull("id") | F.isnull("name")
     judged = offered.withColumns(
         {
             "seats": F.coalesce("seats", F.lit(DEFAULT_SEATS)),
             "created_at": F.coalesce("created_at", "received_at"),
-            "reason": F.when(F.isnull("id") | F.isnull("name"), "null_column"),
+            "reason": F.when(has_null, "null_column").when(~F.lit(storable), "unstorable_key"),
         }
     )
     return _refuse_taken_keys(judged, tenants, ["id"])
 
 
-def check_plans(offered: DataFrame, plans: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Refuse plans for a 'null_column', 'invalid_json', an 'orphan_plan' or a 'duplicate_key'.
+def check_plans(
+    offered: DataFrame, plans: DataFrame, tenants: DataFrame, storable: Column | bool = True
+) -> DataFrame:
+    """Refuse plans for the same reasons as tenants, for 'invalid_json' or as an 'orphan_plan'.
 
     Any one JSON value is a storable config; whether it can price anything is not judged here.
     """
     has_null = F.isnull("tenant_id") | F.isnull("event_type") | F.isnull("config")
     formed = evaluate_once(
         offered.withColumn("effective_at", F.coalesce("effective_at", "received_at")),
-        reason=F.when(has_null, "null_column").when(~is_one_value(F.col("config")), "invalid_json"),
+        reason=F.when(has_null, "null_column")
+        .when(~F.lit(storable), "unstorable_key")
+        .when(~is_one_value(F.col("config")), "invalid_json"),
     )
     owners = tenants.select(F.col("id").alias("tenant_id"), F.lit(True).alias("has_owner"))
     judged = formed.join(owners, "tenant_id", "left").withColumn(

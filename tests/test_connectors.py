@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import DAY, MINUTE, Period, instant, utc
 from tallymill.jobs.aggregates import backfill, upsert_window_updates
 from tallymill.jobs.closing import Books, close_books
+from tallymill.jobs.imports import import_accounts
 from tallymill.jobs.invoices import documents_table, write_invoices
 from tallymill.jobs.migration import copy_tables
 from tallymill.plans.data_folder import DataFolder
@@ -104,6 +105,25 @@ def test_backfills_and_live_usage_set_such_keys_aside_too(spark, url, tmp_path):
     assert rows_of(open_table(spark, url, layouts.AGGREGATES).read(), "event_type") == [("x",)] * 3
 
 
+def test_an_import_sets_such_keys_aside_and_loads_the_rest(spark, url, tmp_path):
+    long = "x" * 4001
+    plan_keys = [("t", "api"), ("t", long), (long, "api")]
+    offers = {
+        "tenant_imports": [(n, key, "N", 1, MONDAY, MONDAY) for n, key in enumerate(["t", long])],
+        "plan_imports": [(n, *key, "{}", MONDAY, MONDAY) for n, key in enumerate(plan_keys)],
+    }
+    for name, rows in offers.items():
+        frame(spark, TABLES[name], rows).write.parquet(f"{tmp_path}/{name}")
+    import_accounts(spark, *[f"{tmp_path}/{name}" for name in offers], url, url, f"{tmp_path}/bad")
+
+    assert rows_of(open_table(spark, url, layouts.TENANTS).read(), "id") == [("t",)]
+    plans = open_table(spark, url, layouts.PLANS).read()
+    assert rows_of(plans, "tenant_id", "event_type") == [("t", "api")]
+    for kind, refused in [("tenants", [1]), ("plans", [1, 2])]:
+        found = rows_of(spark.read.parquet(f"{tmp_path}/bad/{kind}"), "seq", "reason")
+        assert found == [(seq, "unstorable_key") for seq in refused]
+
+
 def test_a_backfill_repairs_a_database_table(spark, url):
     stored(spark, url, layouts.AUDIT_LOG, [(1, "t", "e", "api", 2.0, None, MONDAY, MONDAY)])
     before = [day("api", 9.0), day("gone", 1.0), day("api", 5.0, MONDAY + DAY)]
