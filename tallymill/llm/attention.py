@@ -13,6 +13,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from tallymill.llm.optimizer import Weights, row_sums
 
@@ -31,6 +32,14 @@ _OWN, _ATTENDED = slice(DIMENSIONS), slice(DIMENSIONS, None)
 # Weight decay keeps scores within so many bits, and clipping makes sure that no sum overflows.
 _LIMIT_BITS = 40
 
+# NumPy has vector code for powers of two on some processors only. On the others it is twice as
+# fast to look them up, which is right to within 0.04%.
+_HAS_VECTOR_POWERS = "baseline" not in str(opt_func_info("^exp2$", "float32"))
+_STEPS_PER_BIT = 1024
+_POWERS = np.exp2(
+    np.arange(0.5 / _STEPS_PER_BIT - _LIMIT_BITS, _LIMIT_BITS, 1 / _STEPS_PER_BIT), dtype=np.float32
+)
+
 
 class _Pass(NamedTuple):
     """A class has the probability `odds * priors / totals`."""
@@ -121,7 +130,11 @@ def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
 
 def _raised(bits: np.ndarray) -> np.ndarray:
     """Two to the power of the clipped `bits`, in place."""
-    return np.exp2(bits.clip(-_LIMIT_BITS, _LIMIT_BITS, out=bits), out=bits)
+    if _HAS_VECTOR_POWERS or bits.dtype != _POWERS.dtype:
+        return np.exp2(bits.clip(-_LIMIT_BITS, _LIMIT_BITS, out=bits), out=bits)
+    bits += _LIMIT_BITS
+    bits *= _STEPS_PER_BIT
+    return _POWERS.take(bits.astype(np.intp), mode="clip", out=bits)
 
 
 def _weighted_sums(array: np.ndarray, factors: np.ndarray) -> np.ndarray:

@@ -66,6 +66,24 @@ def test_gradients_are_the_slopes_of_the_loss(model):
     )
 
 
+@pytest.mark.parametrize("has_vector_powers", [False, True])
+@pytest.mark.parametrize("sharpness", [1, 100])
+def test_every_processor_gives_the_same_distribution(
+    model, monkeypatch, has_vector_powers, sharpness
+):
+    monkeypatch.setattr(attention, "_HAS_VECTOR_POWERS", has_vector_powers)
+    double = model.weights | {"output": model.weights["output"] * sharpness}
+    single = {name: array.astype(np.float32) for name, array in double.items()}
+    inputs = np.tile(np.random.default_rng(7).integers(16, size=CONTEXT), (5, 1))
+    each_class = np.repeat(np.arange(5)[:, None], STRIDE, axis=1)
+    expected, found = (
+        10 ** attention.log10_probabilities(weights, inputs, each_class)
+        for weights in (double, single)
+    )
+    np.testing.assert_allclose(found.sum(0), 1, rtol=1e-5)
+    np.testing.assert_allclose(found, expected, rtol=1e-3 * sharpness)
+
+
 def test_replicas_learn_to_look_back_whatever_the_partitions(spark, tokenizer_file, monkeypatch):
     def pairs(seed, agreeing):
         draw, names = random.Random(seed), ["red", "blue", "green", "black"]
