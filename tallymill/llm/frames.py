@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import record
 from tallymill.scratch import new_folder
+from tallymill.session import temporary_setting
 from tallymill.sources.files import Files
 
 BROADCAST_ROWS = 200_000
 BROADCAST_FILE_BYTES = 8 * 2**20
 
+# A batch on its way to Python is held several times over, all of them outside the executor's heap.
+ARROW_BATCH_BYTES = 8 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
@@ -33,7 +38,9 @@ def lookup(rows: DataFrame, label: str) -> DataFrame:
 def _stage(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
     location = new_folder(spark, label)
-    rows.write.parquet(location, compression="zstd")
+    batch_bytes = spark.conf.get(_ARROW_BATCH_SETTING, None) or str(ARROW_BATCH_BYTES)
+    with temporary_setting(spark, _ARROW_BATCH_SETTING, batch_bytes):
+        rows.write.parquet(location, compression="zstd")
     files = Files(spark, location)
     files.discard_at_exit(location)
     return spark.read.schema(rows.schema).parquet(location), files.size(location)

@@ -63,6 +63,18 @@ def test_batches_are_cut_by_bytes_between_rows():
     assert [batch["text"].tolist() for batch in cut] == [texts[:3], texts[3:4], texts[4:]]
 
 
+def test_long_texts_reach_python_in_small_batches_while_they_are_staged(spark):
+    def sizes(received):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in received)
+
+    settings, text_bytes = spark.conf.getAll, 2**20
+    texts = spark.range(30, numPartitions=1).select(F.lpad(F.col("id"), text_bytes, "x"))
+    staged = frames.stage(texts.mapInArrow(sizes, "size long"), "sizes")
+    largest, total = staged.agg(F.max("size"), F.sum("size")).first()
+    assert largest <= frames.ARROW_BATCH_BYTES + text_bytes and total >= 30 * text_bytes
+    assert spark.conf.getAll == settings
+
+
 def test_a_filter_holds_its_keys_and_few_others(spark):
     keys = spark.range(20_000).select(F.xxhash64("id").alias("key"))
     found = KeyFilter.of(keys.limit(10_000)).may_hold(keys.toArrow()["key"].to_numpy())
