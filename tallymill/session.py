@@ -57,7 +57,7 @@ def build_session(
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the streams that start meanwhile. Each keeps its own copy."""
+    """Change a setting within the block. A stream that starts there keeps its own copy."""
     before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
