@@ -18,9 +18,9 @@ from tallymill.operators.skew import as_lookup
 
 @dataclass(frozen=True)
 class LineRules:
-    """A line is boilerplate if it is in more than `max_documents` of its host's documents, and in
-    more than `max_share` of them. Exact copies are one document here: choosing among them is left
-    to deduplication, which would otherwise find none left to keep.
+    """A line is boilerplate if it is in more than `max_documents` of its host's documents,
+    however large the host is. Exact copies are one document here: choosing among them is left to
+    deduplication, which would otherwise find none left to keep.
 
     A document is depleted if less than `min_kept_share` of its characters remain, or fewer than
     `min_words` words. It fails the base rules if it had fewer than `min_words` to begin with, or
@@ -28,7 +28,6 @@ class LineRules:
     """
 
     max_documents: int = 5
-    max_share: float = 0.001
     min_kept_share: float = 0.3
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -71,7 +70,7 @@ def normalised(line: Column) -> Column:
 
 def _verdicts(docs: DataFrame, rules: LineRules) -> DataFrame:
     profiles = stage(_profiles(docs, rules.host_column), "line-profiles")
-    lines = profiles.select("row_key", "host", F.inline("lines"))
+    lines = profiles.select("row_key", F.inline("lines"))
     removed = (
         lines.join(lookup(_boilerplate(profiles, rules), "boilerplate"), "line", "left_semi")
         .distinct()
@@ -107,7 +106,6 @@ def _profiles(docs: DataFrame, host_column: str) -> DataFrame:
     lines = F.transform(F.transform(F.split(text, "\n"), normalised), describe)
     profiles = docs.select(
         row_key(host_column, "text"),
-        host.alias("host"),
         statistics(text).alias("stats"),
         F.filter(lines, lambda line: line["chars"] > 0).alias("lines"),
     )
@@ -116,17 +114,11 @@ def _profiles(docs: DataFrame, host_column: str) -> DataFrame:
 
 
 def _boilerplate(profiles: DataFrame, rules: LineRules) -> DataFrame:
-    """The hashes, which include the host, of the lines above both limits."""
-    documents = F.count_distinct("row_key.digest")
-    frequent = (
-        profiles.select("host", "row_key", F.explode("lines.line").alias("line"))
-        .groupBy("host", "line")
-        .agg(documents.alias("documents"))
-        .where(F.col("documents") > rules.max_documents)
-    )
-    hosts = profiles.groupBy("host").agg(documents.alias("host_documents"))
+    """The hashes, which include the host, of the lines above the limit."""
     return (
-        frequent.join(as_lookup(hosts), "host")
-        .where(F.col("documents") > rules.max_share * F.col("host_documents"))
+        profiles.select("row_key", F.explode("lines.line").alias("line"))
+        .groupBy("line")
+        .agg(F.count_distinct("row_key.digest").alias("documents"))
+        .where(F.col("documents") > rules.max_documents)
         .select("line")
     )

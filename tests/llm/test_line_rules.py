@@ -49,13 +49,23 @@ def test_depleted_documents_are_rejected(spark):
     assert in_order(found.collect()) == [(n, False, n == 1, 1, 100) for n in (1, 2, 3)]
 
 
-def test_copies_and_rare_lines_of_a_large_host_are_no_boilerplate(spark):
+def test_copies_and_lines_at_the_limit_are_no_boilerplate(spark):
     rows = [(n, prose(0, 30)) for n in range(10)]
-    rows += [(n, prose(n, 30) + "\nsee also" * (n < 14)) for n in range(10, 60)]
-    verdicts = line_rules.judge(documents(spark, rows), LineRules(max_documents=2, max_share=0.1))
+    rows += [(n, prose(n, 30) + "\nsee also" * (n < 12)) for n in range(10, 60)]
+    verdicts = line_rules.judge(documents(spark, rows), RULES)
     assert verdicts.select("kept", "n_removed_lines").distinct().collect() == [(True, 0)]
 
 
+def test_the_limit_is_the_same_for_a_very_large_host(spark):
+    passage, hosts = prose(0, 100), ("small", "large")
+    texts = [f"{passage}\n{prose(n + 1, 100 if n % 2 else 15)}" for n in range(24)]
+    rows = [(n, text, "en", host) for host in hosts for n, text in enumerate(texts)]
+    rows += [(n, prose(n, 12), "en", "large") for n in range(100, 30_100)]
+    verdicts = line_rules.judge(documents(spark, rows)).where("n_removed_lines > 0")
+    found = verdicts.select("doc_id", "kept", "n_removed_words").collect()
+    assert in_order(found) == in_order((n, n % 2 == 1, 100) for _ in hosts for n in range(24))
+
+
 def test_repeated_rows_of_a_null_host_lose_the_same_lines(spark):
     ids_and_seeds = [(1, 1), (1, 1), (1, 2), (None, 3)]
     rows = [(n, f"menu\n{prose(seed, 20)}", None, None) for n, seed in ids_and_seeds]
