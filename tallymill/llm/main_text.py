@@ -3,9 +3,11 @@
 The first pass judges each block alone, by stop-word density, length and link density. The second
 lets the undecided ones inherit from their nearest decided neighbours. The scheme is that of
 Pomikalek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). Reader comments
-and notices are prose too, so the markup around a block has a say as well.
+and notices are prose too, so the markup around a block has a say as well: it rules out a page's
+frame, and speaks for the blocks of its article. Lying outside the article counts against no block.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -39,6 +41,8 @@ STOP_WORDS = frozenset(
 _OTHER_TEXT_WEIGHT = 0.25
 _HEADLINE_FACTOR = 4
 
+_HEADLINE_NAME = re.compile(r"(?<![a-z])(?:title|headline)(?![a-z])", re.IGNORECASE)
+
 
 class Label(Enum):
     GOOD = auto()
@@ -76,14 +80,11 @@ def extract(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """Where an element holds the article, that is all that counts, and its ends count as good."""
-    blocks, edge = text_blocks(html), Label.BAD
-    labels = [label_alone(block, rules) for block in blocks]
-    if article := _article(blocks, labels):
-        edge, blocks = Label.GOOD, [block for block, _ in article]
-        labels = [_within_article(block, label, rules) for block, label in article]
-    labels = inherit(labels, edge)
-    return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
+    """Both passes see all blocks. Where the article seems to lie is a hint to the first."""
+    blocks = text_blocks(html)
+    labels = inherit(_with_hints(blocks, [label_alone(block, rules) for block in blocks], rules))
+    good = (block for block, label in zip(blocks, labels) if label is Label.GOOD)
+    return "\n".join(block.text for block in good if not block.in_frame)
 
 
 def label_alone(block: Block, rules: BlockRules) -> Label:
@@ -93,9 +94,9 @@ def label_alone(block: Block, rules: BlockRules) -> Label:
     if block.heading_level:
         return Label.NEAR_GOOD
     if len(block.text) < rules.short_length:
-        return Label.SHORT
-    words = block.text.lower().split()
-    density = sum(word.strip(".,;:!?()\"'") in rules.stop_words for word in words) / len(words)
+        is_headline = block.path and _HEADLINE_NAME.search(block.path[-1])
+        return Label.NEAR_GOOD if is_headline else Label.SHORT
+    density = _stop_density(block, rules)
     if density >= rules.high_stop_density and len(block.text) > rules.long_length:
         return Label.GOOD
     if density >= rules.low_stop_density:
@@ -103,13 +104,13 @@ def label_alone(block: Block, rules: BlockRules) -> Label:
     return Label.BAD if len(block.text) > rules.long_length else Label.SHORT
 
 
-def inherit(labels: Sequence[Label], edge: Label = Label.BAD) -> list[Label]:
+def inherit(labels: Sequence[Label]) -> list[Label]:
     """The second pass. A near-good block needs one good neighbour, and then a short one needs two.
 
-    Neighbours are the nearest good or bad blocks; beyond the first and last block stands `edge`.
+    Neighbours are the nearest good or bad blocks; the page's ends count as bad.
     """
     for undecided, enough in ((Label.NEAR_GOOD, any), (Label.SHORT, all)):
-        sides = zip(_after_good(labels, edge), _after_good(labels[::-1], edge)[::-1])
+        sides = zip(_after_good(labels), _after_good(labels[::-1])[::-1])
         labels = [
             label if label is not undecided else Label.GOOD if enough(good) else Label.BAD
             for label, good in zip(labels, sides)
@@ -117,8 +118,8 @@ def inherit(labels: Sequence[Label], edge: Label = Label.BAD) -> list[Label]:
     return list(labels)
 
 
-def _after_good(labels: Iterable[Label], last_decided: Label) -> list[bool]:
-    found = []
+def _after_good(labels: Iterable[Label]) -> list[bool]:
+    found, last_decided = [], Label.BAD
     for label in labels:
         found.append(last_decided is Label.GOOD)
         if label in (Label.GOOD, Label.BAD):
@@ -126,31 +127,70 @@ def _after_good(labels: Iterable[Label], last_decided: Label) -> list[bool]:
     return found
 
 
-def _within_article(block: Block, label: Label, rules: BlockRules) -> Label:
-    """In an article, many links or few stop words only cast doubt: it may cite, or hold a table."""
-    if block.link_density > rules.max_article_link_density and block.heading_level != 1:
-        return Label.BAD
-    is_short = label is Label.SHORT and len(block.text) < rules.short_length
-    return label if is_short or label is Label.GOOD else Label.NEAR_GOOD
+def _stop_density(block: Block, rules: BlockRules) -> float:
+    words = block.text.lower().split()
+    return sum(word.strip(".,;:!?()\"'") in rules.stop_words for word in words) / len(words)
+
+
+def _with_hints(blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules) -> list[Label]:
+    """All labels, with those of the article's blocks raised.
+
+    Stop words say nothing about an article in which they find no prose, or reject more blocks than
+    they accept: it may be a table, or in another language. Only links count against its blocks.
+    """
+    hinted = list(labels)
+    article = [
+        n
+        for n in _article(blocks, labels)
+        if blocks[n].link_density <= rules.max_article_link_density or blocks[n].heading_level == 1
+    ]
+    if not article:
+        return hinted
+    # An advert within the article stays undecided, so that it does not part the text around it.
+    for n in range(article[0], article[-1]):
+        if blocks[n].in_frame:
+            hinted[n] = Label.SHORT
+    counts = Counter(labels[n] for n in article if blocks[n].link_density <= rules.max_link_density)
+    is_prose = counts[Label.GOOD] >= max(counts[Label.BAD], 1)
+    for n in article:
+        hinted[n] = _raised(blocks[n], labels[n], rules) if is_prose else Label.GOOD
+    return hinted
+
+
+def _raised(block: Block, label: Label, rules: BlockRules) -> Label:
+    """An article's block needs one good neighbour less. Long text without stop words stays bad."""
+    if label is not Label.BAD:
+        return Label.NEAR_GOOD if label is Label.SHORT else Label.GOOD
+    if block.heading_level == 1:
+        return Label.GOOD
+    density = _stop_density(block, rules)
+    if len(block.text) <= rules.long_length or density >= rules.low_stop_density:
+        # Only its links spoke against it, and an article may cite.
+        return Label.NEAR_GOOD
+    return Label.SHORT if density else Label.BAD
 
 
-def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[tuple[Block, Label]]:
-    """The labelled blocks of the element that holds the article, if the page has such a one.
+def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[int]:
+    """The positions of the blocks that seem to belong to the article, if the page has one.
 
     Article markup is believed, unless it holds mere teasers while the prose lies elsewhere.
-    Otherwise it is the container with the most prose, together with its likes and what they hold.
+    Otherwise it is the container with the most prose, together with its likes and what they hold,
+    and every other container of a good block.
     """
-    unframed = [(block, label) for block, label in zip(blocks, labels) if not block.in_frame]
-    telling = [pair for pair in unframed if pair[1] is Label.GOOD or pair[0].heading_level == 1]
-    if any(block.in_article for block, _ in telling or unframed):
-        return [pair for pair in unframed if pair[0].in_article]
+    unframed = {n: block for n, block in enumerate(blocks) if not block.in_frame}
+    good = [block for n, block in unframed.items() if labels[n] is Label.GOOD]
+    headlines = [block for block in unframed.values() if block.heading_level == 1]
+    if any(block.in_article for block in good + headlines or unframed.values()):
+        return [n for n, block in unframed.items() if block.in_article]
 
     prose: Counter[tuple[str, ...]] = Counter()
-    for block, label in unframed:
-        weight = 1 if label in (Label.GOOD, Label.NEAR_GOOD) else _OTHER_TEXT_WEIGHT
+    for n, block in unframed.items():
+        weight = 1 if labels[n] in (Label.GOOD, Label.NEAR_GOOD) else _OTHER_TEXT_WEIGHT
         prose[block.path] += weight * len(block.text) * (1 - block.link_density)
-    sizes = Counter(block.path for block, _ in unframed)
-    for path in {block.path for block, _ in telling if block.heading_level == 1}:
+    sizes = Counter(block.path for block in unframed.values())
+    for path in {block.path for block in headlines}:
         prose[path] *= _HEADLINE_FACTOR if sizes[path] > 1 else 1
     main = max(prose, key=prose.get, default=())
-    return [pair for pair in unframed if main and pair[0].path[: len(main)] == main]
+    paths = {path for path in prose if main and path[: len(main)] == main}
+    paths |= {block.path for block in good if block.path}
+    return [n for n, block in unframed.items() if block.path in paths]

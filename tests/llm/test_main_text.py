@@ -30,15 +30,21 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news of the day<
         (f"<p>{PROSE}</p><div id=readerComments><p>{OTHER}</div><aside>{OTHER}</aside>", [PROSE]),
         (f"<header>{OTHER}</header><form><p>{OTHER}</form><div class=has-sidebar>{PROSE}", [PROSE]),
         (f"<article><h2>Teaser</h2></article>{MENU}<div>{PROSE}</div>", [PROSE]),
-        (f"<article><header><h1>Hi</h1></header><p>1 2</article><p>{OTHER}", ["Hi", "1 2"]),
+        (f"<article><header><h1>Hi</h1></header><p>1 2</article><p>{OTHER}", ["Hi", "1 2", OTHER]),
         (f"<main>a<div class='ad'>{OTHER}</div>b <span class=ad>buy</span>c</main>", ["a", "b c"]),
         (f"<form><nav>x</nav><article>{KEYWORDS}<form>Join</form></article></form>", [KEYWORDS]),
         ("<main><p>a&amp;b &#x263A;&nbsp;\n c<b>d</b><br>e<br> <br>f", ["a&b ☺ cd e", "f"]),
         ("<title>t</title><main>a<script>'</p>'</script><!-- c --><i hidden>h</i>b", ["ab"]),
         ("<main><ul><li class=share>x<li>y</ul><table><tr><td>1<td>2</table>", ["y", "1", "2"]),
         (f"<div class=content-sidebar><main>{MEDIUM}</main>{OTHER}</div>", [MEDIUM]),
-        (f"<div id=a><h1>Hi</h1><p>{MEDIUM}<p>End.</div><div id=b>{OTHER}", ["Hi", MEDIUM, "End."]),
-        (f"<div class=a>{PROSE}</div><div>{MEDIUM}</div><div class=a>End.</div>", [PROSE, "End."]),
+        (
+            f"<div id=a><h1>Hi</h1><p>{MEDIUM}<p>End.</div><div id=b>{OTHER}",
+            ["Hi", MEDIUM, "End.", OTHER],
+        ),
+        (
+            f"<div class=a>{PROSE}</div><div>{MEDIUM}</div><div class=a>End.</div>",
+            [PROSE, MEDIUM, "End."],
+        ),
         (f"<table><tr><td>{MENU}<td class=c><p>{MEDIUM}</table>Imprint", [MEDIUM]),
         (f"<div>{MENU}</div>", []),
         ("<main>1 < 2 &amp", ["1 < 2 &"]),
@@ -49,6 +55,31 @@ def test_main_text_of_a_page(page, blocks):
     assert main_text(page) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize("headline", ["<h1>Storm</h1>", "Storm"])
+def test_an_article_in_sibling_containers_stays_whole(tag, headline):
+    parts = f"<{tag} id=intro><p>{PROSE}<p>{PROSE}</{tag}><{tag} id=part2><p>{OTHER}<p>End.</{tag}>"
+    page = f"{MENU}<div class=title>{headline}</div>{parts}{MENU}<p>Imprint"
+    assert main_text(page).split("\n") == ["Storm", PROSE, PROSE, OTHER, "End."]
+
+
+@pytest.mark.parametrize("opening", ["<article>", "<div id=text>"])
+def test_stop_words_decide_within_an_article_too(opening):
+    page = f"{opening}<p>{PROSE}<p>{KEYWORDS}<p>{OTHER}<p>{KEYWORDS} and more"
+    assert main_text(page).split("\n") == [PROSE, OTHER]
+
+
+def test_adverts_and_links_do_not_cut_an_article_short():
+    page = f"<article><h1>Storm</h1>{MENU}<p>{PROSE}{MENU}<p>{MEDIUM}<div class=ad>Buy</div><p>End."
+    assert main_text(page).split("\n") == ["Storm", PROSE, MEDIUM, "End."]
+
+
+def test_an_article_in_an_unknown_language_may_quote_a_known_one():
+    foreign = " ".join(["дани рода ниро"] * 20)
+    page = f"<article><p>{foreign}<blockquote>{PROSE}</blockquote><p>{foreign}"
+    assert main_text(page).split("\n") == [foreign, PROSE, foreign]
+
+
 @pytest.mark.parametrize(
     "before, after",
     [("GSG", "GGG"), ("GSB", "GBB"), ("BNB", "BBB"), ("GSNSB", "GGGBB"), ("SNSG", "BGGG")],
