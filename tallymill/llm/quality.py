@@ -15,11 +15,12 @@ _BARS_PER_DECADE = 1000
 
 @dataclass(frozen=True)
 class QualityPolicy:
-    """A document is rejected if its perplexity lies above two quantiles of its language.
+    """A document is rejected if its perplexity lies above the threshold of its language.
 
-    `corpus_quantile` is taken over all documents, and bounds the share that can go.
-    `trusted_quantile` is taken over the trusted documents that the model has not seen, and spares
-    good text where the corpus has less junk than that.
+    That is the `trusted_quantile` of the trusted texts that the model has not seen, however much
+    of the corpus lies above it. Fewer than `min_held_out_texts` of them cannot place that quantile,
+    so the threshold is then at least the `corpus_quantile` of all the language's texts. Equal texts
+    count once in both.
 
     The model learns from at most half of the trusted documents, and from no more than
     `max_training_documents` of them (None: no such bound), drawn by a hash of their id.
@@ -29,6 +30,7 @@ class QualityPolicy:
     corpus_quantile: float = 0.85
     trusted_quantile: float = 0.995
     max_training_documents: int | None = 2500
+    min_held_out_texts: int = 200
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def classify(
     Columns: `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `kept`. A text that is
     null or has no word has no perplexity and is rejected. A null `lang` is a language of its own.
     A perplexity at the threshold is kept, and so is every text with words if nothing is trusted.
-    Repeated rows and rows with a null id each get their verdict and count for the quantiles.
+    Repeated rows and rows with a null id each get their verdict.
     """
     verdicts = _verdicts(docs, trusted, policy)
     return verdicts.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", "kept")
@@ -68,7 +70,8 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, policy: QualityPolicy) -> Dat
     texts = docs.select("doc_id", "text").join(training, "doc_id", "left_semi")
     model = kneser_ney.train(texts, policy.order)
 
-    held_out = trusted.join(training, "doc_id", "left_anti").withColumn("held_out", F.lit(True))
+    held_out = trusted.join(training.withColumn("held_out", F.lit(False)), "doc_id", "left")
+    held_out = held_out.fillna(True, "held_out")
     scored = kneser_ney.score(docs.select(row_key("lang", "text"), "doc_id", "lang", "text"), model)
     scored = scored.join(as_lookup(held_out), "doc_id", "left").withColumn(
         "perplexity", F.when(F.col("n_tokens") > 1, F.col("perplexity"))
@@ -88,8 +91,10 @@ def _limits(scored: DataFrame, policy: QualityPolicy) -> DataFrame:
     """Each language's last accepted bar. A task sees a language's bars, never its documents."""
     bars = (
         scored.where(F.col("bar").isNotNull())
+        .groupBy("language", "row_key.digest")
+        .agg(F.max("bar").alias("bar"), F.bool_and("held_out").alias("held_out"))
         .groupBy("language", "bar")
-        .agg(F.count("*").alias("corpus"), F.count("held_out").alias("trusted"))
+        .agg(F.count("*").alias("corpus"), F.count_if("held_out").alias("trusted"))
     )
     language = Window.partitionBy("language")
 
@@ -101,6 +106,7 @@ def _limits(scored: DataFrame, policy: QualityPolicy) -> DataFrame:
         "language",
         bar_if_reached("corpus", policy.corpus_quantile),
         bar_if_reached("trusted", policy.trusted_quantile),
+        (F.sum("trusted").over(language) < policy.min_held_out_texts).alias("few_trusted"),
     )
-    last_bar = F.greatest(F.min("corpus"), F.min("trusted"))
+    last_bar = F.greatest(F.min(F.when(F.col("few_trusted"), F.col("corpus"))), F.min("trusted"))
     return reached.groupBy("language").agg(last_bar.alias("last_bar"))

@@ -77,6 +77,28 @@ def test_each_language_has_its_own_threshold(spark):
     assert thresholds["plain"] < thresholds[None]
 
 
+def test_enough_trusted_texts_reject_any_share_of_junk(spark):
+    rows = [(n, prose(n, 40, "ba ne ri")) for n in range(500)]
+    # The junk is made up for the test.
+    rows += [(n, prose(n, 40, "#x %y &z")) for n in range(500, 1000)]
+    verdicts = quality.classify(documents(spark, rows), spark.range(500).toDF("doc_id")).collect()
+    kept = {row.doc_id for row in verdicts if row.kept}
+    assert max(kept) < 500 and len(kept) >= 495
+
+
+def test_copies_do_not_raise_either_quantile(spark):
+    rows = [(n, prose(n, 150, "ba ne")) for n in range(40)]
+    rows += [(n, prose(n, 40, "ba ne"), "many") for n in range(100, 700)]
+    mistrusted = [row.id for row in spark.range(1000, 1100).where("xxhash64(id) >= 0").collect()]
+    trusted = [(row[0],) for row in rows] + [(n,) for n in mistrusted]
+    # The junk is made up for the test.
+    junk = prose(0, 150, "#x %y &z")
+    rows += [(n, junk) for n in range(2000, 2020)] + [(n, junk, "many") for n in mistrusted]
+    docs, trusted = documents(spark, rows), spark.createDataFrame(trusted, "doc_id long")
+    kept = {row.doc_id for row in quality.classify(docs, trusted).collect() if row.kept}
+    assert max(kept) < 1000 and len(kept) >= 630
+
+
 def test_odd_rows(odd_docs, no_docs):
     policy = QualityPolicy(order=2, corpus_quantile=1.0, max_training_documents=None)
     worded = [row for row in odd_docs.collect() if words_of(row.text)]
