@@ -1,7 +1,7 @@
 """Finding credentials in text, including those whose parts look harmless alone.
 
 Strong patterns are reported wherever they match. A user name, a short password or a server address
-is only a weak candidate. It is reported if an interval join finds a complementary part nearby in
+is only a weak candidate. It is reported if an interval join finds a complementary part anywhere in
 the same scope: a secret for an identifier or endpoint, and either of those for a secret. A scope
 ends at a blank line or a `[section]` header. Everything here is built-in Spark SQL.
 """
@@ -17,7 +17,8 @@ from tallymill.functions.columns import record, using, whole_quotient
 from tallymill.llm.frames import boxed, lookup, row_key, stage, unboxed
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
-REACH = 256
+# A reach that no text is long enough to exceed.
+WHOLE_SCOPE = 2**31
 
 
 @dataclass(frozen=True)
@@ -99,11 +100,11 @@ KINDS = [pattern.kind for pattern in STRONG + WEAK]
 _SCOPE_END = Pattern("scope_end", None, r"\n[ \t\r]*+(?=\n|\[[\w .-]++\][ \t\r]*+\n)")
 
 
-def scan(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def scan(docs: DataFrame, reach: int = WHOLE_SCOPE) -> DataFrame:
     """(`doc_id`, `findings`) for each row, from its whole `text`.
 
     A finding has `start` and `end` (code points from 0, end exclusive), `kind`, `strong`, and
-    `linked`: whether a complementary part lies at most `reach` characters away in its scope.
+    `linked`: whether its scope has a complementary part, at most `reach` characters away if given.
     Findings are ordered by start, then as in `KINDS`. A weak candidate within a strong finding is
     left out. A null or empty text has none, and each row, repeated or with a null id, gets its own.
     """
@@ -111,7 +112,7 @@ def scan(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return rows.select("row_key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
-def redact(docs: DataFrame, marker: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+def redact(docs: DataFrame, marker: str = "[REDACTED]", reach: int = WHOLE_SCOPE) -> DataFrame:
     """All rows and columns of `docs`, with `marker` in place of each stretch of findings."""
     rows = boxed(docs, row_key("text")).join(_findings(docs, reach), "row_key", "left")
 
@@ -215,7 +216,8 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
 
     The `reach` characters on either side of a part cover the end of one cell and the start of the
     next. So the first and last boundary of each cell's parts tell whether any lies within reach,
-    and a part meets at most four such summaries, however crowded its text is.
+    and a part meets at most four such summaries, however crowded its text is. With `WHOLE_SCOPE`,
+    all parts of a scope lie in one cell.
     """
     is_secret = F.col("role") == SECRET
     boundary = F.stack(F.lit(2), F.lit("before"), "end", F.lit("after"), "start")

@@ -65,7 +65,7 @@ def test_weak_candidates_are_reported_only_with_a_complementary_part(spark):
         "user: bob\npwd: abc!": [("account", "bob"), ("passphrase", "abc!")],
         "user: bob\n[other]\npwd: abc!": [],
         f"user=bob{' ' * 252}pwd=abcd": [("account", "bob"), ("passphrase", "abcd")],
-        f"user=bob{' ' * 253}pwd=abcd": [],
+        f"user=bob{' ' * 253}pwd=abcd": [("account", "bob"), ("passphrase", "abcd")],
         "😀 db://amy:pw@db.example.test:54/x": [
             ("url_user", "amy"),
             ("url_password", "pw"),
@@ -81,6 +81,20 @@ def test_weak_candidates_are_reported_only_with_a_complementary_part(spark):
     assert named == cases
 
 
+def test_parts_link_at_any_distance_within_their_scope(spark):
+    block = "SecretAccessKey: {}\nSessionToken: {}\nAccessKeyId: {}"
+    gap = "lorem ipsum\n" * 10_000
+    cases = {
+        block.format(RANDOM_KEY, "MadeUp" * 150, "ASIA" + "TEST1234" * 2): block.format(*"###"),
+        f"user=bob {gap}pwd=abcd": f"user=# {gap}pwd=#",
+        f"user=bob {gap}\npwd=abcd": f"user=bob {gap}\npwd=abcd",
+    }
+    rows = secret_scan.redact(documents(spark, list(enumerate(cases))), "#").collect()
+    for row in sorted(rows):
+        assert row.text == list(cases.values())[row.doc_id]
+    assert len(rows) == len(cases)
+
+
 @pytest.fixture(scope="module")
 def jumbled():
     pieces = [ACCESS, HEX, RANDOM_KEY, "AKIA12", "ASIA" + "TEST1234" * 2, "token=", "Api_Key': '"]
