@@ -1,6 +1,7 @@
 """Identifying the language of documents with a byte-level convolutional network."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from tallymill.llm.ragged import Ragged
 
 UNDETERMINED = "und"
 
-_WINDOWS_PER_DOCUMENT = 4
 _HASH_RANGE = 2**40
 
 
@@ -27,21 +27,29 @@ class LanguageModel:
 
 
 def train(
-    labelled: DataFrame, max_documents: int = 8000, steps: int = 1200, seed: int = 0
+    labelled: DataFrame,
+    max_documents: int = 8000,
+    steps: int = 1200,
+    seed: int = 0,
+    windows_per_document: int | None = 4,
 ) -> LanguageModel:
     """Learn from rows of (`text`, `lang`), leaving out those without a language or a letter.
 
-    The network is fitted on a few windows each of at most `max_documents` rows, which the
-    languages share evenly. Rows are drawn by a hash of their text, so their order does not matter
-    and copies count once.
+    The network is fitted on at most `max_documents` distinct texts, which the languages share
+    evenly. Texts are drawn by their hash, so neither their order nor their copies matter. Each
+    gives up to `windows_per_document` evenly spaced windows of `byte_cnn.WINDOW` bytes (None: all).
     """
+    if windows_per_document is not None and windows_per_document < 1:
+        raise ValueError("windows_per_document must be positive.")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = lookup(labelled.where(F.col("lang").isNotNull()).groupBy("lang").count(), "languages")
+    digest = F.xxhash64("text", F.lit(seed))
+    sizes = lookup(usable.groupBy("lang").agg(F.count_distinct(digest).alias("count")), "languages")
     share = max_documents / max(sizes.count(), 1)
-    place = F.pmod(F.xxhash64("text", F.lit(seed)), _HASH_RANGE) / _HASH_RANGE * F.col("count")
+    place = F.pmod(digest, _HASH_RANGE) / _HASH_RANGE * F.col("count")
     drawn = usable.select("lang", "text").join(sizes, "lang").withColumn("place", place)
     drawn = drawn.where(F.col("place") < share).select("place", "lang", "text")
-    sample = derive(drawn, "text", _spread_windows, "windows binary").distinct()
+    spread = partial(_spread_windows, limit=windows_per_document)
+    sample = derive(drawn, "text", spread, "windows binary").distinct()
     sample = sample.orderBy("place", "lang", "windows").limit(max_documents).toArrow()
     if not sample.num_rows:
         return LanguageModel([], {})
@@ -88,10 +96,10 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.windows(byte_cnn.WINDOW, byte_cnn.STRIDE, byte_cnn.PAD)
 
 
-def _spread_windows(texts: pa.Array) -> list:
-    """A few windows of each text, evenly spaced from its start to its end."""
+def _spread_windows(texts: pa.Array, limit: int | None) -> list:
+    """Up to `limit` windows of each text, evenly spaced from its start to its end."""
     windows, rows = _windows(texts)
     every = Ragged.of_lengths(np.arange(len(rows)), np.bincount(rows, minlength=len(texts)))
-    spacing = -(-every.lengths // _WINDOWS_PER_DOCUMENT)
+    spacing = -(-every.lengths // limit) if limit else np.ones_like(every.lengths)
     chosen = every.where(every.places % spacing[rows] == 0)
     return [Ragged(windows[chosen.values].ravel(), chosen.offsets * byte_cnn.WINDOW).to_bytes()]

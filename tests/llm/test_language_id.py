@@ -52,6 +52,21 @@ def test_training_does_not_depend_on_partitions(labelled, model):
     np.testing.assert_array_equal(again.weights["output"], model.weights["output"])
 
 
+def test_copies_and_unusable_rows_do_not_thin_the_sample(spark, labelled, model):
+    copy = labelled.where("lang = 'cc'").first().text
+    rows = [(0, copy, "cc"), (0, "123", "bb"), (0, None, "dd")] * 2000
+    again = language_id.train(labelled.union(documents(spark, rows)), max_documents=30, steps=200)
+    assert again.languages == list(SYLLABLES)
+    np.testing.assert_array_equal(again.weights["output"], model.weights["output"])
+
+
+@pytest.mark.parametrize("limit, expected", [(2, 2), (10, 10), (None, 20)])
+def test_the_windows_per_document_can_be_chosen(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr(byte_cnn, "fit", lambda windows, *_: {"windows": windows})
+    docs = documents(spark, [(1, "a" * 20 * byte_cnn.STRIDE)])
+    assert len(language_id.train(docs, windows_per_document=limit).weights["windows"]) == expected
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     model = language_id.train(odd_docs, steps=20)
     assert model.languages == ["en", "xx"]
