@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import record
 from tallymill.llm import (
     bpe,
     jaccard,
@@ -56,10 +57,19 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the strong findings by kind and as a digest, and the spans of all findings."""
+    """Per document, the strong findings by kind and as a digest, and the spans of all findings.
+
+    The span of a strong finding is its whole match, so that of an assignment begins at the name.
+    """
+
+    def placed(finding: Column) -> Column:
+        start = F.when(finding["strong"], finding["match_start"]).otherwise(finding["start"])
+        rank = F.array_position(F.lit(secret_scan.KINDS), finding["kind"])
+        return record(start=start, rank=rank, kind=finding["kind"], end=finding["end"])
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        in_order = F.sort_array(F.transform(findings, placed))
+        spans = F.transform(in_order, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:

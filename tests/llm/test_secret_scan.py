@@ -22,9 +22,9 @@ BASE = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -146,7 +146,22 @@ def test_report_on_the_sample_documents(spark, sample_dir, sample_texts):
     rows = queries.secret_report(spark, sample_dir).collect()
     assert len(rows) == len(sample_texts) and any(row.n_assign for row in rows)
     for row in rows:
-        base = base_spans(sample_texts[row.doc_id])
+        base = base_spans(sample_texts[row.doc_id], whole=True)
         listed = ",".join(":".join(map(str, span)) for span in base)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(listed.count(f"{kind}:") for kind, *_ in BASE)
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = {
+        "😀 my_Token = 'abcdefgh'": "assign:5:22",
+        f"{HEX}api_key:{ACCESS}": "hex:0:33,assign:32:60,access:40:60",
+        f"{ACCESS}SECRET={HEX}": "access:0:26,assign:20:59,hex:27:59",
+        "password=abcdefg": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_report(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in cases.values()
+    ]
