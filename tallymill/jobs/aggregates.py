@@ -91,7 +91,5 @@ def backfill(
     target = open_table(spark, aggregates, layouts.AGGREGATES)
     target.create()
     events = _countable(events.where(reach.contains("occurred_at")), quarantine, target.can_hold())
-    in_period = period.contains("window_start")
-    totals = usage_totals(events).where(in_period)
-    stamped = totals.withColumn("updated_at", instant(now or datetime.now(UTC)))
-    target.replace(stamped, in_period, period)
+    stamped = usage_totals(events).withColumn("updated_at", instant(now or datetime.now(UTC)))
+    target.replace_period(stamped, period)

@@ -10,9 +10,10 @@ from tallymill.jobs.aggregates import backfill
 from tallymill.jobs.imports import import_accounts
 from tallymill.jobs.ingest import append_to_audit_log
 from tallymill.jobs.invoices import close_period, finalize_period
+from tallymill.session import compact_timestamps, side_by_side
 from tallymill.sources import layouts
 from tallymill.sources.event_log import LogLocation
-from tallymill.sources.tables import BillingTables, Location, table_location
+from tallymill.sources.tables import BillingTables, Location, is_database, table_location
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,27 @@ def close_books(
     can be repeated, so a close that was stopped anywhere is finished by running it again.
     """
     months, now = months.whole_months(), now or datetime.now(UTC)
-    import_accounts(
-        spark, tenant_imports, plan_imports, books.tenants, books.plans, f"{set_aside}/imports"
-    )
-    append_to_audit_log(spark, log, books.audit_log, f"{set_aside}/records")
-    absurd = f"{set_aside}/events"
-    backfill(spark, books.audit_log, books.aggregates, months, quarantine=absurd, now=now)
 
-    tables = BillingTables(books.aggregates, books.tenants, books.plans)
-    unpriced = f"{set_aside}/pricing_failures"
-    for start in months.month_starts():
-        month = Period.month(start.year, start.month)
+    def update_accounts() -> None:
+        refused = f"{set_aside}/imports"
+        import_accounts(spark, tenant_imports, plan_imports, books.tenants, books.plans, refused)
+
+    def update_usage() -> None:
+        append_to_audit_log(spark, log, books.audit_log, f"{set_aside}/records")
+        absurd = f"{set_aside}/events"
+        backfill(spark, books.audit_log, books.aggregates, months, quarantine=absurd, now=now)
+
+    def settle(month: Period) -> None:
+        tables = BillingTables(books.aggregates, books.tenants, books.plans)
+        unpriced = f"{set_aside}/pricing_failures"
         run_id = close_period(
             spark, tables, books.invoices, unpriced, month, now=now, effective_only=effective_only
         )
-        finalize_period(spark, books.invoices, start, run_id=run_id)
+        finalize_period(spark, books.invoices, month.start, run_id=run_id)
+
+    # Accounts and usage share no table, but they could share a database's connections.
+    in_turn = is_database(books.tenants) or is_database(books.plans)
+    with compact_timestamps(spark):
+        side_by_side(spark, [update_accounts, update_usage], at_once=1 if in_turn else 2)
+        for start in months.month_starts():
+            settle(Period.month(start.year, start.month))

@@ -156,13 +156,13 @@ def close_period(
     )
     aggregates, tenants, plans = tables.read(spark, period)
     priced = _price_once(aggregates.where(lies_within(period)), tenants, plans, effective_only)
-    FolderTable(spark, pricing_failures, layouts.PRICING_FAILURES).replace(
-        failures(priced), period.contains("window_start"), period
-    )
+    unpriced = FolderTable(spark, pricing_failures, layouts.PRICING_FAILURES)
+    in_period = period.contains("window_start")
 
     due = _ids(tenants).join(settled.select("tenant_id").distinct(), "tenant_id", "left_anti")
     drafts = as_stored(build_invoices(invoice_lines(priced), due, period, now or datetime.now(UTC)))
-    numbered, _ = ordered.number_apart(drafts, table.read(), ["tenant_id"])
+    with meanwhile(spark, unpriced.replace, failures(priced), in_period, period):
+        numbered, _ = ordered.number_apart(drafts, table.read(), ["tenant_id"])
     table.append(numbered.withColumn("run_id", F.lit(run_id)))
     return run_id
 

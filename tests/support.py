@@ -66,6 +66,22 @@ def rows_of(result, *columns) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that receives what each later call of the module's function returns."""
+    function, results = getattr(module, name), []
+
+    def recorded(*args, **options):
+        results.append(result := function(*args, **options))
+        return result
+
+    monkeypatch.setattr(module, name, recorded)
+    return results
+
+
 def run_sql(data_dir, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

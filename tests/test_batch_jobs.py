@@ -2,22 +2,31 @@
 
 import json
 import math
+import threading
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, Period, utc
-from tallymill.jobs import aggregates, closing, imports, ingest, invoices
+from tallymill.jobs import aggregates, closing, imports, ingest, invoices, migration
 from tallymill.jobs.migration import copy_tables
 from tallymill.operators.decoding import decode_events
 from tallymill.operators.stored_invoices import lines_cents, with_lines
 from tallymill.plans.data_folder import DataFolder
-from tallymill.sources import layouts
+from tallymill.sources import folder_table, layouts
 from tallymill.sources.event_log import open_log
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
-from tests.support import assert_closed, assert_same, at, rows_of, stated_result, write_tables
+from tests.support import (
+    assert_closed,
+    assert_same,
+    at,
+    results_of,
+    rows_of,
+    stated_result,
+    write_tables,
+)
 
 DECEMBER = Period.month(2023, 12)
 
@@ -179,6 +188,28 @@ def test_a_close_that_stopped_halfway_is_finished_by_running_it_again(
         assert spark.read.parquet(f"{work}/bad/{name}").count() > 0
 
 
+def test_a_backfill_keeps_no_second_copy_of_its_totals(spark, tmp_path, work, monkeypatch):
+    day = DECEMBER.start
+    folder = write_tables(
+        tmp_path / "data",
+        usage_events=[(1, "t", "e", "api", 2.0, None, day, day)],
+        usage_aggregates=[("t", "api", "1 day", day, day + DAY, 3.0, 1, day)],
+    )
+    table = DataFolder(spark, folder).copy(layouts.AGGREGATES, work)
+    copies = results_of(monkeypatch, folder_table, "materialize")
+    aggregates.backfill(spark, f"{folder}/usage_events.parquet", table.location, DECEMBER)
+    assert rows_of(table.read(), "total_quantity") == [(2.0,)] * 3
+    assert not copies
+
+
+def test_exports_are_copied_side_by_side(spark, data, work, monkeypatch):
+    all_started = threading.Barrier(len(layouts.STORED), timeout=30)
+    monkeypatch.setattr(migration, "copy_table", lambda *_: all_started.wait())
+    arrivals = results_of(monkeypatch, migration, "copy_table")
+    copy_tables(spark, data.location, work)
+    assert len(arrivals) == len(layouts.STORED)
+
+
 def test_an_invoice_with_a_misshapen_line_is_set_aside_whole(spark, tmp_path, work):
     line = {"description": "api", "quantity": 1, "unit_price_cents": 2, "total_cents": 2}
     items = [[line], [line, {**line, "total_cents": "2"}]]
