@@ -61,6 +61,8 @@ def start_daily_invoices(
 
     def draw(as_of: datetime, days: DataFrame) -> None:
         folder, (_, tenants, plans) = _run_folder(invoices, as_of), tables.read(spark)
+        # Broadcast joins would send both tables through the driver again for every run.
+        tenants, plans = tenants.hint("merge"), plans.hint("merge")
         draw_invoices(days, tenants, plans, folder, as_of, effective_only=effective_only)
         today = days.where(F.col("window_start") == floor_time(instant(as_of), DAY))
         counts = today.groupBy("tenant_id").agg(F.sum("event_count").alias("running_events"))
@@ -108,7 +110,7 @@ def read_runs(spark: SparkSession, invoices: str) -> DataFrame:
         F.array_size("line_items").cast("bigint").alias("line_count"),
         "total_cents",
     )
-    return summaries.join(counts, ["as_of", "tenant_id"], "left").fillna(0)
+    return summaries.join(counts.hint("merge"), ["as_of", "tenant_id"], "left").fillna(0)
 
 
 def _run_folder(invoices: str, as_of: datetime) -> str:

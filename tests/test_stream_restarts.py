@@ -3,6 +3,7 @@
 import json
 import os
 import shutil
+from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, HOUR, MINUTE, Period, utc
+from tallymill.jobs import invoices
 from tallymill.jobs.billing import Workspace, bill_submissions
 from tallymill.jobs.ingest import ingest_backlog
 from tallymill.jobs.invoices import documents_table
@@ -34,13 +36,31 @@ from tallymill.sources.event_log import FolderLog, open_log
 from tallymill.sources.feeds import Feed
 from tallymill.sources.folder_table import FolderTable
 from tallymill.sources.tables import BillingTables
-from tallymill.streaming import activity, daily_invoices, live_spend, live_usage, micro_batches
+from tallymill.streaming import (
+    activity,
+    daily_invoices,
+    live_spend,
+    live_usage,
+    micro_batches,
+    open_windows,
+)
 from tallymill.streaming.ingestion import start_ingestion
 from tallymill.streaming.log_reader import start_log_reader
 from tallymill.streaming.metering import LATE_EVENTS, start_metering
 from tallymill.streaming.micro_batches import progress_folder, read_appended, stream_writer
 from tallymill.streaming.tier_alerts import TIER_ALERTS, start_tier_alerts
-from tests.support import arrow_table, assert_same, deliver, frame, rows_of, sql_rows, stated_result
+from tests.support import (
+    arrow_table,
+    assert_same,
+    deliver,
+    frame,
+    plan_of,
+    results_of,
+    rows_of,
+    sql_rows,
+    stated_result,
+    write_tables,
+)
 
 MONDAY = utc(2024, 1, 1)
 SECOND = timedelta(seconds=1)
@@ -252,6 +272,31 @@ def test_daily_invoices(spark, trial, data, frequent_folds):
     assert_same(runs, trial.expected("invoice_during_metering"))
 
 
+def test_daily_invoices_broadcast_nothing_per_run(spark, trial, tmp_path, monkeypatch):
+    def start():
+        outputs = [trial.output, trial.side, trial.rejected, trial.checkpoint]
+        return daily_invoices.start_daily_invoices(
+            spark, trial.feed, tables, *outputs, time_of_day=2 * SECOND
+        )
+
+    folder = write_tables(
+        tmp_path / "data",
+        tenants=[("t", "name", 1, MONDAY)],
+        pricing_plans=[("t", "api", '{"type": "per_request"}', MONDAY)],
+    )
+    tables = replace(BillingTables.at(folder), aggregates=str(tmp_path / "totals"))
+    lookups = results_of(monkeypatch, open_windows, "may_match")
+    priced = results_of(monkeypatch, invoices, "price_days")
+    trial.run(start, records((0, 0, "t")), records((1, 1, "t"), (2, 2, "t")))
+
+    assert rows_of(daily_invoices.read_runs(spark, trial.output)) == [
+        (MONDAY + 2 * SECOND, "t", 0, 0, 2),
+        (MONDAY + DAY + 2 * SECOND, "t", 1, 0, 0),
+    ]
+    assert len(lookups) == 2
+    assert priced and not any("BroadcastExchange" in plan_of(days) for days in priced)
+
+
 def test_the_log_reader_resumes_from_its_checkpoint_or_its_positions(spark, trial, data):
     def start(checkpoint=trial.checkpoint, positions=data.path("log_positions")):
         return start_log_reader(
