@@ -6,16 +6,17 @@ by `STRIDE`, so they overlap and yet every token is predicted exactly once. With
 and value projections fold into their neighbours and need no matrices of their own.
 
 Arrays go by window, position and feature. At these sizes a pass over an array costs as much as a
-matrix product, so scores are in bits, sums are products, and biases enter as factors.
+matrix product, so scores are in bits, sums are products, and biases enter as factors. Working
+arrays are aligned and used over and over, which keeps a step within the processor's cache.
 """
 
 import math
-from typing import NamedTuple
+from functools import lru_cache, partial
 
 import numpy as np
 from numpy.lib.introspect import opt_func_info
 
-from tallymill.llm.optimizer import Weights, row_sums
+from tallymill.llm.optimizer import Weights, aligned, row_sums
 
 CONTEXT = 32
 STRIDE = 24
@@ -24,7 +25,15 @@ HIDDEN = 32
 
 # By query and key: how far back the key lies. Keys ahead of the query are masked out.
 _DISTANCES = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)
-_VISIBLE = _DISTANCES >= 0
+_VISIBLE = (_DISTANCES >= 0).astype(np.float32)
+_BIAS_PLACES = np.abs(_DISTANCES)
+
+# BLAS is fastest on a few windows at a time.
+_WINDOWS_PER_PRODUCT = 16
+
+# A product with ones gives each position's sum as often as needed, faster than broadcasting it.
+_SUM_KEYS = aligned(np.ones((CONTEXT, DIMENSIONS), np.float32))
+_SUM_FEATURES = aligned(np.ones((DIMENSIONS, CONTEXT), np.float32))
 
 # The hidden layer sees a position's own embedding, and beside it what that has attended to.
 _OWN, _ATTENDED = slice(DIMENSIONS), slice(DIMENSIONS, None)
@@ -34,27 +43,16 @@ _LIMIT_BITS = 40
 
 # NumPy has vector code for powers of two on some processors only. On the others it is twice as
 # fast to look them up, which is right to within 0.04%.
-_HAS_VECTOR_POWERS = "baseline" not in str(opt_func_info("^exp2$", "float32"))
+_HAS_VECTOR_POWERS = any(
+    not targets["current"].startswith("baseline")
+    for targets in opt_func_info("^exp2$", "float32").get("exp2", {}).values()
+)
 _STEPS_PER_BIT = 1024
 _POWERS = np.exp2(
     np.arange(0.5 / _STEPS_PER_BIT - _LIMIT_BITS, _LIMIT_BITS, 1 / _STEPS_PER_BIT), dtype=np.float32
 )
 
 
-class _Pass(NamedTuple):
-    """A class has the probability `odds * priors / totals`."""
-
-    values: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    features: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-    priors: np.ndarray
-    totals: np.ndarray
-
-
 def initial_weights(rows: int, class_shares: np.ndarray, random: np.random.Generator) -> Weights:
     """A network with `rows` embeddings that starts out predicting the classes' overall shares."""
     weights = {
@@ -70,62 +68,141 @@ def initial_weights(rows: int, class_shares: np.ndarray, random: np.random.Gener
 
 def log10_probabilities(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For windows of embedding rows, the log probability of each of their `STRIDE` targets."""
-    state = _forward(weights, inputs)
-    chosen = state.odds.take(_cells(targets, state)) * state.priors.take(targets) / state.totals
-    return np.log10(np.maximum(chosen, 1e-30))
+    return Network(weights).log10_probabilities(inputs, targets)
 
 
 def gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
 ) -> Weights:
     """The gradients of the mean cross entropy, in bits, of the targets that `counted` marks."""
-    state = _forward(weights, inputs)
-    errors, priors = state.odds, state.priors
-    shares = (counted / np.count_nonzero(counted)).astype(errors.dtype)
-    errors *= (shares / state.totals)[..., None]
-    errors.reshape(-1)[_cells(targets, state)] -= shares / priors.take(targets)
-    d_hidden = errors @ _transposed(weights["output"] * priors)
-    d_hidden *= state.hidden > 0
-
-    own, attended = state.features[..., _OWN], state.features[..., _ATTENDED]
-    d_own = d_hidden @ _transposed(weights["hidden"][_OWN])
-    d_attended = d_hidden @ _transposed(weights["hidden"][_ATTENDED])
-    d_scores = d_attended @ state.keys
-    d_scores -= np.einsum("wpf,wpf->wp", d_attended, attended)[..., None]
-    d_scores *= state.attention
-    d_scores *= math.log(2)
-    d_queries = d_scores @ state.values
-    d_own += d_queries @ _transposed(weights["query"])
-    d_values = state.attention.swapaxes(1, 2) @ d_attended
-    d_values += d_scores.swapaxes(1, 2) @ state.queries
-    d_values[:, -STRIDE:] += d_own
-    d_distances = np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(0)[_VISIBLE])
-    return {
-        "embedding": row_sums(inputs, d_values, len(weights["embedding"])),
-        "query": _outer_sums(own, d_queries),
-        "distance_bias": d_distances.astype(errors.dtype),
-        "hidden": _outer_sums(state.features, d_hidden),
-        "output": _outer_sums(state.hidden, errors) * priors,
-        "output_bias": np.ones(targets.size, errors.dtype) @ _flat(errors) * priors,
-    }
-
-
-def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
-    values = weights["embedding"].take(inputs, axis=0)
-    keys, own = _transposed(values), values[:, -STRIDE:]
-    queries = own @ weights["query"]
-    attention = _raised(queries @ keys)
-    attention *= np.exp2(weights["distance_bias"])[_DISTANCES] * _VISIBLE
-    attention *= (1 / _weighted_sums(attention, np.ones(CONTEXT, values.dtype)))[..., None]
-
-    features = np.empty((len(inputs), STRIDE, 2 * DIMENSIONS), values.dtype)
-    features[..., _OWN] = own
-    np.matmul(attention, values, out=features[..., _ATTENDED])
-    hidden = features @ weights["hidden"]
-    np.maximum(hidden, 0, out=hidden)
-    odds, priors = _raised(hidden @ weights["output"]), np.exp2(weights["output_bias"])
-    totals = _weighted_sums(odds, priors)
-    return _Pass(values, keys, queries, attention, features, hidden, odds, priors, totals)
+    return Network(weights).gradients(inputs, targets, counted)
+
+
+class Network:
+    """Runs batch after batch in the same arrays. Its `weights` are a copy, to train in place."""
+
+    def __init__(self, weights: Weights) -> None:
+        self.weights = {name: aligned(array) for name, array in weights.items()}
+        self._pass_for = lru_cache(2)(partial(_Pass, self.weights))
+
+    def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        state = self._pass_for(len(inputs))
+        state.forward(inputs)
+        chosen = state.odds.take(state.cells + targets) * state.priors.take(targets) / state.totals
+        return np.log10(np.maximum(chosen, 1e-30))
+
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
+        state = self._pass_for(len(inputs))
+        state.forward(inputs)
+        return state.back_through_output(targets, counted) | state.back_through_attention(inputs)
+
+
+class _Pass:
+    """The working arrays for batches of so many `windows`. Going back writes over them.
+
+    A key has the share `attention / sums`, and a class the probability `odds * priors / totals`.
+    """
+
+    def __init__(self, weights: Weights, windows: int) -> None:
+        classes, dtype = len(weights["output_bias"]), weights["output"].dtype
+
+        def zeros(*shape: int) -> np.ndarray:
+            return aligned(np.zeros(shape, dtype))
+
+        group = math.gcd(windows, _WINDOWS_PER_PRODUCT)
+        self.weights, self.grouped = weights, (windows // group, group * STRIDE, -1)
+        self.values = zeros(windows, CONTEXT, DIMENSIONS)
+        self.keys = zeros(windows, DIMENSIONS, CONTEXT)
+        self.own, self.queries, self.sums, self.attended = zeros(4, windows, STRIDE, DIMENSIONS)
+        self.attention = zeros(windows, STRIDE, CONTEXT)
+        self.hidden = zeros(windows, STRIDE, HIDDEN)
+        self.priors, self.totals = zeros(classes), zeros(windows, STRIDE)
+        self.ones = aligned(np.ones(windows * STRIDE, dtype))
+        # NumPy compares with an array faster than with a number.
+        self.floor = zeros(group * STRIDE, HIDDEN)
+        # Where each position begins in the flattened odds.
+        self.cells = np.arange(windows * STRIDE).reshape(windows, STRIDE) * classes
+        # Arrays that are never needed at once lie in the same memory.
+        space = zeros(max(classes, HIDDEN, DIMENSIONS, 2 * CONTEXT), windows * STRIDE)
+        self.from_own, self.odds, self.d_attended, self.d_scores = (
+            space[:width].reshape(windows, STRIDE, width)
+            for width in (HIDDEN, classes, DIMENSIONS, CONTEXT)
+        )
+        self.d_means = space[CONTEXT : 2 * CONTEXT].reshape(self.d_scores.shape)
+        self.query_back, self.output_back = zeros(DIMENSIONS, DIMENSIONS), zeros(classes, HIDDEN)
+        self.hidden_back = zeros(2, HIDDEN, DIMENSIONS)
+
+    def forward(self, inputs: np.ndarray) -> None:
+        weights = self.weights
+        # All rows exist. In its default mode, `take` would write to a copy of `out` first.
+        weights["embedding"].take(inputs, axis=0, mode="clip", out=self.values)
+        self.keys[:], self.own[:] = self.values.mT, self.values[:, -STRIDE:]
+        self._product(self.own, weights["query"], self.queries)
+        _raised(np.matmul(self.queries, self.keys, out=self.attention))
+        self.attention *= np.exp2(weights["distance_bias"]).take(_BIAS_PLACES) * _VISIBLE
+        np.matmul(self.attention, self.values, out=self.attended)
+        self.attended /= self._product(self.attention, _SUM_KEYS, self.sums)
+
+        self._product(self.attended, weights["hidden"][_ATTENDED], self.hidden)
+        self.hidden += self._product(self.own, weights["hidden"][_OWN], self.from_own)
+        groups = self.hidden.reshape(self.grouped)
+        np.maximum(groups, self.floor, out=groups)
+        _raised(self._product(self.hidden, weights["output"], self.odds))
+        np.exp2(weights["output_bias"], out=self.priors)
+        np.matmul(_flat(self.odds), self.priors, out=self.totals.reshape(-1))
+
+    def back_through_output(self, targets: np.ndarray, counted: np.ndarray) -> Weights:
+        """The output layer's gradients. That of its input is left in `hidden`."""
+        errors, priors = self.odds, self.priors
+        shares = counted.astype(errors.dtype) / int(np.count_nonzero(counted))
+        errors *= (shares / self.totals)[..., None]
+        cells, wanted = self.cells + targets, shares / priors.take(targets)
+        np.subtract.at(errors.reshape(-1), cells.ravel(), wanted.ravel())
+        d_bias, d_output = self.ones @ _flat(errors), self._outer_sums(self.hidden, errors)
+        is_active = self.hidden > 0
+        self.output_back[:] = (self.weights["output"] * priors).T
+        self._product(errors, self.output_back, self.hidden)
+        self.hidden *= is_active
+        return {"output": d_output * priors, "output_bias": d_bias * priors}
+
+    def back_through_attention(self, inputs: np.ndarray) -> Weights:
+        """The gradients of all other weights."""
+        d_hidden, windows = self.hidden, len(inputs)
+        d_halves = [self._outer_sums(half, d_hidden) for half in (self.own, self.attended)]
+        self.hidden_back[:] = self.weights["hidden"].reshape(2, DIMENSIONS, HIDDEN).mT
+        self.query_back[:] = self.weights["query"].T
+        self._product(d_hidden, self.hidden_back[1], self.d_attended)
+        d_weighted = np.divide(self.d_attended, self.sums, out=self.sums)
+
+        d_scores = np.matmul(d_weighted, self.keys, out=self.d_scores)
+        self.attended *= d_weighted
+        d_scores -= self._product(self.attended, _SUM_FEATURES, self.d_means)
+        d_scores *= self.attention
+        d_scores *= math.log(2)
+        d_biases = self.ones[:windows] @ d_scores.reshape(windows, -1)
+
+        d_queries = np.matmul(d_scores, self.values, out=self.attended)
+        d_query = self._outer_sums(self.own, d_queries)
+        d_values = np.matmul(self.attention.mT, d_weighted, out=self.values)
+        d_values += np.matmul(d_scores.mT, self.queries, out=self.keys.reshape(d_values.shape))
+        d_own = self._product(d_queries, self.query_back, self.queries)
+        d_own += self._product(d_hidden, self.hidden_back[0], self.own)
+        d_values[:, -STRIDE:] += d_own
+        return {
+            "embedding": row_sums(inputs, d_values, len(self.weights["embedding"])),
+            "query": d_query,
+            "distance_bias": np.bincount(_BIAS_PLACES.ravel(), d_biases).astype(d_biases.dtype),
+            "hidden": np.concatenate(d_halves),
+        }
+
+    def _product(self, array: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Every position times the same `matrix`."""
+        np.matmul(array.reshape(self.grouped), matrix, out=out.reshape(self.grouped))
+        return out
+
+    def _outer_sums(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The outer products of all positions, summed."""
+        return np.add.reduce(left.reshape(self.grouped).mT @ right.reshape(self.grouped))
 
 
 def _raised(bits: np.ndarray) -> np.ndarray:
@@ -137,25 +214,5 @@ def _raised(bits: np.ndarray) -> np.ndarray:
     return _POWERS.take(bits.astype(np.intp), mode="clip", out=bits)
 
 
-def _weighted_sums(array: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return (_flat(array) @ factors).reshape(array.shape[:-1])
-
-
-def _outer_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The outer products of all positions, summed. BLAS is fastest on a few windows at a time."""
-    positions = math.gcd(len(left), 16) * STRIDE
-    left, right = (array.reshape(-1, positions, array.shape[-1]) for array in (left, right))
-    return (left.swapaxes(1, 2) @ right).sum(0)
-
-
-def _cells(targets: np.ndarray, state: _Pass) -> np.ndarray:
-    """Where each position's target is in the flattened odds."""
-    return np.arange(0, state.odds.size, len(state.priors)).reshape(targets.shape) + targets
-
-
 def _flat(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1])
-
-
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.swapaxes(-1, -2))

@@ -76,8 +76,8 @@ class Model:
         rows = np.minimum(rank, own_rows + rank % (training.embedding_rows - own_rows))
         random = np.random.default_rng(training.seed)
         return cls(
-            np.append(rows, 0),
-            np.append(token_class, 0),
+            np.append(rows, 0).astype(np.min_scalar_type(training.embedding_rows)),
+            np.append(token_class, 0).astype(np.min_scalar_type(training.classes)),
             np.append(np.log10(shares / class_shares[token_class]), 0),
             attention.initial_weights(training.embedding_rows, class_shares, random),
         )
@@ -85,27 +85,27 @@ class Model:
     def log10_probabilities(self, packed: pa.Array) -> np.ndarray:
         """The log probability of each text's packed ids and its end."""
         windows, rows = self._windows(packed)
-        sums = np.empty(len(windows))
+        inputs, classes, counted = self._step_inputs(windows)
+        logs = self.log10_in_class[windows[:, -attention.STRIDE :]]
+        network = attention.Network(self.weights)
         for start in range(0, len(windows), _WINDOWS_PER_STEP):
-            batch = windows[start : start + _WINDOWS_PER_STEP]
-            inputs, classes, counted = self._step_inputs(batch)
-            logs = self.log10_in_class.take(batch[:, -attention.STRIDE :])
-            logs += attention.log10_probabilities(self.weights, inputs, classes)
-            sums[start : start + len(batch)] = np.einsum("ij,ij->i", logs, counted)
-        return np.bincount(rows, sums, len(packed))
+            batch = slice(start, start + _WINDOWS_PER_STEP)
+            logs[batch] += network.log10_probabilities(inputs[batch], classes[batch])
+        logs[~counted] = 0
+        return np.bincount(rows, np.einsum("ij->i", logs), len(packed))
 
     def learn(self, batches: Iterable[pa.Array], rate: float) -> tuple[int, Weights]:
         """The windows seen and new weights, after one pass over batches of packed ids."""
-        weights = {name: array.copy() for name, array in self.weights.items()}
-        optimizer, seen = Adam(weights, _WEIGHT_DECAY), 0
+        network = attention.Network(self.weights)
+        optimizer, seen = Adam(network.weights, _WEIGHT_DECAY), 0
         for packed in batches:
             windows, _ = self._windows(packed)
             steps = math.ceil(len(windows) / _WINDOWS_PER_STEP)
+            inputs = self._step_inputs(windows)
             for step in range(steps):
-                inputs = self._step_inputs(windows[step::steps])
-                optimizer.step(attention.gradients(weights, *inputs), rate)
+                optimizer.step(network.gradients(*[each[step::steps] for each in inputs]), rate)
             seen += len(windows)
-        return seen, weights
+        return seen, network.weights
 
     def _windows(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A text's first tokens see end tokens, as if other texts had gone before."""
@@ -117,7 +117,7 @@ class Model:
     def _step_inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         targets = windows[:, -attention.STRIDE :]
         counted = targets != len(self.token_class) - 1
-        return self.embedding_row.take(windows[:, :-1]), self.token_class.take(targets), counted
+        return self.embedding_row[windows[:, :-1]], self.token_class[targets], counted
 
 
 def score(

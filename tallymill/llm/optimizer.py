@@ -1,11 +1,22 @@
 """What the small NumPy networks share: named weights, embedding gradients and Adam."""
 
+from functools import lru_cache
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
 _MOMENTUM = 0.9
 _MEMORY = 0.99
+_CACHE_LINE = 64
+
+
+def aligned(array: np.ndarray) -> np.ndarray:
+    """A copy that begins on a cache line, so that vector instructions need not straddle two."""
+    space = np.empty(array.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(array.shape, array.dtype.type, space, -space.ctypes.data % _CACHE_LINE)
+    copy[...] = array
+    return copy
 
 
 def row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -15,38 +26,47 @@ def row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """
     pairs = values.view(np.result_type(values, np.complex64))
     sums = np.zeros((count, pairs.shape[-1]), pairs.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(rows, axis=0)
+    cells = _cell_numbers(*sums.shape).take(rows, axis=0)
     np.add.at(sums.reshape(-1), cells.ravel(), pairs.ravel())
     return sums.view(values.dtype)
 
 
+@lru_cache(4)
+def _cell_numbers(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
+
+
 class Adam:
     """Updates `weights` in place, matrices with `weight_decay` (Loshchilov and Hutter, 2019)."""
 
     def __init__(self, weights: Weights, weight_decay: float = 0.0) -> None:
         self._weights, self._weight_decay, self._steps = weights, weight_decay, 0
-        self._means = {name: np.zeros_like(array) for name, array in weights.items()}
-        self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
+        # The sums of all weights lie in one vector, since small arrays cost mostly by their number.
+        self._work = aligned(np.concatenate(list(weights.values()), axis=None))
+        self._mean, self._square = (aligned(np.zeros_like(self._work)) for _ in range(2))
+        ends = np.cumsum([array.size for array in weights.values()])
+        self._changes = np.split(self._work, ends[:-1])
 
     def step(self, gradients: Weights, rate: float) -> None:
-        """Take one step. The arrays of `gradients` are used up as working space."""
+        """Take one step, by the `gradients` of all weights."""
         self._steps += 1
         # Plain decayed sums are kept, and these are the weights that they have gathered so far.
         mean_weight, square_weight = (
             (1 - decay**self._steps) / (1 - decay) for decay in (_MOMENTUM, _MEMORY)
         )
-        for name, work in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            # Without the offset, the sums of unused rows would decay into slow subnormal numbers.
-            work += 1e-15
-            mean *= _MOMENTUM
-            mean += work
-            square *= _MEMORY
-            square += np.square(work, out=work)
-            np.sqrt(square, out=work)
-            work += 1e-7
-            np.divide(mean, work, out=work)
-            work *= rate * square_weight**0.5 / mean_weight
-            self._weights[name] -= work
-            if work.ndim > 1:
-                self._weights[name] *= 1 - rate * self._weight_decay
+        mean, square, work = self._mean, self._square, self._work
+        np.concatenate([gradients[name].ravel() for name in self._weights], out=work)
+        # Without the offset, the sums of unused rows would decay into slow subnormal numbers.
+        work += 1e-15
+        mean *= _MOMENTUM
+        mean += work
+        square *= _MEMORY
+        square += np.square(work, out=work)
+        np.sqrt(square, out=work)
+        work += 1e-7
+        np.divide(mean, work, out=work)
+        work *= rate * square_weight**0.5 / mean_weight
+        for array, change in zip(self._weights.values(), self._changes, strict=True):
+            array -= change.reshape(array.shape)
+            if array.ndim > 1:
+                array *= 1 - rate * self._weight_decay

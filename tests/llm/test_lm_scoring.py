@@ -1,5 +1,7 @@
 import math
 import random
+import runpy
+import tracemalloc
 import zlib
 from dataclasses import replace
 from importlib.resources import files
@@ -84,6 +86,59 @@ def test_every_processor_gives_the_same_distribution(
     np.testing.assert_allclose(found, expected, rtol=1e-3 * sharpness)
 
 
+@pytest.mark.parametrize(
+    ("current", "available", "expected"),
+    [
+        ("AVX512_SKX", "AVX512_SKX baseline(SSE SSE2 SSE3)", True),
+        ("baseline(SSE SSE2 SSE3)", "AVX512_SKX baseline(SSE SSE2 SSE3)", False),
+        ("baseline(NEON ASIMD)", "baseline(NEON ASIMD)", False),
+    ],
+)
+def test_vector_powers_are_used_where_the_processor_runs_them(
+    monkeypatch, current, available, expected
+):
+    # NumPy's report on the processor is made up for the test.
+    report = {"exp2": {"ff": {"current": current, "available": available}}}
+    monkeypatch.setattr("numpy.lib.introspect.opt_func_info", lambda *_: report)
+    assert runpy.run_path(attention.__file__)["_HAS_VECTOR_POWERS"] is expected
+
+
+def random_step(draw, windows):
+    inputs = draw.integers(16, size=(windows, CONTEXT))
+    targets = draw.integers(5, size=(windows, STRIDE))
+    return inputs, targets, draw.random(targets.shape) < 0.8
+
+
+def test_a_step_leaves_no_trace_in_the_next(model):
+    draw, network = np.random.default_rng(8), attention.Network(model.weights)
+    for windows in (32, 32, 3, 32, 6, 1, 3):
+        inputs, targets, counted = random_step(draw, windows)
+        found = network.gradients(inputs, targets, counted)
+        singly = [
+            attention.gradients(network.weights, inputs[[n]], targets[[n]], counted[[n]])
+            for n in range(windows)
+        ]
+        np.testing.assert_array_equal(
+            network.log10_probabilities(inputs, targets),
+            attention.log10_probabilities(network.weights, inputs, targets),
+        )
+        for name, array in network.weights.items():
+            expected = np.average([each[name] for each in singly], 0, counted.sum(1))
+            np.testing.assert_allclose(found[name], expected, atol=1e-12)
+            array -= 0.1 * found[name]
+
+
+def test_later_steps_use_the_working_arrays_of_the_first(model):
+    network, step = attention.Network(model.weights), random_step(np.random.default_rng(9), 64)
+    peaks = []
+    for _ in range(2):
+        tracemalloc.start()
+        network.gradients(*step)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] / 5
+
+
 def test_replicas_learn_to_look_back_whatever_the_partitions(spark, tokenizer_file, monkeypatch):
     def pairs(seed, agreeing):
         draw, names = random.Random(seed), ["red", "blue", "green", "black"]
