invoice_during_metering: stop redoing work for each daily run

Symptom: Each daily invoice run repeated work of the runs before it, and the live table's change files filled with copies of finished windows.
Evidence: For 476,391 log records, 1,249,689 change rows were written, the billing tables were opened and the plans parsed 10 times, and 10 sets of invoices were drawn for 8 runs.
Fix: Leave out windows that had expired at the previous run, let a batch's runs share one reading of the tables and one parsed catalog, and do not draw a run early if the backlog already reaches past it.
Effect: at 1 GB of input CPU 2168 -> 1777 s, shuffle 4.54 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 8.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6385 -> 4825 s, shuffle 26.78 -> 21.86 GB, spill 0.00 -> 0.00 GB, read 54.09 -> 47.96 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2120 -> 1619 s, shuffle 4.37 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 7.79 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,17 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import DAY, HOUR, Period, floor_time, from_micros, instant, shift
 from tallymill.jobs.invoices import documents_table, draw_invoices
+from tallymill.operators.catalog import parse_plans
 from tallymill.operators.lateness import DEFAULT_POLICY, LatenessPolicy
 from tallymill.operators.windows import daily
 from tallymill.schemas import INVOICE_DOCUMENTS, USAGE_AGGREGATES
 from tallymill.scratch import materialize
-from tallymill.sources.event_log import LogLocation
+from tallymill.sources.event_log import FolderLog, LogLocation, open_log
 from tallymill.sources.files import Files, write_once
 from tallymill.sources.folder_table import FolderTable, no_rows
 from tallymill.sources.layouts import Layout
 from tallymill.sources.tables import BillingTables
 from tallymill.streaming.metering import Meter
-from tallymill.streaming.micro_batches import Step
+from tallymill.streaming.micro_batches import Step, cached
 
 RUNNING_COUNTS = Layout(
     "running_counts",
@@ -54,43 +55,60 @@ def start_daily_invoices(
     what it has, and the next job replaces that.
     """
     meter = Meter(spark, tables.aggregates, too_late, quarantine, policy)
+    backlog_end = _backlog_end(spark, log) if interval is None else None
 
     def days_so_far(as_of: datetime) -> DataFrame:
         month = Period(as_of, as_of).whole_months()
         return daily(meter.table.read(month), month)
 
-    def draw(as_of: datetime, days: DataFrame) -> None:
-        folder, (_, tenants, plans) = _run_folder(invoices, as_of), tables.read(spark)
-        # Broadcast joins would send both tables through the driver again for every run.
-        tenants, plans = tenants.hint("merge"), plans.hint("merge")
+    def draw(as_of: datetime, days: DataFrame, tenants: DataFrame, plans: DataFrame) -> None:
+        folder = _run_folder(invoices, as_of)
         draw_invoices(days, tenants, plans, folder, as_of, effective_only=effective_only)
         today = days.where(F.col("window_start") == floor_time(instant(as_of), DAY))
         counts = today.groupBy("tenant_id").agg(F.sum("event_count").alias("running_events"))
         dated = counts.withColumn("as_of", instant(as_of))
         _running_counts(spark, folder).replace(dated, where=F.lit(True))
 
-    def process(batch: DataFrame, step: Step) -> None:
-        next_run = shift(floor_time(shift("logged_at", -time_of_day), DAY), DAY + time_of_day)
-        times = {time for (time,) in batch.select(F.unix_micros(next_run)).distinct().collect()}
-        if (awaited := step.noted().get("awaited")) is not None:
-            times = {awaited, *(time for time in times if time > awaited)}
-        runs = sorted(times)
+    def meter_and_draw(
+        batch: DataFrame, step: Step, due: list[datetime], coming: datetime | None
+    ) -> None:
+        _, tenants, plans = tables.read(spark)
+        # Broadcast joins would send both tables through the driver again for every run.
+        tenants, plans = tenants.hint("merge"), plans.hint("merge")
         drawing: list[Future] = []
 
-        with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
+        # Every run prices from this one reading, so Spark gives them all the cached catalog.
+        with cached(parse_plans(plans)), ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
 
             def start_run(as_of: datetime) -> None:
                 # A replayed batch finds later totals in the table, but its first copy here.
                 billed = f"{_run_folder(invoices, as_of)}/totals"
                 write_once(days_so_far(as_of), billed)
                 days = spark.read.schema(USAGE_AGGREGATES).parquet(billed)
-                drawing.append(pool.submit(inheritable_thread_target(spark)(draw), as_of, days))
+                in_thread = inheritable_thread_target(spark)(draw)
+                drawing.append(pool.submit(in_thread, as_of, days, tenants, plans))
 
-            meter.process(batch, step.part("meter"), map(from_micros, runs[:-1]), start_run)
-            if runs and interval is None:
-                draw(from_micros(runs[-1]), materialize(days_so_far(from_micros(runs[-1]))))
+            meter.process(batch, step, due, start_run)
+            if coming:
+                draw(coming, materialize(days_so_far(coming)), tenants, plans)
         for run in drawing:
             run.result()
+
+    def process(batch: DataFrame, step: Step) -> None:
+        next_run = shift(floor_time(shift("logged_at", -time_of_day), DAY), DAY + time_of_day)
+        times = {time for (time,) in batch.select(F.unix_micros(next_run)).distinct().collect()}
+        if (awaited := step.noted().get("awaited")) is not None:
+            times = {awaited, *(time for time in times if time > awaited)}
+        runs = sorted(times)
+        due = [from_micros(time) for time in runs[:-1]]
+        coming = from_micros(runs[-1]) if runs and interval is None else None
+        if coming and backlog_end and coming <= backlog_end:
+            # It falls due in a later batch of this job, which would replace what is drawn now.
+            coming = None
+        if due or coming:
+            meter_and_draw(batch, step.part("meter"), due, coming)
+        else:
+            meter.process(batch, step.part("meter"))
         step.note(awaited=max(runs, default=None))
 
     Files(spark, invoices).make_folder(invoices)
@@ -113,6 +131,15 @@ def read_runs(spark: SparkSession, invoices: str) -> DataFrame:
     return summaries.join(counts.hint("merge"), ["as_of", "tenant_id"], "left").fillna(0)
 
 
+def _backlog_end(spark: SparkSession, log: LogLocation) -> datetime | None:
+    """When the last committed record was logged, for a folder that is worked off in steps."""
+    source = open_log(log)
+    if not (isinstance(source, FolderLog) and source.feed.files_per_batch):
+        return None
+    (last,) = source.read(spark).where("committed").agg(F.unix_micros(F.max("logged_at"))).first()
+    return None if last is None else from_micros(last)
+
+
 def _run_folder(invoices: str, as_of: datetime) -> str:
     return f"{invoices}/{as_of:%Y-%m-%dT%H%M}"
 

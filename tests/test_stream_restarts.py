@@ -297,6 +297,73 @@ def test_daily_invoices_broadcast_nothing_per_run(spark, trial, tmp_path, monkey
     assert priced and not any("BroadcastExchange" in plan_of(days) for days in priced)
 
 
+def test_the_runs_of_one_batch_share_finished_windows_and_parsed_plans(
+    spark, trial, tmp_path, monkeypatch
+):
+    def record(seq, logged_hour, occurred_hour, tenant="t"):
+        event = {"event_id": "e", "tenant_id": tenant, "type": "api", "quantity": 2**seq}
+        value = json.dumps({**event, "timestamp": (MONDAY + occurred_hour * HOUR).isoformat()})
+        return (seq, 0, seq, MONDAY + logged_hour * HOUR, True, tenant, value)
+
+    def start():
+        outputs = [trial.output, trial.side, trial.rejected, trial.checkpoint]
+        return daily_invoices.start_daily_invoices(spark, trial.feed, tables, *outputs)
+
+    folder = write_tables(
+        tmp_path / "data",
+        tenants=[("t", "name", 1, MONDAY)],
+        pricing_plans=[
+            ("t", "api", '{"type": "per_request", "unit_price_cents": 1}', MONDAY),
+            ("t", "api", None, MONDAY + DAY),
+            (None, "api", "{}", MONDAY),
+        ],
+    )
+    tables = replace(BillingTables.at(folder), aggregates=str(tmp_path / "totals"))
+    readings = results_of(monkeypatch, BillingTables, "read")
+    priced, price_days = [], invoices.price_days
+
+    def noting(*inputs):
+        priced.append(plan_of(days := price_days(*inputs)))
+        return days
+
+    monkeypatch.setattr(invoices, "price_days", noting)
+    on_time = [record(seq, hour, hour) for seq, hour in enumerate([1, 3, 12, 30, 40])]
+    # Made up for the test: a copy, an event that is too late, no tenant and no value.
+    odd = [on_time[0], record(5, 41, 1), record(6, 2, 99, None), (*record(7, 2, 2)[:-1], None)]
+    trial.run(start, arrow_table(EVENT_LOG, on_time + odd))
+
+    assert rows_of(daily_invoices.read_runs(spark, trial.output)) == [
+        (MONDAY + 12 * HOUR, "t", 0, 0, 3),
+        (MONDAY + 36 * HOUR, "t", 1, 1 + 1 + 2 + 4, 1),
+        (MONDAY + 60 * HOUR, "t", 2, 1 + 1 + 2 + 4 + 8 + 16, 0),
+    ]
+    written = spark.read.parquet(*map(str, Path(tables.aggregates, "_changes").iterdir()))
+    first_hour = written.where(F.col("window_start") == MONDAY + HOUR)
+    assert rows_of(first_hour, "window_duration", "event_count") == [("1 hour", 2), ("1 minute", 2)]
+    assert len(readings) == 1
+    assert len(priced) == 3 and all("InMemoryTableScan" in plan for plan in priced)
+    assert not any("BroadcastExchange" in plan for plan in priced)
+
+
+@pytest.mark.parametrize("committed", [True, False, None])
+def test_only_a_backlogs_last_run_is_drawn_early(spark, trial, tmp_path, monkeypatch, committed):
+    def start():
+        outputs = [trial.output, trial.side, trial.rejected, trial.checkpoint]
+        return daily_invoices.start_daily_invoices(
+            spark, trial.feed, tables, *outputs, time_of_day=2 * SECOND
+        )
+
+    folder = write_tables(tmp_path / "data", tenants=[("t", "name", 1, MONDAY)])
+    tables = replace(BillingTables.at(folder), aggregates=str(tmp_path / "totals"))
+    drawn = results_of(monkeypatch, daily_invoices, "draw_invoices")
+    last = {**records((2, 2, "t")).to_pylist()[0], "committed": committed}
+    trial.run(start, records((0, 0, "t")), arrow_table(EVENT_LOG, [last]))
+
+    runs = [(MONDAY + 2 * SECOND, "t", 0, 0, 1), (MONDAY + DAY + 2 * SECOND, "t", 0, 0, 0)]
+    assert rows_of(daily_invoices.read_runs(spark, trial.output)) == runs[: 2 if committed else 1]
+    assert len(drawn) == 2
+
+
 def test_the_log_reader_resumes_from_its_checkpoint_or_its_positions(spark, trial, data):
     def start(checkpoint=trial.checkpoint, positions=data.path("log_positions")):
         return start_log_reader(
